@@ -13,7 +13,7 @@ from voltledger.functions.columns import named
 
 
 def aggregate_with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, **others: tuple[str, str]
+    rows: DataFrame, keys: Sequence[str], value: str, /, **others: tuple[str, str]
 ) -> DataFrame:
     """One row per key with the ``median`` of the non-null ``value``, averaging the two middle ones.
 

@@ -116,7 +116,7 @@ class OrderedGroups:
         by_key = itertools.groupby(sorted(map(tuple, positions.collect())), lambda row: row[0])
         return cls(keys, order, [cut for _, run in by_key for cut in list(run)[stride::stride]])
 
-    def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
+    def scan(self, rows: DataFrame, /, **measures: Running) -> DataFrame:
         """``rows`` with one more column per measure."""
         if not self.cuts:
             return self._combine(rows, self.keys, measures, lambda name: "NULL")
@@ -177,7 +177,7 @@ class OrderedGroups:
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Running
 ) -> DataFrame:
     """Sample ``rows`` for hot keys and add the ``measures``."""
     return OrderedGroups.sample(rows, keys, order).scan(rows, **measures)

@@ -26,10 +26,10 @@ from voltledger.tasks import ship_with_tasks
 # Files up to this size are read as one value; larger ones are split among tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-# Site and file names come from data. What would leave the folder, hide a file from Spark or upset
-# a Hadoop path is percent-encoded on writing and decoded on reading.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[%/\\:\x00-\x1f]")
-_EMPTY_NAME = "%"
+# Site and file names come from data. Characters that would leave the folder or upset a Hadoop path
+# are percent-encoded, and a name that is empty or that Spark would hide gets a bare % in front.
+_UNSAFE_CHARACTER = r"[%/\\:\x00-\x1f]"
+_HIDDEN_START = r"(?=[._]|$)"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 ship_with_tasks(__name__)
@@ -130,14 +130,15 @@ def _names_from(uri: str) -> list:
 
     def name(position: int) -> str:
         on_disk = f"url_decode(replace(split_part({uri}, '/', {position}), '+', '%2B'))"
-        unescaped = f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})"
-        return f"if({on_disk} = '{_EMPTY_NAME}', '', {unescaped})"
+        revealed = f"regexp_replace({on_disk}, r'^%{_HIDDEN_START}', '')"
+        return f"coalesce(try_url_decode(replace({revealed}, '+', '%2B')), {on_disk})"
 
     return named(site=name(-2), file_name=name(-1))
 
 
 def _safe_name(name: str) -> str:
-    return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+    encoded = re.sub(_UNSAFE_CHARACTER, lambda found: f"%{ord(found[0]):02X}", name)
+    return re.sub(f"^{_HIDDEN_START}", "%", encoded)
 
 
 def _open_root(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
