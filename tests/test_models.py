@@ -11,7 +11,7 @@ import pytest
 from tests.support import assert_same_rows, expected, frame, rows_of, run_sql, session, utc
 from voltledger.learning import faults, mixture, predictions, queries, shapes
 from voltledger.marts.facts import with_facts
-from voltledger.marts.load import site_load
+from voltledger.marts.load import local_load
 from voltledger.sources.tables import SESSIONS
 
 CUTOFF = "TIMESTAMPTZ '2024-03-01 00:00:00+00'"
@@ -161,7 +161,7 @@ def test_forecast_knows_no_later_session(spark, awkward_tables, tmp_path):
 
 @pytest.mark.parametrize("seed_sample", [shapes.SEED_SAMPLE, 6])
 def test_shape_groups_are_settled_and_tight(spark, sample_tables, seed_sample):
-    load = site_load(with_facts(SESSIONS.read(spark, sample_tables)))
+    load = local_load(with_facts(SESSIONS.read(spark, sample_tables)))
     result = table_of(shapes.site_load_shapes(load, seed_sample=seed_sample)).sort_values("site")
     points, groups = np.stack(result["shape"]), result.shape_group.to_numpy()
 
@@ -179,7 +179,7 @@ def test_shape_groups_are_settled_and_tight(spark, sample_tables, seed_sample):
 def test_equal_shapes_share_a_group(spark):
     starts = {"a": "08:00", "b": "08:00", "c": "20:00"}
     rows = [session(site, f"2024-02-05 {time}", site=site) for site, time in starts.items()]
-    result = shapes.site_load_shapes(site_load(with_facts(frame(spark, SESSIONS, rows))))
+    result = shapes.site_load_shapes(local_load(with_facts(frame(spark, SESSIONS, rows))))
     assert rows_of(result, "site", "shape_group") == [("a", 0), ("b", 0), ("c", 1)]
 
 

@@ -128,7 +128,6 @@ def test_components_join_long_chains_across_batches(spark):
 def test_checks_apply_to_any_table_and_let_nulls_pass(spark):
     rows = [(1, 0.0), (1, 1.0), (1, -0.5), (2, 1.5), (None, None), (None, 0.5)]
     results = checks.run_checks(
-        "it's a table",
         spark.createDataFrame(rows, "id INT, `the share` DOUBLE"),
         [
             checks.not_null("id"),
@@ -137,6 +136,7 @@ def test_checks_apply_to_any_table_and_let_nulls_pass(spark):
             checks.between("the share", 0, 1),
             checks.expression("id > `the share`"),
         ],
+        "it's a table",
     )
     assert set(rows_of(results, "model")) == {"it's a table"}
     assert rows_of(results, "check_name", "column_name", "failures") == [

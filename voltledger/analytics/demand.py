@@ -10,31 +10,27 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.clock import DAY_SECONDS, QUARTER_SECONDS, utc_date
 from voltledger.functions.columns import named
-from voltledger.functions.numbers import floor_div, round_half_up
-from voltledger.marts.load import charging_spans
+from voltledger.functions.numbers import floor_div
+from voltledger.marts.load import at_peak, charging_spans
 from voltledger.operators.intervals import cells_covered
 from voltledger.operators.joins import attach
 
 TIME_PERCENTS = (50, 75, 90, 95, 99)
 
-_HIGHEST_THEN_EARLIEST = f"-{round_half_up('power_kw', 4)} AS rank, interval_start_utc"
 
-
-def monthly_demand_peaks(load: DataFrame) -> DataFrame:
+def monthly_demand_peaks(local_load: DataFrame) -> DataFrame:
     """Each site's highest quarter hour per local month, with the month's energy and load factor."""
-    peak = f"struct({_HIGHEST_THEN_EARLIEST}, interval_start_local, power_kw, charging_sessions)"
-    months = load.groupBy("site", *named(month_start="trunc(date(interval_start_local), 'MM')")).agg(
-        *named(peak=f"min({peak})", energy_kwh="sum(energy_kwh)")
+    months = local_load.groupBy("site", *named(month_start="trunc(local_date, 'MM')")).agg(
+        *named(
+            peak_at_utc=at_peak("interval_start_utc"),
+            peak_at_local=at_peak("interval_start_local"),
+            peak_kw=at_peak("power_kw"),
+            peak_sessions=at_peak("charging_sessions"),
+            energy_kwh="sum(energy_kwh)",
+        )
     )
     return months.selectExpr(
-        "site",
-        "month_start",
-        "peak.interval_start_utc AS peak_at_utc",
-        "peak.interval_start_local AS peak_at_local",
-        "peak.power_kw AS peak_kw",
-        "peak.charging_sessions AS peak_sessions",
-        "energy_kwh",
-        "try_divide(energy_kwh, peak.power_kw * 24 * day(last_day(month_start))) AS load_factor",
+        "*", "try_divide(energy_kwh, peak_kw * 24 * day(last_day(month_start))) AS load_factor"
     )
 
 
@@ -77,8 +73,7 @@ def coincident_peak(load: DataFrame) -> DataFrame:
         load.groupBy("interval_start_utc")
         .agg(*named(power_kw="sum(power_kw)"))
         .groupBy(*month)
-        .agg(*named(peak=f"min(struct({_HIGHEST_THEN_EARLIEST}, power_kw))"))
-        .selectExpr("month_start", "peak.interval_start_utc AS peak_at_utc", "peak.power_kw AS network_kw")
+        .agg(*named(peak_at_utc=at_peak("interval_start_utc"), network_kw=at_peak("power_kw")))
     )
     # The broadcast holds one row per calendar month.
     per_site = (

@@ -13,7 +13,7 @@ from voltledger.analytics import (
     trends,
 )
 from voltledger.marts.facts import with_facts
-from voltledger.marts.load import load_curve, site_load
+from voltledger.marts.load import load_curve, local_load
 from voltledger.sources.tables import SESSIONS
 
 
@@ -23,13 +23,13 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_demand_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's highest 15-minute demand per month, the figure behind demand charges."""
-    return demand.monthly_demand_peaks(site_load(_facts(spark, folder)))
+    return demand.monthly_demand_peaks(local_load(_facts(spark, folder)))
 
 
 def peak_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions behind each monthly demand peak, and how long each could have waited."""
     facts = _facts(spark, folder)
-    return demand.peak_contributors(facts, demand.monthly_demand_peaks(site_load(facts)))
+    return demand.peak_contributors(facts, demand.monthly_demand_peaks(local_load(facts)))
 
 
 def coincident_peak(spark: SparkSession, folder: str) -> DataFrame:

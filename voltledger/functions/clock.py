@@ -11,6 +11,10 @@ DAY_SECONDS = 86400
 QUARTER_SECONDS = 900
 SLOTS_PER_DAY = 96
 
+# Open ends of a range: instants before the year 1 and after the year 9999 in every zone.
+EARLIEST = "timestamp_seconds(-63000000000L)"
+LATEST = "timestamp_seconds(254000000000L)"
+
 # The source writes times as in RFC 1123: "Tue, 02 Apr 2024 08:05:09 GMT".
 _SOURCE_TIME = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d\d? \w{3} (?!0000)\d{4} \d\d:\d\d:\d\d GMT\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
@@ -21,24 +25,39 @@ def seconds_between(start: str, end: str) -> str:
     return f"(unix_seconds({end}) - unix_seconds({start}))"
 
 
+def local_seconds(instant: str, zone: str) -> str:
+    """``instant`` in seconds since 1970 on the clock of ``zone``. An unknown zone fails the job."""
+    return f"unix_seconds(from_utc_timestamp({instant}, {zone}))"
+
+
+def clock_at(seconds: str) -> str:
+    """The wall clock so many seconds after 1970 began."""
+    return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
+def date_at(seconds: str) -> str:
+    """The date so many seconds after 1970 began; much cheaper than casting a wall clock."""
+    return f"date_from_unix_date(int({floor_div(seconds, DAY_SECONDS)}))"
+
+
 def utc_clock(instant: str) -> str:
-    """What a UTC clock shows at ``instant``."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    """What a UTC clock shows at ``instant``, in whole seconds."""
+    return clock_at(f"unix_seconds({instant})")
 
 
 def wall_clock(instant: str, zone: str) -> str:
-    """What a clock in ``zone`` shows at ``instant``. An unknown zone fails the job, naming it."""
-    return utc_clock(f"from_utc_timestamp({instant}, {zone})")
+    """What a clock in ``zone`` shows at ``instant``, in whole seconds."""
+    return clock_at(local_seconds(instant, zone))
 
 
 def utc_date(instant: str) -> str:
     """The UTC calendar date of ``instant``."""
-    return f"date_from_unix_date(int({floor_div(f'unix_seconds({instant})', DAY_SECONDS)}))"
+    return date_at(f"unix_seconds({instant})")
 
 
 def local_date(instant: str, zone: str) -> str:
     """The calendar date of ``instant`` in ``zone``."""
-    return utc_date(f"from_utc_timestamp({instant}, {zone})")
+    return date_at(local_seconds(instant, zone))
 
 
 def utc_midnight(date: str) -> str:
@@ -82,11 +101,6 @@ def slot_label(slot: str) -> str:
     return f"concat(lpad(string({slot} DIV 4), 2, '0'), ':', lpad(string({slot} % 4 * 15), 2, '0'))"
 
 
-def hour_of_day(clock: str) -> str:
-    """A wall clock as hours plus minutes over 60."""
-    return f"(hour({clock}) + minute({clock}) / 60)"
-
-
 def parse_source_time(text: str) -> str:
     """An RFC 1123 time as an instant; null if it has another form or does not exist.
 

@@ -24,3 +24,12 @@ def evaluate_once(rows: DataFrame, *passed: str, **expressions: str) -> DataFram
     """
     computed = rows.select(*passed, *named(**expressions))
     return computed.selectExpr(*passed, f"inline(array(struct({', '.join(expressions)})))")
+
+
+def as_own_step(rows: DataFrame) -> DataFrame:
+    """The same rows, with what follows them generated as a method of its own.
+
+    Spark fuses a chain of broadcast joins and projections into one Java method. Beyond 8 kB the JVM
+    no longer compiles a method, and it runs many times slower.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -81,7 +81,7 @@ def parse_lines(lines: DataFrame, with_requests: bool = False) -> DataFrame:
     any absent required fields, and the session columns mean nothing. ``with_requests`` adds the
     arrays ``requests`` (as text) and ``edited_at`` (epoch seconds or ``UNDATED``).
     """
-    typed = _convert(_with_latest_request(_read_records(lines)))
+    typed = _convert_latest_request(_convert_record(_read_records(lines)))
     columns = [*_PARSED_COLUMNS, "missing_fields"]
     if with_requests:
         columns += ["requests", "edited_at"]
@@ -107,38 +107,48 @@ def _read_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_latest_request(records: DataFrame) -> DataFrame:
-    """Adds ``request``: the entry changed last, the first on ties. Unreadable times become null."""
-    edited = (
-        f"CASE WHEN entry.modifiedAt != '' THEN unix_seconds({parse_source_time('entry.modifiedAt')}) "
-        f"WHEN entry IS NOT NULL THEN {UNDATED}L END"
-    )
-    dated = records.select("*", *named(edited_at=f"transform(requests, entry -> {edited})"))
-    latest = "get(requests, int(array_position(edited_at, array_max(edited_at))) - 1)"
-    return dated.select("*", *named(request=latest))
+def _convert_record(records: DataFrame) -> DataFrame:
+    """Adds the record's own columns, and ``edited_at`` with null for an unreadable entry.
 
-
-def _convert(records: DataFrame) -> DataFrame:
+    Converting the request in the same step would generate a method too long for the JVM to compile.
+    """
     absent = ", ".join(
         f"if(coalesce(record.{name}, misfit.{name}, '') = '', '{name}', NULL)"
         for name in REQUIRED_FIELDS
     )
+    edited = f"""CASE
+        WHEN entry.modifiedAt != '' THEN unix_seconds({parse_source_time("entry.modifiedAt")})
+        WHEN entry IS NOT NULL THEN {UNDATED}L
+    END"""
     return records.select(
         "*",
         *named(
             **{column: f"record.{name}" for column, name in _TEXT_FIELDS.items()},
-            **{column: parse_source_time(text) for column, text in _TIME_TEXTS.items()},
-            **{column: parse_number(text) for column, text in _NUMBER_TEXTS.items()},
+            **{column: parse_source_time(_TIME_TEXTS[column]) for column in _TIME_FIELDS},
+            kwh_delivered=parse_number(_NUMBER_TEXTS["kwh_delivered"]),
             user_id="nullif(record.userID, '')",
-            payment_required="CASE WHEN request IS NOT NULL "
-            f"THEN coalesce(request.paymentRequired NOT IN {_FALSE_TEXTS}, false) END",
             user_input_count="coalesce(array_size(requests), 0L)",
+            edited_at=f"transform(requests, entry -> {edited})",
             missing_fields="CASE WHEN record IS NOT NULL OR misfit IS NOT NULL "
             f"THEN nullif(concat_ws(', ', {absent}), '') END",
         ),
     )
 
 
+def _convert_latest_request(records: DataFrame) -> DataFrame:
+    """Adds the columns of the ``request`` that was changed last, the first on ties."""
+    latest = "get(requests, int(array_position(edited_at, array_max(edited_at))) - 1)"
+    return records.select("*", *named(request=latest)).select(
+        "*",
+        *named(
+            **{column: parse_number(_NUMBER_TEXTS[column]) for column in _REQUEST_NUMBER_FIELDS},
+            requested_departure=parse_source_time(_TIME_TEXTS["requested_departure"]),
+            payment_required="CASE WHEN request IS NOT NULL "
+            f"THEN coalesce(request.paymentRequired NOT IN {_FALSE_TEXTS}, false) END",
+        ),
+    )
+
+
 def _parse_problem() -> str:
     """The first reason why a line cannot be read. An empty time is absent; an empty number is not."""
     given = {column: f"{text} != ''" for column, text in _TIME_TEXTS.items()}

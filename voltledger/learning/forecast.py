@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from voltledger.functions.clock import HOUR_SECONDS, wall_clock
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import double, floor_div, round_half_up
-from voltledger.marts.load import load_curve, site_load
+from voltledger.marts.load import load_curve, local_load
 
 HOURS_PER_WEEK = 168
 HALF_LIFE_WEEKS = 8
@@ -39,9 +39,9 @@ def forecast_site_load(facts: DataFrame, start: datetime) -> DataFrame:
     )
     weeks_ago = f"({first_hour - 1} - {_hour_no('interval_start_utc')}) DIV {HOURS_PER_WEEK}"
     habits = (
-        site_load(earlier, sites, interval_minutes=60)
+        local_load(earlier, interval_minutes=60)
         .where(f"interval_start_utc < {since}")
-        .groupBy("site", *named(hour_of_week=_hour_of_week("interval_start_local")))
+        .groupBy("site", *named(hour_of_week="weekday(local_date) * 24 + slot DIV 4"))
         .agg(*named(weighted_kwh=f"sum(energy_kwh * pow({decay}, {weeks_ago}))"))
     )
     actual = load_curve(
@@ -70,7 +70,7 @@ def forecast_site_load(facts: DataFrame, start: datetime) -> DataFrame:
         ),
     )
     blended = f"pooled + {double(OWN_WEEKDAY_WEIGHT)} * coalesce(own - pooled, 0)"
-    return means.join(actual, ["site", "hour_start_utc"], "left").select(
+    return means.join(actual.hint("shuffle_hash"), ["site", "hour_start_utc"], "left").select(
         "site",
         "hour_start_utc",
         *named(actual_kwh="coalesce(actual_kwh, 0)", forecast_kwh=round_half_up(blended, 6)),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.columns import named
+from voltledger.functions.columns import as_own_step, named
 from voltledger.functions.numbers import double
 from voltledger.operators.joins import attach
 
@@ -37,15 +37,19 @@ STATION = Level("station", ("site", "station_id"), TIME_OF_DAY.name, prior=3)
 
 
 def with_habits(
-    sessions: DataFrame, outcomes: Mapping[str, str], levels: Sequence[Level]
+    sessions: DataFrame, outcomes: Mapping[str, str], levels: Sequence[Level], kept: Sequence[str]
 ) -> DataFrame:
-    """Add each outcome, null unless ``is_training``, and its habits as ``<level>_<outcome>``."""
-    rows = sessions.select(
-        "*",
-        *named(
-            hour_band="arrival_hour DIV 2",
-            **{name: f"if(is_training, {value}, NULL)" for name, value in outcomes.items()},
-        ),
+    """The ``kept`` columns, each outcome (null unless ``is_training``) and its habits.
+
+    The habits are named ``<level>_<outcome>``.
+    """
+    keys = dict.fromkeys(key for level in levels for key in level.keys)
+    rows = sessions.selectExpr("*", "arrival_hour DIV 2 AS hour_band").select(
+        "session_id",
+        "is_training",
+        *keys,
+        *kept,
+        *named(**{name: f"if(is_training, {value}, NULL)" for name, value in outcomes.items()}),
     )
     overall = rows.agg(*named(**{name: f"coalesce(avg({name}), 0)" for name in outcomes})).first()
     known = rows.select(
@@ -55,9 +59,9 @@ def with_habits(
     for level in levels:
         groups = rows.groupBy(*level.keys).agg(*named(**totals))
         habits = {f"{level.name}_{name}": _habit(name, level) for name in outcomes}
-        joined = attach(known, groups, level.keys, "connected_at_utc", "left", lanes=4)
+        joined = attach(as_own_step(known), groups, level.keys, "session_id", "left", lanes=4)
         known = joined.select("*", *named(**habits)).drop(*totals)
-    return known
+    return as_own_step(known)
 
 
 def _habit(outcome: str, level: Level) -> str:

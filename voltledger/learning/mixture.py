@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import hour_of_day
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import double
 
@@ -70,8 +69,10 @@ class _Mixture:
 def session_mixture(facts: DataFrame, components: int = 4) -> DataFrame:
     """One row per kind of session, by mean arrival: its weight, means and covariance matrix."""
     spark = facts.sparkSession
-    points = facts.select(
-        *named(arrival=hour_of_day("connected_at_local"), stay="connected_hours", energy="kwh_delivered")
+    points = facts.selectExpr(
+        "arrival_hour + minute(connected_at_local) / 60 AS arrival",
+        "connected_hours AS stay",
+        "kwh_delivered AS energy",
     )
     sums = f"array({', '.join(f'sum({moment})' for moment in _MOMENTS)})"
     grid = points.groupBy(*named(**_GRID)).agg(*named(moments=sums))

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import double, finite, round_half_up
@@ -52,7 +53,8 @@ _ENERGY = {
 }
 _POWER = {"power": f"if({REAL_CHARGE} AND done_charging_time IS NOT NULL, {_log('avg_charging_kw')}, NULL)"}
 
-_ALL_LEVELS = (TIME_OF_DAY, ACCOUNT, STATION)
+_PERSONAL = (TIME_OF_DAY, ACCOUNT)
+_ALL_LEVELS = (*_PERSONAL, STATION)
 _EXPECTED_POWER = "(account_power + station_power - hour_power)"
 
 
@@ -72,10 +74,10 @@ def _amount_features(outcome: str) -> list[str]:
 def predict_stay(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """How many hours each car that connects from ``cutoff`` on will stay."""
     scored = _regress(
-        _known_at_plug_in(facts, cutoff, _STAY, (TIME_OF_DAY, ACCOUNT)),
+        _at_plug_in(facts, cutoff, _STAY, _PERSONAL, actual_hours="connected_hours"),
         label="stay",
         features=[*_amount_features("stay"), "double(is_weekend)"],
-        shown=["connected_hours AS actual_hours"],
+        actual="actual_hours",
     )
     hours = f"least(exp(score), {double(Limits().max_stay_hours)})"
     return _with_result(scored, predicted_hours=hours)
@@ -84,10 +86,10 @@ def predict_stay(facts: DataFrame, cutoff: datetime) -> DataFrame:
 def predict_energy(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """How much energy each session that connects from ``cutoff`` on will take."""
     scored = _regress(
-        _known_at_plug_in(facts, cutoff, _ENERGY, (TIME_OF_DAY, ACCOUNT)),
+        _at_plug_in(facts, cutoff, _ENERGY, _PERSONAL, actual_kwh="kwh_delivered"),
         label="energy",
         features=[*_amount_features("energy"), "double(is_weekend)"],
-        shown=["kwh_delivered AS actual_kwh"],
+        actual="actual_kwh",
     )
     return _with_result(scored, predicted_kwh="exp(least(score, 7))")
 
@@ -96,8 +98,9 @@ def predict_unmet_request(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """For each positive request from ``cutoff`` on, the risk that it will not be met."""
     outcomes = {**_STAY, **_ENERGY, **_POWER, "miss": "double(NOT request_met)"}
     time_to_spare = f"{_expected('stay')} + {_EXPECTED_POWER} - said_energy"
+    sessions = _at_plug_in(facts, cutoff, outcomes, _ALL_LEVELS, unmet="NOT request_met")
     scored = _regress(
-        _known_at_plug_in(facts, cutoff, outcomes, _ALL_LEVELS).where("kwh_requested > 0"),
+        sessions.where("unmet IS NOT NULL"),
         label="miss",
         features=[
             _log_odds("hour_miss"),
@@ -106,7 +109,7 @@ def predict_unmet_request(facts: DataFrame, cutoff: datetime) -> DataFrame:
             _surprise("energy"),
             f"least(coalesce({time_to_spare}, 0), 0.7D)",
         ],
-        shown=["NOT request_met AS unmet"],
+        actual="unmet",
         family="binomial",
     )
     return _with_result(scored, risk="1 / (1 + exp(-score))")
@@ -117,7 +120,7 @@ def predict_overstay(facts: DataFrame, cutoff: datetime) -> DataFrame:
     outcomes = {**_STAY, **_ENERGY, **_POWER, "overstay": "double(overstayed)"}
     charging_hours = f"exp({_expected('energy')} - {_EXPECTED_POWER})"
     scored = _regress(
-        _known_at_plug_in(facts, cutoff, outcomes, _ALL_LEVELS),
+        _at_plug_in(facts, cutoff, outcomes, _ALL_LEVELS, overstayed="overstayed"),
         label="overstay",
         features=[
             _log_odds("hour_overstay"),
@@ -126,7 +129,7 @@ def predict_overstay(facts: DataFrame, cutoff: datetime) -> DataFrame:
             _surprise("stay"),
             f"ln({charging_hours} + 2)",
         ],
-        shown=["overstayed"],
+        actual="overstayed",
         family="binomial",
     )
     return _with_result(scored, risk="1 / (1 + exp(-score))")
@@ -138,16 +141,20 @@ def impute_charging_hours(facts: DataFrame, cutoff: datetime) -> DataFrame:
     It is the session's energy over the power that its driver and station usually reach.
     """
     marked = facts.select(
-        "*", *named(is_training=f"{_before(cutoff)} AND done_charging_time IS NOT NULL")
+        "*",
+        *named(
+            is_training=f"{_before(cutoff)} AND done_charging_time IS NOT NULL",
+            actual_hours="if(done_charging_time IS NULL, NULL, charging_hours)",
+        ),
     )
     hours = round_half_up(f"kwh_delivered / exp({_EXPECTED_POWER})", DECIMALS)
     return (
-        with_habits(marked, _POWER, _ALL_LEVELS)
+        with_habits(marked, _POWER, _ALL_LEVELS, ["kwh_delivered", "connected_hours", "actual_hours"])
         .where("NOT is_training")
         .selectExpr(
             "session_id",
             "connected_hours",
-            "if(done_charging_time IS NULL, NULL, charging_hours) AS actual_hours",
+            "actual_hours",
             f"least({hours}, connected_hours) AS estimated_hours",
         )
     )
@@ -157,20 +164,25 @@ def _before(cutoff: datetime) -> str:
     return f"connected_at_utc < timestamp_seconds({int(cutoff.timestamp())}L)"
 
 
-def _known_at_plug_in(
-    facts: DataFrame, cutoff: datetime, outcomes: Mapping[str, str], levels: Sequence[Level]
+def _at_plug_in(
+    facts: DataFrame,
+    cutoff: datetime,
+    outcomes: Mapping[str, str],
+    levels: Sequence[Level],
+    **actual: str,
 ) -> DataFrame:
-    marked = facts.select(
-        "*", *named(is_training=_before(cutoff), said_stay=_SAID_STAY, said_energy=_SAID_ENERGY)
-    )
-    return with_habits(marked, outcomes, levels)
+    """Each session's habits and request, and the ``actual`` value to show beside its prediction."""
+    kept = {"said_stay": _SAID_STAY, "said_energy": _SAID_ENERGY, **actual}
+    columns = {"is_training": _before(cutoff), **kept}
+    marked = facts.withColumns({name: F.expr(value) for name, value in columns.items()})
+    return with_habits(marked, outcomes, levels, list(kept))
 
 
 def _regress(
     sessions: DataFrame,
     label: str,
     features: Sequence[str],
-    shown: Sequence[str],
+    actual: str,
     family: str = "gaussian",
 ) -> DataFrame:
     """Fit ``label`` on the training sessions; return the others with their linear ``score``.
@@ -182,7 +194,7 @@ def _regress(
         sessions.selectExpr(
             "session_id",
             "site",
-            *shown,
+            actual,
             "is_training",
             f"{label} AS label",
             *[f"{feature} AS {name}" for name, feature in inputs.items()],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.learning import faults, forecast, mixture, predictions, shapes
 from voltledger.marts.facts import with_facts
-from voltledger.marts.load import site_load
+from voltledger.marts.load import local_load
 from voltledger.sources.tables import SESSIONS
 
 TRAINING_END = datetime(2024, 3, 1, tzinfo=UTC)
@@ -57,7 +57,7 @@ def forecast_site_load(
 
 def site_load_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Sites sorted into four types by the shape of their daily load."""
-    return shapes.site_load_shapes(site_load(_facts(spark, folder)))
+    return shapes.site_load_shapes(local_load(_facts(spark, folder)))
 
 
 def session_mixture(spark: SparkSession, folder: str) -> DataFrame:

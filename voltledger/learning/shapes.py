@@ -19,9 +19,9 @@ SEED_TRIES = 10
 MAX_PASSES = 100
 
 
-def site_load_shapes(load: DataFrame, groups: int = 4, seed_sample: int = SEED_SAMPLE) -> DataFrame:
+def site_load_shapes(local_load: DataFrame, groups: int = 4, seed_sample: int = SEED_SAMPLE) -> DataFrame:
     """Each site's share of energy per local hour, its group and its distance to the group's mean."""
-    shapes = materialize(_shapes(load), "shapes")
+    shapes = materialize(_shapes(local_load), "shapes")
     centres = _seeds(shapes, groups, seed_sample)
     for _ in range(MAX_PASSES):
         previous, centres = centres, _group_means(_assign(shapes, centres), centres)
@@ -30,8 +30,8 @@ def site_load_shapes(load: DataFrame, groups: int = 4, seed_sample: int = SEED_S
     return _assign(shapes, centres)
 
 
-def _shapes(load: DataFrame) -> DataFrame:
-    hourly = load.groupBy("site", *named(hour="hour(interval_start_local)")).agg(
+def _shapes(local_load: DataFrame) -> DataFrame:
+    hourly = local_load.groupBy("site", *named(hour="slot DIV 4")).agg(
         *named(kwh="sum(energy_kwh)")
     )
     shares = ", ".join(f"sum(if(hour = {hour}, kwh, 0)) / sum(kwh)" for hour in HOURS)

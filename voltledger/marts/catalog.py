@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltledger.functions.clock import QUARTER_SECONDS
+from voltledger.functions.clock import EARLIEST, LATEST, QUARTER_SECONDS
 from voltledger.functions.numbers import round_half_up
 from voltledger.marts.daily import DAY_KEY, daily_site
 from voltledger.marts.facts import STAGING_COLUMNS, session_facts
-from voltledger.marts.load import LOAD_KEY, site_load
+from voltledger.marts.load import LOAD_KEY, local_load, site_load, with_local_slots
 from voltledger.marts.sites import site_directory, site_periods, site_zones
 from voltledger.marts.stations import station_dimension, station_utilization
 from voltledger.settings import Thresholds
@@ -118,11 +118,11 @@ class Marts:
         """Each site's ``timezone``, ``first_date`` and ``last_date``."""
         return site_periods(self.facts)
 
-    def load_between(self, start: str, end: str) -> DataFrame:
-        """The load intervals that begin in [start, end), from only the sessions that reach there."""
-        reach = f"timestamp_seconds(unix_seconds({end}) + {QUARTER_SECONDS})"
-        near = self.facts.where(f"disconnected_at_utc > {start} AND connected_at_utc < {reach}")
-        return site_load(near, self.zones).where(_begins_between(start, end))
+    def local_load(self, since: str = EARLIEST, until: str = LATEST) -> DataFrame:
+        """The load that begins in [since, until), with each interval's local date and slot."""
+        reach = f"timestamp_seconds(unix_seconds({until}) + {QUARTER_SECONDS})"
+        near = f"disconnected_at_utc > {since} AND connected_at_utc < {reach}"
+        return local_load(self.facts, only=near).where(_begins_between(since, until))
 
     def _frame(self, model: Model) -> DataFrame:
         return _FROM_FACTS[model](self.facts)
@@ -141,8 +141,8 @@ class StoredMarts(Marts):
     def stored(self, model: Model) -> DataFrame:
         return self[model] if model.name in self.version.tables else super().stored(model)
 
-    def load_between(self, start: str, end: str) -> DataFrame:
-        return self[LOAD].where(_begins_between(start, end))
+    def local_load(self, since: str = EARLIEST, until: str = LATEST) -> DataFrame:
+        return with_local_slots(self[LOAD].where(_begins_between(since, until)))
 
     def _frame(self, model: Model) -> DataFrame:
         if model != FACTS and model.name in self.version.tables:

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import HOUR_SECONDS, is_weekend, seconds_between, wall_clock
+from voltledger.functions.clock import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    clock_at,
+    date_at,
+    is_weekend,
+    local_seconds,
+    seconds_between,
+)
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import double
 from voltledger.settings import Thresholds
@@ -52,7 +60,7 @@ def with_facts(sessions: DataFrame, thresholds: Thresholds = Thresholds()) -> Da
             connected_at_utc="connection_time",
             disconnected_at_utc="disconnect_time",
             charging_done_at_utc="coalesce(done_charging_time, disconnect_time)",
-            connected_at_local=wall_clock("connection_time", "timezone"),
+            local_second=local_seconds("connection_time", "timezone"),
             has_request="kwh_requested IS NOT NULL",
             request_fulfillment="CASE WHEN kwh_requested > 0 AND kwh_delivered IS NOT NULL "
             "THEN least(kwh_delivered / kwh_requested, 1) END",
@@ -65,10 +73,11 @@ def with_facts(sessions: DataFrame, thresholds: Thresholds = Thresholds()) -> Da
             charging_hours=f"{CHARGING_SECONDS} / {HOUR_SECONDS}",
             idle_hours=f"{IDLE_SECONDS} / {HOUR_SECONDS}",
             avg_charging_kw=f"try_divide(kwh_delivered, {CHARGING_SECONDS} / {HOUR_SECONDS})",
-            local_date="date(connected_at_local)",
-            arrival_hour="bigint(hour(connected_at_local))",
-            iso_weekday="weekday(date(connected_at_local)) + 1L",
-            is_weekend=is_weekend("date(connected_at_local)"),
+            connected_at_local=clock_at("local_second"),
+            local_date=date_at("local_second"),
+            arrival_hour=f"pmod(local_second, {DAY_SECONDS}) DIV {HOUR_SECONDS}",
+            iso_weekday=f"weekday({date_at('local_second')}) + 1L",
+            is_weekend=is_weekend(date_at("local_second")),
             request_met=f"request_fulfillment >= {double(thresholds.request_met)}",
             overstayed=f"{IDLE_SECONDS} / {HOUR_SECONDS} > {double(thresholds.overstay_hours)}",
         ),

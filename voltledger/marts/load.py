@@ -8,15 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import wall_clock
+from voltledger.functions.clock import (
+    DAY_SECONDS,
+    QUARTER_SECONDS,
+    clock_at,
+    date_at,
+    local_seconds,
+    slot_of_day,
+    wall_clock,
+)
 from voltledger.functions.columns import named
-from voltledger.functions.numbers import double
-from voltledger.marts.sites import site_zones
-from voltledger.operators.intervals import spread_over_intervals
-from voltledger.operators.joins import copy_to_lanes
+from voltledger.functions.numbers import double, round_half_up
+from voltledger.operators.intervals import BLOCK_SECONDS, cells_covered, spread_over_intervals
 
 LOAD_KEY = ("site", "interval_start_utc")
 LOAD_MEASURES = ("charging_sessions", "energy_kwh", "power_kw")
+LOAD_COLUMNS = (*LOAD_KEY, "interval_start_local", *LOAD_MEASURES)
 
 CHARGEABLE = "(kwh_delivered > 0 AND charging_done_at_utc > connected_at_utc)"
 
@@ -43,19 +50,33 @@ def load_curve(facts: DataFrame, interval_minutes: int = 15, part: str | None =
     ``part`` is a condition on sessions, whose share is added as ``part_sessions`` and ``part_kwh``.
     """
     extra = ["part_sessions", "part_kwh"] if part else []
-    return _curve_in_lanes(facts, interval_minutes, part).select(*LOAD_KEY, *LOAD_MEASURES, *extra)
+    return _curve_in_blocks(facts, interval_minutes, part).select(*LOAD_KEY, *LOAD_MEASURES, *extra)
 
 
-def site_load(
-    facts: DataFrame, zones: DataFrame | None = None, interval_minutes: int = 15
-) -> DataFrame:
-    """The load curve with each interval's start on the site's wall clock.
+def local_load(facts: DataFrame, interval_minutes: int = 15, only: str = "true") -> DataFrame:
+    """The curve on each site's clock: the mart's columns, the ``local_date`` and the day's ``slot``.
 
-    Pass ``zones`` (``site``, ``timezone``) if ``facts`` is only a part of the sites' sessions.
+    ``only`` is a condition on the sessions that add load. A site's zone comes from all of them.
     """
-    zones = site_zones(facts) if zones is None else zones.select("site", "timezone")
-    curve = _curve_in_lanes(facts, interval_minutes)
-    return with_local_start(curve.join(copy_to_lanes(zones, "lane"), ["site", "lane"], "left"))
+    curve = _curve_in_blocks(facts.where(only), interval_minutes)
+    # The hint keeps the curve where it is. Spark's estimate misses that spans were cut into pieces,
+    # and might have it broadcast.
+    clocked = curve.join(_site_clocks(facts).hint("shuffle_hash"), ["site", "block_no"])
+    start = (
+        "coalesce(unix_seconds(interval_start_utc) + utc_offset, "
+        f"{local_seconds('interval_start_utc', 'timezone')})"
+    )
+    return clocked.select("*", *named(start=start)).select(
+        *LOAD_KEY,
+        *named(interval_start_local=clock_at("start")),
+        *LOAD_MEASURES,
+        *named(local_date=date_at("start"), slot=f"pmod(start, {DAY_SECONDS}) DIV {QUARTER_SECONDS}"),
+    )
+
+
+def site_load(facts: DataFrame, interval_minutes: int = 15) -> DataFrame:
+    """The load mart: the curve with each interval's start on the site's wall clock."""
+    return local_load(facts, interval_minutes).select(*LOAD_COLUMNS)
 
 
 def with_local_start(curve: DataFrame) -> DataFrame:
@@ -64,6 +85,13 @@ def with_local_start(curve: DataFrame) -> DataFrame:
     return curve.select(*LOAD_KEY, *local, *LOAD_MEASURES)
 
 
+def with_local_slots(load: DataFrame) -> DataFrame:
+    """The columns of ``local_load`` from a stored load mart."""
+    return load.select(
+        "*", *named(local_date="date(interval_start_local)", slot=slot_of_day("interval_start_local"))
+    )
+
+
 def delivered_energy(facts: DataFrame) -> DataFrame:
     """Per site with load: the energy that its curve must hold, and the rest that no curve can."""
     unspread = f"{CHARGEABLE} IS NOT TRUE"
@@ -91,7 +119,17 @@ def energy_conservation(facts: DataFrame, load: DataFrame) -> DataFrame:
     )
 
 
-def _curve_in_lanes(facts: DataFrame, interval_minutes: int, part: str | None = None) -> DataFrame:
+def at_peak(value: str) -> str:
+    """An aggregate: ``value`` in the interval of highest power as stored, the earliest on ties.
+
+    Power and time are packed into one number, since ordering by a struct would make Spark sort the
+    curve. That needs a group to lie within 4096 quarter hours, which is 42 days.
+    """
+    power = f"bigint(rint({round_half_up('power_kw', 4)} * 10000))"
+    return f"max_by({value}, {power} * 4096 - unix_seconds(interval_start_utc) DIV {QUARTER_SECONDS})"
+
+
+def _curve_in_blocks(facts: DataFrame, interval_minutes: int, part: str | None = None) -> DataFrame:
     seconds = interval_minutes * 60
     spans, divided, repeated = charging_spans(facts), ["energy_kwh"], ["charging_sessions"]
     if part:
@@ -109,3 +147,30 @@ def _curve_in_lanes(facts: DataFrame, interval_minutes: int, part: str | None =
             power_kw=f"energy_kwh * {double(60 / interval_minutes)}",
         ),
     )
+
+
+def _site_clocks(facts: DataFrame) -> DataFrame:
+    """Each site's zone and ``utc_offset`` per block of time; null in a block where clocks change.
+
+    Looking a zone up by name costs more than computing an interval, so it is done per block.
+    """
+    sites = (
+        facts.groupBy("site", "timezone")
+        .agg(*named(since="min(connected_at_utc)", until="max(charging_done_at_utc)"))
+        .groupBy("site")
+        .agg(
+            *named(
+                timezone="min(timezone)",
+                since="unix_seconds(min(since))",
+                until="unix_seconds(max(until))",
+            )
+        )
+    )
+    opening, closing = (
+        f"{local_seconds(f'timestamp_seconds({edge})', 'timezone')} - {edge}"
+        for edge in (f"block_no * {BLOCK_SECONDS}", f"(block_no + 1) * {BLOCK_SECONDS}")
+    )
+    blocks = sites.selectExpr(
+        "site", "timezone", f"explode({cells_covered('since', 'until', BLOCK_SECONDS)}) AS block_no"
+    )
+    return blocks.selectExpr("*", f"if({opening} = {closing}, {opening}, NULL) AS utc_offset")

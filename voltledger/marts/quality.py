@@ -1,15 +1,27 @@
 """The 26 data checks that guard the report and publishing."""
 
 import functools
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from voltledger.concurrency import run_together
 from voltledger.functions.columns import named
-from voltledger.marts.catalog import DAILY, FACTS, LOAD, STAGING, STATIONS, UTILIZATION, Marts
+from voltledger.marts.catalog import (
+    DAILY,
+    FACTS,
+    LOAD,
+    STAGING,
+    STATIONS,
+    UTILIZATION,
+    Marts,
+    Model,
+)
 from voltledger.marts.load import CONSERVED, delivered_energy
 from voltledger.operators.checks import (
     Check,
     between,
+    count_in_groups,
     expression,
     non_negative,
     not_null,
@@ -21,16 +33,26 @@ from voltledger.settings import Limits
 
 SOURCE = "source"
 
+# Gives the result rows of some checks that share a scan.
+CheckGroup = Callable[[], DataFrame]
+
 _SESSION_KEY = (not_null("session_id"), unique("session_id"))
 _STATION_KEY = (not_null("station_id"), unique("station_id"))
-_LOAD_ROWS = (not_null("power_kw"), non_negative("power_kw"), non_negative("charging_sessions"))
 
 
-def mart_checks(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) -> DataFrame:
-    """One row per check, with its ``failures``, on a session table and its marts as stored."""
-    checks = {
-        STAGING: (
-            *_SESSION_KEY,
+def check_groups(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) -> list[CheckGroup]:
+    """The checks on a session table and on its marts as stored."""
+
+    def on(model: Model, *checks: Check) -> CheckGroup:
+        return lambda: run_checks(marts.stored(model), checks, model.name)
+
+    return [
+        lambda: _load_checks(marts.facts, marts.stored(LOAD)),
+        lambda: run_checks(sessions, _SESSION_KEY, SOURCE),
+        # Staging is a view of the facts' rows, so one pass checks the key of both.
+        lambda: run_checks(marts.facts, _SESSION_KEY, STAGING.name, FACTS.name),
+        on(
+            STAGING,
             not_null("station_id"),
             not_null("kwh_delivered"),
             not_null("connected_hours"),
@@ -40,29 +62,31 @@ def mart_checks(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) ->
             between("request_fulfillment", 0, 1),
             expression("charging_hours <= connected_hours + 1e-9"),
         ),
-        FACTS: _SESSION_KEY,
-        STATIONS: _STATION_KEY,
-        DAILY: (
+        on(STATIONS, *_STATION_KEY),
+        on(
+            DAILY,
             between("share_requests_met", 0, 1),
             expression("sessions > 0 AND energy_kwh >= 0"),
         ),
-        UTILIZATION: (
+        on(
+            UTILIZATION,
             *_STATION_KEY,
             between("occupied_share", 0, 1),
             expression("charging_share <= occupied_share + 1e-9"),
         ),
-    }
-    results = [
-        run_checks(SOURCE, sessions, _SESSION_KEY),
-        *[run_checks(model.name, marts.stored(model), own) for model, own in checks.items()],
-        _load_checks(marts.facts, marts.stored(LOAD)),
     ]
-    return functools.reduce(DataFrame.unionByName, results)
 
 
-def failed_checks(results: DataFrame) -> list[dict]:
-    """The checks that found something. An empty list opens the gate."""
-    return [row.asDict() for row in sorted(results.collect()) if row.failures]
+def mart_checks(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) -> DataFrame:
+    """One row per check, with its ``failures``."""
+    results = run_together(sessions.sparkSession, *check_groups(sessions, marts, limits))
+    return functools.reduce(DataFrame.union, results)
+
+
+def failed_checks(spark: SparkSession, groups: Sequence[CheckGroup]) -> list[dict]:
+    """Run the checks and return those that found something. An empty list opens the gate."""
+    results = run_together(spark, *[lambda group=group: group().collect() for group in groups])
+    return [row.asDict() for rows in results for row in rows if row.failures]
 
 
 def describe_failures(failed: list[dict]) -> str:
@@ -74,13 +98,9 @@ def describe_failures(failed: list[dict]) -> str:
 
 def _load_checks(facts: DataFrame, load: DataFrame) -> DataFrame:
     """The largest table is read once: its row checks are counted while its energy is added up."""
-    counts = {f"failures_{place}": check for place, check in enumerate(_LOAD_ROWS)}
-    per_site = load.groupBy("site").agg(
-        *named(
-            load_kwh="sum(energy_kwh)",
-            **{name: f"count_if({check.violation})" for name, check in counts.items()},
-        )
+    counts, failures = count_in_groups(
+        [not_null("power_kw"), non_negative("power_kw"), non_negative("charging_sessions")]
     )
-    failures = {check: f"sum({name})" for name, check in counts.items()}
+    per_site = load.groupBy("site").agg(*named(load_kwh="sum(energy_kwh)"), *counts)
     failures[Check("conserves_energy")] = f"count_if(delivered_kwh IS NOT NULL AND NOT {CONSERVED})"
-    return tally(LOAD.name, per_site.join(delivered_energy(facts), "site", "full"), failures)
+    return tally(per_site.join(delivered_energy(facts), "site", "full"), failures, LOAD.name)

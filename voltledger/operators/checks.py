@@ -2,7 +2,7 @@
 
 Bounds are inclusive, and a null value fails only ``not_null``.
 
-    run_checks("prices", prices, [not_null("id"), unique("id"), between("share", 0, 1)])
+    run_checks(prices, [not_null("id"), unique("id"), between("share", 0, 1)], "prices")
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from voltledger.functions.columns import named, text_literal
 from voltledger.functions.numbers import double
@@ -49,30 +48,46 @@ def expression(condition: str) -> Check:
     return Check("expression", violation=f"NOT ({condition})")
 
 
-def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def run_checks(rows: DataFrame, checks: Sequence[Check], *models: str) -> DataFrame:
     """One row per check: ``model``, ``check_name``, ``column_name`` and ``failures``.
 
-    All checks on single rows share one scan; each ``unique`` shuffles just its column.
+    ``models`` are the names under which the table is known. The checks on single rows share the
+    scan of the first ``unique`` check.
     """
-    on_rows = {check: f"count_if({check.violation})" for check in checks if check.violation}
-    results = [tally(model, rows, on_rows)] if on_rows else []
+    on_rows = [check for check in checks if check.violation]
+    results = []
     for check in checks:
         if not check.violation:
-            repeats = repeated_keys(rows.where(f"`{check.column}` IS NOT NULL"), [check.column])
-            results.append(tally(model, repeats, {check: "count(*)"}))
+            counts, failures = count_in_groups(on_rows)
+            values = rows.groupBy(check.column).agg(*named(_copies="count(*)"), *counts)
+            failures[check] = f"count_if(_copies > 1 AND `{check.column}` IS NOT NULL)"
+            results.append(tally(values, failures, *models))
+            on_rows = []
+    if on_rows:
+        failures = {check: f"count_if({check.violation})" for check in on_rows}
+        results.append(tally(rows, failures, *models))
     return functools.reduce(DataFrame.unionByName, results)
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of ``key`` that occur more than once, with their number of ``_copies``."""
-    return rows.groupBy(*key).agg(*named(_copies="count(*)")).where("_copies > 1")
+def count_in_groups(checks: Sequence[Check]) -> tuple[list[Column], dict[Check, str]]:
+    """Lets row checks ride along with any grouping: its extra aggregates, and their totals."""
+    names = {check: f"_failures_{place}" for place, check in enumerate(checks)}
+    counts = named(**{name: f"count_if({check.violation})" for check, name in names.items()})
+    return counts, {check: f"sum({name})" for check, name in names.items()}
 
 
-def tally(model: str, rows: DataFrame, failures: Mapping[Check, str]) -> DataFrame:
+def check_key(rows: DataFrame, key: Sequence[str], model: str) -> DataFrame:
+    """A result row that counts the values of a composite ``key`` that occur more than once."""
+    values = rows.groupBy(*key).agg(*named(_copies="count(*)"))
+    return tally(values, {Check("key", ", ".join(key)): "count_if(_copies > 1)"}, model)
+
+
+def tally(rows: DataFrame, failures: Mapping[Check, str], *models: str) -> DataFrame:
     """Result rows for checks whose failures are given as aggregate expressions over ``rows``."""
     results = ", ".join(
         f"struct({text_literal(model)} AS model, {text_literal(check.name)} AS check_name, "
         f"{text_literal(check.column)} AS column_name, coalesce({count}, 0) AS failures)"
+        for model in models
         for check, count in failures.items()
     )
-    return rows.agg(*named(results=f"array({results})")).select(F.inline("results"))
+    return rows.selectExpr(f"inline(array({results}))")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from voltledger.functions.clock import DAY_SECONDS, QUARTER_SECONDS
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import floor_div
-from voltledger.operators.joins import LANES
+from voltledger.operators.sizing import busy_tasks
 
 BLOCK_SECONDS = 4 * DAY_SECONDS
 
@@ -31,20 +31,21 @@ def spread_over_intervals(
     ``spans`` has ``span_start`` and a later ``span_end`` in epoch seconds. A ``divided`` column is
     shared out in proportion to time, a ``repeated`` one counts fully in each interval, and an
     ``opening`` one counts in the first only. The result has the ``keys``, the ``interval_no`` (its
-    start over ``seconds``) and the sums. It is partitioned by the keys and a column ``lane``, so a
-    table passed through ``copy_to_lanes`` joins to it without moving it again.
+    start over ``seconds``) and the sums. It is partitioned by the keys and ``block_no`` (the start
+    over ``BLOCK_SECONDS``), so a join on those doesn't move it again.
 
     Spans are only cut into pieces after the last shuffle. Before that, spans with the same first
     and last interval are added up, which bounds the rows of even the largest key by the calendar.
     """
-    bundles = _bundle(spans, keys, divided, [*repeated, *opening], seconds)
-    per_block = max(BLOCK_SECONDS // seconds, 1)
-    blocks = bundles.selectExpr(
-        "*", f"explode({cells_covered('_first', '_last + 1', per_block)}) AS _block"
-    ).selectExpr("*", f"pmod(_block, {LANES}L) AS lane")
-    from_interval = f"greatest(_first, _block * {per_block})"
-    to_interval = f"least(_last, (_block + 1) * {per_block} - 1)"
-    pieces = blocks.repartition(*keys, "lane").selectExpr(
+    if DAY_SECONDS % seconds:
+        raise ValueError(f"intervals of {seconds} seconds do not divide a day")
+    per_block = BLOCK_SECONDS // seconds
+    blocks = _bundle(spans, keys, divided, [*repeated, *opening], seconds).selectExpr(
+        "*", f"explode({cells_covered('_first', '_last + 1', per_block)}) AS block_no"
+    )
+    from_interval = f"greatest(_first, block_no * {per_block})"
+    to_interval = f"least(_last, (block_no + 1) * {per_block} - 1)"
+    pieces = blocks.repartition(busy_tasks(blocks), *keys, "block_no").selectExpr(
         "*", f"explode(sequence({from_interval}, {to_interval})) AS interval_no"
     )
     sums = {
@@ -54,7 +55,7 @@ def spread_over_intervals(
     }
     sums |= {name: f"sum({name})" for name in repeated}
     sums |= {name: f"sum(if(interval_no = _first, {name}, 0))" for name in opening}
-    return pieces.groupBy(*keys, "lane", "interval_no").agg(*named(**sums))
+    return pieces.groupBy(*keys, "block_no", "interval_no").agg(*named(**sums))
 
 
 def _bundle(

@@ -3,13 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-LANES = 16
-
+from voltledger.operators.sizing import fits_broadcast
 
-def copy_to_lanes(per_key: DataFrame, lane: str, lanes: int = LANES) -> DataFrame:
-    """Every row once per lane, numbered from 0 in the column ``lane``."""
-    return per_key.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS {lane}")
+LANES = 16
 
 
 def attach(
@@ -20,13 +18,16 @@ def attach(
     how: str = "inner",
     lanes: int = LANES,
 ) -> DataFrame:
-    """A salted inner or left join of ``rows`` to a much smaller table.
+    """Join ``rows`` to a much smaller table; ``how`` is inner, left, left_semi or left_anti.
 
-    Tables with a row per site, station or account grow with the network, so they get no broadcast
-    hint; Spark broadcasts them when it finds them small. Otherwise the rows of a hot key go to
-    ``lanes`` tasks by a hash of the expressions ``spread_by``. The salt also makes both sides plain
-    shuffles, which adaptive execution needs in order to split a partition that is still too large:
-    it cannot do so against a side that comes straight out of an aggregation on the join key.
+    Tables with a row per site, station or account grow with the network, so they are broadcast only
+    if they pass the size check. Beyond it the join is salted: the rows of a hot key go to ``lanes``
+    tasks by a hash of the expressions ``spread_by``. The salt also makes both sides plain shuffles,
+    which adaptive execution needs in order to split a partition that is still too large. It cannot
+    do so against a side that comes straight out of an aggregation on the join key.
     """
+    if fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {lanes}L) AS _lane")
-    return salted.join(copy_to_lanes(per_key, "_lane", lanes), [*keys, "_lane"], how).drop("_lane")
+    copies = per_key.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS _lane")
+    return salted.join(copies, [*keys, "_lane"], how).drop("_lane")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from voltledger.functions.columns import named
+from voltledger.operators.sizing import shuffle_tasks
 
 MIN_CHUNK_SETTING = "spark.voltledger.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 20_000
@@ -100,15 +101,10 @@ class OrderedGroups:
 
         About ``SAMPLES_PER_CHUNK * MAX_CUTS`` narrow rows are fetched at most, whatever the size.
         """
-        spark = rows.sparkSession
         uncut = cls(keys, order)
-        tasks = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
         count = rows.count()
-        smallest = int(spark.conf.get(MIN_CHUNK_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
-        chunk_rows = max(smallest, count // min(2 * tasks, MAX_CUTS) + 1)
+        smallest = int(rows.sparkSession.conf.get(MIN_CHUNK_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
+        chunk_rows = max(smallest, count // min(2 * shuffle_tasks(rows), MAX_CUTS) + 1)
         if count <= chunk_rows:
             return uncut
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)

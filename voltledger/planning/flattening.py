@@ -28,6 +28,7 @@ from voltledger.marts.load import charging_spans
 from voltledger.marts.sites import site_zones
 from voltledger.operators.intervals import spread_over_intervals
 from voltledger.operators.joins import attach
+from voltledger.operators.sizing import busy_tasks
 from voltledger.sources.scratch import materialize
 from voltledger.tasks import ship_with_tasks
 
@@ -61,8 +62,7 @@ def charging_plan(
         "*", "pmod(xxhash64(session_id), coalesce(lanes, 1)) AS lane"
     )
     shares = _lane_shares(attach(parts, crowded, _MONTH, "span_start"))
-    # The work per byte is high, so adaptive execution is kept from merging these partitions.
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = busy_tasks(parts)
     lanes, curves = (
         rows.repartition(tasks, *_MONTH, "lane").groupBy(*_MONTH, "lane") for rows in (dealt, shares)
     )

@@ -20,7 +20,7 @@ from voltledger.marts.catalog import (
     Model,
     StoredMarts,
 )
-from voltledger.marts.quality import describe_failures, failed_checks, mart_checks
+from voltledger.marts.quality import check_groups, describe_failures, failed_checks
 from voltledger.settings import Limits, Thresholds
 from voltledger.sources.versions import Draft, Layout, TableSet, Version
 
@@ -58,7 +58,7 @@ def build_marts(
     """
     draft = target.replacement()
     write_models(draft, Marts.of(sessions, thresholds), BUILD_LAYOUTS)
-    failed = failed_checks(mart_checks(sessions, StoredMarts(draft), limits))
+    failed = failed_checks(sessions.sparkSession, check_groups(sessions, StoredMarts(draft), limits))
     return draft.commit(**{FAILED_CHECKS: failed})
 
 

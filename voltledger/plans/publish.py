@@ -16,8 +16,8 @@ from voltledger.marts.catalog import (
     Marts,
     StoredMarts,
 )
-from voltledger.marts.quality import describe_failures, failed_checks, mart_checks
-from voltledger.operators.checks import Check, repeated_keys, tally
+from voltledger.marts.quality import check_groups, describe_failures, failed_checks
+from voltledger.operators.checks import check_key
 from voltledger.plans.build import write_models
 from voltledger.settings import Limits
 from voltledger.sources.versions import Layout, TableSet, Version
@@ -51,12 +51,10 @@ def publish(sessions: DataFrame, marts: Marts, target: TableSet, limits: Limits
     draft = target.replacement()
     write_models(draft, marts, PUBLISHED_LAYOUTS)
     staged = StoredMarts(draft)
-    results = mart_checks(sessions, staged, limits)
-    for model in _KEYS_TO_VERIFY:
-        repeats = repeated_keys(staged[model], model.key)
-        key = Check("key", ", ".join(model.key))
-        results = results.unionByName(tally(model.name, repeats, {key: "count(*)"}))
-    if failed := failed_checks(results):
+    checks = check_groups(sessions, staged, limits) + [
+        functools.partial(check_key, staged[model], model.key, model.name) for model in _KEYS_TO_VERIFY
+    ]
+    if failed := failed_checks(sessions.sparkSession, checks):
         raise JobFailed(f"nothing was published: {describe_failures(failed)}")
     return draft.commit()
 

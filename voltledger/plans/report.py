@@ -18,7 +18,7 @@ def write_report(marts: Marts, target: TableSet, label: str = "") -> Version:
     run_together(
         target.root.spark,
         lambda: draft.write(HEADLINE, headline_figures(marts)),
-        lambda: draft.write("pooled_load_profile", pooled_load_profile(marts[LOAD])),
+        lambda: draft.write("pooled_load_profile", pooled_load_profile(marts.local_load())),
         lambda: draft.write("station_time_use", station_time_use(marts[UTILIZATION])),
         lambda: draft.write("request_outcomes", request_outcomes(marts.facts)),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import hour_of_day, is_weekend
+from voltledger.functions.clock import is_weekend, slot_label
 from voltledger.functions.columns import named
 from voltledger.operators.ordered import count_before, scan_in_order
 from voltledger.serving.stations import MOST_OCCUPIED_FIRST
@@ -13,29 +13,26 @@ STAY_BUCKETS = (("< 2 h", 2), ("2-4 h", 4), ("4-8 h", 8))
 LONGEST_STAYS = "8 h +"
 
 
-def pooled_load_profile(load: DataFrame) -> DataFrame:
+def pooled_load_profile(local_load: DataFrame) -> DataFrame:
     """The power of all sites together by local time of day, averaged over the days with load."""
-    per_clock = load.groupBy(*named(clock="interval_start_local")).agg(*named(kw="sum(power_kw)"))
-    weekend = is_weekend("date(clock)")
-    # One row is left per quarter hour of the calendar, so the windows below are small.
-    numbered = per_clock.select(
-        "kw",
-        *named(
-            is_weekend=weekend,
-            slot_time="substr(string(clock), 12, 5)",
-            time_of_day=hour_of_day("clock"),
-            day_no=f"dense_rank() OVER (PARTITION BY {weekend} ORDER BY date(clock))",
-        ),
+    pooled = local_load.groupBy("local_date", "slot").agg(
+        *named(is_weekend=is_weekend("local_date"), kw="sum(power_kw)")
     )
-    slots = numbered.groupBy("is_weekend", "slot_time", "time_of_day").agg(
-        *named(kw="sum(kw)", day_no="bigint(max(day_no))")
+    # One row is left per quarter hour of the calendar, so the windows below are small.
+    slots = (
+        pooled.selectExpr("*", "dense_rank() OVER (PARTITION BY is_weekend ORDER BY local_date) AS day_no")
+        .groupBy("is_weekend", "slot")
+        .agg(*named(kw="sum(kw)", day_no="bigint(max(day_no))"))
     )
     observed = "max(day_no) OVER (PARTITION BY is_weekend)"
     return slots.select(
         "is_weekend",
-        "slot_time",
-        "time_of_day",
-        *named(observed_days=observed, avg_kw=f"kw / {observed}"),
+        *named(
+            slot_time=slot_label("slot"),
+            time_of_day="slot / 4",
+            observed_days=observed,
+            avg_kw=f"kw / {observed}",
+        ),
     )
 
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltledger.marts.catalog import LOAD, UTILIZATION, Marts
+from voltledger.marts.catalog import UTILIZATION, Marts
 from voltledger.reporting import charts
 
 
 def pooled_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The power of all sites together by local time of day, weekdays against weekends."""
-    return charts.pooled_load_profile(Marts.from_tables(spark, folder)[LOAD])
+    return charts.pooled_load_profile(Marts.from_tables(spark, folder).local_load())
 
 
 def station_time_use(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from voltledger.errors import ConcurrentRun, NothingCommitted
 from voltledger.operators.picking import first_per_key
+from voltledger.operators.sizing import busy_tasks
 from voltledger.sources.folders import Folder
 
 MAX_LAYERS = 16
@@ -57,7 +58,7 @@ class Layout:
         if self.order:
             order = [F.desc(name[1:]) if name[0] == "-" else F.asc(name) for name in self.order]
             if self.across_files:
-                rows = rows.repartitionByRange(*order)
+                rows = rows.repartitionByRange(busy_tasks(rows), *order)
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write
         if self.bloom_column:
@@ -84,6 +85,7 @@ class Version:
     folder: str = ""
     tables: dict[str, _Table] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @property
     def path(self) -> str:
@@ -110,7 +112,10 @@ class Version:
         schema = StructType.fromJson(table.schema)
         if with_removals:
             schema.add(_REMOVED, "boolean")
-        rows = self.root.spark.read.schema(schema).parquet(f"{self.root.path}/{folder}")
+        if folder not in self._listed:
+            reader = self.root.spark.read.schema(schema)
+            self._listed[folder] = reader.parquet(f"{self.root.path}/{folder}")
+        rows = self._listed[folder]
         if not table.layout.folder_column:
             return rows
         # Spark moves the folder column to the end, and reads its empty text back as null.
@@ -179,7 +184,7 @@ class Draft(Version):
         commits = Folder(self.root.spark, f"{self.root.path}/commits")
         if not commits.claim(_manifest_name(self.number), manifest):
             raise ConcurrentRun(f"another run committed version {self.number} of {self.root.path}")
-        return Version(self.root, self.number, self.folder, dict(self.tables), dict(self.notes))
+        return Version(self.root, self.number, self.folder, self.tables, self.notes, self._listed)
 
     def _store(self, name: str, rows: DataFrame, layout: Layout) -> str:
         folder = f"{self.folder}/{name}"
