@@ -148,7 +148,7 @@ def _downloads() -> dict[str, list[dict]]:
             page(4, 1, body='{"_links": {"next": null}}'),
             page(5, 1, status=None, body=None),
             page(5, 1, attempt=2, body="[]"),
-            page(6, 1, [*no_records, record("b")]),
+            page(6, 1, [*no_records, record("b", kWhDelivered=12.5)]),
             page(7, 1, [record("c")]),
             page(99, 1, [record("unlisted")]),
         ],

@@ -46,7 +46,7 @@ def write_raw(data: Path, site: str, *records, name="a.jsonl") -> Path:
 
 def with_plain_json(lines: pa.Table) -> pa.Table:
     def spelled(line: str) -> str:
-        return json.dumps(json.loads(line, parse_int=float), sort_keys=True)
+        return json.dumps(json.loads(line), sort_keys=True)
 
     plain = pa.array(map(spelled, lines["line"].to_pylist()), pa.string())
     return lines.drop_columns("line").append_column("line", plain)
@@ -159,6 +159,7 @@ def test_publishing_verifies_the_keys_of_what_it_staged(spark, tmp_path):
     with pytest.raises(JobFailed, match=r"agg_daily_site: key\(site, local_date\)"):
         publish.publish(sessions, WithRepeatedDays(Marts.of(sessions).facts), target)
     assert target.latest().number == 0
+    assert not list(tmp_path.glob("versions/*"))
 
 
 def checks_pass(folder: str, sessions: pa.Table) -> bool:

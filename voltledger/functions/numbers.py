@@ -35,8 +35,3 @@ def parse_number(text: str) -> str:
         f"CASE WHEN {text} RLIKE r'{_DECIMAL_TEXT}' THEN try_cast({text} AS DOUBLE) "
         f"WHEN {text} RLIKE r'{_SPECIAL_TEXT}' THEN try_cast(replace({text}, '\"') AS DOUBLE) END"
     )
-
-
-def finite(value: str) -> str:
-    """``value``, or null where it is NaN or infinite."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"

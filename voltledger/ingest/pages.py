@@ -9,22 +9,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltledger.functions.clock import parse_source_time, utc_midnight
 from voltledger.functions.columns import evaluate_once, named
 from voltledger.functions.json_text import parse_enveloped, sole_object
 from voltledger.operators.joins import attach
-from voltledger.operators.ordered import OrderedGroups, count_before, scan_in_order, sum_before
+from voltledger.operators.ordered import count_before, scan_in_order, sum_before
 from voltledger.operators.picking import first_per_key
+from voltledger.operators.sizing import fits_broadcast
 from voltledger.sources.scratch import materialize
 
 PAGE_KEY = ("download_id", "page_no")
 FILE_KEY = ("site", "file_name")
 
-# Variants keep the JSON type of every entry, but refuse an object that repeats a field name.
-# Reading entries as text takes those too, but cannot tell a string entry from other values.
+# Read as text, an object keeps its field order and number types, but a string loses its quotes.
+# So the rare page with entries that are not objects is read as variants instead.
 _ENTRIES = """coalesce(
-    transform(from_json(body, '_items ARRAY<VARIANT>')._items, entry -> to_json(entry)),
+    CASE WHEN from_json(body, '_items ARRAY<STRUCT<_id: STRING>>')._items IS NULL
+        THEN transform(from_json(body, '_items ARRAY<VARIANT>')._items, entry -> to_json(entry))
+    END,
     from_json(body, '_items ARRAY<STRING>')._items,
     array())"""
 _ENTRY_FIELDS = "from_json(line, 'sessionID STRING, stationID STRING, connectionTime STRING')"
@@ -64,12 +68,17 @@ def assemble_downloads(downloads: DataFrame, attempts: DataFrame) -> AssembledDo
     A download's ``outcome`` is ``failed`` if a page up to its last is missing, ``landed`` if it is
     the latest complete download of its file, and ``superseded`` otherwise.
     """
-    listed = attempts.join(downloads, "download_id", "left_semi").where("page_no >= 1")
-    pages = materialize(
-        page_contents(listed).selectExpr("*", "size(entries) AS entry_count"), "pages"
-    )
-    placed = OrderedGroups.sample(pages, ["download_id"], ["page_no"]).scan(
-        pages, pages_before=count_before(), lines_before=sum_before("entry_count")
+    if fits_broadcast(downloads):
+        # Pages of other downloads drop out later anyway. Here it spares parsing them, for free.
+        attempts = attempts.join(F.broadcast(downloads), "download_id", "left_semi")
+    contents = page_contents(attempts.where("page_no >= 1"))
+    pages = materialize(contents.selectExpr("*", "size(entries) AS entry_count"), "pages")
+    placed = scan_in_order(
+        pages,
+        ["download_id"],
+        ["page_no"],
+        pages_before=count_before(),
+        lines_before=sum_before("entry_count"),
     )
     outcomes = materialize(_outcomes(downloads, placed), "outcomes")
     winners = outcomes.where("outcome = 'landed'").select("download_id", *FILE_KEY, "pages")
@@ -100,7 +109,7 @@ def sessions_in_range(downloads: DataFrame, attempts: DataFrame) -> DataFrame:
         station_id="fields.stationID",
         connection_time=parse_source_time("fields.connectionTime"),
     )
-    asked = sessions.join(downloads, "download_id").where(
+    asked = attach(sessions, downloads, ["download_id"], spread_by="page_no", lanes=4).where(
         f"connection_time >= {utc_midnight('start_date')} "
         f"AND connection_time < {utc_midnight('end_date')}"
     )

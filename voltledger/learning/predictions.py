@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions.columns import named
-from voltledger.functions.numbers import double, finite, round_half_up
+from voltledger.functions.numbers import double, round_half_up
 from voltledger.learning.habits import (
     ACCOUNT,
     REAL_CHARGE,
@@ -32,8 +32,8 @@ DECIMALS = 6
 
 
 def _log(value: str) -> str:
-    """A logarithm that tames absurd values; null unless the value is positive and finite."""
-    return f"CASE WHEN {finite(value)} > 0 THEN least(greatest(ln({value}), -5), 7) END"
+    """The logarithm of a number that a driver typed; null unless it is of a plausible size."""
+    return f"CASE WHEN {value} BETWEEN 0.01D AND 1000 THEN ln({value}) END"
 
 
 def _log_odds(share: str) -> str:
@@ -44,14 +44,14 @@ _SAID_STAY = _log("minutes_available / 60")
 _SAID_ENERGY = _log("kwh_requested")
 
 _STAY = {
-    "stay": f"if({REAL_CHARGE}, {_log('connected_hours')}, NULL)",
-    "stay_bias": f"if({REAL_CHARGE}, {_log('connected_hours')} - said_stay, NULL)",
+    "stay": f"if({REAL_CHARGE}, ln(connected_hours), NULL)",
+    "stay_bias": f"if({REAL_CHARGE}, ln(connected_hours) - said_stay, NULL)",
 }
 _ENERGY = {
-    "energy": f"if({REAL_CHARGE}, {_log('kwh_delivered')}, NULL)",
-    "energy_bias": f"if({REAL_CHARGE}, {_log('kwh_delivered')} - said_energy, NULL)",
+    "energy": f"if({REAL_CHARGE}, ln(kwh_delivered), NULL)",
+    "energy_bias": f"if({REAL_CHARGE}, ln(kwh_delivered) - said_energy, NULL)",
 }
-_POWER = {"power": f"if({REAL_CHARGE} AND done_charging_time IS NOT NULL, {_log('avg_charging_kw')}, NULL)"}
+_POWER = {"power": f"if({REAL_CHARGE} AND done_charging_time IS NOT NULL, ln(avg_charging_kw), NULL)"}
 
 _PERSONAL = (TIME_OF_DAY, ACCOUNT)
 _ALL_LEVELS = (*_PERSONAL, STATION)
@@ -175,7 +175,7 @@ def _at_plug_in(
     kept = {"said_stay": _SAID_STAY, "said_energy": _SAID_ENERGY, **actual}
     columns = {"is_training": _before(cutoff), **kept}
     marked = facts.withColumns({name: F.expr(value) for name, value in columns.items()})
-    return with_habits(marked, outcomes, levels, list(kept))
+    return with_habits(marked, outcomes, levels, [*kept, "is_weekend"])
 
 
 def _regress(

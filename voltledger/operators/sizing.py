@@ -11,10 +11,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether ``copies`` of every row stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` stays within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) * copies <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

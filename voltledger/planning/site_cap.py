@@ -49,8 +49,8 @@ def lowest_site_cap(sessions: DataFrame, max_stays_per_task: int = MAX_STAYS_PER
         crowded = materialize(sizes.where("crowded"), "crowded")
         if crowded.isEmpty():
             break
-        small_enough.append(stays.join(crowded, "site", "left_anti"))
-        stays = _shrink(stays.join(crowded, "site", "left_semi"), seconds)
+        small_enough.append(attach(stays, crowded, ["site"], "since", "left_anti"))
+        stays = _shrink(attach(stays, crowded, ["site"], "since", "left_semi"), seconds)
     return (
         functools.reduce(DataFrame.unionByName, small_enough, stays)
         .groupBy("site")

@@ -50,11 +50,9 @@ class RawInput:
 
     def overlaid_by(self, newer: RawInput) -> RawInput:
         """Both inputs, a file of ``newer`` wholly replacing the one of the same site and name."""
-
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(newer.files, list(FILE_KEY), "left_anti").unionByName(new)
-
-        return RawInput(combine(self.files, newer.files), combine(self.lines, newer.lines))
+        files = self.files.join(newer.files, list(FILE_KEY), "left_anti")
+        lines = attach(self.lines, newer.files, FILE_KEY, "line_no", "left_anti", lanes=4)
+        return RawInput(files.unionByName(newer.files), lines.unionByName(newer.lines))
 
 
 def ingest(raw: RawInput, target: TableSet, limits: Limits = Limits()) -> Version:

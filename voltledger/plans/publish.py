@@ -46,16 +46,16 @@ _KEYS_TO_VERIFY = (LOAD, DAILY, SITES)
 def publish(sessions: DataFrame, marts: Marts, target: TableSet, limits: Limits = Limits()) -> Version:
     """Stage the marts of ``sessions``, verify what was staged, and only then switch readers.
 
-    A repeated key or a failed check raises ``JobFailed`` and leaves the previous version in place.
+    A repeated key or a failed check raises ``JobFailed``. After any failure the previous version
+    stays in place, and every run stages into a new folder, so leftovers are never picked up.
     """
     draft = target.replacement()
-    write_models(draft, marts, PUBLISHED_LAYOUTS)
-    staged = StoredMarts(draft)
-    checks = check_groups(sessions, staged, limits) + [
-        functools.partial(check_key, staged[model], model.key, model.name) for model in _KEYS_TO_VERIFY
-    ]
-    if failed := failed_checks(sessions.sparkSession, checks):
-        raise JobFailed(f"nothing was published: {describe_failures(failed)}")
+    try:
+        write_models(draft, marts, PUBLISHED_LAYOUTS)
+        _verify(sessions, StoredMarts(draft), limits)
+    except Exception:
+        draft.discard()
+        raise
     return draft.commit()
 
 
@@ -68,3 +68,11 @@ def published_contents(published: Version) -> DataFrame:
         for model in PUBLISHED_LAYOUTS
     ]
     return functools.reduce(DataFrame.unionByName, tables)
+
+
+def _verify(sessions: DataFrame, staged: Marts, limits: Limits) -> None:
+    checks = check_groups(sessions, staged, limits)
+    for model in _KEYS_TO_VERIFY:
+        checks.append(functools.partial(check_key, staged[model], model.key, model.name))
+    if failed := failed_checks(sessions.sparkSession, checks):
+        raise JobFailed(f"nothing was published: {describe_failures(failed)}")

@@ -117,15 +117,19 @@ def daily_refresh(spark: SparkSession, folder: str, out: str | None = None) -> D
     downloads, attempts = DOWNLOADS.read(spark, folder), read_download_pages(spark, folder)
     reported = _succeeds(lambda: refresh(warehouse, downloads, attempts, "daily", retry_seconds=0))
     landed = warehouse.downloads.read(landing.OUTCOMES).where("outcome = 'landed'")
-    return (
+    per_file = (
         warehouse.sessions.read(ingestion.SESSION_TABLE)
-        .join(landed, list(FILE_KEY), "left")
-        .groupBy("site", *named(local_date=local_date("connection_time", "timezone")))
+        .groupBy(*FILE_KEY, *named(local_date=local_date("connection_time", "timezone")))
+        .agg(*named(sessions="count(*)", energy_kwh="sum(kwh_delivered)"))
+    )
+    return (
+        per_file.join(landed, list(FILE_KEY), "left")
+        .groupBy(*DAILY.key)
         .agg(
             *named(
-                sessions="count(*)",
-                fetched_sessions="count(download_id)",
-                energy_kwh=round_half_up("sum(kwh_delivered)", 3),
+                sessions="sum(sessions)",
+                fetched_sessions="sum(if(download_id IS NULL, 0, sessions))",
+                energy_kwh=round_half_up("sum(energy_kwh)", 3),
                 reported=str(reported),
             )
         )

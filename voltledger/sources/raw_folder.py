@@ -52,7 +52,12 @@ class RawFolder:
         """The files' lines, numbered from 1 within each file, blank ones included."""
         if not self.root.exists():
             return self.spark.createDataFrame([], RAW_LINES.schema).limit(0)
-        return self._lines_of_small_files().unionByName(self._lines_of_large_files())
+        lines = self._lines_of_small_files()
+        # A filter on file size is applied to the listing, so this reads nothing.
+        large_files = self._whole_files.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
+        if large_files.rdd.getNumPartitions():
+            return lines.unionByName(self._lines_of_large_files())
+        return lines
 
     def write(self, files: DataFrame, lines: DataFrame) -> None:
         """Write each of ``files`` with its ``lines``, in place of any file of the same name.

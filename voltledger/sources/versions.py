@@ -5,7 +5,7 @@
 
 A job writes into a draft and then commits it by creating the next manifest. Readers take the
 highest manifest, so they see all of a run or none of it. What a stopped run left behind is named
-by no manifest and is never read. Nothing is deleted here: queries that began on an earlier version
+by no manifest and is never read. Other runs' files are never deleted: queries that began on an earlier version
 can finish, and ``TableSet.unused_folders`` tells a retention job what it may remove.
 
 A table is a base folder followed by the folders of later appends or upserts, so a small change
@@ -186,6 +186,10 @@ class Draft(Version):
             raise ConcurrentRun(f"another run committed version {self.number} of {self.root.path}")
         return Version(self.root, self.number, self.folder, self.tables, self.notes, self._listed)
 
+    def discard(self) -> None:
+        """Remove what this draft wrote, instead of committing it."""
+        self.root.remove_own(self.folder)
+
     def _store(self, name: str, rows: DataFrame, layout: Layout) -> str:
         folder = f"{self.folder}/{name}"
         if self.root.has(folder):
