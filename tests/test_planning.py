@@ -1,6 +1,5 @@
 """Managed charging, against brute force and against its promises."""
 
-import random
 from datetime import timedelta
 
 import numpy as np

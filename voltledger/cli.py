@@ -20,6 +20,7 @@ from voltledger.plans.ingestion import RawInput
 from voltledger.plans.refresh import refresh
 from voltledger.plans.warehouse import Warehouse
 from voltledger.serving.dashboard import Dashboard
+from voltledger.serving.ranges import profile_as_shown
 from voltledger.session import open_session
 from voltledger.settings import Limits, Thresholds
 from voltledger.sources.raw_folder import RawFolder
@@ -144,7 +145,8 @@ def _show(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Answer a dashboard question from the published marts."""
     view = getattr(Dashboard(StoredMarts(warehouse.published.latest())), options.view)
     given = {name: getattr(options, name, None) for name in inspect.signature(view).parameters}
-    _deliver(view(**{name: value for name, value in given.items() if value is not None}), options)
+    answer = view(**{name: value for name, value in given.items() if value is not None})
+    _deliver(profile_as_shown(answer) if options.view == "load_profile" else answer, options)
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from voltledger.functions.columns import as_own_step, named
 from voltledger.functions.numbers import double
 from voltledger.operators.joins import attach
+from voltledger.operators.sizing import use_all_cores
 
 # Sessions with less energy than this are failed tries, which say nothing about habits.
 REAL_CHARGE = "kwh_delivered >= 0.5"
@@ -52,7 +53,7 @@ def with_habits(
         *named(**{name: f"if(is_training, {value}, NULL)" for name, value in outcomes.items()}),
     )
     overall = rows.agg(*named(**{name: f"coalesce(avg({name}), 0)" for name in outcomes})).first()
-    known = rows.select(
+    known = use_all_cores(rows, "session_id").select(
         "*", *named(**{f"{NETWORK}_{name}": double(overall[name]) for name in outcomes})
     )
     totals = {f"_{kind}_{name}": f"{kind}({name})" for name in outcomes for kind in ("sum", "count")}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.sizing import fits_broadcast
+from voltledger.operators.sizing import fits_broadcast, with_true_size
 
 LANES = 16
 
@@ -26,6 +26,8 @@ def attach(
     which adaptive execution needs in order to split a partition that is still too large. It cannot
     do so against a side that comes straight out of an aggregation on the join key.
     """
+    if not rows.isStreaming:
+        per_key = with_true_size(per_key)
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {lanes}L) AS _lane")

@@ -1,31 +1,60 @@
-"""Decisions that depend on how large a table is, from the optimizer's estimate. No job is run."""
+"""Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
 
+from voltledger.sources.scratch import materialize
+
 # Input per task for stages that multiply their rows or work hard on each.
 BUSY_TASK_BYTES = 4 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Follows from the size of the files read. It errs high after filters, aggregates and joins."""
+    """The optimizer's estimate from the files read. It errs high after filters and aggregates."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` stays within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """``rows``, as a scratch table if its estimate alone would rule out a broadcast.
+
+    A few totals of a huge table are estimated as huge. Adaptive execution would notice that only
+    after it had shuffled the other side of the join.
+    """
+    if 0 <= _broadcast_limit(rows) < estimated_bytes(rows):
+        return materialize(rows, "measured")
+    return rows
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The partitions that a shuffle starts with, and at least one per core."""
-    spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or settings.get("spark.sql.shuffle.partitions")), _cores(rows))
 
 
 def busy_tasks(rows: DataFrame) -> int:
-    """Partitions for heavy work on ``rows``. Adaptive execution goes by bytes and would use too few."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(estimated_bytes(rows) // BUSY_TASK_BYTES, cores), shuffle_tasks(rows))
+    """Partitions for heavy work on ``rows``; adaptive execution goes by bytes and uses too few."""
+    return min(max(estimated_bytes(rows) // BUSY_TASK_BYTES, _cores(rows)), shuffle_tasks(rows))
+
+
+def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread a table by ``key`` if it is too small for Spark to split it among all cores.
+
+    This pays before work that is heavy per row, such as parsing JSON that compressed into one
+    split. Large tables are never shuffled here.
+    """
+    cores = _cores(rows)
+    is_small = estimated_bytes(rows) < cores * BUSY_TASK_BYTES
+    return rows.repartition(cores, *key) if is_small else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,6 +11,7 @@ from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
 from voltledger.functions.clock import DAY_SECONDS, seconds_between, utc_midnight
 from voltledger.functions.columns import named, text_literal
+from voltledger.operators.sizing import use_all_cores
 from voltledger.serving.session_log import (
     DEFAULT_PAGE_SIZE,
     NEWEST_FIRST,
@@ -66,7 +67,8 @@ def replicate(facts: DataFrame, sites: int = 20, years: int = 10) -> History:
     last_period = years * 365 // base.span_days
     shift = f"period * {base.span_days}"
     rows = (
-        facts.selectExpr("*", f"explode(sequence(1, {sites})) AS site_no")
+        use_all_cores(facts, "connected_at_utc")
+        .selectExpr("*", f"explode(sequence(1, {sites})) AS site_no")
         .selectExpr("*", f"explode(sequence(0, {last_period})) AS period")
         .selectExpr(
             "concat(session_id, '-', site_no, '-', period) AS session_id",

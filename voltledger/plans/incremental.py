@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
 from voltledger.functions.clock import DAY_SECONDS
-from voltledger.functions.columns import named
 from voltledger.ingest.validation import (
     classify_lines,
     kept_sessions,

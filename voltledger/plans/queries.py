@@ -18,20 +18,13 @@ from voltledger.functions.numbers import round_half_up
 from voltledger.ingest.pages import FILE_KEY
 from voltledger.ingest.validation import classify_lines, quarantine_table, rejected_lines
 from voltledger.marts.catalog import DAILY, LOAD, UTILIZATION, Marts, Model, StoredMarts
-from voltledger.marts.facts import session_facts
 from voltledger.plans import build, history, ingestion, landing, publish, report
 from voltledger.plans.incremental import AppliedBatch, IncrementalTables
 from voltledger.plans.ingestion import RawInput
 from voltledger.plans.refresh import refresh
 from voltledger.plans.warehouse import Warehouse
 from voltledger.sources.scratch import materialize, scratch_path
-from voltledger.sources.tables import (
-    DOWNLOADS,
-    SESSIONS,
-    read_download_pages,
-    read_raw_lines,
-    use_all_cores,
-)
+from voltledger.sources.tables import DOWNLOADS, SESSIONS, read_download_pages, read_raw_lines
 from voltledger.sources.versions import Layout
 
 log = logging.getLogger(__name__)
@@ -140,7 +133,7 @@ def replicate_history(
     spark: SparkSession, folder: str, out: str | None = None, sites: int = 2, years: int = 3
 ) -> DataFrame:
     """Grow the session facts over more sites and years, and return the written table."""
-    enlarged = _enlarged_history(spark, folder, sites, years)
+    enlarged = history.replicate(Marts.from_tables(spark, folder).facts, sites, years)
     written = enlarged.write(_warehouse(spark, out).tables(history.HISTORY), Layout())
     return written.read(history.HISTORY)
 
@@ -149,7 +142,7 @@ def history_page(
     spark: SparkSession, folder: str, sites: int = 2, years: int = 3, page_no: int = 5
 ) -> DataFrame:
     """A page of the last site's recent year in the enlarged history, fetched in two ways."""
-    enlarged = _enlarged_history(spark, folder, sites, years)
+    enlarged = history.replicate(Marts.from_tables(spark, folder).facts, sites, years)
     year = history.SiteLog.recent_year(enlarged.rows, f"site_{sites:03d}", enlarged.last_date)
     return year.verified_page(page_no)
 
@@ -182,11 +175,6 @@ def _succeeds(job: Callable[[], object]) -> bool:
     return True
 
 
-def _enlarged_history(spark: SparkSession, folder: str, sites: int, years: int) -> history.History:
-    sessions = use_all_cores(SESSIONS.read(spark, folder), "connection_time")
-    return history.replicate(session_facts(sessions), sites, years)
-
-
 def _apply_raw_lines(
     spark: SparkSession, folder: str, out: str | None, *models: Model
 ) -> AppliedBatch:

@@ -26,13 +26,13 @@ def site_summary(
     spark: SparkSession, folder: str, start: date = SUMMARY_START, end: date = SUMMARY_END
 ) -> DataFrame:
     """Headline figures and peak demand of every site for a range of local dates."""
-    return _dashboard(spark, folder).summary(start=start, end=end)
+    return _dashboard(spark, folder).summary(start=start, end=end).drop("range_start", "range_end")
 
 
 def site_days_in_range(
     spark: SparkSession, folder: str, start: date = PROFILE_START, end: date = PROFILE_END
 ) -> DataFrame:
-    """The daily figures of every site for a range of local dates, in date order."""
+    """The daily figures of every site for a range of local dates."""
     return _dashboard(spark, folder).daily(start=start, end=end)
 
 

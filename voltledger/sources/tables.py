@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltledger.operators.sizing import use_all_cores
 from voltledger.sources.folders import Folder
 
 
@@ -119,13 +120,3 @@ def read_raw_listing(spark: SparkSession, folder: str) -> DataFrame:
 def read_download_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The downloaded pages, in at least one partition per core."""
     return use_all_cores(DOWNLOAD_PAGES.read(spark, folder), "download_id", "page_no")
-
-
-def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a file scan by ``key`` if it has fewer splits than the cluster has cores.
-
-    This pays before work that is heavy per row, such as parsing JSON that compressed into a few
-    splits. Large tables have enough splits and are never shuffled here.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)

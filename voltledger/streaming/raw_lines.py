@@ -18,6 +18,7 @@ from voltledger.ingest.validation import (
     rejected_lines,
 )
 from voltledger.operators.joins import attach
+from voltledger.operators.sizing import use_all_cores
 from voltledger.plans.ingestion import QUARANTINE, SESSION_TABLE
 from voltledger.settings import Limits
 from voltledger.sources.scratch import materialize
@@ -41,7 +42,7 @@ def ingest(
     """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        classified = materialize(classify_lines(batch, limits), "lines")
+        classified = materialize(classify_lines(use_all_cores(batch, *LINE_KEY), limits), "lines")
         run_together(
             batch.sparkSession,
             lambda: draft.upsert(SESSION_TABLE, _winning_copies(classified, draft), ["session_id"]),
