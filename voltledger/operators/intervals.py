@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from voltledger.functions.clock import DAY_SECONDS, QUARTER_SECONDS
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import floor_div
-from voltledger.operators.sizing import busy_tasks
+from voltledger.operators.sizing import tasks_for
 
 BLOCK_SECONDS = 4 * DAY_SECONDS
 
@@ -45,7 +45,7 @@ def spread_over_intervals(
     )
     from_interval = f"greatest(_first, block_no * {per_block})"
     to_interval = f"least(_last, (block_no + 1) * {per_block} - 1)"
-    pieces = blocks.repartition(busy_tasks(blocks), *keys, "block_no").selectExpr(
+    pieces = blocks.repartition(tasks_for(blocks), *keys, "block_no").selectExpr(
         "*", f"explode(sequence({from_interval}, {to_interval})) AS interval_no"
     )
     sums = {

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from voltledger.sources.scratch import materialize
 
 # Input per task for stages that multiply their rows or work hard on each.
-BUSY_TASK_BYTES = 4 * 1024 * 1024
+BUSY_TASK_BYTES = 1024 * 1024
+# Spark does not cut files into splits smaller than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -36,9 +38,14 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return max(int(initial or settings.get("spark.sql.shuffle.partitions")), _cores(rows))
 
 
-def busy_tasks(rows: DataFrame) -> int:
-    """Partitions for heavy work on ``rows``; adaptive execution goes by bytes and uses too few."""
-    return min(max(estimated_bytes(rows) // BUSY_TASK_BYTES, _cores(rows)), shuffle_tasks(rows))
+def tasks_for(rows: DataFrame, task_bytes: int = BUSY_TASK_BYTES) -> int:
+    """Partitions of about ``task_bytes`` in whole waves of tasks, up to ``shuffle_tasks``.
+
+    Adaptive execution knows only the bytes, and would give heavy work too few tasks.
+    """
+    cores = _cores(rows)
+    waves = estimated_bytes(rows) // (task_bytes * cores) + 1
+    return min(waves * cores, shuffle_tasks(rows))
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
@@ -48,7 +55,7 @@ def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     split. Large tables are never shuffled here.
     """
     cores = _cores(rows)
-    is_small = estimated_bytes(rows) < cores * BUSY_TASK_BYTES
+    is_small = estimated_bytes(rows) < cores * MIN_SPLIT_BYTES
     return rows.repartition(cores, *key) if is_small else rows
 
 

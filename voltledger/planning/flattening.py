@@ -11,8 +11,6 @@ to several lanes, and each lane flattens an equal share of the site's curve by m
 sessions. The site's planned curve is the sum of the shares, so it cannot peak higher than before.
 """
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +26,7 @@ from voltledger.marts.load import charging_spans
 from voltledger.marts.sites import site_zones
 from voltledger.operators.intervals import spread_over_intervals
 from voltledger.operators.joins import attach
-from voltledger.operators.sizing import busy_tasks
+from voltledger.operators.sizing import tasks_for
 from voltledger.sources.scratch import materialize
 from voltledger.tasks import ship_with_tasks
 
@@ -62,12 +60,13 @@ def charging_plan(
         "*", "pmod(xxhash64(session_id), coalesce(lanes, 1)) AS lane"
     )
     shares = _lane_shares(attach(parts, crowded, _MONTH, "span_start"))
-    tasks = busy_tasks(parts)
+    tasks = tasks_for(parts)
     lanes, curves = (
         rows.repartition(tasks, *_MONTH, "lane").groupBy(*_MONTH, "lane") for rows in (dealt, shares)
     )
-    plan_lane = functools.partial(_plan_lane, steps)
-    planned = lanes.cogroup(curves).applyInArrow(lambda own, share: plan_lane(own, share), _PLANNED)
+    planned = lanes.cogroup(curves).applyInArrow(
+        lambda own, share: _plan_lane(own, share, steps), _PLANNED
+    )
     return (
         planned.selectExpr("*", "posexplode(quarters) AS (later, quarter)")
         .where(f"quarter.actual_kwh > 0 OR quarter.planned_kwh > {_NEGLIGIBLE_KWH}")
@@ -129,14 +128,11 @@ def _lane_shares(crowded_parts: DataFrame) -> DataFrame:
         [*_MONTH, "lanes"],
         divided=["share_kwh"],
     )
-    return curve.select(
-        *named(site="site", month_start="month_start", lane="explode(sequence(0, lanes - 1))"),
-        "interval_no",
-        "share_kwh",
-    )
+    lane = "explode(sequence(0, lanes - 1)) AS lane"
+    return curve.selectExpr(*_MONTH, lane, "interval_no", "share_kwh")
 
 
-def _plan_lane(steps: int, parts: pa.Table, share: pa.Table) -> pa.Table:
+def _plan_lane(parts: pa.Table, share: pa.Table, steps: int) -> pa.Table:
     parts = parts.sort_by("session_id")
     arrival, charged, departure, rate = (
         parts[name].to_numpy() for name in ("span_start", "span_end", "departure", "kwh_per_second")

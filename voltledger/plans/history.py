@@ -11,7 +11,6 @@ from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
 from voltledger.functions.clock import DAY_SECONDS, seconds_between, utc_midnight
 from voltledger.functions.columns import named, text_literal
-from voltledger.operators.sizing import use_all_cores
 from voltledger.serving.session_log import (
     DEFAULT_PAGE_SIZE,
     NEWEST_FIRST,
@@ -67,8 +66,7 @@ def replicate(facts: DataFrame, sites: int = 20, years: int = 10) -> History:
     last_period = years * 365 // base.span_days
     shift = f"period * {base.span_days}"
     rows = (
-        use_all_cores(facts, "connected_at_utc")
-        .selectExpr("*", f"explode(sequence(1, {sites})) AS site_no")
+        facts.selectExpr("*", f"explode(sequence(1, {sites})) AS site_no")
         .selectExpr("*", f"explode(sequence(0, {last_period})) AS period")
         .selectExpr(
             "concat(session_id, '-', site_no, '-', period) AS session_id",
@@ -105,16 +103,13 @@ class SiteLog:
     def matches(self, bounded: bool = True) -> DataFrame:
         """The date of a wall clock skips no row group, so ``bounded`` adds enclosing instants."""
         first, last = f"DATE '{self.start}'", f"DATE '{self.end}'"
-        rows = self.history.where(
-            f"site = {text_literal(self.site)} "
-            f"AND date(connected_at_local) BETWEEN {first} AND {last}"
-        )
-        if not bounded:
-            return rows
-        return rows.where(
-            f"connected_at_utc >= {utc_midnight(f'date_sub({first}, 1)')} "
-            f"AND connected_at_utc < {utc_midnight(f'date_add({last}, 2)')}"
-        )
+        rows = self.history.where(f"site = {text_literal(self.site)}")
+        if bounded:
+            rows = rows.where(
+                f"connected_at_utc >= {utc_midnight(f'date_sub({first}, 1)')} "
+                f"AND connected_at_utc < {utc_midnight(f'date_add({last}, 2)')}"
+            )
+        return rows.where(f"date(connected_at_local) BETWEEN {first} AND {last}")
 
     def by_offset(self, page_no: int, bounded: bool = True) -> DataFrame:
         """A page by skipping the rows before it; every task has to keep all of those."""

@@ -29,6 +29,7 @@ from voltledger.marts.facts import with_facts
 from voltledger.marts.load import energy_conservation, load_curve, with_local_start
 from voltledger.marts.sites import site_zones
 from voltledger.operators.joins import attach
+from voltledger.operators.sizing import use_all_cores
 from voltledger.plans.build import BUILD_LAYOUTS
 from voltledger.plans.ingestion import QUARANTINE, SESSION_TABLE, loaded_sessions
 from voltledger.settings import Limits, Thresholds
@@ -73,7 +74,8 @@ class IncrementalTables:
         """Begin with a copy of ``sessions`` and their marts."""
         draft = self.target.replacement()
         marts = Marts.of(sessions, self.thresholds)
-        tables = [(SESSION_TABLE, sessions.select(*SESSIONS.columns), _BY_TIME)]
+        copy = use_all_cores(sessions.select(*SESSIONS.columns), "connection_time")
+        tables = [(SESSION_TABLE, copy, _BY_TIME)]
         tables += [(model.name, marts.stored(model), BUILD_LAYOUTS[model]) for model in models]
         if LOAD in models:
             tables.append((ZONES, marts.zones, Layout()))
@@ -85,7 +87,7 @@ class IncrementalTables:
         draft = self.target.revision()
         stored = loaded_sessions(draft)
         classified = materialize(classify_lines(lines, self.limits), "lines")
-        batch = materialize(_mark_new(kept_sessions(classified), stored), "batch")
+        batch = materialize(_batch_sessions(classified, stored), "batch")
         new = batch.where("is_new").select(*SESSIONS.columns)
 
         updates = {DAILY: _upsert_daily, LOAD: _upsert_load}
@@ -102,11 +104,17 @@ class IncrementalTables:
         return AppliedBatch(draft.commit(), batch, dict(zip(models, touched)))
 
 
-def _mark_new(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored ids are first reduced to the batch's, so a small batch never shuffles the history."""
-    known = stored.join(batch.select("session_id"), "session_id", "left_semi")
-    marked = batch.join(known.selectExpr("session_id", "true AS is_known"), "session_id", "left")
-    return marked.selectExpr(*SESSIONS.columns, "is_known IS NULL AS is_new")
+def _batch_sessions(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sessions that the lines load, and whether each ``is_new``.
+
+    Stored ids are first reduced to the batch's, so a small batch never shuffles the history.
+    """
+    known = stored.join(classified.select("session_id").distinct(), "session_id", "left_semi")
+    return (
+        kept_sessions(classified)
+        .join(known.selectExpr("session_id", "true AS is_known"), "session_id", "left")
+        .selectExpr(*SESSIONS.columns, "is_known IS NULL AS is_new")
+    )
 
 
 def _quarantine_once(draft: Draft, classified: DataFrame) -> None:

@@ -28,9 +28,10 @@ from pyspark.sql.types import StructType
 
 from voltledger.errors import ConcurrentRun, NothingCommitted
 from voltledger.operators.picking import first_per_key
-from voltledger.operators.sizing import busy_tasks
+from voltledger.operators.sizing import tasks_for
 from voltledger.sources.folders import Folder
 
+FILE_BYTES = 128 * 1024 * 1024
 MAX_LAYERS = 16
 # Layers are folded into the base once they have reached this share of its bytes.
 REBASE_SHARE = 0.25
@@ -58,7 +59,7 @@ class Layout:
         if self.order:
             order = [F.desc(name[1:]) if name[0] == "-" else F.asc(name) for name in self.order]
             if self.across_files:
-                rows = rows.repartitionByRange(busy_tasks(rows), *order)
+                rows = rows.repartitionByRange(tasks_for(rows, FILE_BYTES), *order)
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write
         if self.bloom_column:

@@ -87,7 +87,7 @@ def _winning_copies(classified: DataFrame, draft: Draft) -> DataFrame:
         return copies
     stored = (
         draft.read(SESSION_TABLE)
-        .join(classified, "session_id", "left_semi")
+        .join(classified.select("session_id").distinct(), "session_id", "left_semi")
         .selectExpr("session_id", f"{_LINE} AS stored_line")
     )
     compared = copies.join(stored, "session_id", "left")
