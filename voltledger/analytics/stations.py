@@ -84,8 +84,8 @@ def silent_stations(facts: DataFrame, min_hours: float = 168) -> DataFrame:
     both ends of each silence into the site's arrivals, instead of joining silences to sessions.
     """
     sessions = stays(facts).select(*STATION_AT_SITE, "arrival", "departure")
-    silences = _silences(sessions).where(f"until - since >= {min_hours * HOUR_SECONDS}")
-    ends = silences.selectExpr(
+    silences = _silences(sessions).where(f"until - since >= {max(min_hours * HOUR_SECONDS, 1)}")
+    ends = materialize(silences, "silences").selectExpr(
         "*", "0 AS is_arrival", "stack(2, since + 1, -1, until, 1) AS (moment, sign)"
     )
     arrivals = sessions.selectExpr("site", "arrival AS moment", "1 AS is_arrival")

@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from voltledger.functions.columns import named
 from voltledger.operators.sizing import shuffle_tasks
+from voltledger.sources.scratch import materialize
 
 MIN_CHUNK_SETTING = "spark.voltledger.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 20_000
@@ -115,15 +116,14 @@ class OrderedGroups:
     def scan(self, rows: DataFrame, /, **measures: Running) -> DataFrame:
         """``rows`` with one more column per measure."""
         if not self.cuts:
-            return self._combine(rows, self.keys, measures, lambda name: "NULL")
+            return self._combine(rows, measures)
         hot = F.expr(f"{self._key_hash} IN ({', '.join(f'{key}L' for key in self._hot_hashes)})")
         chunked = rows.withColumn("_chunk", F.when(hot, self._cuts_passed(rows)).otherwise(0))
         others = self._across_chunks(chunked.where(hot), measures)
         # There are at most two summaries per cut, and about MAX_CUTS cuts at most.
         same_chunk = F.expr(f"struct({', '.join([*self.keys, '_chunk'])}) = _summarized")
         joined = chunked.join(F.broadcast(others), same_chunk, "left")
-        scanned = self._combine(joined, [*self.keys, "_chunk"], measures, "_others_{}".format)
-        return scanned.select(*rows.columns, *measures)
+        return self._combine(joined, measures).select(*rows.columns, *measures)
 
     @property
     def _key_hash(self) -> str:
@@ -161,11 +161,12 @@ class OrderedGroups:
             .select(*named(_summarized=f"struct({', '.join([*self.keys, '_chunk'])})", **others))
         )
 
-    def _combine(self, rows, partition, measures, others_of) -> DataFrame:
-        window = _window(partition, self.order)
+    def _combine(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
+        window = _window([*self.keys, "_chunk"] if self.cuts else self.keys, self.order)
         results = {
             name: measure.combine.format(
-                own=measure.window.format(value=measure.value, rows=window), others=others_of(name)
+                own=measure.window.format(value=measure.value, rows=window),
+                others=f"_others_{name}" if self.cuts else "NULL",
             )
             for name, measure in measures.items()
         }
@@ -179,6 +180,13 @@ def scan_in_order(
     return OrderedGroups.sample(rows, keys, order).scan(rows, **measures)
 
 
+def rank_by(rows: DataFrame, keys: Sequence[str], score: str, ties: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its key, from 1 for the highest ``score``, then by ``ties``."""
+    scored = materialize(rows.selectExpr("*", f"-({score}) AS _rank"), "scored")
+    placed = scan_in_order(scored, keys, ["_rank", *ties], _ahead=count_before())
+    return placed.selectExpr(*rows.columns, "_ahead + 1 AS place")
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
     return f"{partition}ORDER BY {', '.join(order)}"

@@ -59,8 +59,8 @@ def charging_plan(
     dealt = attach(parts, crowded, _MONTH, "span_start", "left").selectExpr(
         "*", "pmod(xxhash64(session_id), coalesce(lanes, 1)) AS lane"
     )
-    shares = _lane_shares(attach(parts, crowded, _MONTH, "span_start"))
     tasks = tasks_for(parts)
+    shares = _lane_shares(dealt.where("lanes IS NOT NULL"), tasks)
     lanes, curves = (
         rows.repartition(tasks, *_MONTH, "lane").groupBy(*_MONTH, "lane") for rows in (dealt, shares)
     )
@@ -121,15 +121,20 @@ def _monthly_parts(facts: DataFrame) -> DataFrame:
     ).where("span_end > span_start")
 
 
-def _lane_shares(crowded_parts: DataFrame) -> DataFrame:
+def _lane_shares(crowded_parts: DataFrame, tasks: int) -> DataFrame:
     """The real curve of each crowded month, divided equally among its lanes."""
     curve = spread_over_intervals(
         crowded_parts.selectExpr("*", "kwh_per_second * (span_end - span_start) / lanes AS share_kwh"),
         [*_MONTH, "lanes"],
         divided=["share_kwh"],
     )
-    lane = "explode(sequence(0, lanes - 1)) AS lane"
-    return curve.selectExpr(*_MONTH, lane, "interval_no", "share_kwh")
+    # The aliases make new columns; a cogroup refuses keys that both its sides share.
+    return curve.repartition(tasks, "site", "interval_no").selectExpr(
+        *[f"{key} AS {key}" for key in _MONTH],
+        "explode(sequence(0, lanes - 1)) AS lane",
+        "interval_no",
+        "share_kwh",
+    )
 
 
 def _plan_lane(parts: pa.Table, share: pa.Table, steps: int) -> pa.Table:

@@ -66,12 +66,13 @@ def ingest(raw: RawInput, target: TableSet, limits: Limits = Limits()) -> Versio
     draft = target.replacement()
     classified = classify_lines(raw.lines, limits).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, _, files = run_together(
+        # One reader fills the cache before the others start, so that no line is parsed twice.
+        _, files = run_together(
             spark,
-            lambda: draft.write(SESSION_TABLE, kept_sessions(classified), BY_SITE_AND_TIME),
             lambda: draft.write(QUARANTINE, quarantine_table(rejected_lines(classified))),
             lambda: raw.files.where(FINISHED_FILE).count(),
         )
+        draft.write(SESSION_TABLE, kept_sessions(classified), BY_SITE_AND_TIME)
         draft.write(SITE_COUNTS, _site_counts(classified, draft.read(SESSION_TABLE)))
     finally:
         classified.unpersist()

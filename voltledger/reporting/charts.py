@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from voltledger.functions.clock import is_weekend, slot_label
 from voltledger.functions.columns import named
-from voltledger.operators.ordered import count_before, scan_in_order
-from voltledger.serving.stations import MOST_OCCUPIED_FIRST
-from voltledger.sources.scratch import materialize
+from voltledger.operators.ordered import rank_by
+from voltledger.serving.stations import OCCUPANCY_SCORE
 
 # The labels of stay lengths, each with the hours at which it ends.
 STAY_BUCKETS = (("< 2 h", 2), ("2-4 h", 4), ("4-8 h", 8))
@@ -38,12 +37,10 @@ def pooled_load_profile(local_load: DataFrame) -> DataFrame:
 
 def station_time_use(utilization: DataFrame) -> DataFrame:
     """All stations of the network by time occupied, split into charging and standing idle."""
-    ranked = materialize(utilization.select("*", *named(rank=MOST_OCCUPIED_FIRST)), "utilization")
-    placed = scan_in_order(ranked, [], ["rank", "station_id", "site"], ahead=count_before())
-    return placed.selectExpr(
+    return rank_by(utilization, [], OCCUPANCY_SCORE, ties=["station_id", "site"]).selectExpr(
         "station_id",
         "site",
-        "ahead + 1 AS place",
+        "place",
         "occupied_share",
         "charging_share",
         "occupied_share - charging_share AS idle_share",

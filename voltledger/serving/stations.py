@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.columns import named
 from voltledger.functions.numbers import round_half_up
-from voltledger.operators.ordered import count_before, scan_in_order
+from voltledger.operators.ordered import rank_by
 from voltledger.operators.picking import top_per_key
-from voltledger.sources.scratch import materialize
 
-MOST_OCCUPIED_FIRST = f"-{round_half_up('occupied_share', 4)}"
+OCCUPANCY_SCORE = round_half_up("occupied_share", 4)
 
 _SCORES = {
-    "occupied": round_half_up("occupied_share", 4),
+    "occupied": OCCUPANCY_SCORE,
     "idle": round_half_up("coalesce(idle_share_of_occupied, 0)", 4),
     "energy": round_half_up("total_kwh", 3),
 }
@@ -19,14 +17,11 @@ _SCORES = {
 
 def site_stations(utilization: DataFrame, stations: DataFrame) -> DataFrame:
     """Each site's stations with their use and details; ``place`` 1 is the most occupied."""
-    details = _with_details(utilization, stations).select("*", *named(rank=MOST_OCCUPIED_FIRST))
-    placed = scan_in_order(
-        materialize(details, "stations"), ["site"], ["rank", "station_id"], ahead=count_before()
-    )
-    return placed.selectExpr(
+    details = _with_details(utilization, stations)
+    return rank_by(details, ["site"], OCCUPANCY_SCORE, ties=["station_id"]).select(
         "site",
         "station_id",
-        "ahead + 1 AS place",
+        "place",
         "space_id",
         "sessions",
         "total_kwh",
@@ -38,13 +33,16 @@ def site_stations(utilization: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def station_ranking(utilization: DataFrame, stations: DataFrame, top: int = 12) -> DataFrame:
-    """Each site's ``top`` stations by occupancy, by time parked after charging, and by energy."""
+def station_ranking(utilization: DataFrame, stations: DataFrame, top: int | None = 12) -> DataFrame:
+    """Each site's ``top`` stations, or all, by occupancy, by idle time and by energy."""
     scores = ", ".join(f"'{sort_key}', {score}" for sort_key, score in _SCORES.items())
     scored = _with_details(utilization, stations).selectExpr(
         "site", "station_id", f"stack({len(_SCORES)}, {scores}) AS (sort_key, score)"
     )
-    ranked = top_per_key(scored, ["site", "sort_key"], ["score DESC", "station_id"], top)
+    if top is None:
+        ranked = rank_by(scored, ["site", "sort_key"], "score", ties=["station_id"])
+    else:
+        ranked = top_per_key(scored, ["site", "sort_key"], ["score DESC", "station_id"], top)
     return ranked.select("site", "sort_key", "place", "station_id", "score")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import uuid
 
@@ -72,13 +73,11 @@ class Folder:
     def _give_name(self, source, target) -> bool:
         if self._files.getScheme() == "file":
             # A POSIX rename silently replaces its target, whereas a hard link fails if there is one.
-            try:
+            with contextlib.suppress(OSError):
                 os.link(source.toUri().getPath(), target.toUri().getPath())
-            except FileExistsError:
-                return False
-            return True
+                return True
         try:
-            return self._files.rename(source, target)
+            return not self._files.exists(target) and self._files.rename(source, target)
         except Py4JJavaError:
             if self._files.exists(target):
                 return False
