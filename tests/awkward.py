@@ -35,10 +35,14 @@ def tables() -> dict[str, list[dict]]:
 
 
 def _session(chance: random.Random, number: int) -> dict:
-    """One site, one station and one account each hold a third or more. Times fall on a coarse grid."""
+    """One site, station and account each hold about a third. Times fall on a coarse grid."""
     site = chance.choice([*ZONES, "hub", "hub", "hub", "hub"])
-    first_day = chance.choice(["2023-10-27", "2023-11-03", "2024-02-27", "2024-03-08", "2024-03-29"])
-    start = utc(first_day) + timedelta(minutes=30 * chance.randrange(200) + chance.choice([0, 0, 7]))
+    first_day = chance.choice(
+        ["2023-10-27", "2023-11-03", "2024-02-27", "2024-03-08", "2024-03-29"]
+    )
+    start = utc(first_day) + timedelta(
+        minutes=30 * chance.randrange(200) + chance.choice([0, 0, 7])
+    )
     hours = chance.choices([1 / 3600, 0.25, 0.5, 2, 4, 8, 72], [1, 8, 8, 6, 4, 2, 0.3])[0]
     kwh = chance.choice([0, 9.5, 19, 7.25, 3.333, 30 * hours])
     stay_end = start + timedelta(hours=hours)
@@ -79,7 +83,11 @@ def _raw_lines(chance: random.Random, stored: list[dict]) -> list[dict]:
         {"userInputs": [None]},
         {"userInputs": [{"modifiedAt": "later"}, {"modifiedAt": late}]},
         {"userInputs": [{"kWhRequested": "full", "modifiedAt": early}, {"modifiedAt": late}, {}]},
-        {"userInputs": [{"kWhRequested": n, "modifiedAt": late, "paymentRequired": True} for n in "98"]},
+        {
+            "userInputs": [
+                {"kWhRequested": n, "modifiedAt": late, "paymentRequired": True} for n in "98"
+            ]
+        },
     ]
     broken = ["", " \t", "null", "[]", "17", '{"sessionID": "cut', json.dumps(record()) * 2]
     lines = []
@@ -163,7 +171,13 @@ def _requests(chance: random.Random, stored: list[dict]) -> list[dict]:
         return chance.choice(bad if chance.random() < 0.08 else good)
 
     bad_dates = ["", "2024-02-30", "2024-3-1", " 2024-03-01", "2024-03-01\n", "0000-01-01"]
-    bad_cursors = ["?", "YQ", cursor(b"\xff|"), cursor("2024-02-30T00:00:00+00:00|a"), cursor("a|b")]
+    bad_cursors = [
+        "?",
+        "YQ",
+        cursor(b"\xff|"),
+        cursor("2024-02-30T00:00:00+00:00|a"),
+        cursor("a|b"),
+    ]
     requests = []
     for number in range(400):
         near = chance.choice(stored)
@@ -174,7 +188,14 @@ def _requests(chance: random.Random, stored: list[dict]) -> list[dict]:
                 "request_id": number,
                 "received_at": utc("2024-04-10"),
                 "endpoint": usually(
-                    ["summary", "daily", "load-profile", "stations", "sessions", "sessions"], ["Daily"]
+                    [
+                        "summary",
+                        "daily",
+                        "load-profile",
+                        "stations",
+                        "sessions",
+                        "sessions",
+                    ], ["Daily"]
                 ),
                 "site": usually([near["site"]] * 9 + ["idle"], [None, "HUB"]),
                 "start_date": usually([None, "1900-01-01", "2023-11-05", "2024-03-10"], bad_dates),

@@ -43,7 +43,9 @@ def source_time(instant: datetime | None) -> str | None:
     return instant and format_datetime(instant, usegmt=True)
 
 
-def session(session_id, start="2024-02-05 08:00", hours=4.0, charging=2.0, kwh=10.0, **others) -> dict:
+def session(
+    session_id, start="2024-02-05 08:00", hours=4.0, charging=2.0, kwh=10.0, **others
+) -> dict:
     """A row of the session table; ``charging`` hours of None mean no reported end."""
     start = utc(start) if isinstance(start, str) else start
 
@@ -140,7 +142,9 @@ def write_tables(folder: Path, **rows) -> str:
     """Write all input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        pq.write_table(
+            arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet"
+        )
     return str(folder)
 
 
@@ -194,7 +198,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(wanted[name].is_null()), name
-            np.testing.assert_allclose(actual[name], wanted[name], rtol=1e-9, atol=1e-9, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name], wanted[name], rtol=1e-9, atol=1e-9, err_msg=name
+            )
         elif not actual[name].equals(wanted[name]):
             pairs = zip(actual.to_pylist(), wanted.to_pylist())
             found, missing = next(pair for pair in pairs if pair[0][name] != pair[1][name])

@@ -5,12 +5,23 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows, expected, frame, rows_of, run_sql, session, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    expected,
+    frame,
+    rows_of,
+    run_sql,
+    session,
+    utc,
+    write_tables,
+)
 from voltledger.analytics import accounts, occupancy, queries, roaming
 from voltledger.marts.facts import with_facts
 from voltledger.sources.tables import SESSIONS
 
-BOTH_GRAINS = "(SELECT unnest(['site', 'network']) AS grain, * REPLACE (unnest([site, '']) AS site) FROM facts)"
+BOTH_GRAINS = """(
+    SELECT unnest(['site', 'network']) AS grain, * REPLACE (unnest([site, '']) AS site) FROM facts
+)"""
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
@@ -21,7 +32,8 @@ def test_active_drivers_are_within_three_percent(spark, request, tables):
         f"""SELECT DISTINCT grain, site, local_date, count(*) OVER recent AS sessions,
                    count(DISTINCT user_id) OVER recent AS drivers
             FROM {BOTH_GRAINS} WHERE user_id IS NOT NULL
-            WINDOW recent AS (PARTITION BY grain, site ORDER BY local_date RANGE INTERVAL 27 DAYS PRECEDING)
+            WINDOW recent AS (PARTITION BY grain, site ORDER BY local_date
+                              RANGE INTERVAL 27 DAYS PRECEDING)
             ORDER BY ALL""",
         facts=expected(folder, "session_facts"),
     ).to_pylist()
@@ -34,7 +46,9 @@ def test_active_drivers_are_within_three_percent(spark, request, tables):
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 def test_percentiles_are_within_their_rank_error(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    facts = run_sql(folder, f"FROM {BOTH_GRAINS}", facts=expected(folder, "session_facts")).to_pandas()
+    facts = run_sql(
+        folder, f"FROM {BOTH_GRAINS}", facts=expected(folder, "session_facts")
+    ).to_pandas()
     groups = facts.groupby(["grain", "site"])
     estimates = queries.approx_stay_percentiles(spark, folder).collect()
     assert len(estimates) == 3 * len(groups)
@@ -63,7 +77,9 @@ def test_roaming_groups_are_exact_wherever_fleets_begin(spark, tmp_path, max_pri
 
 def test_two_fleets_at_every_site_need_no_pairs_of_sites(spark):
     sites = 50_000
-    sessions = spark.range(2 * sites).selectExpr("string(id DIV 2) AS site", "string(id % 2) AS user_id")
+    sessions = spark.range(2 * sites).selectExpr(
+        "string(id DIV 2) AS site", "string(id % 2) AS user_id"
+    )
     groups = roaming.roaming_groups(sessions).drop("site").distinct()
     assert [tuple(row) for row in groups.collect()] == [("0", sites, 2 * sites, sites - 1)]
 
@@ -76,14 +92,18 @@ def test_neither_midnight_nor_a_handover_breaks_a_full_spell(spark):
         session("from midnight", "2024-02-06 00:00", hours=30, charging=30, station_id="H-2"),
     ]
     blocking = occupancy.full_site_blocking(with_facts(frame(spark, SESSIONS, rows)))
-    assert rows_of(blocking, *blocking.columns) == [("harbour", 2, 2, utc("2024-02-05 22:00"), 28, 1, 1)]
+    assert rows_of(blocking, *blocking.columns) == [
+        ("harbour", 2, 2, utc("2024-02-05 22:00"), 28, 1, 1)
+    ]
 
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_runs_of_overstays_continue_across_chunks(spark):
     pattern = "ooo.oo-" + "o" * 40 + "." + "o" * 5
     charging = {"o": 1, ".": 2, "-": None}
-    rows = [session(f"{n:02d}", charging=charging[kind], user_id="7") for n, kind in enumerate(pattern)]
+    rows = [
+        session(f"{n:02d}", charging=charging[kind], user_id="7") for n, kind in enumerate(pattern)
+    ]
     runs = accounts.repeat_overstayers(with_facts(frame(spark, SESSIONS, rows)))
     assert rows_of(runs, "first_session_id", "sessions", "ongoing") == [
         ("00", 3, False),

@@ -56,7 +56,11 @@ def test_wall_clocks_follow_both_clock_changes(spark, zone):
 
 
 def test_weekend_days_are_counted_without_listing_them(spark):
-    ranges = [(date(1969, 12, 20) + timedelta(shift), length) for shift in range(21) for length in range(16)]
+    ranges = [
+        (date(1969, 12, 20) + timedelta(shift), length)
+        for shift in range(21)
+        for length in range(16)
+    ]
     counted = evaluate(
         spark,
         clock.weekend_days_in_range("since", "until"),
@@ -92,9 +96,13 @@ def test_halves_go_away_from_zero(spark):
 def test_only_numeric_text_is_a_number(spark):
     readings = {" 9.5 ": 9.5, "-1e2": -100, ".5": 0.5, "inf": float("inf")}
     readings |= dict.fromkeys(["12d", "0x1p3", "7,5", "9 kWh", "", "true"])
-    assert evaluate(spark, numbers.parse_number("text"), text=list(readings)) == list(readings.values())
+    assert evaluate(
+        spark, numbers.parse_number("text"), text=list(readings)
+    ) == list(readings.values())
 
 
-@pytest.mark.parametrize("text", ["it's", "back\\slash\\", "${spark.app.name}", "' OR ''='", "é\n😀"])
+@pytest.mark.parametrize(
+    "text", ["it's", "back\\slash\\", "${spark.app.name}", "' OR ''='", "é\n😀"]
+)
 def test_any_text_can_be_a_literal(spark, text):
     assert spark.sql(f"SELECT {text_literal(text)}").first()[0] == text

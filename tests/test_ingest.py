@@ -67,9 +67,17 @@ def test_a_record_becomes_a_flat_row(spark):
 
 def test_the_latest_request_is_kept(spark):
     def edits(*times):
-        return record(userInputs=[{"modifiedAt": at, "kWhRequested": n} for n, at in enumerate(times)])
+        return record(
+            userInputs=[{"modifiedAt": at, "kWhRequested": n} for n, at in enumerate(times)]
+        )
 
-    lines = [edits(EARLY, LATE), edits(LATE, EARLY), edits(LATE, LATE), edits(None, EARLY, ""), edits()]
+    lines = [
+        edits(EARLY, LATE),
+        edits(LATE, EARLY),
+        edits(LATE, LATE),
+        edits(None, EARLY, ""),
+        edits(),
+    ]
     assert verdicts(spark, lines, "kwh_requested") == [1, 0, 0, 1, None]
     assert verdicts(spark, lines, "payment_required") == [False] * 4 + [None]
 
@@ -95,7 +103,9 @@ def test_rules_and_their_exact_limits(spark):
 
 
 def test_limits_are_settings(spark):
-    assert verdicts(spark, [record()], limits=Limits(max_power_kw=2.9)) == ["implausible_average_power"]
+    assert verdicts(spark, [record()], limits=Limits(max_power_kw=2.9)) == [
+        "implausible_average_power"
+    ]
 
 
 def test_unreadable_lines_say_why(spark):
@@ -118,16 +128,22 @@ def test_the_first_valid_copy_wins_across_sites_and_files(spark):
     lines = [
         *raw_file(record(kWhDelivered=-1), site="a"),
         *raw_file(record(kWhDelivered=1), site="a", name="a.jsonl.part"),
-        *raw_file(*[""] * 8, record(kWhDelivered=2), record(kWhDelivered=3), site="a", name="b.jsonl"),
+        *raw_file(
+            *[""] * 8, record(kWhDelivered=2), record(kWhDelivered=3), site="a", name="b.jsonl"
+        ),
         *raw_file(record(kWhDelivered=4), record("S1"), site="a-b"),
     ]
     classified = classify_lines(frame(spark, RAW_LINES, lines[::-1]))
-    assert rows_of(kept_sessions(classified), "session_id", "kwh_delivered") == [("S1", 12), ("s1", 2)]
+    assert rows_of(
+        kept_sessions(classified), "session_id", "kwh_delivered"
+    ) == [("S1", 12), ("s1", 2)]
     assert rows_of(rejected_lines(classified), "source") == ["a.jsonl:1"]
 
 
 def test_each_line_is_parsed_once_whatever_is_filtered(spark, small_tables, capsys):
-    kept_sessions(classify_lines(RAW_LINES.read(spark, small_tables))).where("kwh_delivered > 1").explain()
+    kept_sessions(
+        classify_lines(RAW_LINES.read(spark, small_tables))
+    ).where("kwh_delivered > 1").explain()
     plan = capsys.readouterr().out
     assert plan.count("StructField(userInputs") == 1
     assert plan.count("Exchange") == 1

@@ -67,7 +67,9 @@ def command(spark, tmp_path, capsys):
 def test_landed_files_hold_the_entries_of_the_winning_downloads(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     lines = queries.land_downloads(spark, folder, str(tmp_path))
-    assert_same_rows(with_plain_json(lines.toArrow()), with_plain_json(expected(folder, "landed_lines")))
+    assert_same_rows(
+        with_plain_json(lines.toArrow()), with_plain_json(expected(folder, "landed_lines"))
+    )
     assert_same_rows(Warehouse(spark, tmp_path).raw.lines(), lines.select(*RAW_LINES.columns))
 
 
@@ -115,7 +117,9 @@ def test_ingest_writes_by_site_counts_every_line_and_drops_stale_sites(spark, co
     ]
     files = sorted((tmp_path / "sessions" / ingested.folder).glob("sessions/*/*.parquet"))
     assert {file.parent.name for file in files} == {"site=harbour"}
-    stored = [row for file in files for row in pq.ParquetFile(file).read()["session_id"].to_pylist()]
+    stored = [
+        row for file in files for row in pq.ParquetFile(file).read()["session_id"].to_pylist()
+    ]
     assert stored == ["earlier", "later"]
 
 
@@ -163,7 +167,9 @@ def test_publishing_verifies_the_keys_of_what_it_staged(spark, tmp_path):
 
 
 def checks_pass(folder: str, sessions: pa.Table) -> bool:
-    return not any(expected(folder, "mart_checks", stored_sessions=sessions)["failures"].to_pylist())
+    return not any(
+        expected(folder, "mart_checks", stored_sessions=sessions)["failures"].to_pylist()
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
@@ -174,7 +180,8 @@ def test_full_rebuild_agrees_with_its_stages_in_sql(spark, request, tmp_path, ta
     wanted = run_sql(
         folder,
         f"""SELECT site, lines_read, coalesce(kept, 0) AS loaded,
-                   lines_read - loaded - coalesce(bad, 0) AS duplicates, coalesce(bad, 0) AS quarantined,
+                   lines_read - loaded - coalesce(bad, 0) AS duplicates,
+                   coalesce(bad, 0) AS quarantined,
                    coalesce(stations, 0) AS stations, coalesce(days, 0) AS active_days,
                    coalesce(kwh, 0) AS energy_kwh, peak_kw, {reported} AS reported
             FROM (SELECT site, count(*) AS lines_read FROM parsed GROUP BY site)
@@ -182,7 +189,8 @@ def test_full_rebuild_agrees_with_its_stages_in_sql(spark, request, tmp_path, ta
             LEFT JOIN (SELECT site, max(stored_kw) AS peak_kw FROM power GROUP BY site) USING (site)
             LEFT JOIN (SELECT site, count(*) AS kept, count(DISTINCT station_id) AS stations,
                               count(DISTINCT timezone(timezone, connection_time)::DATE) AS days,
-                              sum(kwh_delivered) AS kwh FROM sessions GROUP BY site) USING (site)""",
+                              sum(kwh_delivered) AS kwh
+                       FROM sessions GROUP BY site) USING (site)""",
         parsed=expected(folder, "parsed_lines").select(["site"]),
         rejected=expected(folder, "rejected_lines"),
         power=expected(folder, "stored_power", stored_sessions=sessions),
@@ -199,15 +207,17 @@ def test_daily_refresh_agrees_with_its_stages_in_sql(spark, request, tmp_path, t
     landed = "(FROM outcomes WHERE outcome = 'landed') USING (site, file_name)"
     lines = run_sql(
         folder,
-        f"FROM raw_lines ANTI JOIN {landed} UNION ALL SELECT site, file_name, line_no, line FROM fetched",
+        f"FROM raw_lines ANTI JOIN {landed} "
+        "UNION ALL SELECT site, file_name, line_no, line FROM fetched",
         outcomes=outcomes,
         fetched=expected(folder, "landed_lines"),
     )
     sessions = expected(folder, "kept_lines", raw_lines=lines)
     wanted = run_sql(
         folder,
-        f"""SELECT site, timezone(timezone, connection_time)::DATE AS local_date, count(*) AS sessions,
-                   count(download_id) AS fetched_sessions, round(sum(kwh_delivered), 3) AS energy_kwh,
+        f"""SELECT site, timezone(timezone, connection_time)::DATE AS local_date,
+                   count(*) AS sessions, count(download_id) AS fetched_sessions,
+                   round(sum(kwh_delivered), 3) AS energy_kwh,
                    {checks_pass(folder, sessions)} AS reported
             FROM kept LEFT JOIN {landed} GROUP BY site, local_date""",
         outcomes=outcomes,
@@ -273,7 +283,9 @@ def test_batches_leave_the_marts_that_a_rebuild_would(spark, awkward_tables, tmp
     assert [rows.count() for rows in repeated.touched.values()] == [0, 0]
     for version in (merged, repeated.version):
         sessions = version.read("sessions")
-        assert_same_rows(sessions, expected(awkward_tables, "merge_new_sessions").drop_columns("outcome"))
+        assert_same_rows(
+            sessions, expected(awkward_tables, "merge_new_sessions").drop_columns("outcome")
+        )
         assert version.read("quarantine").count() == len(expected(awkward_tables, "rejected_lines"))
         for model in (DAILY, LOAD):
             assert_same_rows(version.read(model.name), Marts.of(sessions).stored(model))
@@ -321,4 +333,6 @@ def test_every_way_of_paging_the_written_history_agrees(spark, small_tables, com
 def test_named_queries_can_be_listed_and_written(spark, small_tables, command, tmp_path):
     assert "site_directory: Every site" in command("queries")[1]
     assert command("query", "site_directory", small_tables, "--output", tmp_path / "sites")[0] == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "sites")), expected(small_tables, "site_directory"))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "sites")), expected(small_tables, "site_directory")
+    )

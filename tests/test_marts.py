@@ -56,7 +56,9 @@ def test_energy_is_shared_by_time_and_ends_before_the_next_interval(spark):
 def test_the_local_hour_repeats_when_clocks_go_back(spark):
     load = site_load(facts_of(spark, session("a", "2023-10-29 00:00")))
     starts = rows_of(load, "interval_start_local")
-    assert starts == [datetime(2023, 10, 29, 2, minute) for minute in (0, 0, 15, 15, 30, 30, 45, 45)]
+    assert starts == [
+        datetime(2023, 10, 29, 2, minute) for minute in (0, 0, 15, 15, 30, 30, 45, 45)
+    ]
 
 
 def test_conservation_notices_lost_energy_and_a_lost_site(spark):
@@ -75,7 +77,7 @@ def test_checks_catch_unvalidated_records(spark, request, tables):
     folder = request.getfixturevalue(tables)
     unvalidated = run_sql(
         folder,
-        "SELECT * REPLACE (if(isnan(kwh_delivered), NULL, kwh_delivered) AS kwh_delivered) FROM flat",
+        "SELECT * REPLACE (nullif(kwh_delivered, 'NaN'::DOUBLE) AS kwh_delivered) FROM flat",
         flat=expected(folder, "flatten_sessions"),
     )
     wanted = expected(folder, "mart_checks", stored_sessions=unvalidated)

@@ -58,7 +58,9 @@ def test_a_hot_key_is_sorted_by_several_tasks(spark, skewed):
     groups = OrderedGroups.sample(skewed, ["key"], ["time", "name"])
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     with spark_settings(spark, settings):
-        placed = groups.scan(skewed, position=count_before()).selectExpr("*", "spark_partition_id() AS task")
+        placed = groups.scan(skewed, position=count_before()).selectExpr(
+            "*", "spark_partition_id() AS task"
+        )
         tasks = [row.task for row in placed.collect() if row.key == 0]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
@@ -82,7 +84,9 @@ def test_medians_are_exact(skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(skewed, how):
     per_key = skewed.where("key < 50").groupBy("key").count()
-    assert_same_rows(attach(skewed, per_key, ["key"], "name", how), skewed.join(per_key, "key", how))
+    assert_same_rows(
+        attach(skewed, per_key, ["key"], "name", how), skewed.join(per_key, "key", how)
+    )
 
 
 def test_top_rows_are_limited_before_the_shuffle(skewed, capsys):
@@ -95,7 +99,9 @@ def test_top_rows_are_limited_before_the_shuffle(skewed, capsys):
 def test_spans_are_spread_second_by_second(spark):
     chance = random.Random(1)
     starts = [chance.randrange(-400_000, 400_000, 50) for _ in range(60)]
-    spans = [("k", start, start + chance.choice([1, 900, 5000, 400_000]), 12.0, 1, 1) for start in starts]
+    spans = [
+        ("k", start, start + chance.choice([1, 900, 5000, 400_000]), 12.0, 1, 1) for start in starts
+    ]
     wanted = {}
     for _, start, end, amount, _, _ in spans:
         for interval in range(start // 900, (end - 1) // 900 + 1):

@@ -21,7 +21,9 @@ def densest_span_by_brute_force(folder: str) -> dict[str, float]:
     for site, own in stays.groupby("site"):
         since, until, energy = own[["since", "until", "kwh_delivered"]].to_numpy().T
         caps[site] = 3600 * max(
-            (energy[since >= start].cumsum() / (until[since >= start] - start)).max() for start in since
+            (
+                energy[since >= start].cumsum() / (until[since >= start] - start)
+            ).max() for start in since
         )
     return caps
 
@@ -50,7 +52,11 @@ def test_densest_span_may_last_for_weeks(spark, max_stays_per_task):
 
 @pytest.mark.parametrize(
     ("tables", "sessions_per_lane"),
-    [("small_tables", flattening.SESSIONS_PER_LANE), ("awkward_tables", 1000), ("awkward_tables", 15)],
+    [
+        ("small_tables", flattening.SESSIONS_PER_LANE),
+        ("awkward_tables", 1000),
+        ("awkward_tables", 15),
+    ],
 )
 def test_plan_keeps_its_promises(spark, request, tables, sessions_per_lane):
     folder = request.getfixturevalue(tables)

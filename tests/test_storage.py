@@ -21,7 +21,9 @@ def put(path: Path, content: bytes) -> None:
 
 
 @pytest.mark.parametrize("whole_file_bytes", [raw_folder.WHOLE_FILE_BYTES, 0])
-def test_lines_are_numbered_per_file_also_when_it_is_split(spark, tmp_path, monkeypatch, whole_file_bytes):
+def test_lines_are_numbered_per_file_also_when_it_is_split(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
     monkeypatch.setattr(raw_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
     root = tmp_path / "raw [1]"
     long_file = ["" if number % 7 == 0 else f"é line {number}" for number in range(2000)]
@@ -42,7 +44,9 @@ def test_lines_are_numbered_per_file_also_when_it_is_split(spark, tmp_path, monk
 
 
 def test_any_names_stay_inside_the_folder_and_come_back(spark, tmp_path):
-    rows = [row for name in ODD_NAMES for row in raw_file("1", "2", site=name, name=f"{name}.jsonl")]
+    rows = [
+        row for name in ODD_NAMES for row in raw_file("1", "2", site=name, name=f"{name}.jsonl")
+    ]
     lines = frame(spark, RAW_LINES, rows)
     folder = RawFolder(spark, tmp_path / "raw")
     folder.write(lines.select("site", "file_name").distinct(), lines)
@@ -78,7 +82,9 @@ def test_readers_see_a_version_only_once_it_is_committed(spark, tmp_path):
 
 
 def test_a_folder_per_site_keeps_every_name(spark, tmp_path):
-    rows = spark.createDataFrame(list(enumerate(ODD_NAMES)), "id INT, site STRING").select("site", "id")
+    rows = spark.createDataFrame(
+        list(enumerate(ODD_NAMES)), "id INT, site STRING"
+    ).select("site", "id")
     draft = TableSet(spark, tmp_path).replacement()
     draft.write("sites", rows, Layout(["site", "-id"], across_files=True, folder_column="site"))
     assert sorted(draft.commit().read("sites").collect()) == sorted(rows.collect())

@@ -33,7 +33,9 @@ def deliver(inbox: Path, table, rows) -> None:
 def test_stops_lose_and_repeat_nothing(spark, awkward_tables, tmp_path, stream, table, statement):
     inbox, out = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
-    pq.write_table(pq.read_table(f"{awkward_tables}/raw_files.parquet"), inbox / "raw_files.parquet")
+    pq.write_table(
+        pq.read_table(f"{awkward_tables}/raw_files.parquet"), inbox / "raw_files.parquet"
+    )
     rows = pq.read_table(f"{awkward_tables}/{table.name}.parquet")
     shuffled = random.Random(5).sample(range(len(rows)), len(rows))
     first, second, third = (rows.take(shuffled[part::3]) for part in range(3))

@@ -35,7 +35,7 @@ def monthly_demand_peaks(local_load: DataFrame) -> DataFrame:
 
 
 def peak_contributors(facts: DataFrame, peaks: DataFrame) -> DataFrame:
-    """The sessions charging in each monthly peak, their part of it and the time they had to spare."""
+    """The sessions charging in each monthly peak, with their part of it and their spare time."""
     peak_days = peaks.selectExpr(
         "site",
         "month_start",

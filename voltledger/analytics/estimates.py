@@ -24,7 +24,9 @@ def active_drivers(facts: DataFrame, days: int = 28) -> DataFrame:
     Each session enters the HyperLogLog sketches of its own day only; the window merges sketches.
     """
     # The sketch skips empty text, so it is given a hash of the id.
-    sessions = facts.where(IDENTIFIED).selectExpr("site", "local_date", "xxhash64(user_id) AS account")
+    sessions = facts.where(IDENTIFIED).selectExpr(
+        "site", "local_date", "xxhash64(user_id) AS account"
+    )
     daily = (
         sessions.selectExpr("local_date", "account", _BOTH_GRAINS)
         .groupBy("grain", "site", "local_date")
@@ -53,9 +55,9 @@ def stay_percentiles(facts: DataFrame) -> DataFrame:
         .groupBy("grain", "site")
         .agg(*named(sessions="count(*)", **quantiles))
     )
-    return groups.unpivot(["grain", "site", "sessions"], list(_MEASURES), "measure", "found").selectExpr(
-        "grain", "site", "measure", "sessions", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99"
-    )
+    measures = groups.unpivot(["grain", "site", "sessions"], list(_MEASURES), "measure", "found")
+    percentiles = named(p50="found[0]", p90="found[1]", p99="found[2]")
+    return measures.select("grain", "site", "measure", "sessions", *percentiles)
 
 
 def heavy_drivers(facts: DataFrame, min_share: float = 0.02) -> DataFrame:

@@ -96,7 +96,9 @@ def _changes_by_day(spans: DataFrame) -> DataFrame:
     """
     midnight = f"day_no * {DAY_SECONDS}"
     edges = (
-        spans.selectExpr("*", f"explode({cells_covered('since', 'until + 1', DAY_SECONDS)}) AS day_no")
+        spans.selectExpr(
+            "*", f"explode({cells_covered('since', 'until + 1', DAY_SECONDS)}) AS day_no"
+        )
         .selectExpr("*", f"stack(2, greatest(since, {midnight}), 1, until, -1) AS (moment, change)")
         .where(f"moment < {midnight} + {DAY_SECONDS}")
     )

@@ -85,7 +85,7 @@ def _private_links(visits: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _fleet_links(sites: DataFrame) -> DataFrame:
-    """Edges that connect what two shared fleets link, with the ``linked_sites`` that each stands for.
+    """Edges that connect what two shared fleets link, each standing for ``linked_sites`` links.
 
     Of two shared fleets, the one with less reach is the widest of neither class. Leaving out each
     class's widest fleet therefore loses no link, and spares the join the fleet that is everywhere.
@@ -96,10 +96,14 @@ def _fleet_links(sites: DataFrame) -> DataFrame:
     others = probes.selectExpr("fleet", "fleets AS other_fleets", "leader AS other", "members")
     first_shared = "fleet = get(array_intersect(fleets, other_fleets), 0)"
     between_classes = (
-        probes.drop("members").join(others, "fleet").where(f"{_SHARED_FLEETS} >= 2 AND {first_shared}")
+        probes.drop("members").join(others, "fleet").where(
+            f"{_SHARED_FLEETS} >= 2 AND {first_shared}"
+        )
     )
     # A class is linked with itself, which counts each member's own site once too often.
-    reached = between_classes.groupBy("fleets", "leader").agg(*named(linked_sites="sum(members) - 1"))
+    reached = between_classes.groupBy("fleets", "leader").agg(
+        *named(linked_sites="sum(members) - 1")
+    )
     to_leaders = attach(served, reached, ["fleets"], "site", lanes=4)
     return to_leaders.selectExpr("site", "leader AS other", "linked_sites").unionByName(
         between_classes.selectExpr("leader AS site", "other", "0L AS linked_sites")

@@ -45,4 +45,6 @@ def unmet_request_causes(sessions_with_facts: DataFrame) -> DataFrame:
         .groupBy("site", *named(cause=_CAUSE))
         .agg(*named(sessions="count(*)", shortfall_kwh="sum(kwh_requested - kwh_delivered)"))
     )
-    return causes.selectExpr("*", "sessions / sum(sessions) OVER (PARTITION BY site) AS share_of_unmet")
+    return causes.selectExpr(
+        "*", "sessions / sum(sessions) OVER (PARTITION BY site) AS share_of_unmet"
+    )

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import HOUR_SECONDS
+from voltledger.functions.clock import HOUR_SECONDS, HOURS_PER_WEEK
 from voltledger.functions.columns import named
 from voltledger.marts.daily import DAY_KEY, TOTALS
 
 _SUMS = ("sessions", "energy_kwh", "connected_seconds", "idle_seconds")
-_HOURS_PER_WEEK = 168
 
 
 def energy_trend(facts: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def network_rollup(sessions_with_facts: DataFrame) -> DataFrame:
 
 
 def arrival_heatmap(facts: DataFrame) -> DataFrame:
-    """Arrivals per site, local weekday and hour, with their mean stay and energy: 168 rows a site."""
+    """168 rows a site: arrivals per local weekday and hour, with their mean stay and energy."""
     cells = facts.groupBy("site", *named(cell="(iso_weekday - 1) * 24 + arrival_hour")).agg(
         *named(**{name: TOTALS[name] for name in _SUMS})
     )
@@ -84,7 +83,8 @@ def arrival_heatmap(facts: DataFrame) -> DataFrame:
     weeks = cells.groupBy("site").agg(
         *named(cells=f"map_from_entries(collect_list({entry}))", site_sessions="sum(sessions)")
     )
-    every_hour = f"transform(sequence(0L, {_HOURS_PER_WEEK - 1}L), cell -> try_element_at(cells, cell))"
+    hours = f"sequence(0L, {HOURS_PER_WEEK - 1}L)"
+    every_hour = f"transform({hours}, cell -> try_element_at(cells, cell))"
     grid = weeks.selectExpr("site", "site_sessions", f"posexplode({every_hour}) AS (cell, found)")
     return grid.selectExpr(
         "site",

@@ -123,7 +123,9 @@ def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if not target.latest().tables:
         tables.start(ingestion.loaded_sessions(warehouse.sessions.latest()))
     applied = tables.apply(RawFolder(warehouse.spark, options.batch).lines())
-    counts = applied.batch.selectExpr("count_if(is_new) AS inserted", "count_if(NOT is_new) AS seen_again")
+    counts = applied.batch.selectExpr(
+        "count_if(is_new) AS inserted", "count_if(NOT is_new) AS seen_again"
+    )
     print(json.dumps(counts.first().asDict()))
 
 
@@ -170,7 +172,9 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _download_tables(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+def _download_tables(
+    warehouse: Warehouse, options: argparse.Namespace
+) -> tuple[DataFrame, DataFrame]:
     spark = warehouse.spark
     return DOWNLOADS.read(spark, options.tables), read_download_pages(spark, options.tables)
 
@@ -189,7 +193,9 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voltledger", description=__doc__)
     parser.add_argument("--data", default="data", help="the data folder")
-    parser.add_argument("--report-folder", help="where the report goes, if not into the data folder")
+    parser.add_argument(
+        "--report-folder", help="where the report goes, if not into the data folder"
+    )
     parser.add_argument("--archive", help="folder with a raw_lines table to ingest as well")
     parser.add_argument("--max-power-kw", type=float, default=Limits.max_power_kw)
     parser.add_argument("--max-stay-hours", type=float, default=Limits.max_stay_hours)

@@ -9,7 +9,7 @@ _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'dama
 
 
 def parse_enveloped(text: str, fields: str) -> str:
-    """Parse ``text`` by the DDL field list ``fields``; pass the resulting column to ``sole_object``."""
+    """Parse ``text`` by the DDL list ``fields``, into a column for ``sole_object``."""
     schema = f"content ARRAY<STRUCT<{fields}>>, closed BOOLEAN, damage STRING"
     envelope = f"""concat('{{"content":[', {text}, '],"closed":true}}')"""
     return f"from_json({envelope}, '{schema}', {_OPTIONS})"

@@ -31,7 +31,9 @@ def quarantine_by_rule(lines: DataFrame, limits: Limits = Limits()) -> DataFrame
         .where("recovered")
     )
     rejected = attach(
-        verdicts.where("reason IS NOT NULL"), recovered, ["session_id"], "file_name, line_no", "left"
+        verdicts.where(
+            "reason IS NOT NULL"
+        ), recovered, ["session_id"], "file_name, line_no", "left"
     )
     per_rule = (
         rejected.selectExpr("*", "explode(split(reason, ';')) AS rule_name")

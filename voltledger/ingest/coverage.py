@@ -9,7 +9,7 @@ from voltledger.ingest.records import FINISHED_FILE
 
 
 def source_filter(start: str, end: str) -> str:
-    """The filter that asks the source for the UTC days from ``start`` up to, but without, ``end``."""
+    """The filter that asks the source for the UTC days in [start, end)."""
     since, until = (format_source_time(utc_midnight(date)) for date in (start, end))
     return f"""concat('connectionTime>="', {since}, '" and connectionTime<"', {until}, '"')"""
 

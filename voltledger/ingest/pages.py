@@ -85,7 +85,9 @@ def assemble_downloads(downloads: DataFrame, attempts: DataFrame) -> AssembledDo
     entries = (
         attach(placed, winners, ["download_id"], spread_by="page_no", lanes=4)
         .where("page_no <= pages")
-        .selectExpr(*FILE_KEY, "download_id", "lines_before", "posexplode(entries) AS (place, line)")
+        .selectExpr(
+            *FILE_KEY, "download_id", "lines_before", "posexplode(entries) AS (place, line)"
+        )
     )
     lines = entries.selectExpr(
         *FILE_KEY,

@@ -28,7 +28,9 @@ def download_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_sessions_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """The downloaded sessions that connected within their download's range, oldest first."""
-    return pages.sessions_in_range(DOWNLOADS.read(spark, folder), read_download_pages(spark, folder))
+    return pages.sessions_in_range(
+        DOWNLOADS.read(spark, folder), read_download_pages(spark, folder)
+    )
 
 
 def quarantine_by_rule(spark: SparkSession, folder: str) -> DataFrame:

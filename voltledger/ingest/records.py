@@ -77,9 +77,9 @@ _PARSED_COLUMNS = [column for column in SESSIONS.columns if column != "site"]
 def parse_lines(lines: DataFrame, with_requests: bool = False) -> DataFrame:
     """One row per non-blank line of a finished file: its key, session columns and parse problems.
 
-    ``detail`` is null if the line could be read. Otherwise it says why not, ``missing_fields`` lists
-    any absent required fields, and the session columns mean nothing. ``with_requests`` adds the
-    arrays ``requests`` (as text) and ``edited_at`` (epoch seconds or ``UNDATED``).
+    ``detail`` is null if the line could be read. Otherwise it says why not, ``missing_fields``
+    lists any absent required fields, and the session columns mean nothing. ``with_requests`` adds
+    the arrays ``requests`` (as text) and ``edited_at`` (epoch seconds or ``UNDATED``).
     """
     typed = _convert_latest_request(_convert_record(_read_records(lines)))
     columns = [*_PARSED_COLUMNS, "missing_fields"]
@@ -150,7 +150,7 @@ def _convert_latest_request(records: DataFrame) -> DataFrame:
 
 
 def _parse_problem() -> str:
-    """The first reason why a line cannot be read. An empty time is absent; an empty number is not."""
+    """Why a line cannot be read. An empty time counts as absent, an empty number as unreadable."""
     given = {column: f"{text} != ''" for column, text in _TIME_TEXTS.items()}
     given |= {column: f"{text} IS NOT NULL" for column, text in _NUMBER_TEXTS.items()}
     unreadable = " ".join(

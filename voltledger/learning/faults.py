@@ -94,22 +94,22 @@ def _splits(facts: DataFrame) -> DataFrame:
 def _power_drop() -> str:
     """A two-sample t statistic for the fall in log power beyond the usual shift."""
     before, after = "log_sum_before / charges_before", "log_sum_after / charges_after"
-    residuals = (
-        f"log_squares_before - log_sum_before * {before} + log_squares_after - log_sum_after * {after}"
-    )
-    variance = (
-        f"greatest(({residuals}) / (charges_before + charges_after - 2), {double(MIN_POWER_VARIANCE)})"
-    )
+    explained = f"log_sum_before * {before} + log_sum_after * {after}"
+    residuals = f"(log_squares_before + log_squares_after - ({explained}))"
+    pooled = f"{residuals} / (charges_before + charges_after - 2)"
+    variance = f"greatest({pooled}, {double(MIN_POWER_VARIANCE)})"
     error = f"sqrt({variance} * (1 / charges_before + 1 / charges_after))"
     drop = f"greatest({before} - {after} - {double(USUAL_POWER_SHIFT)}, 0)"
     return f"if(least(charges_before, charges_after) >= {MIN_SESSIONS}, {drop} / {error}, 0)"
 
 
 def _failure_rise() -> str:
-    """The root of the likelihood-ratio statistic, which holds up better than a z test on few failures."""
+    """The root of the likelihood-ratio statistic, which unlike a z test suits few failures."""
 
     def log_likelihood(failures: str, tries: str) -> str:
-        terms = (f"coalesce({n} * ln({n} / {tries}), 0)" for n in (failures, f"({tries} - {failures})"))
+        terms = (
+            f"coalesce({n} * ln({n} / {tries}), 0)" for n in (failures, f"({tries} - {failures})")
+        )
         return f"({' + '.join(terms)})"
 
     gain = (

@@ -9,15 +9,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import HOUR_SECONDS, wall_clock
+from voltledger.functions.clock import HOUR_SECONDS, HOURS_PER_WEEK, wall_clock
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import double, floor_div, round_half_up
 from voltledger.marts.load import load_curve, local_load
 
-HOURS_PER_WEEK = 168
 HALF_LIFE_WEEKS = 8
 OWN_WEEKDAY_WEIGHT = 0.25
 
+_WEEKLY_DECAY = double(0.5 ** (1 / HALF_LIFE_WEEKS))
+
 
 def forecast_site_load(facts: DataFrame, start: datetime) -> DataFrame:
     """168 hours from the whole hour ``start`` on, per site with earlier sessions.
@@ -25,55 +26,66 @@ def forecast_site_load(facts: DataFrame, start: datetime) -> DataFrame:
     The forecast uses only energy drawn before ``start``. ``actual_kwh`` is there to judge it by.
     """
     first_hour = int(start.timestamp()) // HOUR_SECONDS
-    since, until = (
-        f"timestamp_seconds({hour * HOUR_SECONDS}L)" for hour in (first_hour, first_hour + HOURS_PER_WEEK)
-    )
-    decay = double(0.5 ** (1 / HALF_LIFE_WEEKS))
-
+    since, until = _instant(first_hour), _instant(first_hour + HOURS_PER_WEEK)
     earlier = facts.where(f"connected_at_utc < {since}")
-    sites = (
-        earlier.groupBy("site", "timezone")
-        .agg(*named(opened=f"min({_hour_no('connected_at_utc')})"))
-        .groupBy("site")
-        .agg(*named(timezone="min(timezone)", opened="min(opened)"))
+    hours = _coming_hours(earlier, first_hour).join(
+        _weighted_history(earlier, first_hour), ["site", "weekday", "hour"], "left"
     )
-    weeks_ago = f"({first_hour - 1} - {_hour_no('interval_start_utc')}) DIV {HOURS_PER_WEEK}"
-    habits = (
-        local_load(earlier, interval_minutes=60)
-        .where(f"interval_start_utc < {since}")
-        .groupBy("site", *named(hour_of_week="weekday(local_date) * 24 + slot DIV 4"))
-        .agg(*named(weighted_kwh=f"sum(energy_kwh * pow({decay}, {weeks_ago}))"))
-    )
-    actual = load_curve(
-        facts.where(f"disconnected_at_utc > {since} AND connected_at_utc < {until}"), 60
-    ).selectExpr("site", "interval_start_utc AS hour_start_utc", "energy_kwh AS actual_kwh")
-
-    hours = sites.selectExpr(
-        "*", f"explode(sequence({first_hour}L, {first_hour + HOURS_PER_WEEK - 1}L)) AS hour_no"
-    ).selectExpr("*", f"timestamp_seconds(hour_no * {HOUR_SECONDS}) AS hour_start_utc")
-    # Hours without load have no row, so the weight of all weeks since opening is a geometric sum.
-    grid = hours.select(
+    alike = "OVER (PARTITION BY site, weekday >= 5, hour)"
+    means = hours.select(
         "site",
-        "hour_start_utc",
+        "interval_start_utc",
         *named(
-            hour_of_week=_hour_of_week(wall_clock("hour_start_utc", "timezone")),
-            weight=f"(1 - pow({decay}, (hour_no - opened) DIV {HOURS_PER_WEEK})) / (1 - {decay})",
+            own="try_divide(coalesce(weighted_kwh, 0), weight)",
+            pooled=f"coalesce(try_divide(sum(weighted_kwh) {alike}, sum(weight) {alike}), 0)",
         ),
     )
-    alike = "OVER (PARTITION BY site, hour_of_week >= 120, hour_of_week % 24)"
-    means = grid.join(habits, ["site", "hour_of_week"], "left").select(
+    in_the_week = facts.where(f"disconnected_at_utc > {since} AND connected_at_utc < {until}")
+    actual = load_curve(in_the_week, interval_minutes=60).hint("shuffle_hash")
+    blended = f"pooled + {double(OWN_WEEKDAY_WEIGHT)} * coalesce(own - pooled, 0)"
+    return means.join(actual, ["site", "interval_start_utc"], "left").select(
         "site",
-        "hour_start_utc",
         *named(
-            own="try_divide(coalesce(weighted_kwh, 0), weight)",
-            pooled=f"coalesce(try_divide(sum(weighted_kwh) {alike}, sum(weight) {alike}), 0)",
+            hour_start_utc="interval_start_utc",
+            actual_kwh="coalesce(energy_kwh, 0)",
+            forecast_kwh=round_half_up(blended, 6),
         ),
     )
-    blended = f"pooled + {double(OWN_WEEKDAY_WEIGHT)} * coalesce(own - pooled, 0)"
-    return means.join(actual.hint("shuffle_hash"), ["site", "hour_start_utc"], "left").select(
+
+
+def _weighted_history(earlier: DataFrame, first_hour: int) -> DataFrame:
+    """Each site's past energy per local weekday and hour, discounted by age."""
+    weeks_ago = f"({first_hour - 1} - {_hour_no('interval_start_utc')}) DIV {HOURS_PER_WEEK}"
+    return (
+        local_load(earlier, interval_minutes=60)
+        .where(f"interval_start_utc < {_instant(first_hour)}")
+        .groupBy("site", *named(weekday="weekday(local_date)", hour="slot DIV 4"))
+        .agg(*named(weighted_kwh=f"sum(energy_kwh * pow({_WEEKLY_DECAY}, {weeks_ago}))"))
+    )
+
+
+def _coming_hours(earlier: DataFrame, first_hour: int) -> DataFrame:
+    """The hours to forecast, each with the ``weight`` of all weeks since its site opened.
+
+    Past hours without load have no row to count, so the weight is a geometric sum.
+    """
+    sites = (
+        earlier.groupBy("site", "timezone")
+        .agg(*named(opened=f"min({_hour_no('connected_at_utc')})"))
+        .groupBy("site")
+        .agg(*named(timezone="min(timezone)", opened="min(opened)"))
+    )
+    week = f"sequence({first_hour}L, {first_hour + HOURS_PER_WEEK - 1}L)"
+    clock = wall_clock(_instant("hour_no"), "timezone")
+    weeks_open = f"(hour_no - opened) DIV {HOURS_PER_WEEK}"
+    return sites.selectExpr("*", f"explode({week}) AS hour_no").select(
         "site",
-        "hour_start_utc",
-        *named(actual_kwh="coalesce(actual_kwh, 0)", forecast_kwh=round_half_up(blended, 6)),
+        *named(
+            interval_start_utc=_instant("hour_no"),
+            weekday=f"weekday(date({clock}))",
+            hour=f"bigint(hour({clock}))",
+            weight=f"(1 - pow({_WEEKLY_DECAY}, {weeks_open})) / (1 - {_WEEKLY_DECAY})",
+        ),
     )
 
 
@@ -81,5 +93,5 @@ def _hour_no(instant: str) -> str:
     return floor_div(f"unix_seconds({instant})", HOUR_SECONDS)
 
 
-def _hour_of_week(clock: str) -> str:
-    return f"weekday(date({clock})) * 24 + hour({clock})"
+def _instant(hour_no: int | str) -> str:
+    return f"timestamp_seconds({hour_no} * {HOUR_SECONDS}L)"

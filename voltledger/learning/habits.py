@@ -56,7 +56,9 @@ def with_habits(
     known = use_all_cores(rows, "session_id").select(
         "*", *named(**{f"{NETWORK}_{name}": double(overall[name]) for name in outcomes})
     )
-    totals = {f"_{kind}_{name}": f"{kind}({name})" for name in outcomes for kind in ("sum", "count")}
+    totals = {
+        f"_{kind}_{name}": f"{kind}({name})" for name in outcomes for kind in ("sum", "count")
+    }
     for level in levels:
         groups = rows.groupBy(*level.keys).agg(*named(**totals))
         habits = {f"{level.name}_{name}": _habit(name, level) for name in outcomes}

@@ -20,7 +20,8 @@ from voltledger.functions.columns import named
 from voltledger.functions.numbers import double
 
 SCHEMA = (
-    "component BIGINT, sessions BIGINT, weight DOUBLE, means ARRAY<DOUBLE>, covariance ARRAY<DOUBLE>"
+    "component BIGINT, sessions BIGINT, weight DOUBLE, "
+    "means ARRAY<DOUBLE>, covariance ARRAY<DOUBLE>"
 )
 STARTS = 6
 MAX_GRID_STEPS = 150
@@ -62,7 +63,9 @@ class _Mixture:
         identity = np.broadcast_to(np.eye(3), self.covariances.shape)
         centred = np.concatenate([-self.means[:, :, None], identity], axis=2)
         form = -0.5 * centred.transpose(0, 2, 1) @ np.linalg.inv(self.covariances) @ centred
-        form[:, 0, 0] += np.log(self.weights) - np.linalg.slogdet(2 * np.pi * self.covariances)[1] / 2
+        form[:, 0, 0] += np.log(self.weights) - np.linalg.slogdet(
+            2 * np.pi * self.covariances
+        )[1] / 2
         return (form * (2 - np.eye(len(_AXES))))[:, *_UPPER]
 
 
@@ -135,5 +138,7 @@ def _exact_pass(points: DataFrame, mixture: _Mixture) -> tuple[float, _Mixture]:
         .selectExpr("*", "exp(own_log - log_density) AS part")
     )
     sums = f"array({', '.join(f'sum(part * {moment})' for moment in _MOMENTS)})"
-    rows = weighed.groupBy("component").agg(*named(moments=sums, score="avg(log_density)")).collect()
+    rows = weighed.groupBy("component").agg(
+        *named(moments=sums, score="avg(log_density)")
+    ).collect()
     return rows[0].score, _Mixture.from_moments(np.array([row.moments for row in sorted(rows)]))

@@ -51,7 +51,9 @@ _ENERGY = {
     "energy": f"if({REAL_CHARGE}, ln(kwh_delivered), NULL)",
     "energy_bias": f"if({REAL_CHARGE}, ln(kwh_delivered) - said_energy, NULL)",
 }
-_POWER = {"power": f"if({REAL_CHARGE} AND done_charging_time IS NOT NULL, ln(avg_charging_kw), NULL)"}
+_POWER = {
+    "power": f"if({REAL_CHARGE} AND done_charging_time IS NOT NULL, ln(avg_charging_kw), NULL)"
+}
 
 _PERSONAL = (TIME_OF_DAY, ACCOUNT)
 _ALL_LEVELS = (*_PERSONAL, STATION)
@@ -136,7 +138,7 @@ def predict_overstay(facts: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def impute_charging_hours(facts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Estimated charging time of the sessions without a reported end, and of all from ``cutoff`` on.
+    """The likely charging time of sessions without a reported end or from ``cutoff`` on.
 
     It is the session's energy over the power that its driver and station usually reach.
     """
@@ -149,7 +151,9 @@ def impute_charging_hours(facts: DataFrame, cutoff: datetime) -> DataFrame:
     )
     hours = round_half_up(f"kwh_delivered / exp({_EXPECTED_POWER})", DECIMALS)
     return (
-        with_habits(marked, _POWER, _ALL_LEVELS, ["kwh_delivered", "connected_hours", "actual_hours"])
+        with_habits(
+            marked, _POWER, _ALL_LEVELS, ["kwh_delivered", "connected_hours", "actual_hours"]
+        )
         .where("NOT is_training")
         .selectExpr(
             "session_id",
@@ -207,8 +211,12 @@ def _regress(
     terms = ["0D"]
     if not examples.isEmpty():
         regression = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-3, maxIter=15)
-        model = regression.fit(examples.select("label", array_to_vector("inputs").alias("features")))
-        weighted = [f"{double(weight)} * {name}" for weight, name in zip(model.coefficients, inputs)]
+        model = regression.fit(
+            examples.select("label", array_to_vector("inputs").alias("features"))
+        )
+        weighted = [
+            f"{double(weight)} * {name}" for weight, name in zip(model.coefficients, inputs)
+        ]
         terms = [double(model.intercept), *weighted]
     scored = table.where("NOT is_training").selectExpr("*", f"{' + '.join(terms)} AS score")
     return scored.drop("is_training", "label", *inputs)

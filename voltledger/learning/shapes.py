@@ -19,8 +19,10 @@ SEED_TRIES = 10
 MAX_PASSES = 100
 
 
-def site_load_shapes(local_load: DataFrame, groups: int = 4, seed_sample: int = SEED_SAMPLE) -> DataFrame:
-    """Each site's share of energy per local hour, its group and its distance to the group's mean."""
+def site_load_shapes(
+    local_load: DataFrame, groups: int = 4, seed_sample: int = SEED_SAMPLE
+) -> DataFrame:
+    """Each site's share of energy per local hour, its group and its distance to the centre."""
     shapes = materialize(_shapes(local_load), "shapes")
     centres = _seeds(shapes, groups, seed_sample)
     for _ in range(MAX_PASSES):
@@ -41,7 +43,8 @@ def _shapes(local_load: DataFrame) -> DataFrame:
 def _assign(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
     constants = ", ".join(f"array({', '.join(map(double, centre))})" for centre in centres)
     squares = "zip_with(shape, centre, (own, mean) -> (own - mean) * (own - mean))"
-    distances = f"transform(array({constants}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
+    summed = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    distances = f"transform(array({constants}), centre -> {summed})"
     return shapes.select("*", *named(distances=distances)).selectExpr(
         "site",
         "shape",

@@ -1 +1 @@
-"""The marts: session facts, daily figures, stations, the load curve, and the checks that guard them."""
+"""The marts: session facts, daily figures, stations, the load curve, and their checks."""

@@ -32,7 +32,7 @@ CONSERVED = "coalesce(abs(load_kwh - delivered_kwh) <= 0.001D * delivered_kwh +
 
 
 def charging_spans(facts: DataFrame) -> DataFrame:
-    """The sessions that put load on the grid, with ``span_start`` and ``span_end`` in epoch seconds."""
+    """The sessions that add load, with ``span_start`` and ``span_end`` in epoch seconds."""
     return facts.where(CHARGEABLE).select(
         "*",
         *named(
@@ -54,7 +54,7 @@ def load_curve(facts: DataFrame, interval_minutes: int = 15, part: str | None =
 
 
 def local_load(facts: DataFrame, interval_minutes: int = 15, only: str = "true") -> DataFrame:
-    """The curve on each site's clock: the mart's columns, the ``local_date`` and the day's ``slot``.
+    """The curve on each site's clock: the mart's columns plus ``local_date`` and ``slot``.
 
     ``only`` is a condition on the sessions that add load. A site's zone comes from all of them.
     """
@@ -70,7 +70,9 @@ def local_load(facts: DataFrame, interval_minutes: int = 15, only: str = "true")
         *LOAD_KEY,
         *named(interval_start_local=clock_at("start")),
         *LOAD_MEASURES,
-        *named(local_date=date_at("start"), slot=f"pmod(start, {DAY_SECONDS}) DIV {QUARTER_SECONDS}"),
+        *named(
+            local_date=date_at("start"), slot=f"pmod(start, {DAY_SECONDS}) DIV {QUARTER_SECONDS}"
+        ),
     )
 
 
@@ -88,7 +90,9 @@ def with_local_start(curve: DataFrame) -> DataFrame:
 def with_local_slots(load: DataFrame) -> DataFrame:
     """The columns of ``local_load`` from a stored load mart."""
     return load.select(
-        "*", *named(local_date="date(interval_start_local)", slot=slot_of_day("interval_start_local"))
+        "*", *named(
+            local_date="date(interval_start_local)", slot=slot_of_day("interval_start_local")
+        )
     )
 
 
@@ -126,7 +130,8 @@ def at_peak(value: str) -> str:
     curve. That needs a group to lie within 4096 quarter hours, which is 42 days.
     """
     power = f"bigint(rint({round_half_up('power_kw', 4)} * 10000))"
-    return f"max_by({value}, {power} * 4096 - unix_seconds(interval_start_utc) DIV {QUARTER_SECONDS})"
+    quarter = f"unix_seconds(interval_start_utc) DIV {QUARTER_SECONDS}"
+    return f"max_by({value}, {power} * 4096 - {quarter})"
 
 
 def _curve_in_blocks(facts: DataFrame, interval_minutes: int, part: str | None = None) -> DataFrame:

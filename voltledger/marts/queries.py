@@ -60,6 +60,6 @@ def unvalidated_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def energy_conservation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each site's load curve against its delivered energy, and the energy that no curve can hold."""
+    """Each site's curve against its delivered energy, and the energy that no curve can hold."""
     sessions = session_facts(spark, folder)
     return load.energy_conservation(sessions, load.load_curve(sessions))

@@ -1,8 +1,8 @@
 """Connected components, by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-a logarithmic number of passes even on long chains, and never more edges than it was given. A node's
-neighbours are only ever reduced to their minimum, so a hub is not gathered in one task.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
+needs a logarithmic number of passes even on long chains, and never more edges than it was given. A
+node's neighbours are only ever reduced to their minimum, so a hub is not gathered in one task.
 """
 
 from collections.abc import Iterable, Iterator
@@ -53,7 +53,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root takes part in no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return ends.groupBy("node").agg(*named(open="bool_or(points) AND count(*) > 1")).where("open").isEmpty()
+    return ends.groupBy("node").agg(
+        *named(open="bool_or(points) AND count(*) > 1")
+    ).where("open").isEmpty()
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,12 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import (
-    HOUR_SECONDS,
-    QUARTER_SECONDS,
-    local_date,
-    local_midnight,
-)
+from voltledger.functions.clock import HOUR_SECONDS, QUARTER_SECONDS, local_date, local_midnight
 from voltledger.functions.columns import named
 from voltledger.marts.load import charging_spans
 from voltledger.marts.sites import site_zones
@@ -62,11 +57,14 @@ def charging_plan(
     tasks = tasks_for(parts)
     shares = _lane_shares(dealt.where("lanes IS NOT NULL"), tasks)
     lanes, curves = (
-        rows.repartition(tasks, *_MONTH, "lane").groupBy(*_MONTH, "lane") for rows in (dealt, shares)
+        rows.repartition(
+            tasks, *_MONTH, "lane"
+        ).groupBy(*_MONTH, "lane") for rows in (dealt, shares)
     )
     planned = lanes.cogroup(curves).applyInArrow(
         lambda own, share: _plan_lane(own, share, steps), _PLANNED
     )
+    start = f"(first_interval + later) * {QUARTER_SECONDS}"
     return (
         planned.selectExpr("*", "posexplode(quarters) AS (later, quarter)")
         .where(f"quarter.actual_kwh > 0 OR quarter.planned_kwh > {_NEGLIGIBLE_KWH}")
@@ -74,7 +72,7 @@ def charging_plan(
             *_MONTH,
             "session_id",
             "station_id",
-            f"timestamp_seconds((first_interval + later) * {QUARTER_SECONDS}) AS interval_start_utc",
+            f"timestamp_seconds({start}) AS interval_start_utc",
             "quarter.actual_kwh",
             "quarter.planned_kwh",
             "quarter.planned_kwh * 4 AS planned_kw",
@@ -100,16 +98,22 @@ def plan_savings(plan: DataFrame) -> DataFrame:
 
 def _monthly_parts(facts: DataFrame) -> DataFrame:
     """Sessions cut at the first quarter hour of each local month that they charge in."""
-    first, last = (
-        f"trunc({local_date(f'timestamp_seconds({second})', 'timezone')}, 'MM')"
-        for second in (f"span_start - {QUARTER_SECONDS}", "span_end")
+
+    def month_of(second: str) -> str:
+        return f"trunc({local_date(f'timestamp_seconds({second})', 'timezone')}, 'MM')"
+
+    def first_quarter(day: str) -> str:
+        midnight = f"unix_seconds({local_midnight(day, 'timezone')})"
+        return f"ceil({midnight} / {QUARTER_SECONDS}) * {QUARTER_SECONDS}"
+
+    first, last = month_of(f"span_start - {QUARTER_SECONDS}"), month_of("span_end")
+    opens, closes = first_quarter("month_start"), first_quarter("add_months(month_start, 1)")
+    spans = attach(
+        charging_spans(facts).drop("timezone"), site_zones(facts), ["site"], "span_start"
     )
-    opens, closes = (
-        f"ceil(unix_seconds({local_midnight(day, 'timezone')}) / {QUARTER_SECONDS}) * {QUARTER_SECONDS}"
-        for day in ("month_start", "add_months(month_start, 1)")
+    months = spans.selectExpr(
+        "*", f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS month_start"
     )
-    spans = attach(charging_spans(facts).drop("timezone"), site_zones(facts), ["site"], "span_start")
-    months = spans.selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS month_start")
     return months.selectExpr(
         *_MONTH,
         "session_id",
@@ -124,7 +128,9 @@ def _monthly_parts(facts: DataFrame) -> DataFrame:
 def _lane_shares(crowded_parts: DataFrame, tasks: int) -> DataFrame:
     """The real curve of each crowded month, divided equally among its lanes."""
     curve = spread_over_intervals(
-        crowded_parts.selectExpr("*", "kwh_per_second * (span_end - span_start) / lanes AS share_kwh"),
+        crowded_parts.selectExpr(
+            "*", "kwh_per_second * (span_end - span_start) / lanes AS share_kwh"
+        ),
         [*_MONTH, "lanes"],
         divided=["share_kwh"],
     )
@@ -182,9 +188,9 @@ def _fill_valleys(
     """Move each session's ``energy`` from its slots of high ``load`` to those of low load.
 
     The first arrays have an entry per session and slot, sessions being runs of ``lengths``. In each
-    step a session has a water level. It offers to close its part of the gap between each slot's load
-    and that level, and moves as much as it can both give and take. A slot's new load is then a mean
-    of its old load and of levels, so the peak never rises, and every step leaves a valid plan.
+    step a session has a water level. It offers to close its part of the gap between each slot's
+    load and that level, and moves as much as it can both give and take. A slot's new load is then a
+    mean of its old load and of levels, so the peak never rises, and every step leaves a valid plan.
     """
     starts = lengths.cumsum() - lengths
     part = 1 / np.bincount(slot)[slot]

@@ -13,7 +13,7 @@ def lowest_site_cap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flattened_charging_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's energy per quarter hour, shifted within its stay to flatten the site's load."""
+    """Each session's energy per quarter hour, shifted within its stay to flatten the load."""
     return flattening.charging_plan(with_facts(SESSIONS.read(spark, folder)))
 
 

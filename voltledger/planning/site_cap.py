@@ -35,7 +35,7 @@ ship_with_tasks(__name__)
 
 
 def lowest_site_cap(sessions: DataFrame, max_stays_per_task: int = MAX_STAYS_PER_TASK) -> DataFrame:
-    """Per site: its ``sessions`` with energy, their ``energy_kwh`` and the exact ``lowest_cap_kw``."""
+    """Per site: its ``sessions`` with energy, their ``energy_kwh`` and the ``lowest_cap_kw``."""
     stays = sessions.selectExpr(
         "site",
         "unix_seconds(connection_time) AS since",
@@ -54,7 +54,9 @@ def lowest_site_cap(sessions: DataFrame, max_stays_per_task: int = MAX_STAYS_PER
     return (
         functools.reduce(DataFrame.unionByName, small_enough, stays)
         .groupBy("site")
-        .applyInArrow(_solve, "site STRING, sessions BIGINT, energy_kwh DOUBLE, lowest_cap_kw DOUBLE")
+        .applyInArrow(
+            _solve, "site STRING, sessions BIGINT, energy_kwh DOUBLE, lowest_cap_kw DOUBLE"
+        )
     )
 
 
@@ -73,7 +75,9 @@ def _shrink(stays: DataFrame, seconds: int) -> DataFrame:
         )
     )
     moves = materialize(
-        cells.groupBy("site").applyInArrow(_moves, "site STRING, edge STRING, bin BIGINT, target BIGINT"),
+        cells.groupBy("site").applyInArrow(
+            _moves, "site STRING, edge STRING, bin BIGINT, target BIGINT"
+        ),
         "moves",
     )
     for edge in ("since", "until"):
@@ -84,7 +88,9 @@ def _shrink(stays: DataFrame, seconds: int) -> DataFrame:
     stretched = binned.groupBy(
         "site", *named(since="coalesce(since_target, since)", until="coalesce(until_target, until)")
     )
-    return materialize(stretched.agg(*named(energy="sum(energy)", sessions="sum(sessions)")), "stays")
+    return materialize(
+        stretched.agg(*named(energy="sum(energy)", sessions="sum(sessions)")), "stays"
+    )
 
 
 def _solve(stays: pa.Table) -> pa.Table:
@@ -219,7 +225,9 @@ class _Spans:
             stays = np.arange(first, np.searchsorted(self._first_end_from, right, side="right"))
             stays = stays[self._column[stays] <= right]
             width = right - left + 1
-            cell = np.minimum(self._row[stays] - top, height - 1) * width + self._column[stays] - left
+            cell = np.minimum(
+                self._row[stays] - top, height - 1
+            ) * width + self._column[stays] - left
             grid = np.bincount(cell, amounts[stays], height * width).reshape(height, width)
             inside = grid[::-1].cumsum(axis=0)[::-1].cumsum(axis=1)
             yield slice(top, top + height), slice(left, right + 1), inside

@@ -58,7 +58,9 @@ def build_marts(
     """
     draft = target.replacement()
     write_models(draft, Marts.of(sessions, thresholds), BUILD_LAYOUTS)
-    failed = failed_checks(sessions.sparkSession, check_groups(sessions, StoredMarts(draft), limits))
+    failed = failed_checks(
+        sessions.sparkSession, check_groups(sessions, StoredMarts(draft), limits)
+    )
     return draft.commit(**{FAILED_CHECKS: failed})
 
 

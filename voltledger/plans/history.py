@@ -132,7 +132,7 @@ class SiteLog:
         return newest_first(self.matches().where(cursor)).limit(self.page_size)
 
     def verified_page(self, page_no: int) -> DataFrame:
-        """A page with its rows' places, after checking that offset and cursor give the same rows."""
+        """A page with its rows' places, after checking that offset and cursor agree."""
         spark = self.history.sparkSession
         skipped, continued, matching = run_together(
             spark,

@@ -79,11 +79,13 @@ class IncrementalTables:
         tables += [(model.name, marts.stored(model), BUILD_LAYOUTS[model]) for model in models]
         if LOAD in models:
             tables.append((ZONES, marts.zones, Layout()))
-        run_together(draft.root.spark, *[functools.partial(draft.write, *table) for table in tables])
+        run_together(
+            draft.root.spark, *[functools.partial(draft.write, *table) for table in tables]
+        )
         return draft.commit()
 
     def apply(self, lines: DataFrame) -> AppliedBatch:
-        """Merge a batch of raw lines. A stored session keeps its values, whatever the batch says."""
+        """Merge a batch of raw lines. A stored session always keeps its values."""
         draft = self.target.revision()
         stored = loaded_sessions(draft)
         classified = materialize(classify_lines(lines, self.limits), "lines")
@@ -134,7 +136,9 @@ def _sessions_near(new: DataFrame, stored: DataFrame) -> DataFrame:
         f"disconnect_time > timestamp_seconds({since - margin}L) "
         f"AND connection_time < timestamp_seconds({until + margin}L)"
     )
-    return nearby.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    return nearby.selectExpr("*", "false AS is_new").unionByName(
+        new.selectExpr("*", "true AS is_new")
+    )
 
 
 def _upsert_daily(draft: Draft, facts: DataFrame) -> DataFrame:
@@ -168,7 +172,9 @@ def _upsert_load(draft: Draft, facts: DataFrame) -> DataFrame:
     if not moved_sites.isEmpty():
         # All local times of a site change with its zone.
         others = draft.read(LOAD.name).join(moved_sites, "site", "left_semi")
-        rows = rows.unionByName(others.join(rows, list(LOAD.key), "left_anti").select(*rows.columns))
+        rows = rows.unionByName(
+            others.join(rows, list(LOAD.key), "left_anti").select(*rows.columns)
+        )
     labelled = with_local_start(attach(rows, draft.read(ZONES), ["site"], "interval_start_utc"))
     draft.upsert(LOAD.name, LOAD.as_stored(labelled), LOAD.key)
     return touched

@@ -93,7 +93,9 @@ def require_sessions(ingested: Version) -> None:
 
 
 def _site_counts(classified: DataFrame, sessions: DataFrame) -> DataFrame:
-    lines = classified.groupBy("site").agg(*named(lines_read="count(*)", quarantined="count(reason)"))
+    lines = classified.groupBy("site").agg(
+        *named(lines_read="count(*)", quarantined="count(reason)")
+    )
     loaded = sessions.groupBy("site").agg(*named(kept="count(*)"))
     return lines.join(loaded, "site", "left").selectExpr(
         "site",

@@ -43,7 +43,9 @@ CONTENTS_SCHEMA = "table_name STRING, site STRING, row_count BIGINT, sessions BI
 _KEYS_TO_VERIFY = (LOAD, DAILY, SITES)
 
 
-def publish(sessions: DataFrame, marts: Marts, target: TableSet, limits: Limits = Limits()) -> Version:
+def publish(
+    sessions: DataFrame, marts: Marts, target: TableSet, limits: Limits = Limits()
+) -> Version:
     """Stage the marts of ``sessions``, verify what was staged, and only then switch readers.
 
     A repeated key or a failed check raises ``JobFailed``. After any failure the previous version

@@ -46,13 +46,17 @@ def land_downloads(
 
 def ingest_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild sessions, quarantine and counters from the raw lines, and return the sessions."""
-    ingested = ingestion.ingest(RawInput.from_tables(spark, folder), _warehouse(spark, out).sessions)
+    ingested = ingestion.ingest(
+        RawInput.from_tables(spark, folder), _warehouse(spark, out).sessions
+    )
     return ingestion.loaded_sessions(ingested)
 
 
 def ingest_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the quarantine alone, and return every rejected line with its source and reasons."""
-    rejected = materialize(rejected_lines(classify_lines(read_raw_lines(spark, folder))), "rejected")
+    rejected = materialize(
+        rejected_lines(classify_lines(read_raw_lines(spark, folder))), "rejected"
+    )
     draft = _warehouse(spark, out).tables(ingestion.QUARANTINE).replacement()
     draft.write(ingestion.QUARANTINE, quarantine_table(rejected))
     draft.commit()
@@ -150,7 +154,7 @@ def history_page(
 
 
 def merge_new_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge the raw lines into the stored sessions, and return the table with each row's outcome."""
+    """Merge the raw lines into the stored sessions, and return every row with its outcome."""
     return _apply_raw_lines(spark, folder, out).session_outcomes()
 
 

@@ -19,7 +19,9 @@ def pooled_load_profile(local_load: DataFrame) -> DataFrame:
     )
     # One row is left per quarter hour of the calendar, so the windows below are small.
     slots = (
-        pooled.selectExpr("*", "dense_rank() OVER (PARTITION BY is_weekend ORDER BY local_date) AS day_no")
+        pooled.selectExpr(
+            "*", "dense_rank() OVER (PARTITION BY is_weekend ORDER BY local_date) AS day_no"
+        )
         .groupBy("is_weekend", "slot")
         .agg(*named(kw="sum(kw)", day_no="bigint(max(day_no))"))
     )

@@ -45,7 +45,7 @@ _LOG_KEY = ("site", "station_filter")
 
 
 def newest_first(sessions: DataFrame) -> DataFrame:
-    """The log's order. Followed by a limit, Spark keeps the top of each partition and never sorts."""
+    """The log's order. With a limit, Spark keeps each partition's top and never sorts."""
     return sessions.orderBy(F.desc("connected_at_utc"), F.desc("session_id"))
 
 
@@ -94,8 +94,8 @@ def requested_pages(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """The page of each accepted request, with work in proportion to sessions plus returned rows.
 
     Joining requests to all sessions that they match would multiply a busy site's requests by its
-    sessions. Instead each request is sorted into its log as a bookmark, which tells it the positions
-    of its page, and those are fetched by an equality join.
+    sessions. Instead each request is sorted into its log as a bookmark, which tells it the
+    positions of its page, and those are fetched by an equality join.
     """
     entries = facts.selectExpr("site", *LOG_COLUMNS, _ARRIVAL, "1 AS is_session")
     by_site = entries.selectExpr("*", "'' AS station_filter")
@@ -111,7 +111,9 @@ def requested_pages(requests: DataFrame, facts: DataFrame) -> DataFrame:
         groups.scan(bookmarked, older=sum_before("is_session"))
         .where("is_session = 0 AND older > 0")
         .selectExpr("*", "explode(sequence(1L, least(page_size + 1, older))) AS place")
-        .selectExpr(*_LOG_KEY, "older - place AS older", "request_id", "page_size", "since", "place")
+        .selectExpr(
+            *_LOG_KEY, "older - place AS older", "request_id", "page_size", "since", "place"
+        )
     )
     found = positions.join(groups.scan(logs, older=count_before()), [*_LOG_KEY, "older"])
     return close_pages(found.where("connected_at_utc >= since"), "request_id", "page_size")
@@ -133,7 +135,7 @@ def request_shortfall(facts: DataFrame) -> DataFrame:
 
 
 def _bookmarks(requests: DataFrame) -> DataFrame:
-    """A request's page lies just before its cursor or the end of its range, whichever is earlier."""
+    """A page lies just before its cursor or the end of its range, whichever is earlier."""
     until = local_midnight("date_add(range_end, 1)", "timezone")
     return requests.select(
         *_LOG_KEY,

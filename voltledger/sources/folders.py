@@ -72,7 +72,8 @@ class Folder:
 
     def _give_name(self, source, target) -> bool:
         if self._files.getScheme() == "file":
-            # A POSIX rename silently replaces its target, whereas a hard link fails if there is one.
+            # A POSIX rename silently replaces its target, whereas a hard link fails if there is
+            # one.
             with contextlib.suppress(OSError):
                 os.link(source.toUri().getPath(), target.toUri().getPath())
                 return True

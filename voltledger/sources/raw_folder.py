@@ -16,7 +16,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from voltledger.functions.columns import named
 from voltledger.sources.folders import Folder
@@ -43,7 +43,10 @@ class RawFolder:
         self.root = Folder(spark, root)
 
     def files(self) -> DataFrame:
-        """``site`` and ``file_name`` of every visible file, empty ones included."""
+        """``site`` and ``file_name`` of every visible file, empty ones included.
+
+        An empty file gives no row in any scan, so this takes the listing that Spark made for one.
+        """
         paths = pa.array(self._whole_files.inputFiles() if self.root.exists() else [], pa.string())
         listing = self.spark.createDataFrame(pa.table({"path": paths}), "path STRING")
         return listing.where(self._in_site_folder("path")).select(*_names_from("path"))
@@ -73,7 +76,9 @@ class RawFolder:
             .repartition("site", "file_name")
             .sortWithinPartitions("site", "file_name", "line_no")
         )
-        written = ordered.mapInArrow(functools.partial(_write_files, self.root.path), "files BIGINT")
+        written = ordered.mapInArrow(
+            functools.partial(_write_files, self.root.path), "files BIGINT"
+        )
         written.write.format("noop").mode("append").save()
         self.__dict__.pop("_whole_files", None)
 
@@ -130,8 +135,8 @@ class RawFolder:
         )
 
 
-def _names_from(uri: str) -> list:
-    """``site`` and ``file_name`` from a file's URI: its own escapes are undone, then the writer's."""
+def _names_from(uri: str) -> list[Column]:
+    """``site`` and ``file_name`` from a URI, undoing its escapes and then the writer's."""
 
     def name(position: int) -> str:
         on_disk = f"url_decode(replace(split_part({uri}, '/', {position}), '+', '%2B'))"

@@ -4,9 +4,9 @@
     <root>/commits/<number>.json          which folders make up each table of a version
 
 A job writes into a draft and then commits it by creating the next manifest. Readers take the
-highest manifest, so they see all of a run or none of it. What a stopped run left behind is named
-by no manifest and is never read. Other runs' files are never deleted: queries that began on an earlier version
-can finish, and ``TableSet.unused_folders`` tells a retention job what it may remove.
+highest manifest, so they see all of a run or none of it. What a stopped run left behind is named by
+no manifest and is never read. Other runs' files are never deleted: queries that began on an earlier
+version can finish, and ``TableSet.unused_folders`` tells a retention job what it may remove.
 
 A table is a base folder followed by the folders of later appends or upserts, so a small change
 costs a small write. These layers are folded together when they become many.
@@ -264,7 +264,7 @@ class TableSet:
         return Draft(self.root, number, f"versions/{number:010d}-{uuid.uuid4().hex[:12]}")
 
     def _latest_number(self) -> int:
-        """Commits are numbered without gaps, so a doubling search replaces an ever longer listing."""
+        """Commits are numbered without gaps, so a doubling search spares listing them."""
         number, step = 0, 1
         while step:
             if self.root.has(f"commits/{_manifest_name(number + step)}"):

@@ -69,12 +69,15 @@ def daily_site(
     return maintain(needed, target, apply_batch, every=every)
 
 
-def station_state(sessions: DataFrame, target: TableSet, every: str | None = None) -> StreamingQuery:
+def station_state(
+    sessions: DataFrame, target: TableSet, every: str | None = None
+) -> StreamingQuery:
     """Keep each station's latest session, latest known space and running totals."""
     state = sessions.groupBy("station_id").agg(
         *named(
             latest="max(struct(connection_time, session_id, site, disconnect_time))",
-            labelled="max(if(space_id IS NULL, NULL, struct(connection_time, session_id, space_id)))",
+            labelled="max(struct(connection_time, session_id, space_id)) "
+            "FILTER (WHERE space_id IS NOT NULL)",
             first_connected_at="min(connection_time)",
             sessions="count(*)",
             total_kwh="sum(kwh_delivered)",

@@ -67,7 +67,9 @@ def quarantine_rate(
     counts = (
         attach(classify_lines(lines, limits), landings, FILE_KEY, spread_by="line_no", lanes=8)
         .groupBy("site", "landed_date")
-        .agg(*named(lines_read="count(*)", quarantined="count(reason)", unparseable="count(detail)"))
+        .agg(
+            *named(lines_read="count(*)", quarantined="count(reason)", unparseable="count(detail)")
+        )
     )
     rate = "quarantined / lines_read"
     alert = f"lines_read >= {ALERT_MIN_LINES} AND {rate} > {double(ALERT_RATE)}"

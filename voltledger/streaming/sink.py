@@ -49,12 +49,14 @@ def maintain(
 
 
 def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of a time or date column, as a filter on the scan."""
+    """The stored rows in the batch's range of a time or date column, by a filter on the scan."""
     is_date = dict(batch.dtypes)[column] == "date"
     to_number, from_number = (
         ("unix_date", "date_from_unix_date") if is_date else ("unix_micros", "timestamp_micros")
     )
-    low, high = batch.selectExpr(f"{to_number}(min({column}))", f"{to_number}(max({column}))").first()
+    low, high = batch.selectExpr(
+        f"{to_number}(min({column}))", f"{to_number}(max({column}))"
+    ).first()
     if low is None:
         return stored.limit(0)
     return stored.where(f"{column} BETWEEN {from_number}({low}) AND {from_number}({high})")

@@ -1,4 +1,4 @@
-"""Visits: a driver's sessions at one site, joined across short breaks such as a failed first try."""
+"""Visits: a driver's sessions at one site, joined across short breaks such as a failed try."""
 
 from __future__ import annotations
 
