@@ -5,11 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import spark_settings, write_tables
-from voltledger.operators.ordered import MIN_CHUNK_SETTING
-
-# Thousands of tiny jobs spend their time compiling code, not running it.
-QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.support import AS_AT_SCALE, spark_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
@@ -56,8 +52,5 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Make small tables take the plans of large ones: hot keys are cut, and joins shuffle."""
-    with spark_settings(
-        spark, {MIN_CHUNK_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    with spark_settings(spark, AS_AT_SCALE):
         yield

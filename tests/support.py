@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from voltledger.operators.ordered import MIN_CHUNK_SETTING
 from voltledger.sources import tables
 from voltledger.sql_text import statement
 
@@ -34,6 +35,9 @@ ARROW_TYPES = {
 }
 ABSENT = object()
 
+# Makes small tables take the plans of large ones: hot keys are cut, and joins are salted.
+AS_AT_SCALE = {MIN_CHUNK_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

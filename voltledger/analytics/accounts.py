@@ -57,9 +57,8 @@ def driver_retention(facts: DataFrame) -> DataFrame:
         .agg(*named(active="map_from_entries(collect_list(struct(month_no, drivers)))"))
         .withColumn("last_month", facts.selectExpr(f"max({_MONTH_NO})").scalar())
     )
-    counts = cohorts.selectExpr(
-        "*", "explode(sequence(cohort, last_month)) AS month_no"
-    ).selectExpr(
+    months = cohorts.selectExpr("*", "explode(sequence(cohort, last_month)) AS month_no")
+    counts = months.selectExpr(
         "site",
         "make_date(cohort DIV 12, cohort % 12 + 1, 1) AS cohort_month",
         "bigint(month_no - cohort) AS months_since",

@@ -96,9 +96,9 @@ def _fleet_links(sites: DataFrame) -> DataFrame:
     others = probes.selectExpr("fleet", "fleets AS other_fleets", "leader AS other", "members")
     first_shared = "fleet = get(array_intersect(fleets, other_fleets), 0)"
     between_classes = (
-        probes.drop("members").join(others, "fleet").where(
-            f"{_SHARED_FLEETS} >= 2 AND {first_shared}"
-        )
+        probes.drop("members")
+        .join(others, "fleet")
+        .where(f"{_SHARED_FLEETS} >= 2 AND {first_shared}")
     )
     # A class is linked with itself, which counts each member's own site once too often.
     reached = between_classes.groupBy("fleets", "leader").agg(

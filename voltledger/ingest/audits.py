@@ -30,13 +30,10 @@ def quarantine_by_rule(lines: DataFrame, limits: Limits = Limits()) -> DataFrame
         .agg(*named(recovered="bool_or(reason IS NULL) AND bool_or(reason IS NOT NULL)"))
         .where("recovered")
     )
-    rejected = attach(
-        verdicts.where(
-            "reason IS NOT NULL"
-        ), recovered, ["session_id"], "file_name, line_no", "left"
-    )
+    rejected = verdicts.where("reason IS NOT NULL")
     per_rule = (
-        rejected.selectExpr("*", "explode(split(reason, ';')) AS rule_name")
+        attach(rejected, recovered, ["session_id"], "file_name, line_no", "left", lanes=4)
+        .selectExpr("*", "explode(split(reason, ';')) AS rule_name")
         .groupBy("site", "rule_name")
         .agg(
             *named(

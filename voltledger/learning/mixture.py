@@ -77,8 +77,7 @@ def session_mixture(facts: DataFrame, components: int = 4) -> DataFrame:
         "connected_hours AS stay",
         "kwh_delivered AS energy",
     )
-    sums = f"array({', '.join(f'sum({moment})' for moment in _MOMENTS)})"
-    grid = points.groupBy(*named(**_GRID)).agg(*named(moments=sums))
+    grid = points.groupBy(*named(**_GRID)).agg(*named(moments=_summed_moments("1")))
     cells = np.array([cell.moments for cell in sorted(grid.collect())])
     if not len(cells):
         return spark.createDataFrame([], SCHEMA)
@@ -137,8 +136,11 @@ def _exact_pass(points: DataFrame, mixture: _Mixture) -> tuple[float, _Mixture]:
         .selectExpr("*", f"posexplode(array({', '.join(logs)})) AS (component, own_log)")
         .selectExpr("*", "exp(own_log - log_density) AS part")
     )
-    sums = f"array({', '.join(f'sum(part * {moment})' for moment in _MOMENTS)})"
-    rows = weighed.groupBy("component").agg(
-        *named(moments=sums, score="avg(log_density)")
-    ).collect()
+    totals = named(moments=_summed_moments("part"), score="avg(log_density)")
+    rows = weighed.groupBy("component").agg(*totals).collect()
     return rows[0].score, _Mixture.from_moments(np.array([row.moments for row in sorted(rows)]))
+
+
+def _summed_moments(weight: str) -> str:
+    sums = ", ".join(f"sum({weight} * {moment})" for moment in _MOMENTS)
+    return f"array({sums})"

@@ -53,9 +53,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root takes part in no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return ends.groupBy("node").agg(
-        *named(open="bool_or(points) AND count(*) > 1")
-    ).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(*named(unsettled="bool_or(points) AND count(*) > 1"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,7 @@ SESSIONS_PER_LANE = 5_000
 STEPS = 40
 
 _MONTH = ("site", "month_start")
+_LANE = (*_MONTH, "lane")
 _PLANNED = (
     "site STRING, month_start DATE, session_id STRING, station_id STRING, kwh_per_second DOUBLE, "
     "first_interval BIGINT, quarters ARRAY<STRUCT<actual_kwh: DOUBLE, planned_kwh: DOUBLE>>"
@@ -56,11 +57,7 @@ def charging_plan(
     )
     tasks = tasks_for(parts)
     shares = _lane_shares(dealt.where("lanes IS NOT NULL"), tasks)
-    lanes, curves = (
-        rows.repartition(
-            tasks, *_MONTH, "lane"
-        ).groupBy(*_MONTH, "lane") for rows in (dealt, shares)
-    )
+    lanes, curves = (rows.repartition(tasks, *_LANE).groupBy(*_LANE) for rows in (dealt, shares))
     planned = lanes.cogroup(curves).applyInArrow(
         lambda own, share: _plan_lane(own, share, steps), _PLANNED
     )

@@ -28,6 +28,8 @@ from voltledger.tasks import ship_with_tasks
 MAX_STAYS_PER_TASK = 20_000
 BIN_SECONDS = (3600, 600, 60, 6)
 
+_CAPS = "site STRING, sessions BIGINT, energy_kwh DOUBLE, lowest_cap_kw DOUBLE"
+_MOVES = "site STRING, edge STRING, bin BIGINT, target BIGINT"
 _STRIPE = 128
 _SAFETY = 1 - 1e-9
 
@@ -51,13 +53,8 @@ def lowest_site_cap(sessions: DataFrame, max_stays_per_task: int = MAX_STAYS_PER
             break
         small_enough.append(attach(stays, crowded, ["site"], "since", "left_anti"))
         stays = _shrink(attach(stays, crowded, ["site"], "since", "left_semi"), seconds)
-    return (
-        functools.reduce(DataFrame.unionByName, small_enough, stays)
-        .groupBy("site")
-        .applyInArrow(
-            _solve, "site STRING, sessions BIGINT, energy_kwh DOUBLE, lowest_cap_kw DOUBLE"
-        )
-    )
+    all_stays = functools.reduce(DataFrame.unionByName, small_enough, stays)
+    return all_stays.groupBy("site").applyInArrow(_solve, _CAPS)
 
 
 def _shrink(stays: DataFrame, seconds: int) -> DataFrame:
@@ -74,12 +71,7 @@ def _shrink(stays: DataFrame, seconds: int) -> DataFrame:
             until="max(until)",
         )
     )
-    moves = materialize(
-        cells.groupBy("site").applyInArrow(
-            _moves, "site STRING, edge STRING, bin BIGINT, target BIGINT"
-        ),
-        "moves",
-    )
+    moves = materialize(cells.groupBy("site").applyInArrow(_moves, _MOVES), "moves")
     for edge in ("since", "until"):
         targets = moves.where(f"edge = '{edge}'").selectExpr(
             "site", f"bin AS {edge}_bin", f"target AS {edge}_target"

@@ -132,13 +132,11 @@ def _sessions_near(new: DataFrame, stored: DataFrame) -> DataFrame:
     ).first()
     # Two instants on the same date in different zones are less than three days apart.
     margin = 3 * DAY_SECONDS
-    nearby = stored.where(
+    nearby = stored.selectExpr("*", "false AS is_new").where(
         f"disconnect_time > timestamp_seconds({since - margin}L) "
         f"AND connection_time < timestamp_seconds({until + margin}L)"
     )
-    return nearby.selectExpr("*", "false AS is_new").unionByName(
-        new.selectExpr("*", "true AS is_new")
-    )
+    return nearby.unionByName(new.selectExpr("*", "true AS is_new"))
 
 
 def _upsert_daily(draft: Draft, facts: DataFrame) -> DataFrame:
