@@ -96,9 +96,8 @@ def test_halves_go_away_from_zero(spark):
 def test_only_numeric_text_is_a_number(spark):
     readings = {" 9.5 ": 9.5, "-1e2": -100, ".5": 0.5, "inf": float("inf")}
     readings |= dict.fromkeys(["12d", "0x1p3", "7,5", "9 kWh", "", "true"])
-    assert evaluate(
-        spark, numbers.parse_number("text"), text=list(readings)
-    ) == list(readings.values())
+    found = evaluate(spark, numbers.parse_number("text"), text=list(readings))
+    assert found == list(readings.values())
 
 
 @pytest.mark.parametrize(

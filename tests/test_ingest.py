@@ -134,9 +134,8 @@ def test_the_first_valid_copy_wins_across_sites_and_files(spark):
         *raw_file(record(kWhDelivered=4), record("S1"), site="a-b"),
     ]
     classified = classify_lines(frame(spark, RAW_LINES, lines[::-1]))
-    assert rows_of(
-        kept_sessions(classified), "session_id", "kwh_delivered"
-    ) == [("S1", 12), ("s1", 2)]
+    kept = rows_of(kept_sessions(classified), "session_id", "kwh_delivered")
+    assert kept == [("S1", 12), ("s1", 2)]
     assert rows_of(rejected_lines(classified), "source") == ["a.jsonl:1"]
 
 

@@ -59,9 +59,11 @@ def spread_over_intervals(
 
 
 def _bundle(
-    spans: DataFrame, keys: Sequence[
-        str
-    ], divided: Sequence[str], whole: Sequence[str], seconds: int
+    spans: DataFrame,
+    keys: Sequence[str],
+    divided: Sequence[str],
+    whole: Sequence[str],
+    seconds: int,
 ) -> DataFrame:
     """Per first and last interval: what spans give to the first, each inner and the last one."""
     placed = spans.select(

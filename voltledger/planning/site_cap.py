@@ -217,9 +217,8 @@ class _Spans:
             stays = np.arange(first, np.searchsorted(self._first_end_from, right, side="right"))
             stays = stays[self._column[stays] <= right]
             width = right - left + 1
-            cell = np.minimum(
-                self._row[stays] - top, height - 1
-            ) * width + self._column[stays] - left
+            row = np.minimum(self._row[stays] - top, height - 1)
+            cell = row * width + self._column[stays] - left
             grid = np.bincount(cell, amounts[stays], height * width).reshape(height, width)
             inside = grid[::-1].cumsum(axis=0)[::-1].cumsum(axis=1)
             yield slice(top, top + height), slice(left, right + 1), inside
