@@ -133,8 +133,11 @@ def test_components_join_long_chains_across_batches(spark):
 
 def test_checks_apply_to_any_table_and_let_nulls_pass(spark):
     rows = [(1, 0.0), (1, 1.0), (1, -0.5), (2, 1.5), (None, None), (None, 0.5)]
+    table = spark.createDataFrame(rows, "id INT, `the share` DOUBLE")
+    assert rows_of(checks.offenders(table, checks.unique("id")), "id", "copies") == [(1, 3)]
+    assert rows_of(checks.offenders(table, checks.between("the share", 0, 1)), "id") == [1, 2]
     results = checks.run_checks(
-        spark.createDataFrame(rows, "id INT, `the share` DOUBLE"),
+        table,
         [
             checks.not_null("id"),
             checks.unique("id"),

@@ -4,8 +4,9 @@ Two sites are linked if at least two accounts charge at both. Listing the site p
 account would be quadratic, because a fleet charges everywhere. So accounts come in two kinds:
 
 * A private account visits at most ``max_private_sites`` sites, and so links few pairs.
-* Fleets are never expanded into pairs of sites. Sites with the same fleets form one class, and
-  links through two fleets are found between classes and counted by class size.
+* Fleets are never expanded into pairs of sites. Sites with the same fleets form a class, which its
+  first site represents. Links through two fleets are found between these leaders and counted by
+  class size. A class's widest fleet is left out even there, and looked up for the pairs found.
 """
 
 from pyspark.sql import DataFrame
@@ -18,93 +19,120 @@ from voltledger.sources.scratch import materialize
 
 MAX_PRIVATE_SITES = 32
 
-_SHARED_FLEETS = "size(array_intersect(fleets, other_fleets))"
+# 128 bits that stand for a set of accounts, so that the set itself is never gathered in one row.
+_FINGERPRINT = "struct(bit_xor(xxhash64(1, user_id)), bit_xor(xxhash64(2, user_id)))"
 
 
 def roaming_groups(facts: DataFrame, max_private_sites: int = MAX_PRIVATE_SITES) -> DataFrame:
     """Each site's direct links and its group, named after the group's first site.
 
-    ``max_private_sites`` only divides the work; the result is exact for any value.
+    ``max_private_sites`` only divides the work; any value gives the same result.
     """
-    visits = materialize(_roaming_visits(facts), "visits")
-    sites = materialize(_sites(facts, visits.where(f"reach > {max_private_sites}")), "sites")
-    private = _private_links(visits.where(f"reach <= {max_private_sites}"), sites)
-    links = materialize(private.unionByName(_fleet_links(sites)), "links")
-
-    roots = connected_components(links.select("site", "other")).withColumnRenamed("node", "site")
-    degrees = links.groupBy("site").agg(*named(linked_sites="sum(linked_sites)"))
-    members = (
-        sites.join(roots, "site", "left")
-        .join(degrees, "site", "left")
-        .selectExpr("*", "coalesce(root, site) AS group_site")
+    visits = materialize(_roaming_visits(facts, max_private_sites), "visits")
+    classes = materialize(_fleet_classes(visits.where("is_fleet")), "classes")
+    links = materialize(_links(visits, classes), "links")
+
+    roots = connected_components(links.select("site", "other"))
+    sites = (
+        facts.selectExpr("site", "1 AS sessions", "0L AS linked_sites")
+        .unionByName(links.selectExpr("site", "0 AS sessions", "linked_sites"))
+        .groupBy("site")
+        .agg(*named(sessions="sum(sessions)", linked_sites="sum(linked_sites)"))
+        .join(roots.withColumnRenamed("node", "site"), "site", "left")
     )
+    members = materialize(sites.selectExpr("*", "coalesce(root, site) AS group_site"), "members")
     groups = members.groupBy("group_site").agg(
         *named(group_sites="count(*)", group_sessions="sum(sessions)")
     )
-    return attach(members, groups, ["group_site"], "site", lanes=4).selectExpr(
-        "site",
-        "group_site",
-        "group_sites",
-        "group_sessions",
-        "coalesce(linked_sites, 0) AS linked_sites",
+    return attach(members, groups, ["group_site"], "site", lanes=4).select(
+        "site", "group_site", "group_sites", "group_sessions", "linked_sites"
     )
 
 
-def _roaming_visits(facts: DataFrame) -> DataFrame:
+def _roaming_visits(facts: DataFrame, max_private_sites: int) -> DataFrame:
     """Each account's sites, with their number as its ``reach``, for accounts at several."""
     visits = facts.where(IDENTIFIED).select("user_id", "site").distinct()
-    roaming = visits.groupBy("user_id").agg(*named(reach="count(*)")).where("reach > 1")
-    return attach(visits, roaming, ["user_id"], "site", lanes=4)
+    accounts = visits.groupBy("user_id").agg(
+        *named(reach="count(*)", is_fleet=f"count(*) > {max_private_sites}")
+    )
+    return attach(visits, accounts.where("reach > 1"), ["user_id"], "site", lanes=4)
 
 
-def _sites(facts: DataFrame, fleet_visits: DataFrame) -> DataFrame:
-    """Every site with its ``sessions`` and its ``fleets``, the one with the widest reach last."""
-    fleets = fleet_visits.groupBy("site").agg(
-        *named(fleets="sort_array(collect_list(struct(reach, user_id))).user_id")
-    )
-    sites = facts.groupBy("site").agg(*named(sessions="count(*)"))
-    return sites.join(fleets, "site", "left").selectExpr(
-        "site", "sessions", "coalesce(fleets, array()) AS fleets"
+def _fleet_classes(fleet_visits: DataFrame) -> DataFrame:
+    """Per site with fleets: its ``widest`` fleet, and its class's ``leader`` and ``members``."""
+    sites = fleet_visits.groupBy("site").agg(
+        *named(fleets=_FINGERPRINT, widest="max(struct(reach, user_id))")
     )
+    classes = sites.groupBy("fleets").agg(*named(leader="min(site)", members="count(*)"))
+    return attach(sites, classes, ["fleets"], "site", lanes=4).drop("fleets")
+
 
+def _links(visits: DataFrame, classes: DataFrame) -> DataFrame:
+    """Edges that connect all linked sites, each standing for ``linked_sites`` links of its site."""
+    fleet_visits = visits.where("is_fleet")
+    narrower = fleet_visits.join(classes, "site").where(
+        "site = leader AND user_id != widest.user_id"
+    )
+    leader_pairs = _shared_accounts(narrower, "narrower_fleets")
+    private_pairs = _shared_accounts(visits.where("NOT is_fleet"), "private_accounts")
+    candidates = private_pairs.unionByName(
+        leader_pairs.selectExpr("site", "other", "0L AS private_accounts")
+    )
+    counted = materialize(_with_fleets(candidates, classes, leader_pairs, fleet_visits), "pairs")
 
-def _private_links(visits: DataFrame, sites: DataFrame) -> DataFrame:
-    """The links that exist only thanks to a private account, in both directions."""
-    shared = (
-        visits.join(visits.selectExpr("user_id", "site AS other"), "user_id")
-        .where("site != other")
-        .groupBy("site", "other")
-        .agg(*named(accounts="count(*)"))
+    thanks_to_private = counted.where("fleets < 2 AND fleets + private_accounts >= 2")
+    between_classes = counted.where("fleets >= 2 AND private_accounts = 0")
+    # A class is linked with itself, which counts each member's own site once too often.
+    reached = between_classes.groupBy(*named(leader="site")).agg(
+        *named(linked_sites="sum(other_members) - 1")
     )
     return (
-        shared.join(sites.select("site", "fleets"), "site")
-        .join(sites.selectExpr("site AS other", "fleets AS other_fleets"), "other")
-        .where(f"{_SHARED_FLEETS} BETWEEN 2 - accounts AND 1")
-        .selectExpr("site", "other", "1L AS linked_sites")
+        attach(classes, reached, ["leader"], "site", lanes=4)
+        .selectExpr("site", "leader AS other", "linked_sites")
+        .unionByName(between_classes.selectExpr("site", "other", "0L AS linked_sites"))
+        .unionByName(thanks_to_private.selectExpr("site", "other", "1L AS linked_sites"))
     )
 
 
-def _fleet_links(sites: DataFrame) -> DataFrame:
-    """Edges that connect what two shared fleets link, each standing for ``linked_sites`` links.
+def _shared_accounts(visits: DataFrame, count: str) -> DataFrame:
+    """The pairs of sites that share an account, both ways. Only fleets pair a site with itself."""
+    pairs = visits.join(visits.selectExpr("user_id", "site AS other"), "user_id")
+    kept = pairs.where("is_fleet OR site != other")
+    return kept.groupBy("site", "other").agg(*named(**{count: "count(*)"}))
+
+
+def _with_fleets(
+    pairs: DataFrame, classes: DataFrame, leader_pairs: DataFrame, fleet_visits: DataFrame
+) -> DataFrame:
+    """Add the number of ``fleets`` that each pair shares.
 
-    Of two shared fleets, the one with less reach is the widest of neither class. Leaving out each
-    class's widest fleet therefore loses no link, and spares the join the fleet that is everywhere.
+    Of the two sites' widest fleets, only the narrower can be at the other site as well.
     """
-    served = sites.where("size(fleets) >= 2")
-    classes = served.groupBy("fleets").agg(*named(leader="min(site)", members="count(*)"))
-    probes = classes.selectExpr("*", "explode(slice(fleets, 1, size(fleets) - 1)) AS fleet")
-    others = probes.selectExpr("fleet", "fleets AS other_fleets", "leader AS other", "members")
-    first_shared = "fleet = get(array_intersect(fleets, other_fleets), 0)"
-    between_classes = (
-        probes.drop("members")
-        .join(others, "fleet")
-        .where(f"{_SHARED_FLEETS} >= 2 AND {first_shared}")
+    others = classes.selectExpr(
+        "site AS other",
+        "leader AS other_leader",
+        "widest AS other_widest",
+        "members AS other_members",
     )
-    # A class is linked with itself, which counts each member's own site once too often.
-    reached = between_classes.groupBy("fleets", "leader").agg(
-        *named(linked_sites="sum(members) - 1")
+    described = (
+        pairs.join(classes, "site", "left")
+        .join(others, "other", "left")
+        .selectExpr(
+            "* EXCEPT (leader, other_leader)",
+            "coalesce(leader, site) AS leader",
+            "coalesce(other_leader, other) AS other_leader",
+            "least(widest, other_widest).user_id AS fleet",
+            "if(widest = least(widest, other_widest), other, site) AS asked",
+        )
     )
-    to_leaders = attach(served, reached, ["fleets"], "site", lanes=4)
-    return to_leaders.selectExpr("site", "leader AS other", "linked_sites").unionByName(
-        between_classes.selectExpr("leader AS site", "other", "0L AS linked_sites")
+    narrower = leader_pairs.selectExpr("site AS leader", "other AS other_leader", "narrower_fleets")
+    present = fleet_visits.selectExpr("user_id AS fleet", "site AS asked", "1 AS widest_fleets")
+    return (
+        described.join(narrower, ["leader", "other_leader"], "left")
+        .join(present, ["fleet", "asked"], "left")
+        .selectExpr(
+            *pairs.columns,
+            "other_members",
+            "coalesce(narrower_fleets, 0) + coalesce(widest_fleets, 0) AS fleets",
+        )
     )

@@ -117,7 +117,10 @@ def station_history(facts: DataFrame) -> DataFrame:
     )
     stations = OrderedGroups.sample(sessions, ["station_id"], BY_ARRIVAL)
     changes = stations.scan(
-        sessions, place_before=previous("place"), position=count_before(), all_sessions=total()
+        stations.chunked(sessions),
+        place_before=previous("place"),
+        position=count_before(),
+        all_sessions=total(),
     ).where("NOT place <=> place_before")
     versions = stations.scan(
         changes, earlier_versions=count_before(), next=following("struct(arrival, position)")

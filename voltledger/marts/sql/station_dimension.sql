@@ -1,6 +1,6 @@
 -- uses: session_facts
 SELECT station_id, min(site) AS site, min(space_id) AS space_id,
-       min(connected_at_local)::DATE AS first_session_date, max(connected_at_local)::DATE AS last_session_date,
+       min(local_date) AS first_session_date, max(local_date) AS last_session_date,
        count(*) AS sessions, sum(kwh_delivered) AS total_kwh
 FROM session_facts
 GROUP BY ALL

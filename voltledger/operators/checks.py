@@ -69,6 +69,14 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], *models: str) -> DataFr
     return functools.reduce(DataFrame.unionByName, results)
 
 
+def offenders(rows: DataFrame, check: Check) -> DataFrame:
+    """What a check counts: the offending rows, or for ``unique`` each value with its ``copies``."""
+    if check.violation:
+        return rows.where(check.violation)
+    values = rows.groupBy(check.column).agg(*named(copies=f"count(`{check.column}`)"))
+    return values.where("copies > 1")
+
+
 def count_in_groups(checks: Sequence[Check]) -> tuple[list[Column], dict[Check, str]]:
     """Lets row checks ride along with any grouping: its extra aggregates, and their totals."""
     names = {check: f"_failures_{place}" for place, check in enumerate(checks)}

@@ -113,13 +113,18 @@ class OrderedGroups:
         by_key = itertools.groupby(sorted(map(tuple, positions.collect())), lambda row: row[0])
         return cls(keys, order, [cut for _, run in by_key for cut in list(run)[stride::stride]])
 
+    def chunked(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_chunk``. Successive scans of the result share one shuffle."""
+        if not self.cuts or "_chunk" in rows.columns:
+            return rows
+        return rows.withColumn("_chunk", F.when(self._is_hot, self._cuts_passed(rows)).otherwise(0))
+
     def scan(self, rows: DataFrame, /, **measures: Running) -> DataFrame:
         """``rows`` with one more column per measure."""
         if not self.cuts:
             return self._combine(rows, measures)
-        hot = F.expr(f"{self._key_hash} IN ({', '.join(f'{key}L' for key in self._hot_hashes)})")
-        chunked = rows.withColumn("_chunk", F.when(hot, self._cuts_passed(rows)).otherwise(0))
-        others = self._across_chunks(chunked.where(hot), measures)
+        chunked = self.chunked(rows)
+        others = self._across_chunks(chunked.where(self._is_hot), measures)
         # There are at most two summaries per cut, and about MAX_CUTS cuts at most.
         same_chunk = F.expr(f"struct({', '.join([*self.keys, '_chunk'])}) = _summarized")
         joined = chunked.join(F.broadcast(others), same_chunk, "left")
@@ -130,8 +135,9 @@ class OrderedGroups:
         return f"xxhash64({', '.join(self.keys)})" if self.keys else "0L"
 
     @property
-    def _hot_hashes(self) -> list[int]:
-        return sorted({cut[0] for cut in self.cuts})
+    def _is_hot(self) -> Column:
+        hashes = ", ".join(dict.fromkeys(f"{cut[0]}L" for cut in self.cuts))
+        return F.expr(f"{self._key_hash} IN ({hashes})")
 
     def _cuts_passed(self, rows: DataFrame) -> Column:
         """How many cuts lie at or before a row, by binary search in a constant array."""

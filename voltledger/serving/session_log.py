@@ -41,6 +41,7 @@ NEWEST_FIRST = ("connected_at_utc DESC", "session_id DESC")
 
 _OWN_CURSOR = encode_cursor("connected_at_utc", "session_id")
 _ARRIVAL = "unix_micros(connected_at_utc) AS arrival"
+# Every session is in two logs: its site's, whose station filter is empty, and its station's.
 _LOG_KEY = ("site", "station_filter")
 
 
@@ -97,14 +98,15 @@ def requested_pages(requests: DataFrame, facts: DataFrame) -> DataFrame:
     sessions. Instead each request is sorted into its log as a bookmark, which tells it the
     positions of its page, and those are fetched by an equality join.
     """
-    entries = facts.selectExpr("site", *LOG_COLUMNS, _ARRIVAL, "1 AS is_session")
-    by_site = entries.selectExpr("*", "'' AS station_filter")
-    by_station = entries.where("station_id != ''").selectExpr("*", "station_id AS station_filter")
-    groups = OrderedGroups.sample(
-        by_site.unionByName(by_station), _LOG_KEY, ["arrival", "session_id", "is_session"]
+    entries = facts.selectExpr(
+        "site",
+        *LOG_COLUMNS,
+        _ARRIVAL,
+        "1 AS is_session",
+        "explode(if(station_id = '', array(''), array('', station_id))) AS station_filter",
     )
-    wanted_logs = requests.select(*_LOG_KEY).distinct()
-    logs = by_site.unionByName(attach(by_station, wanted_logs, _LOG_KEY, "arrival", lanes=4))
+    groups = OrderedGroups.sample(entries, _LOG_KEY, ["arrival", "session_id", "is_session"])
+    logs = attach(entries, requests.select(*_LOG_KEY).distinct(), _LOG_KEY, spread_by="arrival")
 
     bookmarked = logs.unionByName(_bookmarks(requests), allowMissingColumns=True)
     positions = (

@@ -11,9 +11,9 @@ totals AS (
     SELECT request_id, r.site, range_start, range_end, range_end - range_start + 1 AS range_days,
            count(session_id) AS sessions, count(DISTINCT user_id) AS identified_users,
            sum(coalesce(kwh_delivered, 0)) AS energy_kwh,
-           mean(connected_hours) AS avg_connected_hours, mean(idle_hours) AS avg_idle_hours,
+           avg(connected_hours) AS avg_connected_hours, avg(idle_hours) AS avg_idle_hours,
            count(*) FILTER (request_met) / nullif(count(kwh_requested), 0) AS share_requests_met,
-           mean(overstayed::INT) AS share_overstayed
+           avg(overstayed::INT) AS share_overstayed
     FROM ranges r LEFT JOIN session_facts f
       ON f.site = r.site AND timezone(r.timezone, connected_at_utc)::DATE BETWEEN range_start AND range_end
     GROUP BY ALL

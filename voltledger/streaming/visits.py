@@ -43,7 +43,7 @@ def unite_visits(visits: DataFrame, max_break_seconds: int = MAX_BREAK_SECONDS)
         "*", "unix_micros(visit_start) AS since", "unix_micros(visit_end) AS until"
     )
     visitors = OrderedGroups.sample(spans, VISITOR, ["since", "until"])
-    marked = visitors.scan(spans, reach=max_before("until")).selectExpr(
+    marked = visitors.scan(visitors.chunked(spans), reach=max_before("until")).selectExpr(
         "*", f"if(since - reach <= {max_break_seconds * 10**6}L, 0, 1) AS opens"
     )
     return (
