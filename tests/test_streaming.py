@@ -7,8 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, expected, rows_of, session, utc
-from voltledger.sources.tables import RAW_LINES, SESSIONS
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    expected,
+    raw_file,
+    record,
+    rows_of,
+    session,
+    utc,
+)
+from voltledger.sources.tables import RAW_FILES, RAW_LINES, SESSIONS
 from voltledger.sources.versions import Draft, TableSet
 from voltledger.streaming import queries
 
@@ -78,3 +87,20 @@ def test_a_late_session_unites_two_visits(spark, tmp_path):
     assert visits_after() == [(first, 1), (second, 1)]
     assert visits_after("09:15") == [(first, 3)]
     assert visits_after("11:45:01") == [(first, 3), (utc("2024-02-05 11:45:01"), 1)]
+
+
+def test_lines_count_once_their_file_is_listed(spark, tmp_path):
+    def lines_read_after(arrived: str, listed: list[str]) -> list:
+        files = [
+            {"site": "harbour", "file_name": name, "landed_at": utc("2024-04-03")}
+            for name in listed
+        ]
+        deliver(tmp_path / "in", RAW_FILES, arrow_table(RAW_FILES, files))
+        deliver(
+            tmp_path / "in", RAW_LINES, arrow_table(RAW_LINES, raw_file(record(), name=arrived))
+        )
+        days = queries.stream_quarantine_rate(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return rows_of(days, "lines_read")
+
+    assert lines_read_after("a.jsonl", listed=[]) == []
+    assert lines_read_after("b.jsonl", listed=["a.jsonl", "b.jsonl"]) == [2]

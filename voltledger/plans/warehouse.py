@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +48,11 @@ class Warehouse:
     def downloads(self) -> TableSet:
         return self.tables("downloads")
 
-    @property
+    @cached_property
     def sessions(self) -> TableSet:
         return self.tables("sessions")
 
-    @property
+    @cached_property
     def marts(self) -> TableSet:
         return self.tables("marts")
 

@@ -76,6 +76,10 @@ class _Table:
     layers: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    @property
+    def parts(self) -> list[str]:
+        return [self.base, *self.layers]
+
 
 @dataclass
 class Version:
@@ -222,6 +226,7 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.root = Folder(spark, path)
+        self._listed: dict[str, DataFrame] = {}
 
     def latest(self) -> Version:
         """The newest version; number 0, without tables, before the first commit."""
@@ -233,7 +238,11 @@ class TableSet:
             name: _Table(**{**table, "layout": Layout(**table["layout"])})
             for name, table in manifest["tables"].items()
         }
-        return Version(self.root, number, manifest["folder"], tables, manifest["notes"])
+        # Folders never change, so their file listings serve as long as they are in use.
+        in_use = {part for table in tables.values() for part in table.parts}
+        self._listed = {part: scan for part, scan in self._listed.items() if part in in_use}
+        folder, notes = manifest["folder"], manifest["notes"]
+        return Version(self.root, number, folder, tables, notes, self._listed)
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest version. Read several through the same ``latest()``."""
@@ -251,7 +260,7 @@ class TableSet:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped runs. Open drafts are not among them."""
         latest = self.latest()
-        parts = [part for table in latest.tables.values() for part in (table.base, *table.layers)]
+        parts = [part for table in latest.tables.values() for part in table.parts]
         in_use = {part.split("/")[1] for part in (latest.folder, *parts) if part}
         versions = Folder(self.root.spark, f"{self.root.path}/versions")
         return [
@@ -261,7 +270,8 @@ class TableSet:
         ]
 
     def _draft(self, number: int) -> Draft:
-        return Draft(self.root, number, f"versions/{number:010d}-{uuid.uuid4().hex[:12]}")
+        folder = f"versions/{number:010d}-{uuid.uuid4().hex[:12]}"
+        return Draft(self.root, number, folder, _listed=self._listed)
 
     def _latest_number(self) -> int:
         """Commits are numbered without gaps, so a doubling search spares listing them."""

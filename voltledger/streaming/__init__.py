@@ -1,7 +1,7 @@
 """Tables kept current by Structured Streaming.
 
-Sessions can arrive weeks late and none may be dropped, so no stream uses a watermark. Streams with
-little state per key (stations, landing days) keep it in Spark's state store. Where the state would
-be as large as the history, the result table itself is the state: a batch reads back only the rows
-in its own time range and writes only the rows that it changes.
+Sessions can arrive weeks late and none may be dropped, so no stream uses a watermark. The state of
+stations does not grow with time and lives in Spark's state store. Where state would be as large as
+the history, the result table itself is the state: a batch reads back only the rows that it can
+affect and writes only those that it changes.
 """

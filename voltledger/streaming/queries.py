@@ -30,7 +30,7 @@ def stream_quarantine_rate(spark: SparkSession, folder: str, out: str | None = N
     """The share of rejected lines per site and landing day, with an alert on bad deliveries."""
 
     def start(lines: DataFrame, target: TableSet) -> StreamingQuery:
-        return raw_lines.quarantine_rate(lines, RAW_FILES.read(spark, folder), target)
+        return raw_lines.quarantine_rate(lines, lambda: RAW_FILES.read(spark, folder), target)
 
     return _catch_up(spark, folder, out, RAW_LINES, start).read(raw_lines.QUARANTINE_RATE)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +19,6 @@ from voltledger.ingest.validation import (
     quarantine_table,
     rejected_lines,
 )
-from voltledger.operators.joins import attach
 from voltledger.operators.sizing import use_all_cores
 from voltledger.plans.ingestion import QUARANTINE, SESSION_TABLE
 from voltledger.settings import Limits
@@ -26,6 +27,7 @@ from voltledger.sources.versions import Draft, TableSet
 from voltledger.streaming.sink import maintain
 
 QUARANTINE_RATE = "quarantine_rate"
+FILE_COUNTS = "file_counts"
 ALERT_MIN_LINES = 10
 ALERT_RATE = 0.2
 
@@ -54,32 +56,36 @@ def ingest(
 
 def quarantine_rate(
     lines: DataFrame,
-    files: DataFrame,
+    read_listing: Callable[[], DataFrame],
     target: TableSet,
     limits: Limits = Limits(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the share of rejected lines per site and landing day, and flag bad deliveries.
 
-    ``files`` is the listing. A line counts if its file is in there when the line arrives.
+    Lines are counted per file, and each batch dates those counts by a fresh listing of the files.
+    So lines that arrive before their file is listed are not lost.
     """
-    landings = files.select(*FILE_KEY, *named(landed_date=utc_date("landed_at")))
-    counts = (
-        attach(classify_lines(lines, limits), landings, FILE_KEY, spread_by="line_no", lanes=8)
-        .groupBy("site", "landed_date")
-        .agg(
-            *named(lines_read="count(*)", quarantined="count(reason)", unparseable="count(detail)")
-        )
-    )
+    counters = {
+        "lines_read": "count(*)",
+        "quarantined": "count(reason)",
+        "unparseable": "count(detail)",
+    }
     rate = "quarantined / lines_read"
     alert = f"lines_read >= {ALERT_MIN_LINES} AND {rate} > {double(ALERT_RATE)}"
-    return maintain(
-        counts.select("*", *named(quarantine_rate=rate, alert=alert)),
-        target,
-        lambda changed, draft: draft.upsert(QUARANTINE_RATE, changed, ["site", "landed_date"]),
-        output_mode="update",
-        every=every,
-    )
+
+    def apply_batch(batch: DataFrame, draft: Draft) -> None:
+        classified = classify_lines(use_all_cores(batch, *LINE_KEY), limits)
+        draft.append(FILE_COUNTS, classified.groupBy(*FILE_KEY).agg(*named(**counters)))
+        days = (
+            draft.read(FILE_COUNTS)
+            .join(read_listing(), list(FILE_KEY))
+            .groupBy("site", *named(landed_date=utc_date("landed_at")))
+            .agg(*named(**{name: f"sum({name})" for name in counters}))
+        )
+        draft.write(QUARANTINE_RATE, days.select("*", *named(quarantine_rate=rate, alert=alert)))
+
+    return maintain(lines, target, apply_batch, every=every)
 
 
 def _winning_copies(classified: DataFrame, draft: Draft) -> DataFrame:
