@@ -14,6 +14,7 @@ from tests.support import (
     rows_of,
     utc,
 )
+from voltledger.ingest.preflight import zone_audit
 from voltledger.ingest.records import flatten_sessions
 from voltledger.ingest.validation import classify_lines, kept_sessions, rejected_lines
 from voltledger.plans import queries
@@ -139,6 +140,14 @@ def test_the_first_valid_copy_wins_across_sites_and_files(spark):
     assert rows_of(rejected_lines(classified), "source") == ["a.jsonl:1"]
 
 
+def test_an_unknown_zone_is_traced_to_its_line(spark):
+    lines = frame(spark, RAW_LINES, raw_file(record("a"), record("b", timezone="Mars/Olympus")))
+    assert rows_of(zone_audit(lines), "timezone", "is_known", "is_site_zone", "first_source") == [
+        ("Europe/Berlin", True, True, "a.jsonl:1"),
+        ("Mars/Olympus", False, False, "a.jsonl:2"),
+    ]
+
+
 def test_each_line_is_parsed_once_whatever_is_filtered(spark, small_tables, capsys):
     kept_sessions(
         classify_lines(RAW_LINES.read(spark, small_tables))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltledger.ingest import audits, coverage, pages, records, validation
+from voltledger.ingest import audits, coverage, pages, preflight, records, validation
 from voltledger.settings import Limits
 from voltledger.sources.tables import DOWNLOADS, RAW_FILES, read_download_pages, read_raw_lines
 
@@ -58,3 +58,13 @@ def rule_change_impact(
 def request_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The history of drivers' request edits, of which ingestion keeps only the latest."""
     return audits.request_revisions(read_raw_lines(spark, folder))
+
+
+def zone_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's zone names, so that an unknown one is found before it stops the build."""
+    return preflight.zone_audit(read_raw_lines(spark, folder))
+
+
+def misfiled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines filed under another site than their station's, which can make the checks fail."""
+    return preflight.misfiled_lines(read_raw_lines(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,8 +48,10 @@ def unite_visits(visits: DataFrame, max_break_seconds: int = MAX_BREAK_SECONDS)
     marked = visitors.scan(visitors.chunked(spans), reach=max_before("until")).selectExpr(
         "*", f"if(since - reach <= {max_break_seconds * 10**6}L, 0, 1) AS opens"
     )
+    # Among equal spans, the one that opens the visit has to come first again.
+    opener_first = dataclasses.replace(visitors, order=[*visitors.order, "-opens"])
     return (
-        visitors.scan(marked, opened=sum_before("opens"))
+        opener_first.scan(marked, opened=sum_before("opens"))
         .groupBy(*VISITOR, *named(visit_no="opened + opens"))
         .agg(
             *named(
