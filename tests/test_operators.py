@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, spark_settings
 from voltledger.operators import checks, components
-from voltledger.operators.intervals import spread_over_intervals
+from voltledger.operators.intervals import sum_into_blocks, unpack_blocks
 from voltledger.operators.joins import attach
 from voltledger.operators.medians import aggregate_with_median
 from voltledger.operators.ordered import (
@@ -109,15 +109,17 @@ def test_spans_are_spread_second_by_second(spark):
             parts = (amount * inside / (end - start), 1, interval == start // 900)
             wanted[interval] = tuple(map(sum, zip(wanted.get(interval, (0, 0, 0)), parts)))
     schema = "key STRING, span_start LONG, span_end LONG, amount DOUBLE, present LONG, began LONG"
-    result = spread_over_intervals(
+    blocks = sum_into_blocks(
         spark.createDataFrame(spans, schema),
         ["key"],
         divided=["amount"],
         repeated=["present"],
         opening=["began"],
     )
-    found = rows_of(result, "interval_no", "amount", "present", "began")
-    assert found == [pytest.approx((interval, *sums)) for interval, sums in sorted(wanted.items())]
+    found = rows_of(unpack_blocks(blocks), "interval_start", "amount", "present", "began")
+    assert found == [
+        pytest.approx((interval * 900, *sums)) for interval, sums in sorted(wanted.items())
+    ]
 
 
 def test_components_join_long_chains_across_batches(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from voltledger.analytics.stays import stays
 from voltledger.functions.clock import DAY_SECONDS, HOUR_SECONDS, QUARTER_SECONDS
 from voltledger.functions.columns import named
-from voltledger.operators.intervals import cells_covered, spread_over_intervals
+from voltledger.operators.intervals import cells_covered, sum_into_blocks, unpack_blocks
 from voltledger.operators.ordered import max_before, scan_in_order
 from voltledger.operators.picking import first_per_key
 
@@ -18,16 +18,16 @@ def occupancy_curve(facts: DataFrame) -> DataFrame:
         "stack(2, departure, departure - arrival, 0L, 1L, charged, 0L, charged - arrival, 0L) "
         "AS (span_end, plugged, charging, plugged_sessions)",
     )
-    totals = spread_over_intervals(
+    blocks = sum_into_blocks(
         phases.where("span_end > span_start").selectExpr("*", "plugged_sessions AS arrivals"),
         ["site"],
         divided=["plugged", "charging"],
         repeated=["plugged_sessions"],
         opening=["arrivals"],
     )
-    return totals.selectExpr(
+    return unpack_blocks(blocks).selectExpr(
         "site",
-        f"timestamp_seconds(interval_no * {QUARTER_SECONDS}) AS interval_start_utc",
+        "timestamp_seconds(interval_start) AS interval_start_utc",
         "plugged_sessions",
         "arrivals",
         f"plugged / {QUARTER_SECONDS} AS avg_plugged",

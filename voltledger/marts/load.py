@@ -19,7 +19,9 @@ from voltledger.functions.clock import (
 )
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import double, round_half_up
-from voltledger.operators.intervals import BLOCK_SECONDS, cells_covered, spread_over_intervals
+from voltledger.marts.sites import site_zones
+from voltledger.operators.intervals import INTERVALS_PER_BLOCK, sum_into_blocks, unpack_blocks
+from voltledger.operators.joins import attach
 
 LOAD_KEY = ("site", "interval_start_utc")
 LOAD_MEASURES = ("charging_sessions", "energy_kwh", "power_kw")
@@ -49,8 +51,16 @@ def load_curve(facts: DataFrame, interval_minutes: int = 15, part: str | None =
 
     ``part`` is a condition on sessions, whose share is added as ``part_sessions`` and ``part_kwh``.
     """
-    extra = ["part_sessions", "part_kwh"] if part else []
-    return _curve_in_blocks(facts, interval_minutes, part).select(*LOAD_KEY, *LOAD_MEASURES, *extra)
+    spans, divided, repeated = charging_spans(facts), ["energy_kwh"], ["charging_sessions"]
+    if part:
+        spans = spans.select(
+            "*", *named(part_kwh=f"if({part}, energy_kwh, 0)", part_sessions=f"if({part}, 1, 0)")
+        )
+        divided.append("part_kwh")
+        repeated.append("part_sessions")
+    blocks = sum_into_blocks(spans, ["site"], divided, repeated, seconds=interval_minutes * 60)
+    curve = _with_power(blocks, interval_minutes)
+    return curve.select(*LOAD_KEY, *LOAD_MEASURES, *repeated[1:], *divided[1:])
 
 
 def local_load(facts: DataFrame, interval_minutes: int = 15, only: str = "true") -> DataFrame:
@@ -58,20 +68,26 @@ def local_load(facts: DataFrame, interval_minutes: int = 15, only: str = "true")
 
     ``only`` is a condition on the sessions that add load. A site's zone comes from all of them.
     """
-    curve = _curve_in_blocks(facts.where(only), interval_minutes)
-    # The hint keeps the curve where it is. Spark's estimate misses that spans were cut into pieces,
-    # and might have it broadcast.
-    clocked = curve.join(_site_clocks(facts).hint("shuffle_hash"), ["site", "block_no"])
-    start = (
-        "coalesce(unix_seconds(interval_start_utc) + utc_offset, "
-        f"{local_seconds('interval_start_utc', 'timezone')})"
+    seconds = interval_minutes * 60
+    spans = charging_spans(facts.where(only))
+    blocks = sum_into_blocks(
+        spans, ["site"], ["energy_kwh"], ["charging_sessions"], seconds=seconds
     )
-    return clocked.select("*", *named(start=start)).select(
+    # Looking a zone up by name is costly, so it is done per block unless the clocks change in it.
+    clocked = attach(blocks, site_zones(facts), ["site"], spread_by="block_start").selectExpr(
+        "*",
+        f"{_utc_offset('block_start')} AS first_offset",
+        f"{_utc_offset(f'block_start + {seconds * INTERVALS_PER_BLOCK}')} AS last_offset",
+    )
+    offset = f"if(first_offset = last_offset, first_offset, {_utc_offset('interval_start')})"
+    curve = _with_power(clocked, interval_minutes, local_second=f"interval_start + {offset}")
+    return curve.select(
         *LOAD_KEY,
-        *named(interval_start_local=clock_at("start")),
+        *named(interval_start_local=clock_at("local_second")),
         *LOAD_MEASURES,
         *named(
-            local_date=date_at("start"), slot=f"pmod(start, {DAY_SECONDS}) DIV {QUARTER_SECONDS}"
+            local_date=date_at("local_second"),
+            slot=f"pmod(local_second, {DAY_SECONDS}) DIV {QUARTER_SECONDS}",
         ),
     )
 
@@ -134,48 +150,16 @@ def at_peak(value: str) -> str:
     return f"max_by({value}, {power} * 4096 - {quarter})"
 
 
-def _curve_in_blocks(facts: DataFrame, interval_minutes: int, part: str | None = None) -> DataFrame:
-    seconds = interval_minutes * 60
-    spans, divided, repeated = charging_spans(facts), ["energy_kwh"], ["charging_sessions"]
-    if part:
-        spans = spans.select(
-            "*", *named(part_kwh=f"if({part}, energy_kwh, 0)", part_sessions=f"if({part}, 1, 0)")
-        )
-        divided, repeated = [*divided, "part_kwh"], [*repeated, "part_sessions"]
-    totals = spread_over_intervals(
-        spans, ["site"], divided=divided, repeated=repeated, seconds=seconds
-    )
-    return totals.select(
+def _with_power(blocks: DataFrame, interval_minutes: int, **more: str) -> DataFrame:
+    return unpack_blocks(blocks).select(
         "*",
         *named(
-            interval_start_utc=f"timestamp_seconds(interval_no * {seconds})",
+            interval_start_utc="timestamp_seconds(interval_start)",
             power_kw=f"energy_kwh * {double(60 / interval_minutes)}",
+            **more,
         ),
     )
 
 
-def _site_clocks(facts: DataFrame) -> DataFrame:
-    """Each site's zone and ``utc_offset`` per block of time; null in a block where clocks change.
-
-    Looking a zone up by name costs more than computing an interval, so it is done per block.
-    """
-    sites = (
-        facts.groupBy("site", "timezone")
-        .agg(*named(since="min(connected_at_utc)", until="max(charging_done_at_utc)"))
-        .groupBy("site")
-        .agg(
-            *named(
-                timezone="min(timezone)",
-                since="unix_seconds(min(since))",
-                until="unix_seconds(max(until))",
-            )
-        )
-    )
-    opening, closing = (
-        f"{local_seconds(f'timestamp_seconds({edge})', 'timezone')} - {edge}"
-        for edge in (f"block_no * {BLOCK_SECONDS}", f"(block_no + 1) * {BLOCK_SECONDS}")
-    )
-    blocks = sites.selectExpr(
-        "site", "timezone", f"explode({cells_covered('since', 'until', BLOCK_SECONDS)}) AS block_no"
-    )
-    return blocks.selectExpr("*", f"if({opening} = {closing}, {opening}, NULL) AS utc_offset")
+def _utc_offset(second: str) -> str:
+    return f"{local_seconds(f'timestamp_seconds({second})', 'timezone')} - ({second})"

@@ -1,15 +1,19 @@
-"""Turning time spans into totals per fixed interval."""
+"""Turning time spans into totals per fixed interval.
+
+A row per span and interval would multiply the data by ten or more before it is added up. Instead
+spans are cut into blocks of a few intervals, and one aggregation sums each interval of a block as a
+column of its own. That takes one shuffle, and the calendar bounds what a hot key sends through it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import DAY_SECONDS, QUARTER_SECONDS
+from voltledger.functions.clock import QUARTER_SECONDS
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import floor_div
-from voltledger.operators.sizing import tasks_for
 
-BLOCK_SECONDS = 4 * DAY_SECONDS
+INTERVALS_PER_BLOCK = 8
 
 
 def cells_covered(start: str, end: str, seconds: int) -> str:
@@ -17,69 +21,48 @@ def cells_covered(start: str, end: str, seconds: int) -> str:
     return f"sequence({floor_div(start, seconds)}, {floor_div(f'{end} - 1', seconds)})"
 
 
-def spread_over_intervals(
+def sum_into_blocks(
     spans: DataFrame,
     keys: Sequence[str],
-    *,
-    divided: Sequence[str] = (),
+    divided: Sequence[str],
     repeated: Sequence[str] = (),
     opening: Sequence[str] = (),
     seconds: int = QUARTER_SECONDS,
 ) -> DataFrame:
-    """Sum the columns of spans over the intervals that they overlap for a positive time.
+    """Sum never-null columns of spans over the intervals that they overlap for a positive time.
 
     ``spans`` has ``span_start`` and a later ``span_end`` in epoch seconds. A ``divided`` column is
     shared out in proportion to time, a ``repeated`` one counts fully in each interval, and an
-    ``opening`` one counts in the first only. The result has the ``keys``, the ``interval_no`` (its
-    start over ``seconds``) and the sums. It is partitioned by the keys and ``block_no`` (the start
-    over ``BLOCK_SECONDS``), so a join on those doesn't move it again.
-
-    Spans are only cut into pieces after the last shuffle. Before that, spans with the same first
-    and last interval are added up, which bounds the rows of even the largest key by the calendar.
+    ``opening`` one counts in the first only. The result has a row per key and ``block_start``, to
+    which other tables join cheaply before ``unpack_blocks`` gives the intervals.
     """
-    if DAY_SECONDS % seconds:
-        raise ValueError(f"intervals of {seconds} seconds do not divide a day")
-    per_block = BLOCK_SECONDS // seconds
-    blocks = _bundle(spans, keys, divided, [*repeated, *opening], seconds).selectExpr(
-        "*", f"explode({cells_covered('_first', '_last + 1', per_block)}) AS block_no"
-    )
-    from_interval = f"greatest(_first, block_no * {per_block})"
-    to_interval = f"least(_last, (block_no + 1) * {per_block} - 1)"
-    pieces = blocks.repartition(tasks_for(blocks), *keys, "block_no").selectExpr(
-        "*", f"explode(sequence({from_interval}, {to_interval})) AS interval_no"
+    block_seconds = seconds * INTERVALS_PER_BLOCK
+    pieces = spans.selectExpr(
+        "*", f"explode({cells_covered('span_start', 'span_end', block_seconds)}) AS _block"
+    ).selectExpr(
+        "*",
+        f"_block * {block_seconds} AS block_start",
+        f"span_start - _block * {block_seconds} AS _since",
+        f"span_end - _block * {block_seconds} AS _until",
     )
-    sums = {
-        name: f"sum(CASE interval_no WHEN _first THEN {name}_head WHEN _last THEN {name}_tail "
-        f"ELSE {name}_body END)"
-        for name in divided
-    }
-    sums |= {name: f"sum({name})" for name in repeated}
-    sums |= {name: f"sum(if(interval_no = _first, {name}, 0))" for name in opening}
-    return pieces.groupBy(*keys, "block_no", "interval_no").agg(*named(**sums))
 
-
-def _bundle(
-    spans: DataFrame,
-    keys: Sequence[str],
-    divided: Sequence[str],
-    whole: Sequence[str],
-    seconds: int,
-) -> DataFrame:
-    """Per first and last interval: what spans give to the first, each inner and the last one."""
-    placed = spans.select(
-        "*", *named(
-            _first=floor_div("span_start", seconds), _last=floor_div("span_end - 1", seconds)
+    def interval(start: int) -> str:
+        end = start + seconds
+        overlap = f"(least(_until, {end}) - greatest(_since, {start}))"
+        amounts = {name: f"{name} * {overlap} / (_until - _since)" for name in divided}
+        amounts |= {name: name for name in repeated}
+        amounts |= {name: f"if(_since >= {start}, {name}, 0)" for name in opening}
+        sums = ", ".join(
+            f"sum({amount}) FILTER (WHERE _since < {end} AND _until > {start}) AS {name}"
+            for name, amount in amounts.items()
         )
-    )
-    overlaps = {
-        "head": f"(least(span_end, (_first + 1) * {seconds}) - span_start)",
-        "body": str(seconds),
-        "tail": f"(span_end - _last * {seconds})",
-    }
-    shares = {
-        f"{name}_{part}": f"sum({name} * {overlap} / (span_end - span_start))"
-        for name in divided
-        for part, overlap in overlaps.items()
-    }
-    sums = {name: f"sum({name})" for name in whole}
-    return placed.groupBy(*keys, "_first", "_last").agg(*named(**shares, **sums))
+        return f"struct(block_start + {start} AS interval_start, {sums})"
+
+    intervals = ", ".join(map(interval, range(0, block_seconds, seconds)))
+    return pieces.groupBy(*keys, "block_start").agg(*named(_intervals=f"array({intervals})"))
+
+
+def unpack_blocks(blocks: DataFrame) -> DataFrame:
+    """A row per overlapped interval, with ``interval_start`` in epoch seconds and the sums."""
+    intervals = blocks.selectExpr("* EXCEPT (_intervals)", "inline(_intervals)")
+    return intervals.where(f"{intervals.columns[-1]} IS NOT NULL")

@@ -19,7 +19,7 @@ from voltledger.functions.clock import HOUR_SECONDS, QUARTER_SECONDS, local_date
 from voltledger.functions.columns import named
 from voltledger.marts.load import charging_spans
 from voltledger.marts.sites import site_zones
-from voltledger.operators.intervals import spread_over_intervals
+from voltledger.operators.intervals import sum_into_blocks, unpack_blocks
 from voltledger.operators.joins import attach
 from voltledger.operators.sizing import tasks_for
 from voltledger.sources.scratch import materialize
@@ -124,18 +124,15 @@ def _monthly_parts(facts: DataFrame) -> DataFrame:
 
 def _lane_shares(crowded_parts: DataFrame, tasks: int) -> DataFrame:
     """The real curve of each crowded month, divided equally among its lanes."""
-    curve = spread_over_intervals(
-        crowded_parts.selectExpr(
-            "*", "kwh_per_second * (span_end - span_start) / lanes AS share_kwh"
-        ),
-        [*_MONTH, "lanes"],
-        divided=["share_kwh"],
+    share = "kwh_per_second * (span_end - span_start) / lanes AS share_kwh"
+    blocks = sum_into_blocks(
+        crowded_parts.selectExpr("*", share), [*_MONTH, "lanes"], ["share_kwh"]
     )
     # The aliases make new columns; a cogroup refuses keys that both its sides share.
-    return curve.repartition(tasks, "site", "interval_no").selectExpr(
+    return unpack_blocks(blocks.repartition(tasks, "site", "block_start")).selectExpr(
         *[f"{key} AS {key}" for key in _MONTH],
         "explode(sequence(0, lanes - 1)) AS lane",
-        "interval_no",
+        f"interval_start DIV {QUARTER_SECONDS} AS interval_no",
         "share_kwh",
     )
 
