@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out sessions and on planted structure."""
+"""The learned models, measured on held-out sessions and on planted structure."""
 
 import random
 from datetime import timedelta

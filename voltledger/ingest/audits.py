@@ -100,11 +100,11 @@ def rule_change_impact(lines: DataFrame, old: Limits, new: Limits) -> DataFrame:
     """
     sides = {"old": old, "new": new}
     kept = {side: f"min({_COPY}) FILTER (WHERE {side}_is_valid)" for side in sides}
-    judged = flatten_sessions(lines).select(
+    validated = flatten_sessions(lines).select(
         "*",
         *named(**{f"{side}_is_valid": f"{broken_rules(sides[side])} IS NULL" for side in sides}),
     )
-    changed = judged.groupBy("session_id").agg(*named(**kept)).where("NOT old <=> new")
+    changed = validated.groupBy("session_id").agg(*named(**kept)).where("NOT old <=> new")
     return changed.select(
         "session_id",
         *named(

@@ -1,4 +1,4 @@
-"""Which days the raw files cover, judged by the date ranges in their names."""
+"""Which days the raw files cover, going by the date ranges in their names."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

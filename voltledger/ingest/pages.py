@@ -139,13 +139,13 @@ def _outcomes(downloads: DataFrame, placed_pages: DataFrame) -> DataFrame:
         )
         .where("pages_before = pages - 1")
     )
-    judged = downloads.join(complete, "download_id", "left")
+    counted = downloads.join(complete, "download_id", "left")
     winners = (
-        judged.where("pages IS NOT NULL")
+        counted.where("pages IS NOT NULL")
         .groupBy(*FILE_KEY)
         .agg(*named(winner="max(struct(started_at, download_id)).download_id"))
     )
-    return attach(judged, winners, FILE_KEY, "download_id", "left", lanes=2).selectExpr(
+    return attach(counted, winners, FILE_KEY, "download_id", "left", lanes=2).selectExpr(
         *downloads.columns,
         "CASE WHEN pages IS NULL THEN 'failed' WHEN download_id = winner THEN 'landed' "
         "ELSE 'superseded' END AS outcome",

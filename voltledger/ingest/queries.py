@@ -10,7 +10,7 @@ PROPOSED_LIMITS = Limits(max_power_kw=22, max_stay_hours=96)
 
 
 def flatten_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every readable raw line as a flat, typed session with the driver's latest request."""
+    """Every readable raw line as a flat, typed session with its latest request."""
     return records.flatten_sessions(read_raw_lines(spark, folder))
 
 

@@ -1,7 +1,7 @@
--- uses: parsed_lines, judged_lines, kept_lines
+-- uses: parsed_lines, validated_lines, kept_lines
 WITH problems AS (
     SELECT site, file_name, line_no, session_id, unnest(string_split(reason, ';')) AS rule_name
-    FROM judged_lines WHERE reason != ''
+    FROM validated_lines WHERE reason != ''
     UNION ALL
     SELECT site, file_name, line_no, NULL, 'unparseable' FROM parsed_lines WHERE NOT parsing.readable
 )

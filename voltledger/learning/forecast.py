@@ -23,7 +23,7 @@ _WEEKLY_DECAY = double(0.5 ** (1 / HALF_LIFE_WEEKS))
 def forecast_site_load(facts: DataFrame, start: datetime) -> DataFrame:
     """168 hours from the whole hour ``start`` on, per site with earlier sessions.
 
-    The forecast uses only energy drawn before ``start``. ``actual_kwh`` is there to judge it by.
+    The forecast uses only energy drawn before ``start``. ``actual_kwh`` is there for comparison.
     """
     first_hour = int(start.timestamp()) // HOUR_SECONDS
     since, until = _instant(first_hour), _instant(first_hour + HOURS_PER_WEEK)

@@ -1,6 +1,6 @@
 """Predictions for single sessions, learned from those that connected before a cutoff.
 
-Each model is a regression on habits and on the driver's request, both known at plug-in. Stay and
+Each model is a regression on habits and on the session's request, both known at plug-in. Stay and
 energy are fitted as logarithms, so their predictions are typical values that outliers don't drag.
 """
 
@@ -61,7 +61,7 @@ _EXPECTED_POWER = "(account_power + station_power - hour_power)"
 
 
 def _surprise(outcome: str) -> str:
-    """How far the request, corrected for the driver's usual bias, lies from their habit."""
+    """How far the request, corrected for its account's usual bias, lies from the habit."""
     return f"coalesce(said_{outcome} + account_{outcome}_bias - account_{outcome}, 0)"
 
 

@@ -106,9 +106,8 @@ def with_local_start(curve: DataFrame) -> DataFrame:
 def with_local_slots(load: DataFrame) -> DataFrame:
     """The columns of ``local_load`` from a stored load mart."""
     return load.select(
-        "*", *named(
-            local_date="date(interval_start_local)", slot=slot_of_day("interval_start_local")
-        )
+        "*",
+        *named(local_date="date(interval_start_local)", slot=slot_of_day("interval_start_local")),
     )
 
 

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
     ).where("node != root")
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract, edges.schema), "components")
+        edges = materialize(edges.distinct().mapInArrow(_to_stars, edges.schema), "components")
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -57,7 +57,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A map-side combiner: replaces the edges within each batch by stars, which saves passes."""
     for batch in batches:
         parent = {}

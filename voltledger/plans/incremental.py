@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
-from voltledger.functions.clock import DAY_SECONDS
+from voltledger.functions.clock import DAY_SECONDS, QUARTER_SECONDS
+from voltledger.functions.columns import named
 from voltledger.ingest.validation import (
     classify_lines,
     kept_sessions,
@@ -152,8 +153,17 @@ def _upsert_daily(draft: Draft, facts: DataFrame) -> DataFrame:
 
 
 def _upsert_load(draft: Draft, facts: DataFrame) -> DataFrame:
-    sites = facts.where("is_new").select("site").distinct()
-    curve = load_curve(attach(facts, sites, ["site"], "connected_at_utc"), part="is_new")
+    new = facts.where("is_new")
+    periods = new.groupBy("site").agg(
+        *named(
+            since=f"unix_seconds(min(connected_at_utc)) - {QUARTER_SECONDS}",
+            until=f"unix_seconds(max(charging_done_at_utc)) + {QUARTER_SECONDS}",
+        )
+    )
+    affected = attach(facts, periods, ["site"], spread_by="connected_at_utc").where(
+        "unix_seconds(charging_done_at_utc) > since AND unix_seconds(connected_at_utc) < until"
+    )
+    curve = load_curve(affected, part="is_new")
     touched = materialize(
         curve.where("part_sessions > 0").selectExpr(
             *LOAD.key,
@@ -165,7 +175,7 @@ def _upsert_load(draft: Draft, facts: DataFrame) -> DataFrame:
         ),
         "intervals",
     )
-    moved_sites = _update_zones(draft, facts.where("is_new"))
+    moved_sites = _update_zones(draft, new)
     rows = touched.drop("outcome", "added_kwh")
     if not moved_sites.isEmpty():
         # All local times of a site change with its zone.

@@ -69,7 +69,7 @@ def session_log_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_shortfall(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's request as met, short or absent, with the energy the driver went without."""
+    """Each session's request as met, short or absent, with the energy that was not delivered."""
     return session_log.request_shortfall(Marts.from_tables(spark, folder).facts)
 
 
