@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import AS_AT_SCALE, spark_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with summer time and an odd offset, which no result may depend on."""
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -206,6 +206,15 @@ def test_mixture_explains_more_than_one_gaussian(spark, sample_tables, facts):
     assert mean_log_density(points, result.weight, means, result.covariance) > single + 0.5
 
 
+def test_groups_and_mixture_do_not_depend_on_the_layout_of_the_input(spark, small_tables):
+    stored = with_facts(SESSIONS.read(spark, small_tables))
+    layouts = [stored, stored.repartition(5, "station_id")]
+    groups = [shapes.site_load_shapes(local_load(facts)) for facts in layouts]
+    assert_same_rows(*[result.drop("shape") for result in groups])
+    means = [np.stack(table_of(mixture.session_mixture(facts)).means) for facts in layouts]
+    np.testing.assert_allclose(*means, rtol=1e-9)
+
+
 def test_mixture_of_identical_sessions_stays_proper(spark):
     facts = with_facts(frame(spark, SESSIONS, [session("a"), session("b")]))
     result = table_of(mixture.session_mixture(facts))

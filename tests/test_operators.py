@@ -65,6 +65,14 @@ def test_a_hot_key_is_sorted_by_several_tasks(spark, skewed):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_thousands_of_cuts_are_one_constant_in_the_plan(spark, capsys):
+    groups = OrderedGroups([], ["id"], [(0, cut) for cut in range(0, 200_000, 25)])
+    placed = groups.scan(spark.range(200_000), position=count_before())
+    placed.explain()
+    assert "from_json" not in capsys.readouterr().out
+    assert placed.where("position = id").count() == 200_000
+
+
 def test_small_groups_are_left_whole(skewed):
     assert not OrderedGroups.sample(skewed, ["key"], ["time", "name"]).cuts
 

@@ -24,7 +24,7 @@ from voltledger.learning.habits import (
     Level,
     with_habits,
 )
-from voltledger.settings import Limits
+from voltledger.settings import Limits, Thresholds
 from voltledger.sources.scratch import materialize
 
 # Predictions are rounded so that the order in which tasks add up sums doesn't show.
@@ -93,12 +93,14 @@ def predict_energy(facts: DataFrame, cutoff: datetime) -> DataFrame:
         features=[*_amount_features("energy"), "double(is_weekend)"],
         actual="actual_kwh",
     )
-    return _with_result(scored, predicted_kwh="exp(least(score, 7))")
+    most = Limits().max_power_kw * Limits().max_stay_hours
+    return _with_result(scored, predicted_kwh=f"least(exp(score), {double(most)})")
 
 
 def predict_unmet_request(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """For each positive request from ``cutoff`` on, the risk that it will not be met."""
     outcomes = {**_STAY, **_ENERGY, **_POWER, "miss": "double(NOT request_met)"}
+    # The log of the energy that the stay allows over the request. Beyond twice, time is no issue.
     time_to_spare = f"{_expected('stay')} + {_EXPECTED_POWER} - said_energy"
     sessions = _at_plug_in(facts, cutoff, outcomes, _ALL_LEVELS, unmet="NOT request_met")
     scored = _regress(
@@ -109,7 +111,7 @@ def predict_unmet_request(facts: DataFrame, cutoff: datetime) -> DataFrame:
             _log_odds("account_miss"),
             "account_energy_bias",
             _surprise("energy"),
-            f"least(coalesce({time_to_spare}, 0), 0.7D)",
+            f"least(coalesce({time_to_spare}, 0), ln(2))",
         ],
         actual="unmet",
         family="binomial",
@@ -129,7 +131,7 @@ def predict_overstay(facts: DataFrame, cutoff: datetime) -> DataFrame:
             _log_odds("account_overstay"),
             "account_stay",
             _surprise("stay"),
-            f"ln({charging_hours} + 2)",
+            f"ln({charging_hours} + {double(Thresholds().overstay_hours)})",
         ],
         actual="overstayed",
         family="binomial",

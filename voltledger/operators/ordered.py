@@ -109,6 +109,7 @@ class OrderedGroups:
         if count <= chunk_rows:
             return uncut
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
+        # Every chunk's worth of rows leaves ``stride`` samples, so a smaller key gets no cut.
         positions = rows.selectExpr(uncut._key_hash, *order).sample(stride / chunk_rows, seed=0)
         by_key = itertools.groupby(sorted(map(tuple, positions.collect())), lambda row: row[0])
         return cls(keys, order, [cut for _, run in by_key for cut in list(run)[stride::stride]])

@@ -1,7 +1,8 @@
 """The raw folder: ``<root>/<site>/<name>.jsonl``, one session record per line.
 
 Only files with exactly that ending, exactly one folder below the root, are visible. A file being
-written has a further ending until it is complete.
+written has a further ending until it is complete. Spark also hides names that start with ``.`` or
+``_``, so files put there by other tools should avoid them.
 """
 
 from __future__ import annotations
