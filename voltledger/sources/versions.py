@@ -47,7 +47,8 @@ class Layout:
     Each file is sorted by ``order`` (a leading ``-`` means descending), so readers can skip most of
     it. ``across_files`` spends a shuffle on giving every file its own range of that order, which
     also spreads a large site over many tasks. ``folder_column`` is a never-null text column that
-    gets one folder per value; it must lead ``order``.
+    gets one folder per value; it must lead ``order``. ``bloom_column`` gets a bloom filter, for
+    lookups by a column outside the order.
     """
 
     order: Sequence[str] = ()
