@@ -1,6 +1,7 @@
 -- uses: site_load_15min
 WITH monthly AS (
-    SELECT *, date_trunc('month', timezone('UTC', interval_start_utc))::DATE AS month_start FROM site_load_15min
+    SELECT *, date_trunc('month', timezone('UTC', interval_start_utc))::DATE AS month_start
+    FROM site_load_15min
 ),
 peaks AS (
     SELECT month_start, interval_start_utc AS peak_at_utc, sum(power_kw) AS network_kw

@@ -7,7 +7,8 @@ WITH activity AS (
 ),
 cohorts AS (
     SELECT site, cohort_month, count(DISTINCT user_id) AS cohort_drivers,
-           unnest(range(date_diff('month', cohort_month, (SELECT max(local_date) FROM session_facts)) + 1)) AS months_since
+           unnest(range(date_diff('month', cohort_month,
+               (SELECT max(local_date) FROM session_facts)) + 1)) AS months_since
     FROM activity GROUP BY site, cohort_month
 )
 SELECT site, cohort_month, months_since, cohort_drivers, count(user_id) AS active_drivers,

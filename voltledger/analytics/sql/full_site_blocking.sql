@@ -24,6 +24,7 @@ SELECT site, stations, max(occupied)::BIGINT AS peak_occupied,
        to_timestamp(first(moment ORDER BY occupied DESC, moment)) AS peak_at_utc,
        coalesce(sum(lasts) FILTER (occupied = stations), 0) / 3600 AS full_hours,
        count(*) FILTER (occupied = stations AND change > 0) AS full_spells,
-       coalesce(sum(lasts) FILTER (occupied = stations AND charging < stations), 0) / 3600 AS blocked_hours
+       coalesce(sum(lasts) FILTER (occupied = stations AND charging < stations), 0) / 3600
+           AS blocked_hours
 FROM site_states
 GROUP BY site, stations

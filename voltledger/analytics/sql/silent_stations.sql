@@ -8,5 +8,6 @@ WITH silences AS (
 )
 SELECT site, station_id, to_timestamp(since) AS silent_from, to_timestamp(until) AS silent_until,
        (until - since) / 3600 AS silent_hours, resumed,
-       (SELECT count(*) FROM stays s WHERE s.site = silences.site AND arrival > since AND arrival < until) AS site_sessions
+       (SELECT count(*) FROM stays s WHERE s.site = silences.site AND arrival > since
+           AND arrival < until) AS site_sessions
 FROM silences

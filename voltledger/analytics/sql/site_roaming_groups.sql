@@ -10,5 +10,6 @@ reachable (site, member) AS (
 )
 SELECT site, min(member) AS group_site, count(*) AS group_sites, sum(sessions)::BIGINT AS group_sessions,
        (SELECT count(*) FROM links l WHERE l.site = reachable.site) AS linked_sites
-FROM reachable JOIN (SELECT site AS member, count(*) AS sessions FROM stored_sessions GROUP BY site) USING (member)
+FROM reachable JOIN (SELECT site AS member, count(*) AS sessions FROM stored_sessions GROUP BY site)
+       USING (member)
 GROUP BY site

@@ -5,7 +5,8 @@ WITH ranges AS (
     WHERE regexp_matches(file_name, '^\d{4}-\d\d-\d\d_\d{4}-\d\d-\d\d') AND range_start < range_end
 ),
 expected AS (
-    SELECT site, unnest(range(min(range_start), (SELECT max(range_end) FROM ranges), INTERVAL 1 DAY))::DATE AS day
+    SELECT site, unnest(range(min(range_start), (SELECT max(range_end) FROM ranges),
+           INTERVAL 1 DAY))::DATE AS day
     FROM ranges GROUP BY site
 ),
 uncovered AS (

@@ -19,7 +19,8 @@ texts AS (
            [doc ->> 'kWhDelivered', latest ->> 'kWhRequested', latest ->> 'milesRequested',
             latest ->> 'WhPerMile', latest ->> 'minutesAvailable'] AS number_texts,
            list_filter(
-               ['sessionID', 'stationID', 'connectionTime', 'disconnectTime', 'kWhDelivered', 'timezone'],
+               ['sessionID', 'stationID', 'connectionTime', 'disconnectTime', 'kWhDelivered',
+                   'timezone'],
                lambda field: coalesce(doc ->> field, '') = '') AS missing
     FROM (SELECT *, entries[list_position(edits, list_max(edits))] AS latest FROM dated)
 ),

@@ -8,7 +8,8 @@ WITH proposed AS (
     QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY site, file_name, line_no) = 1
 )
 SELECT session_id,
-       CASE WHEN o.site IS NULL THEN 'added' WHEN n.site IS NULL THEN 'dropped' ELSE 'replaced' END AS effect,
+       CASE WHEN o.site IS NULL THEN 'added' WHEN n.site IS NULL THEN 'dropped'
+           ELSE 'replaced' END AS effect,
        o.site || '/' || o.file_name || ':' || o.line_no AS old_source,
        n.site || '/' || n.file_name || ':' || n.line_no AS new_source,
        o.kwh_delivered AS old_kwh, n.kwh_delivered AS new_kwh

@@ -1,6 +1,7 @@
 -- uses: session_facts, daily_site, station_dimension, station_utilization, site_load_15min, energy_conservation
 WITH keys (model, column_name, ids) AS (
-    SELECT unnest(['source', 'stg_sessions', 'fct_charging_sessions']), 'session_id', list(session_id) FROM session_facts
+    SELECT unnest(['source', 'stg_sessions', 'fct_charging_sessions']), 'session_id',
+           list(session_id) FROM session_facts
     UNION ALL SELECT 'dim_stations', 'station_id', list(station_id) FROM station_dimension
     UNION ALL SELECT 'agg_station_utilization', 'station_id', list(station_id) FROM station_utilization
 ),
@@ -25,7 +26,8 @@ results (model, result) AS (
     FROM daily_site
     UNION ALL SELECT 'agg_station_utilization', unnest([
         ('between', 'occupied_share', count(*) FILTER (round(occupied_share, 4) NOT BETWEEN 0 AND 1)),
-        ('expression', '', count(*) FILTER (round(charging_share, 4) > round(occupied_share, 4) + 1e-9))])
+        ('expression', '',
+            count(*) FILTER (round(charging_share, 4) > round(occupied_share, 4) + 1e-9))])
     FROM station_utilization
     UNION ALL SELECT 'fct_site_load_15min', unnest([
         ('not_null', 'power_kw', count(*) - count(power_kw)),
@@ -34,4 +36,5 @@ results (model, result) AS (
         ('conserves_energy', '', (SELECT count(*) FROM energy_conservation WHERE NOT conserved))])
     FROM site_load_15min
 )
-SELECT model, result[1] AS check_name, result[2] AS column_name, coalesce(result[3], 0) AS failures FROM results
+SELECT model, result[1] AS check_name, result[2] AS column_name, coalesce(result[3], 0) AS failures
+FROM results

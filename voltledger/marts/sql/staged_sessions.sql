@@ -9,5 +9,6 @@ SELECT session_id, site, station_id, space_id, user_id, timezone,
        kwh_requested IS NOT NULL AS has_request,
        if(kwh_requested > 0, least(1, kwh_delivered / kwh_requested), NULL) AS request_fulfillment
 FROM (SELECT *, timezone(timezone, connection_time) AS clock, epoch(connection_time) AS arrival,
-             epoch(disconnect_time) AS departure, coalesce(epoch(done_charging_time), departure) AS charged
+             epoch(disconnect_time) AS departure,
+             coalesce(epoch(done_charging_time), departure) AS charged
       FROM stored_sessions)

@@ -5,7 +5,8 @@ WITH spanned AS (
     FROM session_facts
 ),
 copies AS (
-    SELECT *, unnest([1, 2]) AS site_no FROM (SELECT *, unnest(range(3 * 365 // span + 1)) AS period FROM spanned)
+    SELECT *, unnest([1, 2]) AS site_no
+    FROM (SELECT *, unnest(range(3 * 365 // span + 1)) AS period FROM spanned)
 )
 SELECT concat_ws('-', session_id, site_no, period) AS session_id, printf('site_%03d', site_no) AS site,
        concat_ws('-', station_id, site_no) AS station_id, user_id,

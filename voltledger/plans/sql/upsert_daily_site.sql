@@ -2,7 +2,8 @@
 SELECT site, timezone(timezone, connection_time)::DATE AS local_date,
        CASE WHEN bool_and(is_new) THEN 'inserted' ELSE 'updated' END AS outcome,
        count(*) FILTER (is_new) AS new_sessions, isodow(local_date) > 5 AS is_weekend,
-       count(*) AS sessions, count(DISTINCT user_id) AS identified_users, sum(kwh_delivered) AS energy_kwh,
+       count(*) AS sessions, count(DISTINCT user_id) AS identified_users,
+       sum(kwh_delivered) AS energy_kwh,
        avg(epoch(disconnect_time) - epoch(connection_time)) / 3600 AS avg_connected_hours,
        avg(idle_seconds) / 3600 AS avg_idle_hours,
        count(*) FILTER (kwh_requested > 0 AND kwh_delivered / kwh_requested >= 0.95)

@@ -5,7 +5,8 @@ WITH spans AS (
     FROM merge_new_sessions WHERE kwh_delivered > 0 AND until > since
 ),
 shares AS (
-    SELECT *, kwh_delivered * (least(until, quarter + 900) - greatest(since, quarter)) / (until - since) AS kwh
+    SELECT *, kwh_delivered * (least(until, quarter + 900) - greatest(since,
+           quarter)) / (until - since) AS kwh
     FROM (SELECT *, unnest(range(since - since % 900, until, 900)) AS quarter FROM spans)
 )
 SELECT site, to_timestamp(quarter) AS interval_start_utc,

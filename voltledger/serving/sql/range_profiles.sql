@@ -16,7 +16,8 @@ intervals AS (
            epoch(interval_start_local)::BIGINT % 86400 // 900 AS slot
     FROM site_load_15min
 )
-SELECT purpose, request_id, g.site, g.slot, printf('%02d:%02d', g.slot // 4, g.slot % 4 * 15) AS slot_time,
+SELECT purpose, request_id, g.site, g.slot,
+       printf('%02d:%02d', g.slot // 4, g.slot % 4 * 15) AS slot_time,
        weekdays, weekend_days,
        coalesce(sum(power_kw / weekdays) FILTER (isodow(day) <= 5), 0) AS weekday_avg_kw,
        coalesce(max(power_kw) FILTER (isodow(day) <= 5), 0) AS weekday_max_kw,

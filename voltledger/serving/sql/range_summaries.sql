@@ -1,7 +1,8 @@
 -- The summary of every site for March 2024, and of every accepted summary request.
 -- uses: resolved_requests, site_directory, session_facts, stored_power
 WITH ranges AS (
-    SELECT NULL AS request_id, site, timezone, DATE '2024-03-01' AS range_start, DATE '2024-03-31' AS range_end
+    SELECT NULL AS request_id, site, timezone, DATE '2024-03-01' AS range_start,
+           DATE '2024-03-31' AS range_end
     FROM site_directory
     UNION ALL
     SELECT request_id, site, timezone, range_start, range_end
@@ -15,7 +16,8 @@ totals AS (
            count(*) FILTER (request_met) / nullif(count(kwh_requested), 0) AS share_requests_met,
            avg(overstayed::INT) AS share_overstayed
     FROM ranges r LEFT JOIN session_facts f
-      ON f.site = r.site AND timezone(r.timezone, connected_at_utc)::DATE BETWEEN range_start AND range_end
+      ON f.site = r.site AND timezone(r.timezone, connected_at_utc)::DATE BETWEEN range_start
+          AND range_end
     GROUP BY ALL
 )
 SELECT t.*, max(stored_kw) AS peak_kw,

@@ -1,5 +1,6 @@
 -- uses: site_stations
-SELECT site, sort_key, row_number() OVER (PARTITION BY site, sort_key ORDER BY score DESC, station_id) AS place,
+SELECT site, sort_key,
+       row_number() OVER (PARTITION BY site, sort_key ORDER BY score DESC, station_id) AS place,
        station_id, score::DOUBLE AS score
 FROM (SELECT site, station_id, unnest(['occupied', 'idle', 'energy']) AS sort_key,
              unnest([round(occupied_share::DECIMAL(30, 12), 4),

@@ -179,6 +179,10 @@ class Draft(Version):
             changes = first_per_key(both, key, [_REMOVED])
         self._add_layer(name, changes, key)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder, so that readers have no layers to merge."""
+        self.write(name, self.read(name), self.tables[name].layout)
+
     def write_text(self, name: str, text: str) -> None:
         self.root.write_text(f"{self.folder}/{name}", text)
 
@@ -216,7 +220,7 @@ class Draft(Version):
         table = self.tables[name]
         layer_bytes = sum(self.root.size_of(folder) for folder in table.layers)
         if layer_bytes >= REBASE_SHARE * self.root.size_of(table.base):
-            self.write(name, self.read(name), table.layout)
+            self.compact(name)
         else:
             folded = self._store(name, self._changes(table), table.layout)
             self.tables[name] = replace(table, layers=[folded])
