@@ -3,11 +3,15 @@
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a logarithmic number of passes even on long chains, and never more edges than it was given. A
 node's neighbours are only ever reduced to their minimum, so a hub is not gathered in one task.
+Before each pass, every task contracts a bounded share of the edges, which saves most passes.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from voltledger.functions.columns import named
@@ -15,10 +19,12 @@ from voltledger.operators.joins import attach
 from voltledger.sources.scratch import materialize
 from voltledger.tasks import ship_with_tasks
 
+EDGES_PER_TASK = 1_000_000
+
 ship_with_tasks(__name__)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, from a table of two node columns.
 
     A node that is its own root has no row.
@@ -28,10 +34,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
     ).where("node != root")
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_to_stars, edges.schema), "components")
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+        edges = materialize(edges.distinct(), "edges")
+        tasks = math.ceil(edges.count() / edges_per_task)
+        shares = edges.repartitionByRange(tasks, "root", "node") if tasks > 1 else edges.coalesce(1)
+        stars = materialize(shares.mapInArrow(_to_stars, edges.schema), "components")
+        if tasks <= 1 or _are_stars(stars):
+            return stars
+        edges = _small_star(_large_star(stars))
+
+
+def smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0, 1, ... the smallest one that the edges reach."""
+    root = np.arange(nodes)
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != (further := root[root])).any():
+            root = further
+    return root
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -58,20 +78,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A map-side combiner: replaces the edges within each batch by stars, which saves passes."""
-    for batch in batches:
-        parent = {}
-        for one, other in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-            low, high = sorted((_root_of(one, parent), _root_of(other, parent)))
-            if low != high:
-                parent[high] = low
-        nodes = list(parent)
-        roots = [_root_of(node, parent) for node in nodes]
-        yield pa.record_batch({"node": nodes, "root": roots}, schema=batch.schema)
-
-
-def _root_of(node, parent: dict):
-    while node in parent:
-        parent[node] = parent.get(parent[node], parent[node])
-        node = parent[node]
-    return node
+    """A map-side combiner: replaces the edges of one task by stars."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
+    ends = (pc.index_in(column, nodes).to_numpy() for column in edges.columns)
+    root = smallest_reachable(len(nodes), *ends)
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.record_batch([nodes.take(moved), nodes.take(root[moved])], schema=edges.schema)

@@ -1,9 +1,13 @@
-"""Getting Python code to the executors."""
+"""What Python code needs in order to run on the executors."""
 
 import sys
+from urllib.parse import urlsplit
 
+import pyarrow.fs
 from pyspark import cloudpickle
 
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that use them.
@@ -11,3 +15,14 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need only NumPy and PyArrow, not an installed copy of this library.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def open_storage(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system behind a qualified Hadoop path, and the path within it."""
+    scheme = urlsplit(uri).scheme
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return pyarrow.fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + uri[len(scheme) :])
+
+
+ship_with_tasks(__name__)
