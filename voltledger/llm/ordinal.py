@@ -14,6 +14,8 @@ import numpy as np
 from voltledger.errors import VoltledgerError
 from voltledger.tasks import ship_with_tasks
 
+_FIRST_FEATURES = 200
+_ENTRIES_AT_ONCE = 1 << 20
 _MEMORY = 10
 _MAX_STEPS = 5000
 _TOLERANCE = 1e-3
@@ -44,24 +46,60 @@ class OrdinalModel:
         each row. ``shape`` is the numbers of features and of grades. A feature of fewer than
         ``min_rows`` rows gets no weight. Every grade is given one row without features, which keeps
         the thresholds finite and apart when a grade has no rows.
+
+        Few features end up with a weight. So they are admitted in rounds, strongest gradient
+        first, until the penalty outweighs the gradient of all that still wait.
         """
         width, levels = shape
-        owners = np.arange(len(lengths)).repeat(lengths)
-        used = np.flatnonzero(np.bincount(features, minlength=width) >= min_rows)
-        is_used = np.isin(features, used)
-        owners, columns = owners[is_used], np.searchsorted(used, features[is_used])
+        cuts, weights = np.zeros(levels - 1), np.zeros(width)
+        owners = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
         grades = np.concatenate([grades, np.arange(levels)])
-        cuts = levels - 1
+        is_waiting = _sum_by_feature(features, owners, np.ones(len(grades)), width) >= min_rows
+        is_admitted = np.zeros(width, bool)
+        while True:
+            admitted, entries = np.flatnonzero(is_admitted), is_admitted[features]
+            rows = _Rows(owners[entries], np.searchsorted(admitted, features[entries]), grades)
+            cuts, weights[admitted], by_score = rows.refit(cuts, weights[admitted], penalty)
+            pull = np.abs(_sum_by_feature(features, owners, by_score, width))
+            if not len(wanted := np.flatnonzero(is_waiting & (pull > penalty))):
+                return cls(weights, _thresholds(cuts))
+            strongest = np.argsort(-pull[wanted], kind="stable")[: len(admitted) + _FIRST_FEATURES]
+            is_admitted[wanted[strongest]], is_waiting[wanted[strongest]] = True, False
+
+
+@dataclass(frozen=True)
+class _Rows:
+    """A binary matrix, as the row and the column of each of its ones, and every row's grade."""
+
+    owners: np.ndarray
+    columns: np.ndarray
+    grades: np.ndarray
+
+    def refit(self, cuts: np.ndarray, weights: np.ndarray, penalty: float) -> tuple:
+        """The best cuts and weights, and the loss's gradient by each row's score at them."""
+
+        def evaluate(point: np.ndarray) -> tuple:
+            scores = np.bincount(self.owners, point[len(cuts) :][self.columns], len(self.grades))
+            return _negative_log_likelihood(scores, point[: len(cuts)], self.grades)
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-            scores = np.bincount(owners, point[cuts:][columns], len(grades))
-            value, by_score, by_cut = _negative_log_likelihood(scores, point[:cuts], grades)
-            return value, np.concatenate([by_cut, np.bincount(columns, by_score[owners], len(used))])
+            value, by_score, by_cut = evaluate(point)
+            by_weight = np.bincount(self.columns, by_score[self.owners], len(weights))
+            return value, np.concatenate([by_cut, by_weight])
+
+        penalties = np.concatenate([np.zeros(len(cuts)), np.full(len(weights), penalty)])
+        best = _minimize(loss, np.concatenate([cuts, weights]), penalties)
+        return best[: len(cuts)], best[len(cuts) :], evaluate(best)[1]
+
 
-        best = _minimize(loss, np.concatenate([np.zeros(cuts), np.full(len(used), penalty)]))
-        weights = np.zeros(width)
-        weights[used] = best[cuts:]
-        return cls(weights, _thresholds(best[:cuts]))
+def _sum_by_feature(
+    features: np.ndarray, owners: np.ndarray, by_row: np.ndarray, width: int
+) -> np.ndarray:
+    sums = np.zeros(width)
+    for start in range(0, len(features), _ENTRIES_AT_ONCE):
+        some = slice(start, start + _ENTRIES_AT_ONCE)
+        np.add.at(sums, features[some], by_row[owners[some]])
+    return sums
 
 
 def _thresholds(cuts: np.ndarray) -> np.ndarray:
@@ -87,12 +125,11 @@ def _negative_log_likelihood(scores: np.ndarray, cuts: np.ndarray, grades: np.nd
     return value, -(by_above + by_below), np.cumsum(by_threshold[::-1])[::-1] * slopes
 
 
-def _minimize(loss: Callable, penalties: np.ndarray) -> np.ndarray:
+def _minimize(loss: Callable, point: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """The minimum of ``loss(x) + penalties @ |x|``, by orthant-wise limited-memory quasi-Newton.
 
     See Andrew and Gao, "Scalable Training of L1-Regularized Log-Linear Models" (2007).
     """
-    point = np.zeros(len(penalties))
     value, gradient = loss(point)
     history, values = [], [value]
     for _ in range(_MAX_STEPS):

@@ -26,6 +26,7 @@ FEATURES = 1 << 22
 JUNK, OFFENSIVE, CLEAN = range(3)
 
 _TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
+_STEM_BYTES = (4, 5, 6, 7)
 _SHARE_STEPS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8)
 _CHARACTER_KINDS = {
     "capitals": string.ascii_uppercase.encode(),
@@ -41,8 +42,8 @@ class TrainingSettings:
     """Ratings run from 0 to ``grades`` - 1. The fit sees ``max_rows`` rated documents at most."""
 
     grades: int = 3
-    max_rows: int = 6000
-    penalty: float = 0.3
+    max_rows: int = 8000
+    penalty: float = 0.5
     min_feature_rows: int = 3
 
 
@@ -145,10 +146,11 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def hashed_features(text: bytes) -> set[int]:
-    """The hashes of a text's words, of its runs of symbols, and of the steps that its shares reach.
+    """The hashes of a text's words, their stems, its runs of symbols, and the steps its shares reach.
 
-    The shares (of capitals, of repeats and so on) show what no single word can. Words count by
-    presence, so one insult weighs as much in a long text as in a short one.
+    Stems let the forms of a word share what is learned. The shares (of capitals, of repeats and so
+    on) show what no single word can. Words count by presence, so one insult weighs as much in a
+    long text as in a short one.
     """
     if not (tokens := _TOKEN.findall(text.lower())):
         return set()
@@ -167,7 +169,9 @@ def hashed_features(text: bytes) -> set[int]:
         for step in _SHARE_STEPS
         if share > step
     )
-    return {zlib.crc32(feature) % FEATURES for feature in {*tokens, *reached}}
+    words = set(tokens)
+    stems = (word[:size] for size in _STEM_BYTES for word in words if len(word) > size)
+    return {zlib.crc32(feature) % FEATURES for feature in words.union(stems, reached)}
 
 
 def _hash_texts(texts: pa.Array) -> pa.Array:
