@@ -2,6 +2,7 @@
 
 import contextlib
 import json
+import uuid
 from datetime import UTC, datetime, timedelta
 from email.utils import format_datetime
 from pathlib import Path
@@ -168,6 +169,25 @@ def spark_settings(spark, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextlib.contextmanager
+def recorded_plans(spark):
+    """Collect the physical plan of every statement that this thread runs, stored steps included."""
+    plans, label = [], f"plans-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobDescription(label)
+    store = spark._jsparkSession.sharedState().statusStore()
+    earlier = store.executionsCount()
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    executions = store.executionsList(earlier, 2**20).iterator()
+    while executions.hasNext():
+        if (execution := executions.next()).description() == label:
+            plans.append(execution.physicalPlanDescription())
+    assert plans
+
+
 def run_sql(folder: str, sql: str, **replaced: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder, some of which may be ``replaced``."""
     with duckdb.connect() as database:
