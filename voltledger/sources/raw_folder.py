@@ -1,37 +1,47 @@
 """The raw folder: ``<root>/<site>/<name>.jsonl``, one session record per line.
 
-Only files with exactly that ending, exactly one folder below the root, are visible. A file being
-written has a further ending until it is complete. Spark also hides names that start with ``.`` or
-``_``, so files put there by other tools should avoid them.
+Every file with exactly that ending, exactly one folder below the root, is visible. A file being
+written has a further ending until it is complete.
+
+Spark's text source skips names that start with ``.`` or ``_``, and lists all files in one process.
+So the executors list the site folders and read the files themselves, in blocks of bytes.
 """
 
 from __future__ import annotations
 
 import functools
+import io
 import itertools
+import math
 import os
 import re
-import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
-from voltledger.functions.columns import named
+from voltledger.operators.sizing import shuffle_tasks
 from voltledger.sources.folders import Folder
+from voltledger.sources.scratch import materialize
 from voltledger.sources.tables import RAW_LINES
-from voltledger.tasks import ship_with_tasks
+from voltledger.tasks import open_storage, ship_with_tasks
 
-# Files up to this size are read as one value; larger ones are split among tasks.
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 16 * 1024 * 1024
+BLOCKS_PER_TASK = 8
 
 # Site and file names come from data. Characters that would leave the folder or upset a Hadoop path
-# are percent-encoded, and a name that is empty or that Spark would hide gets a bare % in front.
-_UNSAFE_CHARACTER = r"[%/\\:\x00-\x1f]"
-_HIDDEN_START = r"(?=[._]|$)"
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# are percent-encoded, and a name that is empty or all of one or two dots gets a bare % in front.
+# A % is encoded only where it could be taken for one of these marks.
+_CODES = "25|2F|5C|3A|[01][0-9A-F]"
+_NO_NAME = r"(?=\.{0,2}\Z)"
+_UNSAFE_CHARACTER = rf"[/\\:\x00-\x1f]|%(?={_CODES})|^%{_NO_NAME}"
+
+_LISTING = pa.schema(
+    {"site": pa.string(), "file_name": pa.string(), "path": pa.string(), "bytes": pa.int64()}
+)
 
 ship_with_tasks(__name__)
 
@@ -44,31 +54,44 @@ class RawFolder:
         self.root = Folder(spark, root)
 
     def files(self) -> DataFrame:
-        """``site`` and ``file_name`` of every visible file, empty ones included.
+        """``site`` and ``file_name`` of every visible file, empty ones included."""
+        return self._listing.select("site", "file_name")
+
+    def lines(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """The files' lines, numbered from 1 within each file, blank ones included.
 
-        An empty file gives no row in any scan, so this takes the listing that Spark made for one.
+        Blocks are read independently. Only those that another block follows are counted first, to
+        tell it its first line number. A byte order mark stays part of its line.
         """
-        paths = pa.array(self._whole_files.inputFiles() if self.root.exists() else [], pa.string())
-        listing = self.spark.createDataFrame(pa.table({"path": paths}), "path STRING")
-        return listing.where(self._in_site_folder("path")).select(*_names_from("path"))
-
-    def lines(self) -> DataFrame:
-        """The files' lines, numbered from 1 within each file, blank ones included."""
-        if not self.root.exists():
-            return self.spark.createDataFrame([], RAW_LINES.schema).limit(0)
-        lines = self._lines_of_small_files()
-        # A filter on file size is applied to the listing, so this reads nothing.
-        large_files = self._whole_files.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
-        if large_files.rdd.getNumPartitions():
-            return lines.unionByName(self._lines_of_large_files())
-        return lines
+        blocks = self._listing.where("bytes > 0").selectExpr(
+            "*", f"explode(sequence(0L, bytes - 1, {block_bytes}L)) AS start"
+        )
+        (size,) = self._listing.selectExpr("coalesce(sum(bytes), 0)").first()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(size / block_bytes / BLOCKS_PER_TASK))
+        counts = (
+            blocks.where(f"start + {block_bytes} < bytes")
+            .repartition(tasks, "path", "start")
+            .mapInArrow(
+                functools.partial(_count_lines, self.root.path, block_bytes),
+                "path STRING, start BIGINT, lines BIGINT",
+            )
+            .selectExpr(
+                "path",
+                f"start + {block_bytes} AS start",
+                "sum(lines) OVER (PARTITION BY path ORDER BY start) AS lines_before",
+            )
+        )
+        read = functools.partial(_read_lines, self.root.path, block_bytes)
+        numbered = blocks.join(counts, ["path", "start"], "left").fillna(0, ["lines_before"])
+        return numbered.repartition(tasks, "path", "start").mapInArrow(read, RAW_LINES.schema)
 
     def write(self, files: DataFrame, lines: DataFrame) -> None:
         """Write each of ``files`` with its ``lines``, in place of any file of the same name.
 
-        The executors write the files, streaming each from a sorted partition. Every attempt writes
-        under a name of its own and renames it when complete, so a lost or repeated task neither
-        shows half a file nor repeats a line.
+        The executors write the files, streaming each from a sorted partition, and rename them when
+        complete. Until then a file's name ends in the number of the task's attempt. So two attempts
+        never mix their lines, and a rerun writes over what a stopped run left unfinished.
         """
         self.root.create()
         headers = files.selectExpr("site", "file_name", "0L AS line_no", "string(NULL) AS line")
@@ -81,86 +104,95 @@ class RawFolder:
             functools.partial(_write_files, self.root.path), "files BIGINT"
         )
         written.write.format("noop").mode("append").save()
-        self.__dict__.pop("_whole_files", None)
+        self.__dict__.pop("_listing", None)
 
     @functools.cached_property
-    def _whole_files(self) -> DataFrame:
-        return self._scan(whole=True)
-
-    def _scan(self, whole: bool) -> DataFrame:
-        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root.path)
-        return self.spark.read.text(
-            literal_root, wholetext=whole, pathGlobFilter="*.jsonl", recursiveFileLookup=True
+    def _listing(self) -> DataFrame:
+        folders = self.spark.range(1, numPartitions=1).mapInArrow(
+            functools.partial(_list_sites, self.root.path), "folder STRING"
         )
-
-    def _in_site_folder(self, path: str) -> str:
-        depth = len([part for part in self.root.path.split("/") if part]) + 2
-        return f"size(split({path}, '/+')) = {depth}"
-
-    def _lines_of_small_files(self) -> DataFrame:
-        texts = self._whole_files.where(
-            f"_metadata.file_size <= {WHOLE_FILE_BYTES} "
-            f"AND {self._in_site_folder('_metadata.file_path')}"
-        ).select(*_names_from("_metadata.file_path"), "value")
-        split = r"split(regexp_replace(value, r'(\r\n?|\n)\z', ''), r'\r\n?|\n')"
-        lines = texts.selectExpr("site", "file_name", f"posexplode({split}) AS (place, line)")
-        return lines.selectExpr("site", "file_name", "place + 1L AS line_no", "line")
-
-    def _lines_of_large_files(self) -> DataFrame:
-        """Number lines without sorting a file in one task.
-
-        A task reads a block's lines in order, so a line's number is its distance from the block's
-        first row id plus the lines of the file's earlier blocks. Both passes read the same listing
-        with the same splits, and a repeated task gives the same row ids.
-        """
-        rows = (
-            self._scan(whole=False)
-            .where(
-                f"_metadata.file_size > {WHOLE_FILE_BYTES} "
-                f"AND {self._in_site_folder('_metadata.file_path')}"
-            )
-            .selectExpr(
-                "_metadata.file_path AS path",
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS row_id",
-                "value AS line",
-            )
-        )
-        blocks = rows.groupBy("path", "block").agg(*named(first_id="min(row_id)", lines="count(*)"))
-        earlier_lines = "sum(lines) OVER (PARTITION BY path ORDER BY block) - lines"
-        offsets = blocks.select(
-            "path", "block", *_names_from("path"), *named(shift=f"{earlier_lines} - first_id + 1")
+        files = folders.repartition(shuffle_tasks(folders), "folder").mapInArrow(
+            functools.partial(_list_files, self.root.path),
+            "site STRING, file_name STRING, path STRING, bytes BIGINT",
         )
-        return rows.join(offsets, ["path", "block"], "left").selectExpr(
-            "site", "file_name", "row_id + shift AS line_no", "line"
-        )
-
-
-def _names_from(uri: str) -> list[Column]:
-    """``site`` and ``file_name`` from a URI, undoing its escapes and then the writer's."""
-
-    def name(position: int) -> str:
-        on_disk = f"url_decode(replace(split_part({uri}, '/', {position}), '+', '%2B'))"
-        revealed = f"regexp_replace({on_disk}, r'^%{_HIDDEN_START}', '')"
-        return f"coalesce(try_url_decode(replace({revealed}, '+', '%2B')), {on_disk})"
-
-    return named(site=name(-2), file_name=name(-1))
+        return materialize(files, "raw-files")
 
 
 def _safe_name(name: str) -> str:
     encoded = re.sub(_UNSAFE_CHARACTER, lambda found: f"%{ord(found[0]):02X}", name)
-    return re.sub(f"^{_HIDDEN_START}", "%", encoded)
-
-
-def _open_root(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme = urlsplit(uri).scheme
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + uri[len(scheme) :])
+    return re.sub(f"^{_NO_NAME}", "%", encoded)
+
+
+def _original_name(on_disk: str) -> str:
+    """The name that ``_safe_name`` turns into this one. Any other name stands for itself."""
+    revealed = re.sub(f"^%{_NO_NAME}", "", on_disk)
+    name = re.sub(f"%({_CODES})", lambda found: chr(int(found[1], 16)), revealed)
+    return name if _safe_name(name) == on_disk else on_disk
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _list_sites(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, path = open_storage(root)
+    for _ in batches:
+        entries = storage.get_file_info(FileSelector(path, allow_not_found=True))
+        folders = [entry.path for entry in entries if entry.type == FileType.Directory]
+        yield pa.record_batch({"folder": pa.array(folders, pa.string())})
+
+
+def _list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, _ = open_storage(root)
+    for folder in (row["folder"] for row in _rows_of(batches)):
+        site = _original_name(folder.rpartition("/")[2])
+        files = [
+            dict(zip(_LISTING.names, (site, _original_name(one.base_name), one.path, one.size)))
+            for one in storage.get_file_info(FileSelector(folder))
+            if one.is_file and one.path.endswith(".jsonl")
+        ]
+        yield pa.RecordBatch.from_pylist(files, _LISTING)
+
+
+def _lines_in(storage: FileSystem, block: dict, block_bytes: int) -> list[bytes]:
+    """The lines that begin in a block; the last one may end beyond it."""
+    with io.BufferedReader(storage.open_input_file(block["path"])) as file:
+        if block["start"]:
+            file.seek(block["start"] - 1)
+            file.readline()
+        data = file.read(max(block["start"] + block_bytes - file.tell(), 0))
+        if data and not data.endswith(b"\n"):
+            data += file.readline()
+    return data.decode(errors="replace").encode().splitlines()
+
+
+def _count_lines(
+    root: str, block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    storage, _ = open_storage(root)
+    for batch in batches:
+        counts = [len(_lines_in(storage, block, block_bytes)) for block in batch.to_pylist()]
+        yield batch.select(["path", "start"]).append_column("lines", pa.array(counts, pa.int64()))
+
+
+def _read_lines(
+    root: str, block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    storage, _ = open_storage(root)
+    for block in _rows_of(batches):
+        lines = pa.array(_lines_in(storage, block, block_bytes), pa.string())
+        yield pa.record_batch(
+            {
+                "site": pa.repeat(block["site"], len(lines)),
+                "file_name": pa.repeat(block["file_name"], len(lines)),
+                "line_no": block["lines_before"] + 1 + np.arange(len(lines)),
+                "line": lines,
+            }
+        )
 
 
 def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root_path = _open_root(root)
+    storage, root_path = open_storage(root)
     rows = itertools.chain.from_iterable(
         zip(*(batch[column].to_pylist() for column in ("site", "file_name", "line")))
         for batch in batches
@@ -169,7 +201,7 @@ def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
     for (site, file_name), file_rows in itertools.groupby(rows, lambda row: row[:2]):
         folder = f"{root_path}/{_safe_name(site)}"
         finished = f"{folder}/{_safe_name(file_name)}"
-        unfinished = f"{finished}.{uuid.uuid4().hex}.part"
+        unfinished = f"{finished}.{TaskContext.get().attemptNumber()}.part"
         storage.create_dir(folder)
         with storage.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as out:
             for _, _, line in file_rows:
