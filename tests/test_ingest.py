@@ -9,17 +9,19 @@ from tests.support import (
     assert_same_rows,
     expected,
     frame,
+    page,
     raw_file,
     record,
     rows_of,
     utc,
 )
+from voltledger.ingest.pages import page_contents
 from voltledger.ingest.preflight import zone_audit
 from voltledger.ingest.records import flatten_sessions
 from voltledger.ingest.validation import classify_lines, kept_sessions, rejected_lines
 from voltledger.plans import queries
 from voltledger.settings import Limits
-from voltledger.sources.tables import RAW_LINES
+from voltledger.sources.tables import DOWNLOAD_PAGES, RAW_LINES
 from voltledger.sources.versions import TableSet
 
 EARLY, LATE = "Tue, 02 Apr 2024 08:01:00 GMT", "Tue, 02 Apr 2024 09:00:00 GMT"
@@ -153,7 +155,10 @@ def test_each_line_is_parsed_once_whatever_is_filtered(spark, small_tables, caps
         classify_lines(RAW_LINES.read(spark, small_tables))
     ).where("kwh_delivered > 1").explain()
     plan = capsys.readouterr().out
-    assert plan.count("StructField(userInputs") == 1
+    assert plan.count("StructField(userInputs,ArrayType(StructType") == 1
+    # Only a line with a request that holds no value is looked at again.
+    assert plan.count("StructField(userInputs") == 2
+    assert plan.count("THEN from_json(StructField(userInputs,ArrayType(StringType") == 1
     assert plan.count("Exchange") == 1
 
 
@@ -167,3 +172,22 @@ def test_quarantine_agrees_with_sql_and_is_written(spark, request, tmp_path, tab
         f"unparseable: {detail}" if reason == "unparseable" else reason
         for reason, detail in rows_of(rejected, "reason", "detail")
     )
+
+
+def test_nothing_may_follow_a_record_or_a_page(spark):
+    # Made-up damage that closes a list or an object which the line never opened.
+    tails = ['],"x":[1', '],"closed":true} junk', "]}", ",null", ",{}", "}", '],"content":[{}']
+    whole = json.dumps(record())
+    lines = [whole, *(whole + tail for tail in tails)]
+    assert verdicts(spark, lines, "detail") == [None, *["not one JSON object"] * len(tails)]
+    bodies = ['{"_items": []}' + tail for tail in ["", *tails]]
+    attempts = [page(number, 1, body=body) for number, body in enumerate(bodies)]
+    assert rows_of(page_contents(frame(spark, DOWNLOAD_PAGES, attempts)), "download_id") == [0]
+
+
+def test_a_latest_request_without_any_field_is_no_request(spark):
+    requests = [[{}], [{}, {"kWhRequested": 5}], [{"userID": 7}], [{"paymentRequired": None}]]
+    lines = [record(userInputs=entries) for entries in requests]
+    lines.append(json.dumps(lines[0]).replace("{}", "{ }"))
+    assert verdicts(spark, lines, "payment_required") == [None, None, False, False, None]
+    assert verdicts(spark, lines, "user_input_count") == [1, 2, 1, 1, 1]

@@ -1,21 +1,26 @@
 """Strict parsing of text that must be exactly one JSON object.
 
 ``from_json`` stops after the first value and ignores what follows, so two records glued together
-would pass as one. The text is therefore parsed inside an envelope, whose closing field is only
-reached if the text ends where its object ends.
+would pass as one. The text is therefore parsed as the first element of a list whose second element
+is a seal. The seal lands in that place only if the text is one whole value: a text that closes the
+list, or adds to it, displaces the seal. Both carry a random name, which no text can imitate.
 """
 
+import uuid
+
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 
 def parse_enveloped(text: str, fields: str) -> str:
     """Parse ``text`` by the DDL list ``fields``, into a column for ``sole_object``."""
-    schema = f"content ARRAY<STRUCT<{fields}>>, closed BOOLEAN, damage STRING"
-    envelope = f"""concat('{{"content":[', {text}, '],"closed":true}}')"""
+    schema = f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL}: BOOLEAN>>, damage STRING"
+    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
     return f"from_json({envelope}, '{schema}', {_OPTIONS})"
 
 
 def sole_object(envelope: str) -> str:
     """The parsed object; null unless the text was one JSON object that fits the fields."""
-    intact = f"{envelope}.damage IS NULL AND {envelope}.closed AND size({envelope}.content) = 1"
-    return f"CASE WHEN {intact} THEN get({envelope}.content, 0) END"
+    content = f"{envelope}.{_SEAL}"
+    intact = f"{envelope}.damage IS NULL AND get({content}, 1).{_SEAL}"
+    return f"CASE WHEN {intact} THEN get({content}, 0) END"

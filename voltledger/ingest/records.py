@@ -63,12 +63,15 @@ def _as_text(*names: str) -> str:
     return ", ".join(f"{name}: STRING" for name in names)
 
 
-_REQUEST_SCHEMA = _as_text(
-    *_REQUEST_NUMBER_FIELDS.values(), "modifiedAt", "requestedDeparture", "paymentRequired"
+_REQUEST_FIELDS = (
+    *_REQUEST_NUMBER_FIELDS.values(),
+    "modifiedAt",
+    "requestedDeparture",
+    "paymentRequired",
 )
 RECORD_SCHEMA = (
     _as_text(*_TEXT_FIELDS.values(), "userID", *_TIME_FIELDS.values(), "kWhDelivered")
-    + f", userInputs: ARRAY<STRUCT<{_REQUEST_SCHEMA}>>"
+    + f", userInputs: ARRAY<STRUCT<{_as_text(*_REQUEST_FIELDS)}>>"
 )
 
 _PARSED_COLUMNS = [column for column in SESSIONS.columns if column != "site"]
@@ -95,18 +98,33 @@ def flatten_sessions(lines: DataFrame) -> DataFrame:
 
 
 def _read_records(lines: DataFrame) -> DataFrame:
-    """Adds ``record``, and ``misfit`` for an object whose requests don't fit the schema."""
+    """Adds ``record``, and ``misfit`` for an object whose requests don't fit the schema.
+
+    A parsed request doesn't show whether it had no field at all, so where one may have been empty,
+    ``request_texts`` has them all as JSON.
+    """
     kept = lines.where(f"{FINISHED_FILE} AND {_NOT_BLANK}")
     parsed = kept.select("*", *named(envelope=parse_enveloped("line", RECORD_SCHEMA)))
     opened = parsed.select(*LINE_KEY, "line", *named(record=sole_object("envelope")))
     # Only the few lines that failed are parsed again, to tell broken JSON from a wrong shape.
     again = f"if(record IS NULL, {parse_enveloped('line', _as_text(*REQUIRED_FIELDS))}, NULL)"
-    reparsed = opened.select(*LINE_KEY, "record", *named(envelope=again))
+    texts = (
+        f"CASE WHEN exists(record.userInputs, entry -> {_has_no_value('entry')}) "
+        "THEN from_json(line, 'userInputs ARRAY<STRING>').userInputs END"
+    )
+    reparsed = opened.select(*LINE_KEY, "record", *named(envelope=again, request_texts=texts))
     return reparsed.select(
-        *LINE_KEY, "record", *named(misfit=sole_object("envelope"), requests="record.userInputs")
+        *LINE_KEY,
+        "record",
+        "request_texts",
+        *named(misfit=sole_object("envelope"), requests="record.userInputs"),
     )
 
 
+def _has_no_value(request: str) -> str:
+    return " AND ".join(f"{request}.{name} IS NULL" for name in _REQUEST_FIELDS)
+
+
 def _convert_record(records: DataFrame) -> DataFrame:
     """Adds the record's own columns, and ``edited_at`` with null for an unreadable entry.
 
@@ -136,8 +154,12 @@ def _convert_record(records: DataFrame) -> DataFrame:
 
 
 def _convert_latest_request(records: DataFrame) -> DataFrame:
-    """Adds the columns of the ``request`` that was changed last, the first on ties."""
-    latest = "get(requests, int(array_position(edited_at, array_max(edited_at))) - 1)"
+    """Adds the columns of the ``request`` that was changed last, the first on ties.
+
+    If that one has no field at all, there is no request.
+    """
+    place = "int(array_position(edited_at, array_max(edited_at))) - 1"
+    latest = f"if(get(request_texts, {place}) = '{{}}', NULL, get(requests, {place}))"
     return records.select("*", *named(request=latest)).select(
         "*",
         *named(

@@ -38,7 +38,7 @@ SELECT file_name, line_no, doc ->> 'sessionID' AS session_id, site, doc ->> 'sit
        times[3] AS done_charging_time, numbers[1] AS kwh_delivered, numbers[2] AS kwh_requested,
        numbers[3] AS miles_requested, numbers[4] AS wh_per_mile, numbers[5] AS minutes_available,
        times[4] AS requested_departure,
-       CASE WHEN len(entries) > 0
+       CASE WHEN len(json_keys(latest)) > 0
             THEN coalesce((latest ->> 'paymentRequired') = 'true', false) END AS payment_required,
        len(entries) AS user_input_count,
        {
