@@ -51,16 +51,16 @@ def test_densest_span_may_last_for_weeks(spark, max_stays_per_task):
 
 
 @pytest.mark.parametrize(
-    ("tables", "sessions_per_lane"),
+    ("tables", "options"),
     [
-        ("small_tables", flattening.SESSIONS_PER_LANE),
-        ("awkward_tables", 1000),
-        ("awkward_tables", 15),
+        ("small_tables", {}),
+        ("awkward_tables", {}),
+        ("awkward_tables", {"sessions_per_lane": 15, "tolerance": 0.02}),
     ],
 )
-def test_plan_keeps_its_promises(spark, request, tables, sessions_per_lane):
+def test_plan_keeps_its_promises(spark, request, tables, options):
     folder = request.getfixturevalue(tables)
-    plan = flattening.charging_plan(with_facts(SESSIONS.read(spark, folder)), sessions_per_lane)
+    plan = flattening.charging_plan(with_facts(SESSIONS.read(spark, folder)), **options)
     facts = expected(folder, "session_facts").to_pandas()
     rows = plan.toArrow().to_pandas().merge(facts, on="session_id")
 
@@ -81,6 +81,20 @@ def test_plan_keeps_its_promises(spark, request, tables, sessions_per_lane):
     assert (months.planned_peak_kw <= months.actual_peak_kw + 1e-9).all()
 
 
+def test_one_lane_and_fifty_give_the_same_plan(spark):
+    draw, start = np.random.default_rng(3), utc("2024-02-05")
+    rows = [
+        session(str(n), start + timedelta(minutes=int(draw.integers(3000))), hours, hours / 3)
+        for n, hours in enumerate(draw.uniform(1, 12, 200))
+    ]
+    facts = with_facts(frame(spark, SESSIONS, rows))
+    whole, dealt = (
+        flattening.charging_plan(facts, per_lane, tolerance=0.002).where("planned_kwh > 1e-9")
+        for per_lane in (200, 4)
+    )
+    assert_same_rows(dealt, whole)
+
+
 def test_plan_comes_close_to_a_known_optimum(spark):
     rows = [
         session("hurried", hours=2, charging=2, kwh=10.0),

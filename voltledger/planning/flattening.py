@@ -6,11 +6,16 @@ The plan keeps three promises:
 * no car charges faster than it really did on average;
 * no site's 15-minute peak rises in any local month, the period of a demand charge.
 
-Months are planned separately, each with the energy that it really had. A crowded month is dealt out
-to several lanes, and each lane flattens an equal share of the site's curve by moving its own
-sessions. The site's planned curve is the sum of the shares, so it cannot peak higher than before.
+Months are planned separately, each with the energy that it really had. In each step all sessions
+move at once, knowing only the month's summed load, until a step hardly flattens it any more. So a
+crowded month can be dealt out to lanes whose loads Spark sums between steps, and gets the same plan
+as in one task, where the steps simply follow each other.
 """
 
+from __future__ import annotations
+
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,20 +24,25 @@ from voltledger.functions.clock import HOUR_SECONDS, QUARTER_SECONDS, local_date
 from voltledger.functions.columns import named
 from voltledger.marts.load import charging_spans
 from voltledger.marts.sites import site_zones
-from voltledger.operators.intervals import sum_into_blocks, unpack_blocks
 from voltledger.operators.joins import attach
 from voltledger.operators.sizing import tasks_for
 from voltledger.sources.scratch import materialize
 from voltledger.tasks import ship_with_tasks
 
-SESSIONS_PER_LANE = 5_000
-STEPS = 40
+SESSIONS_PER_LANE = 20_000
+# A month is settled once a step lowers its summed squared load by less than this share.
+TOLERANCE = 1e-5
 
 _MONTH = ("site", "month_start")
 _LANE = (*_MONTH, "lane")
+_PART = (
+    "site STRING, month_start DATE, lanes BIGINT, lane BIGINT, session_id STRING, "
+    "station_id STRING, kwh_per_second DOUBLE, span_start BIGINT, span_end BIGINT, departure BIGINT"
+)
+_PART_COLUMNS = [field.split()[0] for field in _PART.split(", ")]
 _PLANNED = (
-    "site STRING, month_start DATE, session_id STRING, station_id STRING, kwh_per_second DOUBLE, "
-    "first_interval BIGINT, quarters ARRAY<STRUCT<actual_kwh: DOUBLE, planned_kwh: DOUBLE>>"
+    f"{_PART}, first_interval BIGINT, level DOUBLE, squares DOUBLE, is_settled BOOLEAN, "
+    "quarters ARRAY<STRUCT<actual_kwh: DOUBLE, planned_kwh: DOUBLE>>"
 )
 _NEGLIGIBLE_KWH = 1e-12
 
@@ -40,7 +50,7 @@ ship_with_tasks(__name__)
 
 
 def charging_plan(
-    facts: DataFrame, sessions_per_lane: int = SESSIONS_PER_LANE, steps: int = STEPS
+    facts: DataFrame, sessions_per_lane: int = SESSIONS_PER_LANE, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """One row per session and UTC quarter hour in which it charged or is planned to.
 
@@ -52,18 +62,18 @@ def charging_plan(
         .agg(*named(lanes=f"ceil(count(*) / {sessions_per_lane})"))
         .where("lanes > 1")
     )
+    crowded, tasks = materialize(crowded, "crowded"), tasks_for(parts)
     dealt = attach(parts, crowded, _MONTH, "span_start", "left").selectExpr(
         "*", "pmod(xxhash64(session_id), coalesce(lanes, 1)) AS lane"
     )
-    tasks = tasks_for(parts)
-    shares = _lane_shares(dealt.where("lanes IS NOT NULL"), tasks)
-    lanes, curves = (rows.repartition(tasks, *_LANE).groupBy(*_LANE) for rows in (dealt, shares))
-    planned = lanes.cogroup(curves).applyInArrow(
-        lambda own, share: _plan_lane(own, share, steps), _PLANNED
-    )
+    whole = _by_lane(dealt.where("lanes IS NULL"), tasks)
+    planned = [whole.applyInArrow(lambda month: _plan_month(month, tolerance), _PLANNED)]
+    if not crowded.isEmpty():
+        planned += _plan_in_lanes(dealt.where("lanes IS NOT NULL"), tasks, tolerance)
     start = f"(first_interval + later) * {QUARTER_SECONDS}"
     return (
-        planned.selectExpr("*", "posexplode(quarters) AS (later, quarter)")
+        functools.reduce(DataFrame.union, planned)
+        .selectExpr("*", "posexplode(quarters) AS (later, quarter)")
         .where(f"quarter.actual_kwh > 0 OR quarter.planned_kwh > {_NEGLIGIBLE_KWH}")
         .selectExpr(
             *_MONTH,
@@ -122,83 +132,113 @@ def _monthly_parts(facts: DataFrame) -> DataFrame:
     ).where("span_end > span_start")
 
 
-def _lane_shares(crowded_parts: DataFrame, tasks: int) -> DataFrame:
-    """The real curve of each crowded month, divided equally among its lanes."""
-    share = "kwh_per_second * (span_end - span_start) / lanes AS share_kwh"
-    blocks = sum_into_blocks(
-        crowded_parts.selectExpr("*", share), [*_MONTH, "lanes"], ["share_kwh"]
-    )
-    # The aliases make new columns; a cogroup refuses keys that both its sides share.
-    return unpack_blocks(blocks.repartition(tasks, "site", "block_start")).selectExpr(
-        *[f"{key} AS {key}" for key in _MONTH],
-        "explode(sequence(0, lanes - 1)) AS lane",
-        f"interval_start DIV {QUARTER_SECONDS} AS interval_no",
-        "share_kwh",
-    )
+def _by_lane(rows: DataFrame, tasks: int):
+    return rows.repartition(tasks, *_LANE).groupBy(*_LANE)
+
+
+def _plan_in_lanes(parts: DataFrame, tasks: int, tolerance: float) -> list[DataFrame]:
+    """One Spark job per step. Returns the months in the order in which they settle."""
+    settled = []
+    state = _by_lane(parts, tasks).applyInArrow(lambda own: _Lane(own).as_table(), _PLANNED)
+    while True:
+        state = materialize(state, "lanes")
+        outcomes = {row.is_settled for row in state.select("is_settled").distinct().collect()}
+        if True in outcomes:
+            settled.append(state.where("is_settled"))
+        if False not in outcomes:
+            return settled
+        moving = state.where("NOT is_settled")
+        # The aliases make new columns; a cogroup refuses keys that both its sides share.
+        curves = (
+            moving.selectExpr("*", "posexplode(quarters.planned_kwh) AS (later, kwh)")
+            .groupBy(*_MONTH, "lanes", *named(interval_no="first_interval + later"))
+            .agg(*named(load="sum(kwh)", present="count(*)"))
+            .selectExpr(
+                *[f"{key} AS {key}" for key in _MONTH],
+                "explode(sequence(0, lanes - 1)) AS lane",
+                "interval_no",
+                "load",
+                "present",
+            )
+        )
+        together = _by_lane(moving, tasks).cogroup(_by_lane(curves, tasks))
+        state = together.applyInArrow(lambda own, curve: _step_lane(own, curve, tolerance), _PLANNED)
 
 
-def _plan_lane(parts: pa.Table, share: pa.Table, steps: int) -> pa.Table:
-    parts = parts.sort_by("session_id")
-    arrival, charged, departure, rate = (
-        parts[name].to_numpy() for name in ("span_start", "span_end", "departure", "kwh_per_second")
-    )
-    first = arrival // QUARTER_SECONDS
-    lengths = (departure - 1) // QUARTER_SECONDS - first + 1
-    offsets = np.concatenate([[0], lengths.cumsum()])
-    session = np.repeat(np.arange(len(parts)), lengths)
-    interval = first[session] + np.arange(offsets[-1]) - offsets[session]
-
-    def energy_until(end: np.ndarray) -> np.ndarray:
-        since = np.maximum(arrival[session], interval * QUARTER_SECONDS)
-        until = np.minimum(end[session], (interval + 1) * QUARTER_SECONDS)
-        return rate[session] * np.maximum(until - since, 0)
-
-    actual = planned = energy_until(charged)
-    if len(parts):
-        slot = interval - interval.min()
-        load = np.bincount(slot, actual)
-        if len(share):
-            at = share["interval_no"].to_numpy() - interval.min()
-            within = (at >= 0) & (at < len(load))
-            load = np.bincount(at[within], share["share_kwh"].to_numpy()[within], len(load))
-        planned = _fill_valleys(actual, energy_until(departure), lengths, slot, load, steps)
-
-    quarters = pa.StructArray.from_arrays([actual, planned], ["actual_kwh", "planned_kwh"])
-    return (
-        parts.select([*_MONTH, "session_id", "station_id", "kwh_per_second"])
-        .append_column("first_interval", pa.array(first))
-        .append_column("quarters", pa.ListArray.from_arrays(offsets, quarters))
-    )
+def _plan_month(parts: pa.Table, tolerance: float) -> pa.Table:
+    lane = _Lane(parts)
+    slot = lane.interval - lane.interval.min()
+    present = np.bincount(slot)
+    while not lane.is_settled:
+        lane.step(slot, np.bincount(slot, lane.energy), present, tolerance)
+    return lane.as_table()
 
 
-def _fill_valleys(
-    energy: np.ndarray,
-    capacity: np.ndarray,
-    lengths: np.ndarray,
-    slot: np.ndarray,
-    load: np.ndarray,
-    steps: int,
-) -> np.ndarray:
-    """Move each session's ``energy`` from its slots of high ``load`` to those of low load.
-
-    The first arrays have an entry per session and slot, sessions being runs of ``lengths``. In each
-    step a session has a water level. It offers to close its part of the gap between each slot's
-    load and that level, and moves as much as it can both give and take. A slot's new load is then a
-    mean of its old load and of levels, so the peak never rises, and every step leaves a valid plan.
-    """
-    starts = lengths.cumsum() - lengths
-    part = 1 / np.bincount(slot)[slot]
-    all_parts = np.add.reduceat(part, starts)
-    level = np.add.reduceat(part * load[slot], starts) / all_parts
-    for _ in range(steps):
-        wanted = np.clip(part * (level.repeat(lengths) - load[slot]), -energy, capacity - energy)
+def _step_lane(state: pa.Table, curve: pa.Table, tolerance: float) -> pa.Table:
+    lane, curve = _Lane(state), curve.sort_by("interval_no")
+    slot = np.searchsorted(curve["interval_no"].to_numpy(), lane.interval)
+    lane.step(slot, curve["load"].to_numpy(), curve["present"].to_numpy(), tolerance)
+    return lane.as_table()
+
+
+class _Lane:
+    """Some sessions of one month, with an entry for each quarter hour of each stay."""
+
+    def __init__(self, parts: pa.Table):
+        self.parts = parts = parts.sort_by("session_id")
+        arrival, charged, departure, rate = (
+            parts[name].to_numpy()
+            for name in ("span_start", "span_end", "departure", "kwh_per_second")
+        )
+        self.first = arrival // QUARTER_SECONDS
+        self.lengths = (departure - 1) // QUARTER_SECONDS - self.first + 1
+        self.offsets = np.concatenate([[0], self.lengths.cumsum()])
+        session = np.repeat(np.arange(len(parts)), self.lengths)
+        self.interval = self.first[session] + np.arange(len(session)) - self.offsets[session]
+
+        def energy_until(end: np.ndarray) -> np.ndarray:
+            since = np.maximum(arrival[session], self.interval * QUARTER_SECONDS)
+            until = np.minimum(end[session], (self.interval + 1) * QUARTER_SECONDS)
+            return rate[session] * np.maximum(until - since, 0)
+
+        self.actual, self.capacity = energy_until(charged), energy_until(departure)
+        self.energy, self.level, self.squares, self.is_settled = self.actual, 0.0, np.inf, False
+        if "quarters" in parts.column_names:
+            self.energy = parts["quarters"].combine_chunks().flatten().field(1).to_numpy()
+            self.level = parts["level"].to_numpy()
+            self.squares = parts["squares"].to_numpy().max(initial=0)
+
+    def step(self, slot: np.ndarray, load: np.ndarray, present: np.ndarray, tolerance: float):
+        """Move each session's energy from its slots of high ``load`` to those of low load.
+
+        A session has a water level. It offers to close its part, among the sessions ``present``, of
+        the gap between each slot's load and that level, and moves as much as it can both give and
+        take. A slot's new load is then a mean of its old load and of levels, so the peak never
+        rises, and every step leaves a valid plan.
+        """
+        before, self.squares = self.squares, load @ load
+        self.is_settled = not before - self.squares > tolerance * self.squares
+        if self.is_settled:
+            return
+        per_session = functools.partial(np.add.reduceat, indices=self.offsets[:-1])
+        part, own_load, lengths = 1 / present[slot], load[slot], self.lengths
+        all_parts = per_session(part)
+        level = per_session(part * own_load) / all_parts if before == np.inf else self.level
+        level = np.minimum(level, load.max())
+        gaps = part * (level.repeat(lengths) - own_load)
+        wanted = np.clip(gaps, -self.energy, self.capacity - self.energy)
         take = np.maximum(wanted, 0)
         give = take - wanted
-        can_take, can_give = np.add.reduceat(take, starts), np.add.reduceat(give, starts)
+        can_take, can_give = per_session(take), per_session(give)
         moved = np.minimum(can_take, can_give)
         change = take * (moved / np.maximum(can_take, 1e-300)).repeat(lengths)
         change -= give * (moved / np.maximum(can_give, 1e-300)).repeat(lengths)
-        energy = energy + change
-        load = load + np.bincount(slot, change, len(load))
-        level = np.minimum(level + (can_give - can_take) / all_parts, load.max())
-    return np.clip(energy, 0, capacity)
+        self.energy = np.clip(self.energy + change, 0, self.capacity)
+        self.level = level + (can_give - can_take) / all_parts
+
+    def as_table(self) -> pa.Table:
+        pairs = pa.StructArray.from_arrays([self.actual, self.energy], ["actual_kwh", "planned_kwh"])
+        table = self.parts.select(_PART_COLUMNS).append_column("first_interval", [self.first])
+        for name in ("level", "squares", "is_settled"):
+            table = table.append_column(name, [np.full(len(table), getattr(self, name))])
+        return table.append_column("quarters", pa.ListArray.from_arrays(self.offsets, pairs))

@@ -2,9 +2,15 @@
 
 That limit is the site's densest span: the most energy per hour that must flow because the stays of
 its sessions lie wholly inside the span. A site with few sessions is searched in one task. A crowded
-site is first shrunk, without changing its answer:
+site is cut into blocks of time as long as its longest stay:
 
-1. Its stays are summed by the bins of their start and end, a table that the calendar bounds.
+* A span that reaches over a whole block holds the energy due by its end minus that released before
+  its start. The densest of these is found from running sums, in Spark.
+* Any other span lies within a window of two adjacent blocks, and each window is searched alone.
+
+A crowded window is first shrunk, without changing its answer:
+
+1. Its stays are summed by the bins of their start and end, a table that the window's length bounds.
 2. Bounds on that table rule out most bins as the start or end of the densest span.
 3. Stays are stretched across the bins ruled out. Many become equal and are added up.
 
@@ -22,14 +28,15 @@ from voltledger.functions.clock import HOUR_SECONDS
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import floor_div
 from voltledger.operators.joins import attach
+from voltledger.operators.sizing import shuffle_tasks
 from voltledger.sources.scratch import materialize
 from voltledger.tasks import ship_with_tasks
 
 MAX_STAYS_PER_TASK = 20_000
 BIN_SECONDS = (3600, 600, 60, 6)
 
-_CAPS = "site STRING, sessions BIGINT, energy_kwh DOUBLE, lowest_cap_kw DOUBLE"
-_MOVES = "site STRING, edge STRING, bin BIGINT, target BIGINT"
+_WINDOW = ("site", "window")
+_MOVES = "site STRING, window BIGINT, edge STRING, bin BIGINT, target BIGINT"
 _STRIPE = 128
 _SAFETY = 1 - 1e-9
 
@@ -43,25 +50,113 @@ def lowest_site_cap(sessions: DataFrame, max_stays_per_task: int = MAX_STAYS_PER
         "unix_seconds(connection_time) AS since",
         "unix_seconds(disconnect_time) AS until",
         "kwh_delivered AS energy",
-        "1L AS sessions",
     ).where("energy > 0 AND until > since")
+    totals = named(
+        sessions="count(*)",
+        energy_kwh="sum(energy)",
+        origin="min(since)",
+        block_seconds=f"greatest(max(until - since), {HOUR_SECONDS})",
+    )
+    sites = materialize(stays.groupBy("site").agg(*totals), "sites")
+    crowded = sites.where(f"sessions > {max_stays_per_task}").drop("sessions", "energy_kwh")
+    whole = attach(stays, crowded, ["site"], "since", "left_anti").selectExpr("*", "0L AS window")
+    densities = _densest_in_windows(whole)
+    if not crowded.isEmpty():
+        cut = attach(stays, crowded, ["site"], "since").selectExpr(
+            "site", "since - origin AS since", "until - origin AS until", "energy", "block_seconds"
+        )
+        holding = "explode(sequence(until DIV block_seconds - 1, since DIV block_seconds))"
+        windows = cut.selectExpr(*stays.columns, f"{holding} AS window")
+        short = _densest_in_windows(_shrink_crowded(windows, max_stays_per_task))
+        densities = densities.unionByName(_densest_of_all(cut, short))
+    return sites.join(densities, "site").selectExpr(
+        "site", "sessions", "energy_kwh", f"density * {HOUR_SECONDS} AS lowest_cap_kw"
+    )
+
+
+def _by_window(rows: DataFrame):
+    return rows.repartition(shuffle_tasks(rows), *_WINDOW).groupBy(*_WINDOW)
+
+
+def _densest_in_windows(stays: DataFrame) -> DataFrame:
+    """Each site's highest ``density``, in kWh per second, within any of its windows."""
+    solved = _by_window(stays).applyInArrow(_solve, "site STRING, density DOUBLE")
+    return solved.groupBy("site").agg(*named(density="max(density)"))
+
+
+def _densest_of_all(stays: DataFrame, densities: DataFrame) -> DataFrame:
+    """Raise ``densities`` to those of the spans that end in a later block than they start in.
+
+    By Dinkelbach's method, the span with the largest surplus over a density is denser still. The
+    running sums never overstate a span's energy, and are exact once it reaches over a block.
+    """
+    in_block = "OVER (PARTITION BY site, block ORDER BY second)"
+    moments = materialize(
+        stays.selectExpr(
+            "*", "stack(2, since, energy, 0D, until, 0D, energy) AS (second, released, due)"
+        )
+        .groupBy("site", "second", *named(block="second DIV block_seconds"))
+        .agg(*named(released="sum(released)", due="sum(due)"))
+        .select(
+            "*", *named(before=f"sum(released) {in_block} - released", by=f"sum(due) {in_block}")
+        ),
+        "moments",
+    )
+    earlier = (
+        "OVER (PARTITION BY site ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    while True:
+        densities = materialize(densities, "densities")
+        if "has_risen" in densities.columns and densities.where("has_risen").isEmpty():
+            return densities.drop("has_risen")
+        blocks = (
+            attach(moments, densities, ["site"], "second")
+            .groupBy("site", "density", "block")
+            .agg(
+                *named(
+                    opens="min_by(struct(second, before), before - density * second)",
+                    closes="max_by(struct(second, by), by - density * second)",
+                    released="sum(released)",
+                    due="sum(due)",
+                )
+            )
+            .selectExpr(
+                "*",
+                f"opens.before + coalesce(sum(released) {earlier}, 0) AS before",
+                f"closes.by + coalesce(sum(due) {earlier}, 0) AS by",
+            )
+        )
+        start = f"min_by(struct(opens.second, before), before - density * opens.second) {earlier}"
+        reached = "max((by - start.before) / (closes.second - start.second))"
+        densities = (
+            blocks.select("*", *named(start=start))
+            .groupBy("site", *named(known="density"))
+            .agg(*named(reached=reached))
+            .selectExpr(
+                "site",
+                "greatest(known, reached) AS density",
+                "coalesce(reached > known * (1 + 1e-12), false) AS has_risen",
+            )
+        )
+
+
+def _shrink_crowded(stays: DataFrame, max_stays_per_task: int) -> DataFrame:
     small_enough = []
     for seconds in BIN_SECONDS:
-        sizes = stays.groupBy("site").agg(*named(crowded=f"count(*) > {max_stays_per_task}"))
+        sizes = stays.groupBy(*_WINDOW).agg(*named(crowded=f"count(*) > {max_stays_per_task}"))
         crowded = materialize(sizes.where("crowded"), "crowded")
         if crowded.isEmpty():
             break
-        small_enough.append(attach(stays, crowded, ["site"], "since", "left_anti"))
-        stays = _shrink(attach(stays, crowded, ["site"], "since", "left_semi"), seconds)
-    all_stays = functools.reduce(DataFrame.unionByName, small_enough, stays)
-    return all_stays.groupBy("site").applyInArrow(_solve, _CAPS)
+        small_enough.append(attach(stays, crowded, _WINDOW, "since", "left_anti"))
+        stays = _shrink(attach(stays, crowded, _WINDOW, "since", "left_semi"), seconds)
+    return functools.reduce(DataFrame.unionByName, small_enough, stays)
 
 
 def _shrink(stays: DataFrame, seconds: int) -> DataFrame:
     binned = stays.select(
         "*", *named(since_bin=floor_div("since", seconds), until_bin=floor_div("until", seconds))
     )
-    cells = binned.groupBy("site", "since_bin", "until_bin").agg(
+    cells = binned.groupBy(*_WINDOW, "since_bin", "until_bin").agg(
         *named(
             energy="sum(energy)",
             power="sum(energy / (until - since))",
@@ -71,31 +166,24 @@ def _shrink(stays: DataFrame, seconds: int) -> DataFrame:
             until="max(until)",
         )
     )
-    moves = materialize(cells.groupBy("site").applyInArrow(_moves, _MOVES), "moves")
+    moves = materialize(_by_window(cells).applyInArrow(_moves, _MOVES), "moves")
     for edge in ("since", "until"):
+        key = [*_WINDOW, f"{edge}_bin"]
         targets = moves.where(f"edge = '{edge}'").selectExpr(
-            "site", f"bin AS {edge}_bin", f"target AS {edge}_target"
+            *_WINDOW, f"bin AS {edge}_bin", f"target AS {edge}_target"
         )
-        binned = attach(binned, targets, ["site", f"{edge}_bin"], "since, until", "left", lanes=4)
+        binned = attach(binned, targets, key, "since, until", "left", lanes=4)
     stretched = binned.groupBy(
-        "site", *named(since="coalesce(since_target, since)", until="coalesce(until_target, until)")
-    )
-    return materialize(
-        stretched.agg(*named(energy="sum(energy)", sessions="sum(sessions)")), "stays"
+        *_WINDOW,
+        *named(since="coalesce(since_target, since)", until="coalesce(until_target, until)"),
     )
+    return materialize(stretched.agg(*named(energy="sum(energy)")), "stays")
 
 
 def _solve(stays: pa.Table) -> pa.Table:
-    since, until, energy = (stays[name].to_numpy() for name in ("since", "until", "energy"))
-    spans = _Spans(since, until, energy)
-    return pa.table(
-        {
-            "site": stays["site"][:1],
-            "sessions": [int(stays["sessions"].to_numpy().sum())],
-            "energy_kwh": [energy.sum()],
-            "lowest_cap_kw": [spans.highest_density(spans.starts, spans.ends) * HOUR_SECONDS],
-        }
-    )
+    spans = _Spans(*(stays[name].to_numpy() for name in ("since", "until", "energy")))
+    density = spans.highest_density(spans.starts, spans.ends)
+    return pa.table({"site": stays["site"][:1], "density": [density]})
 
 
 def _moves(cells: pa.Table) -> pa.Table:
@@ -118,7 +206,7 @@ def _moves(cells: pa.Table) -> pa.Table:
     edges = ["since"] * len(earlier) + ["until"] * len(later)
     moves = pa.table(
         {
-            "site": pa.repeat(cells["site"][0], len(edges)),
+            **{key: pa.repeat(cells[key][0], len(edges)) for key in _WINDOW},
             "edge": edges,
             "bin": np.concatenate([spans.starts, spans.ends]),
             "target": np.concatenate([earlier, later]),
@@ -139,7 +227,7 @@ def _first_of_run(flags: np.ndarray) -> np.ndarray:
 
 
 class _Spans:
-    """The energy that must flow between any of a site's distinct ``starts`` and ``ends``.
+    """The energy that must flow between any of a window's distinct ``starts`` and ``ends``.
 
     Once a span ends after all stays that began before it, it holds the energy due by its end minus
     that released before its start. Only the spans short of that point need a table, which is built
