@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, expected, frame, rows_of, run_sql, session, utc
+from voltledger.errors import VoltledgerError
 from voltledger.learning import faults, mixture, predictions, queries, shapes
 from voltledger.marts.facts import with_facts
 from voltledger.marts.load import local_load
@@ -159,10 +160,10 @@ def test_forecast_knows_no_later_session(spark, awkward_tables, tmp_path):
     )
 
 
-@pytest.mark.parametrize("seed_sample", [shapes.SEED_SAMPLE, 6])
-def test_shape_groups_are_settled_and_tight(spark, sample_tables, seed_sample):
+@pytest.mark.parametrize("tries", [shapes.TRIES, 1])
+def test_shape_groups_are_settled_and_tight(spark, sample_tables, tries):
     load = local_load(with_facts(SESSIONS.read(spark, sample_tables)))
-    result = table_of(shapes.site_load_shapes(load, seed_sample=seed_sample)).sort_values("site")
+    result = table_of(shapes.site_load_shapes(load, tries=tries)).sort_values("site")
     points, groups = np.stack(result["shape"]), result.shape_group.to_numpy()
 
     curve = expected(sample_tables, "site_load_15min").to_pandas()
@@ -176,6 +177,12 @@ def test_shape_groups_are_settled_and_tight(spark, sample_tables, seed_sample):
     assert (result.distance**2).sum() < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_groups_that_do_not_settle_are_an_error(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(shapes, "MAX_PASSES", 1)
+    with pytest.raises(VoltledgerError, match="not settled"):
+        queries.site_load_shapes(spark, sample_tables)
+
+
 def test_equal_shapes_share_a_group(spark):
     starts = {"a": "08:00", "b": "08:00", "c": "20:00"}
     rows = [session(site, f"2024-02-05 {time}", site=site) for site, time in starts.items()]

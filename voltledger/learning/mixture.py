@@ -24,9 +24,9 @@ SCHEMA = (
     "means ARRAY<DOUBLE>, covariance ARRAY<DOUBLE>"
 )
 STARTS = 6
-MAX_GRID_STEPS = 150
-MAX_PASSES = 20
-# Passes end when the mean log density gains less than this.
+# A fit ends when a step gains less than this in mean log density. The variance floor bounds that
+# density, so every fit does end.
+MIN_GRID_GAIN = 1e-5
 MIN_GAIN = 0.005
 # Keeps a kind of identical sessions, such as failed tries, from collapsing into a point.
 VARIANCE_FLOOR = 1e-3
@@ -85,10 +85,9 @@ def session_mixture(facts: DataFrame, components: int = 4) -> DataFrame:
     random = np.random.default_rng(0)
     fits = [_fit_to_grid(cells, components, random) for _ in range(STARTS)]
     score, mixture = max(fits, key=lambda fit: round(fit[0], 6))
-    for _ in range(MAX_PASSES):
+    before = -np.inf
+    while score - before >= MIN_GAIN:
         before, (score, mixture) = score, _exact_pass(points, mixture)
-        if score - before < MIN_GAIN:
-            break
 
     order = np.argsort(mixture.means[:, 0], kind="stable")
     result = {
@@ -110,15 +109,14 @@ def _fit_to_grid(
     whole = _Mixture.from_moments(np.tile(cells.sum(axis=0), (components, 1)))
     seeds = typical[random.choice(len(cells), components, p=shares), 1:4]
     mixture, score = _Mixture(whole.weights, seeds, whole.covariances / components), -np.inf
-    for _ in range(MAX_GRID_STEPS):
+    while True:
         logs = mixture.coefficients() @ typical.T
         highest = logs.max(axis=0)
         odds = np.exp(logs - highest)
         before, score = score, float(shares @ (highest + np.log(odds.sum(axis=0))))
         mixture = _Mixture.from_moments(odds / odds.sum(axis=0) @ cells)
-        if score - before < 1e-5:
-            break
-    return score, mixture
+        if not score - before >= MIN_GRID_GAIN:
+            return score, mixture
 
 
 def _exact_pass(points: DataFrame, mixture: _Mixture) -> tuple[float, _Mixture]:

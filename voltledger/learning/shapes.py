@@ -1,35 +1,37 @@
 """Types of site by the shape of their daily load, found with k-means.
 
-MLlib seeds k-means per partition, so its groups change with the layout of the input. Here the seeds
-come from a fixed-size sample chosen by hash, and Lloyd's passes over all sites then run as Spark
-aggregations until no centre moves.
+MLlib seeds k-means per partition, so its groups change with the layout of the input. Here k-means++
+draws its seeds from all sites by hashes of their names. Several tries share each Spark aggregation,
+Lloyd's passes run until no centre moves, and the try with the least squared distance wins.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.errors import VoltledgerError
 from voltledger.functions.columns import named
-from voltledger.functions.numbers import double, round_half_up
 from voltledger.sources.scratch import materialize
 
 HOURS = range(24)
-SEED_SAMPLE = 1000
-SEED_TRIES = 10
-MAX_PASSES = 100
+TRIES = 6
+# Lloyd's passes always settle. This many would mean that rounding keeps them from it.
+MAX_PASSES = 1000
+
+_SAME_SHAPE = 1e-8
+
 
+def site_load_shapes(local_load: DataFrame, groups: int = 4, tries: int = TRIES) -> DataFrame:
+    """Each site's share of energy per local hour, its group and its distance to the centre.
 
-def site_load_shapes(
-    local_load: DataFrame, groups: int = 4, seed_sample: int = SEED_SAMPLE
-) -> DataFrame:
-    """Each site's share of energy per local hour, its group and its distance to the centre."""
+    Groups are numbered by the mean hour of their load.
+    """
     shapes = materialize(_shapes(local_load), "shapes")
-    centres = _seeds(shapes, groups, seed_sample)
-    for _ in range(MAX_PASSES):
-        previous, centres = centres, _group_means(_assign(shapes, centres), centres)
-        if np.allclose(previous, centres, rtol=0, atol=1e-8):
-            break
-    return _assign(shapes, centres)
+    settled = _settle(shapes, _seeds(shapes, groups, tries))
+    best = min(settled, default=(0, 0, np.zeros((1, len(HOURS)))))[-1]
+    return _assign(shapes, {0: best[np.argsort(best @ np.array(HOURS))]}).drop("try_no")
 
 
 def _shapes(local_load: DataFrame) -> DataFrame:
@@ -40,63 +42,63 @@ def _shapes(local_load: DataFrame) -> DataFrame:
     return hourly.groupBy("site").agg(*named(shape=f"array({shares})"))
 
 
-def _assign(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
-    constants = ", ".join(f"array({', '.join(map(double, centre))})" for centre in centres)
+def _assign(shapes: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
+    """Each site's nearest centre in each try; null in a try that has none yet."""
+    listed = json.dumps([{"try_no": no, "centres": own.tolist()} for no, own in centres.items()])
+    tries = F.from_json(F.lit(listed), "ARRAY<STRUCT<try_no: INT, centres: ARRAY<ARRAY<DOUBLE>>>>")
     squares = "zip_with(shape, centre, (own, mean) -> (own - mean) * (own - mean))"
     summed = f"aggregate({squares}, 0D, (total, square) -> total + square)"
-    distances = f"transform(array({constants}), centre -> {summed})"
-    return shapes.select("*", *named(distances=distances)).selectExpr(
-        "site",
-        "shape",
-        "array_position(distances, array_min(distances)) - 1 AS shape_group",
-        "sqrt(array_min(distances)) AS distance",
+    return (
+        shapes.select("*", F.inline(tries))
+        .select("*", *named(distances=f"transform(centres, centre -> {summed})"))
+        .selectExpr(
+            "try_no",
+            "site",
+            "shape",
+            "array_position(distances, array_min(distances)) - 1 AS shape_group",
+            "sqrt(array_min(distances)) AS distance",
+        )
     )
 
 
-def _group_means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The next centres. A group that lost all members restarts at the worst-fitting shape."""
-    found = (
-        assigned.groupBy("shape_group")
-        .agg(
-            *named(
-                mean=f"array({', '.join(f'avg(shape[{hour}])' for hour in HOURS)})",
-                farthest="max(struct(distance, shape))",
-            )
-        )
-        .collect()
-    )
-    if not found:
-        return centres
-    means = {row.shape_group: row.mean for row in found}
-    outlier = max(row.farthest for row in found).shape
-    return np.array([means.get(group, outlier) for group in range(len(centres))])
-
-
-def _seeds(shapes: DataFrame, groups: int, sample_size: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample of distinct shapes, by mean hour of load."""
-    steady = named(shape=f"transform(shape, share -> {round_half_up('share', 9)})")
-    sample = shapes.select(*steady).distinct().orderBy(F.xxhash64("shape")).limit(sample_size)
-    points = np.array([row.shape for row in sample.collect()] or [[0.0] * len(HOURS)])
-    random = np.random.default_rng(0)
-    tries = [_settle(points, min(groups, len(points)), random) for _ in range(SEED_TRIES)]
-    best = min(tries, key=lambda centres: _squares(points, centres).min(axis=1).sum())
-    return best[np.argsort(best @ np.array(HOURS))]
-
-
-def _settle(points: np.ndarray, groups: int, random: np.random.Generator) -> np.ndarray:
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < groups:
-        gaps = _squares(points, centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-    members = None
-    for _ in range(MAX_PASSES):
-        before, members = members, _squares(points, centres).argmin(axis=1)
-        if np.array_equal(before, members):
-            break
-        for group in np.unique(members):
-            centres[group] = points[members == group].mean(axis=0)
-    return centres
+def _seeds(shapes: DataFrame, groups: int, tries: int) -> dict[int, np.ndarray]:
+    """Each seed is drawn with odds that are the squared distance to the seeds before it.
+
+    The site with the shortest exponential wait at those rates is such a draw. With fewer distinct
+    shapes than groups there are fewer seeds.
+    """
+    uniform = f"(pmod(xxhash64(site, try_no, {{}}), {2**52}) + 1) / {2**52}"
+    seeds = dict.fromkeys(range(tries), np.zeros((0, len(HOURS))))
+    for group in range(groups):
+        wait = f"-ln({uniform.format(group)}) / coalesce(distance * distance, 1)"
+        distinct = _assign(shapes, seeds).where(f"distance IS NULL OR distance > {_SAME_SHAPE}")
+        for no, shape in distinct.groupBy("try_no").agg(F.expr(f"min_by(shape, {wait})")).collect():
+            seeds[no] = np.vstack([seeds[no], shape])
+    return {no: own for no, own in seeds.items() if len(own)}
 
 
-def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+def _settle(shapes: DataFrame, centres: dict[int, np.ndarray]) -> list[tuple]:
+    """The summed squares, number and final centres of every try.
+
+    A group that loses all members restarts at the try's worst-fitting shape.
+    """
+    figures = named(
+        mean=f"array({', '.join(f'avg(shape[{hour}])' for hour in HOURS)})",
+        squares="sum(distance * distance)",
+        farthest="max(struct(distance, shape))",
+    )
+    settled = []
+    for _ in range(MAX_PASSES):
+        if not centres:
+            return settled
+        found = _assign(shapes, centres).groupBy("try_no", "shape_group").agg(*figures).collect()
+        previous, centres = centres, {}
+        for no, before in previous.items():
+            own = {row.shape_group: row for row in found if row.try_no == no}
+            outlier = max(row.farthest for row in own.values()).shape
+            after = np.array([own[g].mean if g in own else outlier for g in range(len(before))])
+            if np.allclose(before, after, rtol=0, atol=_SAME_SHAPE):
+                settled.append((round(sum(row.squares for row in own.values()), 9), no, after))
+            else:
+                centres[no] = after
+    raise VoltledgerError(f"the groups of load shapes have not settled after {MAX_PASSES} passes")
