@@ -130,12 +130,14 @@ def test_spans_are_spread_second_by_second(spark):
     ]
 
 
-def test_components_join_long_chains_across_batches(spark):
+@pytest.mark.parametrize("edges_per_task", [10, components.EDGES_PER_TASK])
+def test_components_join_long_chains_across_batches(spark, edges_per_task):
     names = random.Random(2).sample(range(1000), 150)
     chain, star = names[:90], names[90:]
     links = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], (chain[5], chain[4])]
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        found = components.connected_components(spark.createDataFrame(links, "a LONG, b LONG"))
+        edges = spark.createDataFrame(links, "a LONG, b LONG")
+        found = components.connected_components(edges, edges_per_task)
     assert rows_of(found, "node", "root") == sorted(
         (node, min(group)) for group in (chain, star) for node in group if node != min(group)
     )

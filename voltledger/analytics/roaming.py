@@ -5,32 +5,56 @@ account would be quadratic, because a fleet charges everywhere. So accounts come
 
 * A private account visits at most ``max_private_sites`` sites, and so links few pairs.
 * Fleets are never expanded into pairs of sites. Sites with the same fleets form a class, which its
-  first site represents. Links through two fleets are found between these leaders and counted by
-  class size. A class's widest fleet is left out even there, and looked up for the pairs found.
+  first site leads. The classes are dealt into blocks, and each pair of blocks meets in one task.
+  That returns only each class's number of linked sites and one edge towards its group.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voltledger.analytics.accounts import IDENTIFIED
 from voltledger.functions.columns import named
-from voltledger.operators.components import connected_components
+from voltledger.operators.components import connected_components, smallest_reachable
 from voltledger.operators.joins import attach
+from voltledger.operators.sizing import shuffle_tasks
 from voltledger.sources.scratch import materialize
+from voltledger.tasks import ship_with_tasks
 
 MAX_PRIVATE_SITES = 32
+# A block holds about this many pairs of a class and one of its fleets.
+BLOCK_VISITS = 8000
 
+_AT_ONCE = 512
 # 128 bits that stand for a set of accounts, so that the set itself is never gathered in one row.
 _FINGERPRINT = "struct(bit_xor(xxhash64(1, user_id)), bit_xor(xxhash64(2, user_id)))"
 
+ship_with_tasks(__name__)
+
 
-def roaming_groups(facts: DataFrame, max_private_sites: int = MAX_PRIVATE_SITES) -> DataFrame:
+def roaming_groups(
+    facts: DataFrame, max_private_sites: int = MAX_PRIVATE_SITES, block_visits: int = BLOCK_VISITS
+) -> DataFrame:
     """Each site's direct links and its group, named after the group's first site.
 
-    ``max_private_sites`` only divides the work; any value gives the same result.
+    ``max_private_sites`` and ``block_visits`` only divide the work; any give the same result.
     """
     visits = materialize(_roaming_visits(facts, max_private_sites), "visits")
     classes = materialize(_fleet_classes(visits.where("is_fleet")), "classes")
-    links = materialize(_links(visits, classes), "links")
+    class_fleets = materialize(
+        visits.where("is_fleet")
+        .join(classes.where("site = leader"), "site")
+        .select("leader", "members", "fleets", "user_id"),
+        "class-fleets",
+    )
+    links = materialize(
+        _fleet_links(classes, class_fleets.where("fleets >= 2"), block_visits).unionByName(
+            _private_links(visits.where("NOT is_fleet"), classes, class_fleets)
+        ),
+        "links",
+    )
 
     roots = connected_components(links.select("site", "other"))
     sites = (
@@ -50,7 +74,7 @@ def roaming_groups(facts: DataFrame, max_private_sites: int = MAX_PRIVATE_SITES)
 
 
 def _roaming_visits(facts: DataFrame, max_private_sites: int) -> DataFrame:
-    """Each account's sites, with their number as its ``reach``, for accounts at several."""
+    """Each account's sites, for accounts at several."""
     visits = facts.where(IDENTIFIED).select("user_id", "site").distinct()
     accounts = visits.groupBy("user_id").agg(
         *named(reach="count(*)", is_fleet=f"count(*) > {max_private_sites}")
@@ -59,80 +83,93 @@ def _roaming_visits(facts: DataFrame, max_private_sites: int) -> DataFrame:
 
 
 def _fleet_classes(fleet_visits: DataFrame) -> DataFrame:
-    """Per site with fleets: its ``widest`` fleet, and its class's ``leader`` and ``members``."""
-    sites = fleet_visits.groupBy("site").agg(
-        *named(fleets=_FINGERPRINT, widest="max(struct(reach, user_id))")
-    )
-    classes = sites.groupBy("fleets").agg(*named(leader="min(site)", members="count(*)"))
-    return attach(sites, classes, ["fleets"], "site", lanes=4).drop("fleets")
-
-
-def _links(visits: DataFrame, classes: DataFrame) -> DataFrame:
-    """Edges that connect all linked sites, each standing for ``linked_sites`` links of its site."""
-    fleet_visits = visits.where("is_fleet")
-    narrower = fleet_visits.join(classes, "site").where(
-        "site = leader AND user_id != widest.user_id"
+    """Per site with fleets: how many ``fleets``, and its class's ``leader`` and ``members``."""
+    sites = fleet_visits.groupBy("site").agg(*named(fleet_set=_FINGERPRINT, fleets="count(*)"))
+    classes = sites.groupBy("fleet_set").agg(*named(leader="min(site)", members="count(*)"))
+    return attach(sites, classes, ["fleet_set"], "site", lanes=4).drop("fleet_set")
+
+
+def _fleet_links(classes: DataFrame, class_fleets: DataFrame, block_visits: int) -> DataFrame:
+    """Edges that connect the sites with two fleets in common, and each one's ``linked_sites``."""
+    blocks = max(math.ceil(class_fleets.count() / block_visits), 1)
+    dealt = class_fleets.selectExpr(
+        "*",
+        f"pmod(xxhash64(leader), {blocks}) AS own",
+        f"explode(sequence(0L, {blocks - 1}L)) AS partner",
+    ).selectExpr("*", "least(own, partner) AS low", "greatest(own, partner) AS high")
+    met = materialize(
+        dealt.repartition(min(blocks**2, shuffle_tasks(dealt)), "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(_meet, "site STRING, other STRING, linked_sites BIGINT"),
+        "class-links",
     )
-    leader_pairs = _shared_accounts(narrower, "narrower_fleets")
-    private_pairs = _shared_accounts(visits.where("NOT is_fleet"), "private_accounts")
-    candidates = private_pairs.unionByName(
-        leader_pairs.selectExpr("site", "other", "0L AS private_accounts")
-    )
-    counted = materialize(_with_fleets(candidates, classes, leader_pairs, fleet_visits), "pairs")
-
-    thanks_to_private = counted.where("fleets < 2 AND fleets + private_accounts >= 2")
-    between_classes = counted.where("fleets >= 2 AND private_accounts = 0")
     # A class is linked with itself, which counts each member's own site once too often.
-    reached = between_classes.groupBy(*named(leader="site")).agg(
-        *named(linked_sites="sum(other_members) - 1")
-    )
+    reached = met.groupBy(*named(leader="site")).agg(*named(linked_sites="sum(linked_sites) - 1"))
     return (
         attach(classes, reached, ["leader"], "site", lanes=4)
         .selectExpr("site", "leader AS other", "linked_sites")
-        .unionByName(between_classes.selectExpr("site", "other", "0L AS linked_sites"))
-        .unionByName(thanks_to_private.selectExpr("site", "other", "1L AS linked_sites"))
+        .unionByName(met.selectExpr("site", "other", "0L AS linked_sites"))
     )
 
 
-def _shared_accounts(visits: DataFrame, count: str) -> DataFrame:
-    """The pairs of sites that share an account, both ways. Only fleets pair a site with itself."""
-    pairs = visits.join(visits.selectExpr("user_id", "site AS other"), "user_id")
-    kept = pairs.where("is_fleet OR site != other")
-    return kept.groupBy("site", "other").agg(*named(**{count: "count(*)"}))
-
-
-def _with_fleets(
-    pairs: DataFrame, classes: DataFrame, leader_pairs: DataFrame, fleet_visits: DataFrame
-) -> DataFrame:
-    """Add the number of ``fleets`` that each pair shares.
-
-    Of the two sites' widest fleets, only the narrower can be at the other site as well.
+def _meet(visits: pa.Table) -> pa.Table:
+    """Count the fleets that the classes of one block share with those of another."""
+    leaders, fleets = (visits[c].combine_chunks().dictionary_encode() for c in ("leader", "user_id"))
+    rows, columns = leaders.indices.to_numpy(), fleets.indices.to_numpy()
+    classes = visits.take(np.unique(rows, return_index=True)[1])
+    own, members = classes["own"].to_numpy(), classes["members"].to_numpy()
+    low, high = (np.flatnonzero(own == visits[side][0].as_py()) for side in ("low", "high"))
+    shared = np.zeros((len(low), len(high)), np.float32)
+    for first in range(0, len(fleets.dictionary), _AT_ONCE):
+        some = columns // _AT_ONCE == first // _AT_ONCE
+        has_fleet = np.zeros((len(classes), columns[some].max() - first + 1), np.float32)
+        has_fleet[rows[some], columns[some] - first] = 1
+        shared += has_fleet[low] @ has_fleet[high].T
+    one, other = np.nonzero(shared >= 2)
+    linked = np.zeros(len(classes), np.int64)
+    linked[high] = np.bincount(other, members[low][one], len(high))
+    linked[low] = np.bincount(one, members[high][other], len(low))
+    towards = leaders.dictionary.take(smallest_reachable(len(classes), low[one], high[other]))
+    return pa.table({"site": leaders.dictionary, "other": towards, "linked_sites": linked})
+
+
+def _private_links(visits: DataFrame, classes: DataFrame, class_fleets: DataFrame) -> DataFrame:
+    """The links, both ways, that need a private account because fewer than two fleets are shared.
+
+    Shared fleets are looked up from the side that has fewer.
     """
-    others = classes.selectExpr(
-        "site AS other",
-        "leader AS other_leader",
-        "widest AS other_widest",
-        "members AS other_members",
+    pairs = (
+        visits.join(visits.selectExpr("user_id", "site AS other"), "user_id")
+        .where("site < other")
+        .groupBy("site", "other")
+        .agg(*named(accounts="count(*)"))
+    )
+    for side in ("site", "other"):
+        sized = classes.selectExpr(f"site AS {side}", f"struct(fleets, leader) AS {side}_class")
+        pairs = pairs.join(sized, side, "left")
+    both = "site_class IS NOT NULL AND other_class IS NOT NULL"
+    pairs = materialize(
+        pairs.selectExpr(
+            "site",
+            "other",
+            "accounts",
+            f"if({both}, least(site_class, other_class).leader, site) AS leader",
+            f"if({both}, greatest(site_class, other_class).leader, other) AS wider",
+        ),
+        "pairs",
     )
-    described = (
-        pairs.join(classes, "site", "left")
-        .join(others, "other", "left")
-        .selectExpr(
-            "* EXCEPT (leader, other_leader)",
-            "coalesce(leader, site) AS leader",
-            "coalesce(other_leader, other) AS other_leader",
-            "least(widest, other_widest).user_id AS fleet",
-            "if(widest = least(widest, other_widest), other, site) AS asked",
-        )
+    at_wider = class_fleets.selectExpr("leader AS wider", "user_id")
+    shared = (
+        pairs.select("leader", "wider")
+        .distinct()
+        .join(class_fleets, "leader")
+        .join(at_wider, ["wider", "user_id"], "left_semi")
+        .groupBy("leader", "wider")
+        .agg(*named(shared="count(*)"))
     )
-    narrower = leader_pairs.selectExpr("site AS leader", "other AS other_leader", "narrower_fleets")
-    present = fleet_visits.selectExpr("user_id AS fleet", "site AS asked", "1 AS widest_fleets")
     return (
-        described.join(narrower, ["leader", "other_leader"], "left")
-        .join(present, ["fleet", "asked"], "left")
-        .selectExpr(
-            *pairs.columns,
-            "other_members",
-            "coalesce(narrower_fleets, 0) + coalesce(widest_fleets, 0) AS fleets",
-        )
+        attach(pairs, shared, ["leader", "wider"], "site, other", "left", lanes=4)
+        .fillna(0, ["shared"])
+        .where("shared < 2 AND shared + accounts >= 2")
+        .selectExpr("stack(2, site, other, other, site) AS (site, other)", "1L AS linked_sites")
     )
