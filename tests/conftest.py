@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "100000")
         .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.maxMetadataStringLength", "400")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

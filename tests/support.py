@@ -188,6 +188,13 @@ def recorded_plans(spark):
     assert plans
 
 
+def days_written(version, table: str) -> list[str]:
+    """The days of a table whose folders a version wrote itself."""
+    folders = version.tables[table].folders.items()
+    numbers = {number for folder, number in folders if folder.startswith(version.folder)}
+    return [str((utc("1970-01-01") + timedelta(number)).date()) for number in sorted(numbers)]
+
+
 def run_sql(folder: str, sql: str, **replaced: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder, some of which may be ``replaced``."""
     with duckdb.connect() as database:

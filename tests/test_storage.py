@@ -5,14 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import frame, raw_file, rows_of, spark_settings
+from tests.support import frame, raw_file, rows_of
 from voltledger.errors import ConcurrentRun, NothingCommitted, VoltledgerError
-from voltledger.sources import raw_folder, scratch, versions
+from voltledger.sources import raw_folder, scratch
 from voltledger.sources.raw_folder import RawFolder
 from voltledger.sources.tables import RAW_LINES
 from voltledger.sources.versions import Layout, TableSet
 
 ODD_NAMES = ["", " padded ", "007", "a=b/c", "50%", "%41", "é+😀", "_hidden", "..", "x:y", "{a,b}*"]
+ODD_NAMES += ["%", "%2F", "%%25", ".", "%.", ".hidden"]
 
 
 def put(path: Path, content: bytes) -> None:
@@ -20,25 +21,22 @@ def put(path: Path, content: bytes) -> None:
     path.write_bytes(content)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [raw_folder.WHOLE_FILE_BYTES, 0])
-def test_lines_are_numbered_per_file_also_when_it_is_split(
-    spark, tmp_path, monkeypatch, whole_file_bytes
-):
-    monkeypatch.setattr(raw_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("block_bytes", [raw_folder.BLOCK_BYTES, 2000, 7])
+def test_lines_are_numbered_per_file_also_when_it_is_split(spark, tmp_path, block_bytes):
     root = tmp_path / "raw [1]"
     long_file = ["" if number % 7 == 0 else f"é line {number}" for number in range(2000)]
     put(root / "Old Mill" / "long.jsonl", "\n".join(long_file).encode() + b"\n")
-    put(root / "b" / "ends.jsonl", b"one\r\n\r\nthree\rfour")
+    put(root / "b" / "ends.jsonl", b"\xef\xbb\xbfone\r\n\r\nthree\rfour\xff")
     put(root / "b" / "empty.jsonl", b"")
     for invisible in ("b/c.jsonl.part", "b/deeper/d.jsonl", "top.jsonl"):
         put(root / invisible, b"unseen\n")
 
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        folder = RawFolder(spark, root)
-        found = rows_of(folder.lines(), "site", "file_name", "line_no", "line")
+    folder = RawFolder(spark, root)
+    found = rows_of(folder.lines(block_bytes), "site", "file_name", "line_no", "line")
+    ends = ["\ufeffone", "", "three", "four\ufffd"]
     assert found == [
         *[("Old Mill", "long.jsonl", *line) for line in enumerate(long_file, 1)],
-        *[("b", "ends.jsonl", *line) for line in enumerate(["one", "", "three", "four"], 1)],
+        *[("b", "ends.jsonl", *line) for line in enumerate(ends, 1)],
     ]
     assert rows_of(folder.files(), "file_name") == ["empty.jsonl", "ends.jsonl", "long.jsonl"]
 
@@ -54,6 +52,21 @@ def test_any_names_stay_inside_the_folder_and_come_back(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["raw"]
 
 
+def test_files_of_other_tools_load_under_their_own_names(spark, tmp_path):
+    paths = [".cache/a.jsonl", "_depot/x.jsonl", "a/.b.jsonl", "a/_late.jsonl", "lot%41/50%25.jsonl"]
+    for path in paths:
+        put(tmp_path / path, b"{}\n")
+    found = rows_of(RawFolder(spark, tmp_path).lines(), "site", "file_name")
+    assert ["/".join(names) for names in found] == paths
+
+
+def test_a_rerun_writes_over_the_unfinished_file_of_a_stopped_run(spark, tmp_path):
+    put(tmp_path / "harbour" / "a.jsonl.0.part", b"1\n2\nthe run was killed in this li")
+    lines = frame(spark, RAW_LINES, raw_file("1", "2"))
+    RawFolder(spark, tmp_path).write(lines.select("site", "file_name").distinct(), lines)
+    assert {path.name: path.read_text() for path in tmp_path.glob("*/*")} == {"a.jsonl": "1\n2\n"}
+
+
 def test_a_missing_raw_folder_is_empty(spark, tmp_path):
     folder = RawFolder(spark, tmp_path / "none")
     assert folder.files().count() == folder.lines().count() == 0
@@ -90,28 +103,33 @@ def test_a_folder_per_site_keeps_every_name(spark, tmp_path):
     assert sorted(draft.commit().read("sites").collect()) == sorted(rows.collect())
 
 
-@pytest.mark.parametrize("rebase_share", [0, 1000])
-def test_upserts_removals_and_appends_survive_folding(spark, tmp_path, monkeypatch, rebase_share):
-    monkeypatch.setattr(versions, "MAX_LAYERS", 3)
-    monkeypatch.setattr(versions, "REBASE_SHARE", rebase_share)
+@pytest.mark.parametrize(
+    "layout", [Layout(), Layout(partition="floor(id / 3)"), Layout.by_bucket("id", buckets=4)]
+)
+def test_upserts_removals_and_appends_in_any_layout(spark, tmp_path, layout):
     tables, wanted = TableSet(spark, tmp_path), {}
     for step in range(7):
         written, removed = range(step, step + 4), range(step - 2, step + 1, 2)
+        gone = spark.range(removed.start, removed.stop, 2).selectExpr("id", "0 AS step")
         draft = tables.revision()
         draft.upsert(
             "values",
             spark.range(written.start, written.stop).selectExpr("id", f"{step} AS step"),
             ["id"],
-            removed=spark.range(removed.start, removed.stop, 2) if step % 2 else None,
+            removed=gone if step % 2 else None,
+            layout=layout,
         )
-        draft.append("log", spark.range(step, step + 1))
+        draft.append("log", spark.range(step, step + 1), layout)
         draft.commit()
         wanted = {key: value for key, value in wanted.items() if not (step % 2 and key in removed)}
         wanted |= dict.fromkeys(written, step)
         assert rows_of(tables.read("values"), "id", "step") == sorted(wanted.items())
     assert rows_of(tables.read("log"), "id") == list(range(7))
     assert tables.latest().number == 7
-    assert all(len(table.layers) < 3 for table in tables.latest().tables.values())
+    compacted = tables.revision()
+    compacted.compact("log")
+    assert rows_of(compacted.read("log"), "id") == list(range(7))
+    assert len(compacted.tables["log"].folders) <= 4
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spark):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    days_written,
     expected,
     raw_file,
     record,
@@ -90,17 +91,44 @@ def test_a_late_session_unites_two_visits(spark, tmp_path):
 
 
 def test_lines_count_once_their_file_is_listed(spark, tmp_path):
-    def lines_read_after(arrived: str, listed: list[str]) -> list:
+    def lines_read_after(arrived: str | None, listed: list[str]) -> list:
         files = [
             {"site": "harbour", "file_name": name, "landed_at": utc("2024-04-03")}
             for name in listed
         ]
         deliver(tmp_path / "in", RAW_FILES, arrow_table(RAW_FILES, files))
-        deliver(
-            tmp_path / "in", RAW_LINES, arrow_table(RAW_LINES, raw_file(record(), name=arrived))
-        )
+        if arrived:
+            lines = arrow_table(RAW_LINES, raw_file(record(), name=arrived))
+            deliver(tmp_path / "in", RAW_LINES, lines)
         days = queries.stream_quarantine_rate(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         return rows_of(days, "lines_read")
 
     assert lines_read_after("a.jsonl", listed=[]) == []
     assert lines_read_after("b.jsonl", listed=["a.jsonl", "b.jsonl"]) == [2]
+    assert lines_read_after("c.jsonl", listed=[]) == [2]
+    assert lines_read_after(None, listed=["c.jsonl"]) == [3]
+    assert lines_read_after(None, listed=[]) == [3]
+
+
+def test_a_visit_of_weeks_is_found_from_its_end(spark, tmp_path):
+    def visits_after(*days: int) -> list:
+        rows = [session(str(day), f"2024-02-{day:02d}", 72, 1, user_id="7") for day in days]
+        deliver(tmp_path / "in", SESSIONS, arrow_table(SESSIONS, rows))
+        visits = queries.stream_driver_visits(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return rows_of(visits, "visit_start", "visit_end", "sessions")
+
+    assert visits_after(1, 4, 7, 10, 13) == [(utc("2024-02-01"), utc("2024-02-16"), 5)]
+    assert visits_after(16) == [(utc("2024-02-01"), utc("2024-02-19"), 6)]
+
+
+@pytest.mark.parametrize(
+    "stream", [queries.stream_site_load, queries.stream_daily_site, queries.stream_driver_visits]
+)
+def test_a_batch_rewrites_only_the_days_of_its_sessions(spark, tmp_path, stream):
+    for batch, months in enumerate([range(1, 9), (1, 8)]):
+        rows = [session(f"{batch}-{m}", f"2024-0{m}-05 08:00", user_id=str(batch)) for m in months]
+        deliver(tmp_path / "in", SESSIONS, arrow_table(SESSIONS, rows))
+        stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    version = TableSet(spark, tmp_path / "out").latest()
+    for name in version.tables:
+        assert days_written(version, name) == ["2024-01-05", "2024-08-05"]

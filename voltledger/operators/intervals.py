@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltledger.functions.clock import QUARTER_SECONDS
+from voltledger.functions.clock import DAY_SECONDS, QUARTER_SECONDS
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import floor_div
 
@@ -21,6 +21,12 @@ def cells_covered(start: str, end: str, seconds: int) -> str:
     return f"sequence({floor_div(start, seconds)}, {floor_div(f'{end} - 1', seconds)})"
 
 
+def days_covered(rows: DataFrame, start: str, end: str) -> set[int]:
+    """The numbers of the UTC days that any row's span overlaps; the calendar bounds them."""
+    days = rows.selectExpr(f"explode({cells_covered(start, end, DAY_SECONDS)})").distinct()
+    return {day for (day,) in days.collect()}
+
+
 def sum_into_blocks(
     spans: DataFrame,
     keys: Sequence[str],

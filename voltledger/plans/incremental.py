@@ -2,8 +2,9 @@
 
 The session table and its marts live in one table set and are committed together. A batch only adds
 sessions whose id is not stored yet, so applying it again, also after a stop, changes nothing. Mart
-rows that it touches are recomputed from the sessions of those days and written as a layer; stored
-files are never rewritten for it.
+rows that it touches are recomputed from the sessions around them. All three tables are partitioned
+by day, so a batch reads and rewrites only the days near its own sessions, however far apart these
+lie. Of the other days it scans just the session ids, since a known id may come with any date.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
-from voltledger.functions.clock import DAY_SECONDS, QUARTER_SECONDS
+from voltledger.functions.clock import DAY_SECONDS, utc_date
 from voltledger.functions.columns import named
+from voltledger.functions.numbers import floor_div
 from voltledger.ingest.validation import (
     classify_lines,
     kept_sessions,
@@ -27,21 +29,30 @@ from voltledger.ingest.validation import (
 from voltledger.marts.catalog import DAILY, LOAD, Marts, Model
 from voltledger.marts.daily import DAY_KEY, daily_figures, daily_totals
 from voltledger.marts.facts import with_facts
-from voltledger.marts.load import energy_conservation, load_curve, with_local_start
+from voltledger.marts.load import (
+    CONSERVED,
+    charging_spans,
+    energy_conservation,
+    load_curve,
+    with_local_start,
+)
 from voltledger.marts.sites import site_zones
+from voltledger.operators.intervals import days_covered
 from voltledger.operators.joins import attach
-from voltledger.operators.sizing import use_all_cores
-from voltledger.plans.build import BUILD_LAYOUTS
-from voltledger.plans.ingestion import QUARANTINE, SESSION_TABLE, loaded_sessions
+from voltledger.plans.ingestion import BY_DAY, QUARANTINE, SESSION_TABLE, loaded_sessions
 from voltledger.settings import Limits, Thresholds
 from voltledger.sources.scratch import materialize
 from voltledger.sources.tables import SESSIONS
 from voltledger.sources.versions import Draft, Layout, TableSet, Version
 
 ZONES = "site_zones"
+LONGEST_STAY = "longest_stay_seconds"
 
-# Batches look sessions up by time, whatever their site.
-_BY_TIME = Layout(["connection_time"])
+_LAYOUTS = {
+    DAILY: Layout.by_day("local_date", "site"),
+    LOAD: Layout.by_day(utc_date("interval_start_utc"), *LOAD.key),
+}
+_ARRIVAL, _DEPARTURE = "unix_seconds(connection_time)", "unix_seconds(disconnect_time)"
 
 
 @dataclass(frozen=True)
@@ -75,36 +86,40 @@ class IncrementalTables:
         """Begin with a copy of ``sessions`` and their marts."""
         draft = self.target.replacement()
         marts = Marts.of(sessions, self.thresholds)
-        copy = use_all_cores(sessions.select(*SESSIONS.columns), "connection_time")
-        tables = [(SESSION_TABLE, copy, _BY_TIME)]
-        tables += [(model.name, marts.stored(model), BUILD_LAYOUTS[model]) for model in models]
+        tables = [(SESSION_TABLE, sessions.select(*SESSIONS.columns), BY_DAY)]
+        tables += [(model.name, marts.stored(model), _LAYOUTS[model]) for model in models]
         if LOAD in models:
             tables.append((ZONES, marts.zones, Layout()))
         run_together(
             draft.root.spark, *[functools.partial(draft.write, *table) for table in tables]
         )
-        return draft.commit()
+        return draft.commit(**{LONGEST_STAY: _longest_stay(sessions)})
 
     def apply(self, lines: DataFrame) -> AppliedBatch:
         """Merge a batch of raw lines. A stored session always keeps its values."""
         draft = self.target.revision()
-        stored = loaded_sessions(draft)
         classified = materialize(classify_lines(lines, self.limits), "lines")
-        batch = materialize(_batch_sessions(classified, stored), "batch")
+        batch = materialize(_batch_sessions(classified, loaded_sessions(draft)), "batch")
         new = batch.where("is_new").select(*SESSIONS.columns)
 
         updates = {DAILY: _upsert_daily, LOAD: _upsert_load}
         models = [model for model in updates if model.name in draft.tables]
-        nearby = with_facts(_sessions_near(new, stored), self.thresholds) if models else None
-        _, _, *touched = run_together(
+        nearby = with_facts(_sessions_near(new, draft), self.thresholds) if models else None
+        _, _, longest, *touched = run_together(
             draft.root.spark,
             lambda: draft.append(SESSION_TABLE, new),
             lambda: _quarantine_once(draft, classified),
+            lambda: max(draft.notes[LONGEST_STAY], _longest_stay(new)),
             *[functools.partial(updates[model], draft, nearby) for model in models],
         )
-        if LOAD in models:
-            _require_conserved_energy(draft)
-        return AppliedBatch(draft.commit(), batch, dict(zip(models, touched)))
+        version = draft.commit(**{LONGEST_STAY: longest})
+        return AppliedBatch(version, batch, dict(zip(models, touched)))
+
+    def audit(self) -> None:
+        """Hold the whole curve against all sessions. A batch checks only the days it touches."""
+        version = self.target.latest()
+        facts = with_facts(loaded_sessions(version))
+        _require_conserved(energy_conservation(facts, version.read(LOAD.name)))
 
 
 def _batch_sessions(classified: DataFrame, stored: DataFrame) -> DataFrame:
@@ -122,21 +137,23 @@ def _batch_sessions(classified: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _quarantine_once(draft: Draft, classified: DataFrame) -> None:
     rejected = quarantine_table(rejected_lines(classified))
-    draft.upsert(QUARANTINE, rejected, ["site", "source"])
+    if QUARANTINE in draft.tables:
+        known = draft.read(QUARANTINE).join(rejected, ["site", "source"], "left_semi")
+        rejected = rejected.subtract(known)
+    draft.append(QUARANTINE, rejected)
+
 
+def _longest_stay(sessions: DataFrame) -> int:
+    return sessions.selectExpr(f"coalesce(max({_DEPARTURE} - {_ARRIVAL}), 0)").first()[0]
 
-def _sessions_near(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new sessions and the stored ones that can share a local date or an interval with them."""
-    since, until = new.selectExpr(
-        "coalesce(min(unix_seconds(connection_time)), 0)",
-        "coalesce(max(unix_seconds(disconnect_time)), 0)",
-    ).first()
+
+def _sessions_near(new: DataFrame, stored: Version) -> DataFrame:
+    """The new sessions and the stored ones that can share a local or a UTC date with them."""
     # Two instants on the same date in different zones are less than three days apart.
     margin = 3 * DAY_SECONDS
-    nearby = stored.selectExpr("*", "false AS is_new").where(
-        f"disconnect_time > timestamp_seconds({since - margin}L) "
-        f"AND connection_time < timestamp_seconds({until + margin}L)"
-    )
+    before = max(margin, stored.notes[LONGEST_STAY] + DAY_SECONDS)
+    days = days_covered(new, f"{_ARRIVAL} - {before}", f"{_DEPARTURE} + {margin}")
+    nearby = stored.read(SESSION_TABLE, days).selectExpr("*", "false AS is_new")
     return nearby.unionByName(new.selectExpr("*", "true AS is_new"))
 
 
@@ -154,15 +171,9 @@ def _upsert_daily(draft: Draft, facts: DataFrame) -> DataFrame:
 
 def _upsert_load(draft: Draft, facts: DataFrame) -> DataFrame:
     new = facts.where("is_new")
-    periods = new.groupBy("site").agg(
-        *named(
-            since=f"unix_seconds(min(connected_at_utc)) - {QUARTER_SECONDS}",
-            until=f"unix_seconds(max(charging_done_at_utc)) + {QUARTER_SECONDS}",
-        )
-    )
-    affected = attach(facts, periods, ["site"], spread_by="connected_at_utc").where(
-        "unix_seconds(charging_done_at_utc) > since AND unix_seconds(connected_at_utc) < until"
-    )
+    site_days = materialize(_charging_days(new).select("site", "day").distinct(), "site-days")
+    sites = site_days.select("site").distinct()
+    affected = attach(facts, sites, ["site"], "connected_at_utc", "left_semi")
     curve = load_curve(affected, part="is_new")
     touched = materialize(
         curve.where("part_sessions > 0").selectExpr(
@@ -185,6 +196,7 @@ def _upsert_load(draft: Draft, facts: DataFrame) -> DataFrame:
         )
     labelled = with_local_start(attach(rows, draft.read(ZONES), ["site"], "interval_start_utc"))
     draft.upsert(LOAD.name, LOAD.as_stored(labelled), LOAD.key)
+    _require_conserved(_balance_of(site_days, affected, draft))
     return touched
 
 
@@ -195,7 +207,30 @@ def _update_zones(draft: Draft, new: DataFrame) -> DataFrame:
     return before.join(draft.read(ZONES), ["site", "timezone"], "left_anti")
 
 
-def _require_conserved_energy(draft: Draft) -> None:
-    balance = energy_conservation(with_facts(loaded_sessions(draft)), draft.read(LOAD.name))
-    if failing := balance.where("NOT conserved").count():
-        raise JobFailed(f"the load curve would not hold the energy of {failing} site(s)")
+def _charging_days(facts: DataFrame) -> DataFrame:
+    """Each session's ``delivered_kwh`` on each UTC ``day`` on which it charges."""
+    first, last = floor_div("span_start", DAY_SECONDS), floor_div("(span_end - 1)", DAY_SECONDS)
+    seconds = (
+        f"least(span_end, (day + 1) * {DAY_SECONDS}) - greatest(span_start, day * {DAY_SECONDS})"
+    )
+    days = charging_spans(facts).selectExpr("*", f"explode(sequence({first}, {last})) AS day")
+    return days.selectExpr(
+        "site", "day", f"energy_kwh * ({seconds}) / (span_end - span_start) AS delivered_kwh"
+    )
+
+
+def _balance_of(site_days: DataFrame, facts: DataFrame, draft: Draft) -> DataFrame:
+    """Per site, the energy of ``site_days`` by the sessions and by the curve as it was written."""
+    days = {day for (day,) in site_days.select("day").distinct().collect()}
+    written = draft.read(LOAD.name, days).selectExpr(
+        "site", f"{_LAYOUTS[LOAD].partition} AS day", "energy_kwh AS load_kwh"
+    )
+    sums = named(delivered_kwh="sum(delivered_kwh)", load_kwh="sum(load_kwh)")
+    both = _charging_days(facts).unionByName(written, allowMissingColumns=True)
+    per_day = both.groupBy("site", "day").agg(*sums).join(site_days, ["site", "day"])
+    return per_day.groupBy("site").agg(*sums)
+
+
+def _require_conserved(balance: DataFrame) -> None:
+    if failing := balance.where(f"NOT {CONSERVED}").count():
+        raise JobFailed(f"the load curve does not hold the energy of {failing} site(s)")

@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
+from voltledger.functions.clock import utc_date
 from voltledger.functions.columns import named
 from voltledger.ingest.pages import FILE_KEY
 from voltledger.ingest.records import FINISHED_FILE
@@ -22,6 +22,7 @@ from voltledger.ingest.validation import (
 from voltledger.operators.joins import attach
 from voltledger.settings import Limits
 from voltledger.sources.raw_folder import RawFolder
+from voltledger.sources.scratch import materialize, temporary_scratch
 from voltledger.sources.tables import SESSIONS, read_raw_lines, read_raw_listing
 from voltledger.sources.versions import Layout, TableSet, Version
 
@@ -32,6 +33,8 @@ STATS_FILE = "ingest_stats.json"
 LINE_COUNTERS = ("lines_read", "loaded", "duplicates", "quarantined")
 
 BY_SITE_AND_TIME = Layout(["site", "connection_time"], across_files=True, folder_column="site")
+# For session tables that change batch by batch.
+BY_DAY = Layout.by_day(utc_date("connection_time"), "site", "connection_time")
 
 
 @dataclass(frozen=True)
@@ -64,18 +67,15 @@ def ingest(raw: RawInput, target: TableSet, limits: Limits = Limits()) -> Versio
     """
     spark = raw.lines.sparkSession
     draft = target.replacement()
-    classified = classify_lines(raw.lines, limits).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # One reader fills the cache before the others start, so that no line is parsed twice.
-        _, files = run_together(
+    with temporary_scratch(spark):
+        classified = materialize(classify_lines(raw.lines, limits), "lines")
+        _, _, files = run_together(
             spark,
+            lambda: draft.write(SESSION_TABLE, kept_sessions(classified), BY_SITE_AND_TIME),
             lambda: draft.write(QUARANTINE, quarantine_table(rejected_lines(classified))),
             lambda: raw.files.where(FINISHED_FILE).count(),
         )
-        draft.write(SESSION_TABLE, kept_sessions(classified), BY_SITE_AND_TIME)
         draft.write(SITE_COUNTS, _site_counts(classified, draft.read(SESSION_TABLE)))
-    finally:
-        classified.unpersist()
     totals = {name: f"coalesce(sum({name}), 0)" for name in LINE_COUNTERS}
     stats = {"files": files, **draft.read(SITE_COUNTS).agg(*named(**totals)).first().asDict()}
     draft.write_text(STATS_FILE, json.dumps(stats, indent=2))

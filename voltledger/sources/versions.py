@@ -8,17 +8,17 @@ highest manifest, so they see all of a run or none of it. What a stopped run lef
 no manifest and is never read. Other runs' files are never deleted: queries that began on an earlier
 version can finish, and ``TableSet.unused_folders`` tells a retention job what it may remove.
 
-A table is a base folder followed by the folders of later appends or upserts, so a small change
-costs a small write. These layers are folded together when they become many.
+Tables are plain Parquet. One that is kept current batch by batch is partitioned by day or by a hash
+bucket. A change rewrites the partitions that it touches, and the next manifest names their new
+folders beside the old folders of all others.
 """
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -27,17 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltledger.errors import ConcurrentRun, NothingCommitted
-from voltledger.operators.picking import first_per_key
 from voltledger.operators.sizing import tasks_for
 from voltledger.sources.folders import Folder
+from voltledger.sources.scratch import materialize
 
 FILE_BYTES = 128 * 1024 * 1024
-MAX_LAYERS = 16
-# Layers are folded into the base once they have reached this share of its bytes.
-REBASE_SHARE = 0.25
 
-_REMOVED = "_removed"
-_LAYER = "_layer"
+_PARTITION = "partition_no"
+_WHOLE = 0
 
 
 @dataclass(frozen=True)
@@ -48,38 +45,50 @@ class Layout:
     it. ``across_files`` spends a shuffle on giving every file its own range of that order, which
     also spreads a large site over many tasks. ``folder_column`` is a never-null text column that
     gets one folder per value; it must lead ``order``. ``bloom_column`` gets a bloom filter, for
-    lookups by a column outside the order.
+    lookups by a column outside the order. ``partition`` is a never-null integer expression with few
+    values, such as a day's number, by which the table can be read and replaced in parts.
     """
 
     order: Sequence[str] = ()
     across_files: bool = False
     folder_column: str | None = None
     bloom_column: str | None = None
+    partition: str | None = None
+
+    @staticmethod
+    def by_day(date: str, *order: str) -> Layout:
+        return Layout(order, partition=f"unix_date({date})")
+
+    @staticmethod
+    def by_bucket(*key: str, buckets: int = 16) -> Layout:
+        return Layout(key, partition=f"pmod(xxhash64({', '.join(key)}), {buckets})")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` fall into."""
+        numbers = rows.selectExpr(self.partition or str(_WHOLE)).distinct()
+        return {number for (number,) in numbers.collect()}
 
     def write(self, rows: DataFrame, path: str) -> None:
-        if self.order:
-            order = [F.desc(name[1:]) if name[0] == "-" else F.asc(name) for name in self.order]
-            if self.across_files:
-                rows = rows.repartitionByRange(tasks_for(rows, FILE_BYTES), *order)
-            rows = rows.sortWithinPartitions(*order)
-        writer = rows.write
+        order = [F.desc(name[1:]) if name[0] == "-" else F.asc(name) for name in self.order]
+        if self.partition:
+            rows = rows.withColumn(_PARTITION, F.expr(self.partition)).hint("rebalance", _PARTITION)
+            order.insert(0, F.asc(_PARTITION))
+        elif self.across_files:
+            rows = rows.repartitionByRange(tasks_for(rows, FILE_BYTES), *order)
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
         if self.bloom_column:
             writer.option(f"parquet.bloom.filter.enabled#{self.bloom_column}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.parquet(path, partitionBy=self.folder_column)
+        writer.parquet(path, partitionBy=_PARTITION if self.partition else self.folder_column)
 
 
 @dataclass(frozen=True)
 class _Table:
+    """``folders`` maps each of the table's folders to the partition whose rows it holds."""
+
     schema: dict
     layout: Layout
-    base: str
-    layers: Sequence[str] = ()
-    key: Sequence[str] = ()
-
-    @property
-    def parts(self) -> list[str]:
-        return [self.base, *self.layers]
+    folders: dict[str, int]
 
 
 @dataclass
@@ -91,37 +100,32 @@ class Version:
     folder: str = ""
     tables: dict[str, _Table] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-    _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _listed: dict[tuple, DataFrame] = field(default_factory=dict, repr=False)
 
     @property
     def path(self) -> str:
         """Where this version's own files are."""
         return f"{self.root.path}/{self.folder}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A table, or only some of its ``partitions``."""
         if name not in self.tables:
             raise NothingCommitted(f"there is no table {name!r} in {self.root.path}")
         table = self.tables[name]
-        base = self._scan(table, table.base)
-        if not table.layers:
-            return base
-        changes = self._changes(table)
-        if not table.key:
-            return base.unionByName(changes)
-        kept = base.join(changes, list(table.key), "left_anti").select(*base.columns)
-        return kept.unionByName(changes.where(f"NOT {_REMOVED}").drop(_REMOVED))
+        if partitions is not None:
+            return self._scan(table, [one for one, no in table.folders.items() if no in partitions])
+        if (whole := (name, *table.folders)) not in self._listed:
+            self._listed[whole] = self._scan(table, table.folders)
+        return self._listed[whole]
 
     def read_text(self, name: str) -> str:
         return self.root.read_text(f"{self.folder}/{name}")
 
-    def _scan(self, table: _Table, folder: str, with_removals: bool = False) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if with_removals:
-            schema.add(_REMOVED, "boolean")
-        if folder not in self._listed:
-            reader = self.root.spark.read.schema(schema)
-            self._listed[folder] = reader.parquet(f"{self.root.path}/{folder}")
-        rows = self._listed[folder]
+    def _scan(self, table: _Table, folders: Collection[str]) -> DataFrame:
+        spark, schema = self.root.spark, StructType.fromJson(table.schema)
+        if not folders:
+            return spark.createDataFrame([], schema).limit(0)
+        rows = spark.read.schema(schema).parquet(*(f"{self.root.path}/{one}" for one in folders))
         if not table.layout.folder_column:
             return rows
         # Spark moves the folder column to the end, and reads its empty text back as null.
@@ -132,15 +136,6 @@ class Version:
             ]
         )
 
-    def _changes(self, table: _Table) -> DataFrame:
-        """All appended rows, or the latest upsert or removal of each key."""
-        layers = [self._scan(table, folder, bool(table.key)) for folder in table.layers]
-        if not table.key or len(layers) == 1:
-            return functools.reduce(DataFrame.unionByName, layers)
-        numbered = [layer.withColumn(_LAYER, F.lit(age)) for age, layer in enumerate(layers[::-1])]
-        stacked = functools.reduce(DataFrame.unionByName, numbered)
-        return first_per_key(stacked, table.key, [_LAYER]).drop(_LAYER)
-
 
 class Draft(Version):
     """The next version while it is written. Its job can read it; nobody else can."""
@@ -151,10 +146,15 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Add rows to a table. ``layout`` applies if this starts the table."""
-        if name in self.tables:
-            self._add_layer(name, rows, key=())
-        else:
-            self.write(name, rows, layout)
+        self.swap(name, (), rows, layout)
+
+    def swap(
+        self, name: str, partitions: Collection[int], rows: DataFrame, layout: Layout = Layout()
+    ) -> None:
+        """Put ``rows`` in place of ``partitions``. ``layout`` applies if this starts the table."""
+        table = self.tables.get(name) or _Table(rows.schema.jsonValue(), layout, {})
+        kept = {folder: no for folder, no in table.folders.items() if no not in partitions}
+        self.tables[name] = replace(table, folders=kept | self._store(name, rows, table.layout))
 
     def upsert(
         self,
@@ -164,23 +164,22 @@ class Draft(Version):
         removed: DataFrame | None = None,
         layout: Layout = Layout(),
     ) -> None:
-        """Insert or replace ``rows`` by their never-null ``key``.
+        """Insert or replace ``rows`` by their never-null ``key``, rewriting their partitions.
 
-        Keys of ``removed`` that are not in ``rows`` leave the table. ``layout`` applies if this
-        starts the table.
+        The stored rows ``removed`` leave the table; a row that moves to another partition has to be
+        among them. ``layout`` applies if this starts the table.
         """
         if name not in self.tables:
             self.write(name, rows, layout)
             return
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            marks = removed.select(*key).withColumn(_REMOVED, F.lit(True))
-            both = changes.unionByName(marks, allowMissingColumns=True)
-            changes = first_per_key(both, key, [_REMOVED])
-        self._add_layer(name, changes, key)
+        rows = materialize(rows, "upserted")
+        leaving = rows if removed is None else rows.unionByName(removed)
+        touched = self.tables[name].layout.partitions_of(leaving)
+        staying = self.read(name, touched).join(leaving, list(key), "left_anti")
+        self.swap(name, touched, rows.unionByName(staying))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one folder, so that readers have no layers to merge."""
+        """Rewrite a table that many appends have left in small files."""
         self.write(name, self.read(name), self.tables[name].layout)
 
     def write_text(self, name: str, text: str) -> None:
@@ -200,30 +199,16 @@ class Draft(Version):
         """Remove what this draft wrote, instead of committing it."""
         self.root.remove_own(self.folder)
 
-    def _store(self, name: str, rows: DataFrame, layout: Layout) -> str:
+    def _store(self, name: str, rows: DataFrame, layout: Layout) -> dict[str, int]:
         folder = f"{self.folder}/{name}"
         if self.root.has(folder):
             folder = f"{folder}-{uuid.uuid4().hex[:8]}"
-        layout.write(rows, f"{self.root.path}/{folder}")
-        return folder
-
-    def _add_layer(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        table = self.tables[name]
-        if table.layers and list(table.key) != list(key):
-            raise ValueError(f"table {name!r} is maintained by the key {list(table.key)}")
-        layers = [*table.layers, self._store(name, rows, table.layout)]
-        self.tables[name] = replace(table, layers=layers, key=list(key))
-        if len(layers) >= MAX_LAYERS:
-            self._fold_layers(name)
-
-    def _fold_layers(self, name: str) -> None:
-        table = self.tables[name]
-        layer_bytes = sum(self.root.size_of(folder) for folder in table.layers)
-        if layer_bytes >= REBASE_SHARE * self.root.size_of(table.base):
-            self.compact(name)
-        else:
-            folded = self._store(name, self._changes(table), table.layout)
-            self.tables[name] = replace(table, layers=[folded])
+        written = Folder(self.root.spark, f"{self.root.path}/{folder}")
+        layout.write(rows, written.path)
+        if not layout.partition:
+            return {folder: _WHOLE}
+        parts = [part for part in written.names() if part.startswith(_PARTITION)]
+        return {f"{folder}/{part}": int(part.partition("=")[2]) for part in parts}
 
 
 class TableSet:
@@ -231,7 +216,7 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.root = Folder(spark, path)
-        self._listed: dict[str, DataFrame] = {}
+        self._listed: dict[tuple, DataFrame] = {}
 
     def latest(self) -> Version:
         """The newest version; number 0, without tables, before the first commit."""
@@ -244,8 +229,8 @@ class TableSet:
             for name, table in manifest["tables"].items()
         }
         # Folders never change, so their file listings serve as long as they are in use.
-        in_use = {part for table in tables.values() for part in table.parts}
-        self._listed = {part: scan for part, scan in self._listed.items() if part in in_use}
+        in_use = {(name, *table.folders) for name, table in tables.items()}
+        self._listed = {whole: scan for whole, scan in self._listed.items() if whole in in_use}
         folder, notes = manifest["folder"], manifest["notes"]
         return Version(self.root, number, folder, tables, notes, self._listed)
 
@@ -265,7 +250,7 @@ class TableSet:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped runs. Open drafts are not among them."""
         latest = self.latest()
-        parts = [part for table in latest.tables.values() for part in table.parts]
+        parts = [part for table in latest.tables.values() for part in table.folders]
         in_use = {part.split("/")[1] for part in (latest.folder, *parts) if part}
         versions = Folder(self.root.spark, f"{self.root.path}/versions")
         return [

@@ -2,6 +2,6 @@
 
 Sessions can arrive weeks late and none may be dropped, so no stream uses a watermark. The state of
 stations does not grow with time and lives in Spark's state store. Where state would be as large as
-the history, the result table itself is the state: a batch reads back only the rows that it can
-affect and writes only those that it changes.
+the history, the result table itself is the state: it is partitioned by day, and a batch reads
+and rewrites only the days that it affects.
 """

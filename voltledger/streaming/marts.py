@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltledger.functions.clock import utc_date
 from voltledger.functions.columns import named
 from voltledger.marts.daily import DAY_KEY, TOTALS, daily_figures
 from voltledger.marts.facts import with_facts
@@ -12,7 +13,7 @@ from voltledger.marts.load import LOAD_KEY, load_curve
 from voltledger.settings import Thresholds
 from voltledger.sources.scratch import materialize
 from voltledger.sources.versions import Draft, Layout, TableSet
-from voltledger.streaming.sink import add_to_stored, in_range_of, maintain
+from voltledger.streaming.sink import add_to_stored, maintain
 
 SITE_LOAD = "site_load"
 DAILY_SITE = "daily_site"
@@ -22,16 +23,16 @@ STATION_STATE = "station_state"
 # The daily table keeps these beside its figures, so that later batches can be added exactly.
 RUNNING_TOTALS = tuple(name for name in TOTALS if name not in ("sessions", "energy_kwh"))
 
-_BY_INTERVAL = Layout(["interval_start_utc"])
-_BY_DATE = Layout(["local_date"])
+_BY_INTERVAL = Layout.by_day(utc_date("interval_start_utc"), *LOAD_KEY)
+_BY_DATE = Layout.by_day("local_date", "site")
+_BY_STATION = Layout.by_bucket("station_id")
 
 
 def site_load(sessions: DataFrame, target: TableSet, every: str | None = None) -> StreamingQuery:
     """Keep each site's 15-minute curve current; late sessions correct earlier intervals."""
 
     def apply_batch(facts: DataFrame, draft: Draft) -> None:
-        changed = add_to_stored(draft, SITE_LOAD, load_curve(facts), LOAD_KEY, "interval_start_utc")
-        draft.upsert(SITE_LOAD, changed, LOAD_KEY, layout=_BY_INTERVAL)
+        add_to_stored(draft, SITE_LOAD, load_curve(facts), LOAD_KEY, _BY_INTERVAL)
 
     needed = with_facts(sessions).select(
         "site", "kwh_delivered", "connected_at_utc", "charging_done_at_utc"
@@ -52,8 +53,7 @@ def daily_site(
         counts = newcomers.groupBy(*DAY_KEY).agg(*named(identified_users="count(*)"))
         totals = facts.groupBy(*DAY_KEY).agg(*named(**TOTALS))
         added = totals.join(counts, list(DAY_KEY), "left").fillna(0, ["identified_users"])
-        changed = add_to_stored(draft, DAILY_SITE, added, DAY_KEY, "local_date")
-        draft.upsert(DAILY_SITE, daily_figures(changed, *RUNNING_TOTALS), DAY_KEY, layout=_BY_DATE)
+        add_to_stored(draft, DAILY_SITE, added, DAY_KEY, _BY_DATE, _with_figures)
 
     needed = with_facts(sessions, thresholds).select(
         *DAY_KEY,
@@ -94,13 +94,15 @@ def station_state(
         "sessions",
         "total_kwh",
     )
-    return maintain(
-        stations,
-        target,
-        lambda changed, draft: draft.upsert(STATION_STATE, changed, ["station_id"]),
-        output_mode="update",
-        every=every,
-    )
+
+    def apply_batch(changed: DataFrame, draft: Draft) -> None:
+        draft.upsert(STATION_STATE, changed, ["station_id"], layout=_BY_STATION)
+
+    return maintain(stations, target, apply_batch, output_mode="update", every=every)
+
+
+def _with_figures(totals: DataFrame) -> DataFrame:
+    return daily_figures(totals, *RUNNING_TOTALS)
 
 
 def _record_drivers(facts: DataFrame, draft: Draft) -> DataFrame:
@@ -109,7 +111,7 @@ def _record_drivers(facts: DataFrame, draft: Draft) -> DataFrame:
     if DAILY_DRIVERS not in draft.tables:
         draft.write(DAILY_DRIVERS, drivers, _BY_DATE)
         return draft.read(DAILY_DRIVERS)
-    known = in_range_of(draft.read(DAILY_DRIVERS), facts, "local_date")
+    known = draft.read(DAILY_DRIVERS, _BY_DATE.partitions_of(facts))
     newcomers = materialize(drivers.join(known, drivers.columns, "left_anti"), "drivers")
     draft.append(DAILY_DRIVERS, newcomers)
     return newcomers

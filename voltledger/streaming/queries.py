@@ -32,7 +32,9 @@ def stream_quarantine_rate(spark: SparkSession, folder: str, out: str | None = N
     def start(lines: DataFrame, target: TableSet) -> StreamingQuery:
         return raw_lines.quarantine_rate(lines, lambda: RAW_FILES.read(spark, folder), target)
 
-    return _catch_up(spark, folder, out, RAW_LINES, start).read(raw_lines.QUARANTINE_RATE)
+    target = _catch_up(spark, folder, out, RAW_LINES, start)
+    raw_lines.date_late_files(RAW_FILES.read(spark, folder), target)
+    return target.read(raw_lines.QUARANTINE_RATE)
 
 
 def stream_site_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -20,18 +20,24 @@ from voltledger.ingest.validation import (
     rejected_lines,
 )
 from voltledger.operators.sizing import use_all_cores
-from voltledger.plans.ingestion import QUARANTINE, SESSION_TABLE
+from voltledger.plans.ingestion import BY_DAY, QUARANTINE, SESSION_TABLE
 from voltledger.settings import Limits
-from voltledger.sources.scratch import materialize
-from voltledger.sources.versions import Draft, TableSet
-from voltledger.streaming.sink import maintain
+from voltledger.sources.scratch import materialize, temporary_scratch
+from voltledger.sources.versions import Draft, Layout, TableSet
+from voltledger.streaming.sink import add_to_stored, maintain
 
 QUARANTINE_RATE = "quarantine_rate"
-FILE_COUNTS = "file_counts"
+UNLISTED_FILES = "unlisted_files"
 ALERT_MIN_LINES = 10
 ALERT_RATE = 0.2
 
 _LINE = f"struct({', '.join(LINE_KEY)})"
+_COUNTERS = {
+    "lines_read": "count(*)",
+    "quarantined": "count(reason)",
+    "unparseable": "count(detail)",
+}
+_LANDING_DAY = ("site", "landed_date")
 
 
 def ingest(
@@ -47,7 +53,7 @@ def ingest(
         classified = materialize(classify_lines(use_all_cores(batch, *LINE_KEY), limits), "lines")
         run_together(
             batch.sparkSession,
-            lambda: draft.upsert(SESSION_TABLE, _winning_copies(classified, draft), ["session_id"]),
+            lambda: _store_winning_copies(classified, draft),
             lambda: draft.append(QUARANTINE, quarantine_table(rejected_lines(classified))),
         )
 
@@ -64,39 +70,64 @@ def quarantine_rate(
     """Keep the share of rejected lines per site and landing day, and flag bad deliveries.
 
     Lines are counted per file, and each batch dates those counts by a fresh listing of the files.
-    So lines that arrive before their file is listed are not lost.
+    The counts of files that are not listed yet wait for a later batch, or for ``date_late_files``.
     """
-    counters = {
-        "lines_read": "count(*)",
-        "quarantined": "count(reason)",
-        "unparseable": "count(detail)",
-    }
-    rate = "quarantined / lines_read"
-    alert = f"lines_read >= {ALERT_MIN_LINES} AND {rate} > {double(ALERT_RATE)}"
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         classified = classify_lines(use_all_cores(batch, *LINE_KEY), limits)
-        draft.append(FILE_COUNTS, classified.groupBy(*FILE_KEY).agg(*named(**counters)))
-        days = (
-            draft.read(FILE_COUNTS)
-            .join(read_listing(), list(FILE_KEY))
-            .groupBy("site", *named(landed_date=utc_date("landed_at")))
-            .agg(*named(**{name: f"sum({name})" for name in counters}))
-        )
-        draft.write(QUARANTINE_RATE, days.select("*", *named(quarantine_rate=rate, alert=alert)))
+        counts = classified.groupBy(*FILE_KEY).agg(*named(**_COUNTERS))
+        if UNLISTED_FILES in draft.tables:
+            counts = counts.unionByName(draft.read(UNLISTED_FILES))
+        _add_to_days(materialize(counts, "file-counts"), read_listing(), draft)
 
     return maintain(lines, target, apply_batch, every=every)
 
 
-def _winning_copies(classified: DataFrame, draft: Draft) -> DataFrame:
-    """The batch's first copy of each session, unless the stored copy stands before it."""
+def date_late_files(listing: DataFrame, target: TableSet) -> None:
+    """Count the files that were listed only after their last line, once the stream has ended."""
+    draft = target.revision()
+    if UNLISTED_FILES not in draft.tables:
+        return
+    waiting = draft.read(UNLISTED_FILES)
+    if not waiting.join(listing, list(FILE_KEY), "left_semi").isEmpty():
+        with temporary_scratch(target.root.spark):
+            _add_to_days(waiting, listing, draft)
+        draft.commit()
+
+
+def _add_to_days(counts: DataFrame, listing: DataFrame, draft: Draft) -> None:
+    days = (
+        counts.join(listing, list(FILE_KEY))
+        .groupBy("site", *named(landed_date=utc_date("landed_at")))
+        .agg(*named(**{name: f"sum({name})" for name in _COUNTERS}))
+    )
+    layout = Layout.by_day("landed_date", "site")
+    add_to_stored(draft, QUARANTINE_RATE, days, _LANDING_DAY, layout, _with_alert)
+    draft.write(UNLISTED_FILES, counts.join(listing, list(FILE_KEY), "left_anti"))
+
+
+def _with_alert(days: DataFrame) -> DataFrame:
+    rate = "quarantined / lines_read"
+    alert = f"lines_read >= {ALERT_MIN_LINES} AND {rate} > {double(ALERT_RATE)}"
+    return days.select("*", *named(quarantine_rate=rate, alert=alert))
+
+
+def _store_winning_copies(classified: DataFrame, draft: Draft) -> None:
+    """Store the batch's first copy of each session, unless the stored copy stands before it.
+
+    A new session is appended. A day is rewritten only if it loses a stored copy.
+    """
     copies = kept_sessions(classified)
     if SESSION_TABLE not in draft.tables:
-        return copies
+        draft.write(SESSION_TABLE, copies, BY_DAY)
+        return
     stored = (
         draft.read(SESSION_TABLE)
         .join(classified.select("session_id").distinct(), "session_id", "left_semi")
-        .selectExpr("session_id", f"{_LINE} AS stored_line")
+        .selectExpr("session_id", f"{_LINE} AS stored_line", f"{BY_DAY.partition} AS stored_day")
     )
     compared = copies.join(stored, "session_id", "left")
-    return compared.where(f"stored_line IS NULL OR {_LINE} < stored_line").drop("stored_line")
+    winners = materialize(compared.where(f"stored_line IS NULL OR {_LINE} < stored_line"), "copies")
+    days = {day for (day,) in winners.select("stored_day").dropna().distinct().collect()}
+    staying = draft.read(SESSION_TABLE, days).join(winners, "session_id", "left_anti")
+    draft.swap(SESSION_TABLE, days, staying.unionByName(winners.select(*copies.columns)))

@@ -48,28 +48,24 @@ def maintain(
     )
 
 
-def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows in the batch's range of a time or date column, by a filter on the scan."""
-    is_date = dict(batch.dtypes)[column] == "date"
-    to_number, from_number = (
-        ("unix_date", "date_from_unix_date") if is_date else ("unix_micros", "timestamp_micros")
-    )
-    low, high = batch.selectExpr(
-        f"{to_number}(min({column}))", f"{to_number}(max({column}))"
-    ).first()
-    if low is None:
-        return stored.limit(0)
-    return stored.where(f"{column} BETWEEN {from_number}({low}) AND {from_number}({high})")
-
-
 def add_to_stored(
-    draft: Draft, name: str, additions: DataFrame, key: Sequence[str], time_column: str
-) -> DataFrame:
-    """``additions`` with the stored values of the same keys added to all their other columns."""
+    draft: Draft,
+    name: str,
+    additions: DataFrame,
+    key: Sequence[str],
+    layout: Layout,
+    finish: Callable[[DataFrame], DataFrame] = lambda sums: sums,
+) -> None:
+    """Add all other columns of ``additions`` to the stored rows of the same ``key``.
+
+    Only the partitions that they fall into are read and rewritten. ``finish`` derives the table's
+    remaining columns from the sums.
+    """
     if name not in draft.tables:
-        return additions
+        draft.write(name, finish(additions), layout)
+        return
     additions = materialize(additions, "additions")
-    stored = in_range_of(draft.read(name), additions, time_column).select(*additions.columns)
+    touched = layout.partitions_of(additions)
+    both = draft.read(name, touched).select(*additions.columns).unionByName(additions)
     sums = {column: f"sum({column})" for column in additions.columns if column not in key}
-    both = stored.join(additions, list(key), "left_semi").unionByName(additions)
-    return both.groupBy(*key).agg(*named(**sums))
+    draft.swap(name, touched, finish(both.groupBy(*key).agg(*named(**sums))))

@@ -7,7 +7,9 @@ import dataclasses
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltledger.functions.clock import DAY_SECONDS, utc_date
 from voltledger.functions.columns import named
+from voltledger.operators.intervals import days_covered
 from voltledger.operators.joins import attach
 from voltledger.operators.ordered import OrderedGroups, max_before, sum_before
 from voltledger.sources.scratch import materialize
@@ -20,6 +22,16 @@ VISIT_KEY = (*VISITOR, "visit_start")
 MAX_BREAK_SECONDS = 900
 
 _SUMS = ("sessions", "empty_sessions", "energy_kwh")
+_SINCE, _UNTIL = "unix_seconds(visit_start)", "unix_seconds(visit_end)"
+# Visits are stored by the day they begin. The few very long ones, which a batch could not find by
+# looking a few days back, have a partition of their own.
+_LONG_SECONDS = 4 * DAY_SECONDS
+_LONG_VISITS = -(10**9)
+_LAYOUT = Layout(
+    VISIT_KEY,
+    partition=f"if({_UNTIL} - {_SINCE} > {_LONG_SECONDS}, {_LONG_VISITS}, "
+    f"unix_date({utc_date('visit_start')}))",
+)
 
 
 def single_visits(sessions: DataFrame) -> DataFrame:
@@ -75,22 +87,19 @@ def driver_visits(
     def apply_batch(arrived: DataFrame, draft: Draft) -> None:
         stored = None
         if VISITS in draft.tables:
-            stored = _visits_near(draft.read(VISITS), arrived, max_break_seconds)
+            stored = _visits_near(draft, arrived, max_break_seconds)
             arrived = arrived.unionByName(stored)
         united = unite_visits(arrived, max_break_seconds)
-        draft.upsert(VISITS, united, VISIT_KEY, removed=stored, layout=Layout(["visit_start"]))
+        draft.upsert(VISITS, united, VISIT_KEY, removed=stored, layout=_LAYOUT)
 
     return maintain(single_visits(sessions), target, apply_batch, every=every)
 
 
-def _visits_near(stored: DataFrame, arrived: DataFrame, max_break_seconds: int) -> DataFrame:
+def _visits_near(draft: Draft, arrived: DataFrame, max_break_seconds: int) -> DataFrame:
     """The stored visits that reach into the time in which the same driver has new sessions."""
-    reach = named(
-        since=f"coalesce(min(unix_seconds(visit_start)), 0) - {max_break_seconds}",
-        until=f"coalesce(max(unix_seconds(visit_end)), 0) + {max_break_seconds + 1}",
-    )
-    overlaps = "visit_end >= timestamp_seconds({}) AND visit_start <= timestamp_seconds({})".format
-    in_batch_range = stored.where(overlaps(*arrived.agg(*reach).first()))
-    per_visitor = arrived.groupBy(*VISITOR).agg(*reach)
-    near = attach(in_batch_range, per_visitor, VISITOR, spread_by="visit_start", lanes=2)
-    return materialize(near.where(overlaps("since", "until")).select(*arrived.columns), "visits")
+    since, until = f"{_SINCE} - {max_break_seconds + 1}", f"{_UNTIL} + {max_break_seconds + 1}"
+    days = days_covered(arrived, f"{since} - {_LONG_SECONDS}", until)
+    reach = arrived.groupBy(*VISITOR).agg(*named(since=f"min({since})", until=f"max({until})"))
+    near = attach(draft.read(VISITS, {*days, _LONG_VISITS}), reach, VISITOR, "visit_start", lanes=2)
+    overlapping = near.where(f"{_UNTIL} >= since AND {_SINCE} <= until")
+    return materialize(overlapping.select(*arrived.columns), "visits")
