@@ -13,12 +13,14 @@ import pytest
 from tests.support import (
     as_record,
     assert_same_rows,
+    days_written,
     download,
     expected,
     frame,
     page,
     raw_file,
     record,
+    recorded_plans,
     rows_of,
     run_sql,
     session,
@@ -147,6 +149,8 @@ def test_a_failed_check_keeps_the_earlier_report_and_publication(spark, command,
     for job in ("rebuild", "report", "publish"):
         code, output = command(job)
         assert (code, "agg_station_utilization: unique(station_id)" in output) == (1, True)
+    code, output = command("failures")
+    assert (code, "|H-1 " in output) == (0, True)
     assert warehouse.reports.latest().number == warehouse.published.latest().number == 1
     code, output = command("show", "summary", "--site", "harbour")
     assert (code, "|12.0" in output) == (0, True)
@@ -249,10 +253,17 @@ def test_refresh_retries_resumes_and_stops_at_a_verdict(spark, tmp_path, monkeyp
     assert calls == ["land", *["ingest"] * 3, *["build"] * 3]
     assert stages_called("monday") == ["build", "report"]
 
-    failures["build"] = [JobFailed()]
+    failures["build"] = [JobFailed()] * 3
     with pytest.raises(JobFailed):
         stages_called("monday")
-    assert calls == ["land", "ingest", "build"]
+    assert calls == ["land", "ingest", *["build"] * 3]
+    assert stages_called("monday") == ["land", "ingest", "build", "report"]
+
+    failures["build"] = [OSError()] * 6
+    for _ in range(2):
+        with pytest.raises(OSError):
+            stages_called("tuesday")
+    assert calls == ["build"] * 3
     assert stages_called("tuesday") == ["land", "ingest", "build", "report"]
 
     with exclusive_run(Folder(spark, tmp_path / "refresh")), pytest.raises(ConcurrentRun):
@@ -260,6 +271,40 @@ def test_refresh_retries_resumes_and_stops_at_a_verdict(spark, tmp_path, monkeyp
     assert calls == []
 
 
+def test_corrected_input_gets_through_after_a_failed_check(spark, tmp_path):
+    lines = [*raw_file(record("a")), *raw_file(record("misfiled"), site="mill")]
+    columns = ("site", "sessions", "fetched_sessions", "reported")
+    failing = write_tables(tmp_path / "failing", raw_lines=lines)
+    days = queries.daily_refresh(spark, failing, str(tmp_path / "data"))
+    assert rows_of(days, *columns) == [("harbour", 1, 0, False), ("mill", 1, 0, False)]
+    corrected = write_tables(
+        tmp_path / "corrected",
+        raw_lines=lines,
+        downloads=[download(1, site="mill")],
+        download_pages=[page(1, 1, [record("misfiled", stationID="M-1")])],
+    )
+    days = queries.daily_refresh(spark, corrected, str(tmp_path / "data"))
+    assert rows_of(days, *columns) == [("harbour", 1, 0, True), ("mill", 1, 1, True)]
+
+
+def test_failing_marts_give_their_headline_but_replace_no_report(spark, tmp_path):
+    out = str(tmp_path / "data")
+    for sites in (["harbour"], ["harbour", "mill"]):
+        rows = [session(site, site=site) for site in sites]
+        folder = write_tables(tmp_path / sites[-1], stored_sessions=rows)
+        assert queries.headline_report(spark, folder, out).first().sessions == len(sites)
+        assert Warehouse(spark, out).reports.read("headline").first().sessions == 1
+
+
+def test_what_a_killed_publication_staged_is_never_read_and_is_listed(spark, command, tmp_path):
+    target = Warehouse(spark, tmp_path).published
+    killed = target.replacement()
+    killed.write(FACTS.name, spark.range(5))
+    sessions = frame(spark, SESSIONS, [session("a")])
+    assert publish.publish(sessions, Marts.of(sessions), target).read(FACTS.name).count() == 1
+    assert command("unused") == (0, f"{killed.path}\n")
+
+
 def test_a_lease_lasts_while_its_run_lives_and_no_longer(spark, tmp_path):
     locks = Folder(spark, tmp_path)
     of_a_killed_run = tmp_path / "0000000001.lock"
@@ -296,13 +341,46 @@ def test_a_batch_is_not_committed_to_a_curve_that_lost_energy(spark, tmp_path):
     tables = IncrementalTables(target)
     tables.start(frame(spark, SESSIONS, [session("old")]), [LOAD])
     damaged = target.revision()
-    damaged.write(LOAD.name, damaged.read(LOAD.name).limit(7))
+    damaged.write(LOAD.name, damaged.read(LOAD.name).limit(7), damaged.tables[LOAD.name].layout)
     damaged.commit()
     with pytest.raises(JobFailed, match="energy"):
-        tables.apply(frame(spark, RAW_LINES, raw_file(record())))
+        tables.audit()
+    same_day = as_record(session("new", "2024-02-05 18:00"))
+    with pytest.raises(JobFailed, match="energy"):
+        tables.apply(frame(spark, RAW_LINES, raw_file(same_day)))
     assert rows_of(target.read("sessions"), "session_id") == ["old"]
 
 
+def test_a_late_and_a_current_session_touch_only_their_own_days(spark, tmp_path):
+    stored = [session(str(month), f"2024-0{month}-05 08:00") for month in range(1, 9)]
+    new = [session("late", "2024-01-05 09:00"), session("current", "2024-08-05 21:00", charging=4)]
+    tables = IncrementalTables(TableSet(spark, tmp_path))
+    started = tables.start(frame(spark, SESSIONS, stored))
+    april = {(date(2024, 4, 5) - date(1970, 1, 1)).days}
+    # The marts of a day in between are made unreadable while the batch runs.
+    paths = [started.read(model.name, april).inputFiles()[0] for model in (DAILY, LOAD)]
+    contents = {path: path.read_bytes() for path in (Path(p.removeprefix("file:")) for p in paths)}
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    version = tables.apply(frame(spark, RAW_LINES, raw_file(*map(as_record, new)))).version
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    assert days_written(version, "sessions") == ["2024-01-05", "2024-08-05"]
+    assert days_written(version, DAILY.name) == ["2024-01-05", "2024-08-05"]
+    assert days_written(version, LOAD.name) == ["2024-01-05", "2024-08-05", "2024-08-06"]
+    rebuilt = Marts.of(frame(spark, SESSIONS, stored + new))
+    for model in (DAILY, LOAD):
+        assert_same_rows(version.read(model.name), rebuilt.stored(model))
+    tables.audit()
+
+
+def test_a_history_page_scans_the_sessions_twice(spark, small_tables):
+    with recorded_plans(spark) as plans:
+        assert queries.history_page(spark, small_tables).count() == 50
+    assert sum("stored_sessions" in plan for plan in plans) == 2
+
+
 def test_merge_command_inserts_nothing_twice(command, tmp_path):
     write_raw(tmp_path, "harbour", record("old"))
     write_raw(tmp_path / "batch", "harbour", record("old"), record("new"))

@@ -14,18 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.errors import VoltledgerError
 from voltledger.marts.catalog import FACTS, StoredMarts
+from voltledger.marts.quality import failed_rows
 from voltledger.plans import build, history, ingestion, landing, publish, report
 from voltledger.plans.incremental import IncrementalTables
 from voltledger.plans.ingestion import RawInput
 from voltledger.plans.refresh import refresh
+from voltledger.plans.restatement import RestatedSessions
 from voltledger.plans.warehouse import Warehouse
 from voltledger.serving.dashboard import Dashboard
 from voltledger.serving.ranges import profile_as_shown
+from voltledger.serving.responses import respond
 from voltledger.session import open_session
 from voltledger.settings import Limits, Thresholds
+from voltledger.sources.folders import Folder
 from voltledger.sources.raw_folder import RawFolder
 from voltledger.sources.scratch import temporary_scratch
-from voltledger.sources.tables import DOWNLOADS, read_download_pages
+from voltledger.sources.tables import API_REQUESTS, DOWNLOADS, read_download_pages
 
 QUERY_PACKAGES = (
     "ingest",
@@ -94,6 +98,12 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     build.describe_build(warehouse.build()).show(truncate=False)
 
 
+def _failures(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the rows that fail the checks of the built marts."""
+    sessions = ingestion.loaded_sessions(warehouse.sessions.latest())
+    _deliver(failed_rows(sessions, StoredMarts(warehouse.marts.latest()), warehouse.limits), options)
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Write the network report from the built marts."""
     print(f"{warehouse.report(options.label).path}/{report.SUMMARY_FILE}")
@@ -116,6 +126,28 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(json.dumps(dict(sorted(contents.groupBy("table_name").sum("row_count").collect()))))
 
 
+def _serve(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Respond to a table of requests from the published marts; fails if there are none."""
+    requests = API_REQUESTS.read(warehouse.spark, options.tables)
+    _deliver(respond(requests, warehouse.published.latest()), options)
+
+
+def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the folders of replaced versions and of stopped runs, for a retention job."""
+    for name in Folder(warehouse.spark, warehouse.folder).names():
+        if name != "raw":
+            for folder in warehouse.tables(name).unused_folders():
+                print(folder)
+
+
+def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Let a folder of re-fetched raw files correct the restated sessions, starting them if need be."""
+    tables = RestatedSessions(warehouse.tables("restated"), warehouse.limits)
+    if not tables.target.latest().tables:
+        tables.start(warehouse.raw.lines())
+    _deliver(tables.apply(RawInput.from_folder(RawFolder(warehouse.spark, options.batch))), options)
+
+
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge a folder of new raw files into the incremental tables, starting them if need be."""
     target = warehouse.tables("incremental")
@@ -232,7 +264,11 @@ def _parser() -> argparse.ArgumentParser:
         "rebuild": (_rebuild, ["--label"]),
         "refresh": (_refresh, ["tables", "--run-id", "--retry-seconds"]),
         "publish": (_publish, []),
+        "serve": (_serve, ["tables", *delivery]),
+        "failures": (_failures, delivery),
         "merge": (_merge, ["batch"]),
+        "restate": (_restate, ["batch", *delivery]),
+        "unused": (_unused, []),
         "replicate": (_replicate, ["--sites", "--years"]),
         "page": (_page, ["site", "page"]),
         "show": (

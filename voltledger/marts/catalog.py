@@ -16,6 +16,7 @@ from voltledger.marts.load import LOAD_KEY, local_load, site_load, with_local_sl
 from voltledger.marts.sites import site_directory, site_periods, site_zones
 from voltledger.marts.stations import station_dimension, station_utilization
 from voltledger.settings import Thresholds
+from voltledger.sources.scratch import materialize
 from voltledger.sources.tables import SESSIONS
 from voltledger.sources.versions import Version
 
@@ -115,25 +116,32 @@ class Marts:
 
     @cached_property
     def periods(self) -> DataFrame:
-        """Each site's ``timezone``, ``first_date`` and ``last_date``."""
-        return site_periods(self.facts)
+        """Each site's ``timezone``, ``first_date`` and ``last_date``, computed once for all uses."""
+        periods = materialize(site_periods(self.facts), "sites")
+        self.zones = periods.select("site", "timezone")
+        return periods
 
     def local_load(self, since: str = EARLIEST, until: str = LATEST) -> DataFrame:
         """The load that begins in [since, until), with each interval's local date and slot."""
         reach = f"timestamp_seconds(unix_seconds({until}) + {QUARTER_SECONDS})"
         near = f"disconnected_at_utc > {since} AND connected_at_utc < {reach}"
-        return local_load(self.facts, only=near).where(_begins_between(since, until))
+        load = local_load(self.facts, only=near, zones=self.zones)
+        return load.where(_begins_between(since, until))
 
     def _frame(self, model: Model) -> DataFrame:
         return _FROM_FACTS[model](self.facts)
 
 
 class StoredMarts(Marts):
-    """The marts of a built or published version. Models that it lacks come from its facts."""
+    """The marts of a built or published version. Models that it lacks come from its facts.
 
-    def __init__(self, version: Version):
-        super().__init__(version.read(FACTS.name))
+    Given a ``site``, every table is read only for that site.
+    """
+
+    def __init__(self, version: Version, site: str | None = None):
         self.version = version
+        self._site = site
+        super().__init__(self._read(FACTS))
         if SITES.name in version.tables:
             self.zones = self[SITES].select("site", "timezone")
             self.periods = self[SITES].select("site", "timezone", "first_date", "last_date")
@@ -146,9 +154,13 @@ class StoredMarts(Marts):
 
     def _frame(self, model: Model) -> DataFrame:
         if model != FACTS and model.name in self.version.tables:
-            return self.version.read(model.name)
+            return self._read(model)
         return super()._frame(model)
 
+    def _read(self, model: Model) -> DataFrame:
+        rows = self.version.read(model.name)
+        return rows if self._site is None else rows.where(F.col("site") == self._site)
+
 
 def _begins_between(start: str, end: str) -> str:
     return f"interval_start_utc >= {start} AND interval_start_utc < {end}"

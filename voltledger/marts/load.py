@@ -63,18 +63,22 @@ def load_curve(facts: DataFrame, interval_minutes: int = 15, part: str | None =
     return curve.select(*LOAD_KEY, *LOAD_MEASURES, *repeated[1:], *divided[1:])
 
 
-def local_load(facts: DataFrame, interval_minutes: int = 15, only: str = "true") -> DataFrame:
+def local_load(
+    facts: DataFrame, interval_minutes: int = 15, only: str = "true", zones: DataFrame | None = None
+) -> DataFrame:
     """The curve on each site's clock: the mart's columns plus ``local_date`` and ``slot``.
 
-    ``only`` is a condition on the sessions that add load. A site's zone comes from all of them.
+    ``only`` is a condition on the sessions that add load. A site's zone comes from all of them,
+    unless its ``zones`` are known already.
     """
     seconds = interval_minutes * 60
+    zones = site_zones(facts) if zones is None else zones
     spans = charging_spans(facts.where(only))
     blocks = sum_into_blocks(
         spans, ["site"], ["energy_kwh"], ["charging_sessions"], seconds=seconds
     )
     # Looking a zone up by name is costly, so it is done per block unless the clocks change in it.
-    clocked = attach(blocks, site_zones(facts), ["site"], spread_by="block_start").selectExpr(
+    clocked = attach(blocks, zones, ["site"], spread_by="block_start").selectExpr(
         "*",
         f"{_utc_offset('block_start')} AS first_offset",
         f"{_utc_offset(f'block_start + {seconds * INTERVALS_PER_BLOCK}')} AS last_offset",

@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.concurrency import run_together
-from voltledger.functions.columns import named
+from voltledger.functions.clock import utc_clock
+from voltledger.functions.columns import named, text_literal
 from voltledger.marts.catalog import (
     DAILY,
     FACTS,
@@ -15,9 +16,9 @@ from voltledger.marts.catalog import (
     STATIONS,
     UTILIZATION,
     Marts,
-    Model,
+    StoredMarts,
 )
-from voltledger.marts.load import CONSERVED, delivered_energy
+from voltledger.marts.load import CONSERVED, delivered_energy, energy_conservation
 from voltledger.operators.checks import (
     Check,
     between,
@@ -25,6 +26,7 @@ from voltledger.operators.checks import (
     expression,
     non_negative,
     not_null,
+    offenders,
     run_checks,
     tally,
     unique,
@@ -38,45 +40,86 @@ CheckGroup = Callable[[], DataFrame]
 
 _SESSION_KEY = (not_null("session_id"), unique("session_id"))
 _STATION_KEY = (not_null("station_id"), unique("station_id"))
+_LOAD_ROWS = (not_null("power_kw"), non_negative("power_kw"), non_negative("charging_sessions"))
+_CONSERVES_ENERGY = Check("conserves_energy")
+
+# What names an offending row within its site; the session id where no other is given.
+_ROW_KEYS = {
+    STATIONS.name: "station_id",
+    UTILIZATION.name: "station_id",
+    DAILY.name: "string(local_date)",
+    LOAD.name: f"concat(replace(string({utc_clock('interval_start_utc')}), ' ', 'T'), '+00:00')",
+}
+_SUMMARY_CHECKS = {
+    STATIONS: _STATION_KEY,
+    DAILY: (between("share_requests_met", 0, 1), expression("sessions > 0 AND energy_kwh >= 0")),
+    UTILIZATION: (
+        *_STATION_KEY,
+        between("occupied_share", 0, 1),
+        expression("charging_share <= occupied_share + 1e-9"),
+    ),
+}
+
+
+def _staging_checks(limits: Limits) -> tuple[Check, ...]:
+    return (
+        *_SESSION_KEY,
+        not_null("station_id"),
+        not_null("kwh_delivered"),
+        not_null("connected_hours"),
+        non_negative("kwh_delivered"),
+        non_negative("idle_hours"),
+        between("connected_hours", 0, limits.max_stay_hours),
+        between("request_fulfillment", 0, 1),
+        expression("charging_hours <= connected_hours + 1e-9"),
+    )
 
 
 def check_groups(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) -> list[CheckGroup]:
-    """The checks on a session table and on its marts as stored."""
-
-    def on(model: Model, *checks: Check) -> CheckGroup:
-        return lambda: run_checks(marts.stored(model), checks, model.name)
+    """The checks on a session table and on its marts as stored.
+
+    Staging is a view of the facts' rows, so one pass checks the key of both. Unless the facts are
+    a stored table, they are a view of the source's rows too.
+    """
+    groups = [lambda: _load_checks(marts.facts, marts.stored(LOAD))]
+    same_ids = [STAGING.name, FACTS.name]
+    if isinstance(marts, StoredMarts):
+        groups.append(lambda: run_checks(sessions, _SESSION_KEY, SOURCE))
+    else:
+        same_ids.append(SOURCE)
+
+    def on_sessions() -> DataFrame:
+        models = f"if(column_name = 'session_id', array{tuple(same_ids)}, array(model))"
+        results = run_checks(marts.facts, _staging_checks(limits), STAGING.name)
+        return results.selectExpr(f"explode({models}) AS model", *results.columns[1:])
 
     return [
-        lambda: _load_checks(marts.facts, marts.stored(LOAD)),
-        lambda: run_checks(sessions, _SESSION_KEY, SOURCE),
-        # Staging is a view of the facts' rows, so one pass checks the key of both.
-        lambda: run_checks(marts.facts, _SESSION_KEY, STAGING.name, FACTS.name),
-        on(
-            STAGING,
-            not_null("station_id"),
-            not_null("kwh_delivered"),
-            not_null("connected_hours"),
-            non_negative("kwh_delivered"),
-            non_negative("idle_hours"),
-            between("connected_hours", 0, limits.max_stay_hours),
-            between("request_fulfillment", 0, 1),
-            expression("charging_hours <= connected_hours + 1e-9"),
-        ),
-        on(STATIONS, *_STATION_KEY),
-        on(
-            DAILY,
-            between("share_requests_met", 0, 1),
-            expression("sessions > 0 AND energy_kwh >= 0"),
-        ),
-        on(
-            UTILIZATION,
-            *_STATION_KEY,
-            between("occupied_share", 0, 1),
-            expression("charging_share <= occupied_share + 1e-9"),
+        *groups,
+        on_sessions,
+        *(
+            lambda model=model, checks=checks: run_checks(marts.stored(model), checks, model.name)
+            for model, checks in _SUMMARY_CHECKS.items()
         ),
     ]
 
 
+def failed_rows(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) -> DataFrame:
+    """A row for each failure that ``mart_checks`` counts, so that a closed gate can be mended.
+
+    ``site`` and ``row_key`` name the offending row, and ``checked_value`` is what broke a bound.
+    For ``unique``, ``row_key`` is the repeated value and ``occurrences`` counts its rows. To see a
+    check's rows with all their columns, use ``offenders``.
+    """
+    checked = {STAGING: _staging_checks(limits), FACTS: _SESSION_KEY, LOAD: _LOAD_ROWS}
+    found = _failures(SOURCE, sessions, _SESSION_KEY)
+    for model, checks in (checked | _SUMMARY_CHECKS).items():
+        found += _failures(model.name, marts.stored(model), checks)
+    leaking = energy_conservation(marts.facts, marts.stored(LOAD)).where("NOT conserved")
+    described = _described(LOAD.name, _CONSERVES_ENERGY, "site", "site")
+    found.append(leaking.selectExpr(f"inline(array({described}))"))
+    return functools.reduce(DataFrame.union, found)
+
+
 def mart_checks(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) -> DataFrame:
     """One row per check, with its ``failures``."""
     results = run_together(sessions.sparkSession, *check_groups(sessions, marts, limits))
@@ -98,9 +141,33 @@ def describe_failures(failed: list[dict]) -> str:
 
 def _load_checks(facts: DataFrame, load: DataFrame) -> DataFrame:
     """The largest table is read once: its row checks are counted while its energy is added up."""
-    counts, failures = count_in_groups(
-        [not_null("power_kw"), non_negative("power_kw"), non_negative("charging_sessions")]
-    )
+    counts, failures = count_in_groups(_LOAD_ROWS)
     per_site = load.groupBy("site").agg(*named(load_kwh="sum(energy_kwh)"), *counts)
-    failures[Check("conserves_energy")] = f"count_if(delivered_kwh IS NOT NULL AND NOT {CONSERVED})"
+    failures[_CONSERVES_ENERGY] = f"count_if(delivered_kwh IS NOT NULL AND NOT {CONSERVED})"
     return tally(per_site.join(delivered_energy(facts), "site", "full"), failures, LOAD.name)
+
+
+def _failures(model: str, rows: DataFrame, checks: Sequence[Check]) -> list[DataFrame]:
+    """The failures of one table. Its checks on single rows share a scan."""
+    key = _ROW_KEYS.get(model, "session_id")
+    broken = ", ".join(
+        f"if({check.violation}, {_described(model, check, 'site', key)}, NULL)"
+        for check in checks
+        if check.violation
+    )
+    any_broken = " OR ".join(f"({check.violation})" for check in checks if check.violation)
+    found = [rows.where(any_broken).selectExpr(f"inline(array_compact(array({broken})))")]
+    for check in checks:
+        if not check.violation:
+            described = _described(model, check, "string(NULL)", check.column, "copies")
+            found.append(offenders(rows, check).selectExpr(f"inline(array({described}))"))
+    return found
+
+
+def _described(model: str, check: Check, site: str, key: str, occurrences: str = "1L") -> str:
+    value = check.column if check.name in ("between", "non_negative") else "NULL"
+    return (
+        f"struct({text_literal(model)} AS model, {text_literal(check.name)} AS check_name, "
+        f"{text_literal(check.column)} AS column_name, {site} AS site, {key} AS row_key, "
+        f"{occurrences} AS occurrences, double({value}) AS checked_value)"
+    )

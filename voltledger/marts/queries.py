@@ -53,13 +53,23 @@ def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def unvalidated_checks(spark: SparkSession, folder: str) -> DataFrame:
     """What the checks would catch if raw records skipped validation and deduplication."""
-    parsed = flatten_sessions(read_raw_lines(spark, folder)).select(*SESSIONS.columns)
-    readable = parsed.withColumn("kwh_delivered", F.expr("nanvl(kwh_delivered, NULL)"))
-    sessions = materialize(readable, "unvalidated")
+    sessions = _unvalidated_sessions(spark, folder)
     return quality.mart_checks(sessions, Marts.of(sessions))
 
 
+def failed_check_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows behind each failure that the checks find in unvalidated raw records."""
+    sessions = _unvalidated_sessions(spark, folder)
+    return quality.failed_rows(sessions, Marts.of(sessions))
+
+
 def energy_conservation(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's curve against its delivered energy, and the energy that no curve can hold."""
     sessions = session_facts(spark, folder)
     return load.energy_conservation(sessions, load.load_curve(sessions))
+
+
+def _unvalidated_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = flatten_sessions(read_raw_lines(spark, folder)).select(*SESSIONS.columns)
+    readable = parsed.withColumn("kwh_delivered", F.expr("nanvl(kwh_delivered, NULL)"))
+    return materialize(readable, "unvalidated")

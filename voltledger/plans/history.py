@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from voltledger.serving.session_log import (
     after_cursor,
     newest_first,
 )
+from voltledger.sources.scratch import materialize
 from voltledger.sources.versions import Layout, TableSet, Version
 
 HISTORY = "history"
@@ -31,12 +32,48 @@ _COPIED = ("connected_hours", "charging_hours", "kwh_delivered", "kwh_requested"
 class History:
     """Copies of the session facts, and what is known of them without computing them."""
 
-    rows: DataFrame
+    facts: DataFrame
+    sites: int
+    periods: int
+    period_days: int
     base_sessions: int
-    row_count: int
     first_date: date | None
     last_date: date | None
 
+    @property
+    def row_count(self) -> int:
+        return self.base_sessions * self.sites * self.periods
+
+    @property
+    def rows(self) -> DataFrame:
+        at_sites = self.facts.selectExpr("*", f"explode(sequence(1, {self.sites})) AS site_no")
+        return self._copies(at_sites, "0", str(self.periods - 1))
+
+    def recent_year(self, site_no: int) -> SiteLog:
+        """One site's log, for which only the copies that it lists are made, and those once."""
+        log = SiteLog.recent_year(self.facts, f"site_{site_no:03d}", self.last_date)
+        to_start, to_end = (
+            f"datediff(DATE '{day}', local_date) / {self.period_days}" for day in (log.start, log.end)
+        )
+        first = f"int(greatest(ceil({to_start}), 0))"
+        last = f"int(least(floor({to_end}), {self.periods - 1}))"
+        listed = self.facts.where(f"{first} <= {last}").selectExpr("*", f"{site_no} AS site_no")
+        return replace(log, history=materialize(self._copies(listed, first, last), "site-log"))
+
+    def _copies(self, at_sites: DataFrame, first_period: str, last_period: str) -> DataFrame:
+        shift = f"period * {self.period_days}"
+        periods = f"explode(sequence({first_period}, {last_period})) AS period"
+        return at_sites.selectExpr("*", periods).selectExpr(
+            "concat(session_id, '-', site_no, '-', period) AS session_id",
+            "concat('site_', if(site_no < 1000, lpad(site_no, 3, '0'), string(site_no))) AS site",
+            "concat(station_id, '-', site_no) AS station_id",
+            "user_id",
+            f"timestamp_micros(unix_micros(connected_at_utc) + {shift} * {DAY_SECONDS * 10**6}L) "
+            "AS connected_at_utc",
+            f"timestampadd(DAY, {shift}, connected_at_local) AS connected_at_local",
+            *_COPIED,
+        )
+
     def write(self, target: TableSet, layout: Layout = FOR_PAGING) -> Version:
         """Replace the history table; the version's notes describe it."""
         draft = target.replacement()
@@ -64,24 +101,10 @@ def replicate(facts: DataFrame, sites: int = 20, years: int = 10) -> History:
         )
     ).first()
     last_period = years * 365 // base.span_days
-    shift = f"period * {base.span_days}"
-    rows = (
-        facts.selectExpr("*", f"explode(sequence(1, {sites})) AS site_no")
-        .selectExpr("*", f"explode(sequence(0, {last_period})) AS period")
-        .selectExpr(
-            "concat(session_id, '-', site_no, '-', period) AS session_id",
-            "concat('site_', if(site_no < 1000, lpad(site_no, 3, '0'), string(site_no))) AS site",
-            "concat(station_id, '-', site_no) AS station_id",
-            "user_id",
-            f"timestamp_micros(unix_micros(connected_at_utc) + {shift} * {DAY_SECONDS * 10**6}L) "
-            "AS connected_at_utc",
-            f"timestampadd(DAY, {shift}, connected_at_local) AS connected_at_local",
-            *_COPIED,
-        )
-    )
     last_date = base.last_date and base.last_date + timedelta(last_period * base.span_days)
-    row_count = base.sessions * sites * (last_period + 1)
-    return History(rows, base.sessions, row_count, base.first_date, last_date)
+    return History(
+        facts, sites, last_period + 1, base.span_days, base.sessions, base.first_date, last_date
+    )
 
 
 @dataclass(frozen=True)

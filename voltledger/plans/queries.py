@@ -11,11 +11,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
 from voltledger.functions.clock import local_date
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import round_half_up
-from voltledger.ingest.pages import FILE_KEY
+from voltledger.ingest.pages import FILE_KEY, assemble_downloads
 from voltledger.ingest.validation import classify_lines, quarantine_table, rejected_lines
 from voltledger.marts.catalog import DAILY, LOAD, UTILIZATION, Marts, Model, StoredMarts
 from voltledger.operators.sizing import use_all_cores
@@ -23,10 +24,20 @@ from voltledger.plans import build, history, ingestion, landing, publish, report
 from voltledger.plans.incremental import AppliedBatch, IncrementalTables
 from voltledger.plans.ingestion import RawInput
 from voltledger.plans.refresh import refresh
+from voltledger.plans.restatement import RestatedSessions
 from voltledger.plans.warehouse import Warehouse
+from voltledger.reporting.headline import headline_figures
+from voltledger.serving.responses import RESPONSE_SCHEMA, respond
 from voltledger.sources.scratch import materialize, scratch_path
-from voltledger.sources.tables import DOWNLOADS, SESSIONS, read_download_pages, read_raw_lines
-from voltledger.sources.versions import Layout
+from voltledger.sources.tables import (
+    API_REQUESTS,
+    DOWNLOADS,
+    RAW_LINES,
+    SESSIONS,
+    read_download_pages,
+    read_raw_lines,
+)
+from voltledger.sources.versions import Layout, Version
 
 log = logging.getLogger(__name__)
 
@@ -72,20 +83,26 @@ def build_marts(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 def headline_report(
     spark: SparkSession, folder: str, out: str | None = None, label: str = "stored sessions"
 ) -> DataFrame:
-    """Build the marts without the gate, write their report, and return its headline figures."""
+    """Build the marts and return their headline figures; the report is written if they pass."""
     warehouse = _warehouse(spark, out)
-    marts = warehouse.marts.replacement()
-    build.write_models(marts, Marts.from_tables(spark, folder), report.INPUT_LAYOUTS)
-    return report.write_report(StoredMarts(marts), warehouse.reports, label).read(report.HEADLINE)
+    built = build.build_marts(SESSIONS.read(spark, folder), warehouse.marts)
+    if _succeeds(lambda: warehouse.report(label)):
+        return warehouse.reports.read(report.HEADLINE)
+    return headline_figures(StoredMarts(built))
 
 
 def publish_marts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the marts and return rows and sessions per table and site; none if a check fails."""
-    sessions = SESSIONS.read(spark, folder)
-    target = _warehouse(spark, out).published
-    if not _succeeds(lambda: publish.publish(sessions, Marts.of(sessions), target)):
-        return spark.createDataFrame([], publish.CONTENTS_SCHEMA)
-    return publish.published_contents(target.latest())
+    if published := _publish(spark, folder, out):
+        return publish.published_contents(published)
+    return spark.createDataFrame([], publish.CONTENTS_SCHEMA)
+
+
+def serve_published_marts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the marts and respond to every request from them; no rows if a check fails."""
+    if published := _publish(spark, folder, out):
+        return respond(API_REQUESTS.read(spark, folder), published)
+    return spark.createDataFrame([], RESPONSE_SCHEMA)
 
 
 def full_rebuild(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -149,8 +166,7 @@ def history_page(
 ) -> DataFrame:
     """A page of the last site's recent year in the enlarged history, fetched in two ways."""
     enlarged = history.replicate(Marts.from_tables(spark, folder).facts, sites, years)
-    year = history.SiteLog.recent_year(enlarged.rows, f"site_{sites:03d}", enlarged.last_date)
-    return year.verified_page(page_no)
+    return enlarged.recent_year(site_no=sites).verified_page(page_no)
 
 
 def merge_new_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -168,6 +184,24 @@ def upsert_site_load(spark: SparkSession, folder: str, out: str | None = None) -
     return _apply_raw_lines(spark, folder, out, LOAD).touched[LOAD]
 
 
+def restate_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the downloaded files to the sessions of the raw lines, and return what changes."""
+    tables = RestatedSessions(_warehouse(spark, out).tables("restated"))
+    downloads, attempts = DOWNLOADS.read(spark, folder), read_download_pages(spark, folder)
+    _, fetched = run_together(
+        spark,
+        lambda: tables.start(read_raw_lines(spark, folder)),
+        lambda: assemble_downloads(downloads, attempts),
+    )
+    return tables.apply(RawInput(fetched.files, fetched.lines.select(*RAW_LINES.columns)))
+
+
+def _publish(spark: SparkSession, folder: str, out: str | None) -> Version | None:
+    sessions, target = SESSIONS.read(spark, folder), _warehouse(spark, out).published
+    is_published = _succeeds(lambda: publish.publish(sessions, Marts.of(sessions), target))
+    return target.latest() if is_published else None
+
+
 def _warehouse(spark: SparkSession, out: str | None, archive: RawInput | None = None) -> Warehouse:
     return Warehouse(spark, out or scratch_path(spark, "warehouse"), archive=archive)
 

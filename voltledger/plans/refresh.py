@@ -24,10 +24,10 @@ def refresh(
 ) -> None:
     """Run the four stages in order, as the only run on the warehouse.
 
-    Calling again with the ``run_id`` of a stopped run resumes at the stage that did not finish; any
-    other call starts from the beginning. A stage that breaks is tried twice more. A verdict on the
-    data (``JobFailed``) stops the run at once, since the same data would only fail again, and the
-    previous report stays in place.
+    A stage that fails is tried twice more, and then stops the run; the previous report stays in
+    place. Calling again with the same ``run_id`` resumes at that stage, and any other call starts
+    from the beginning. So does the call after a verdict on the data (``JobFailed``) or after a
+    resumed stage failed again, since only corrected input can then get further.
     """
     stages = {
         "land": lambda: warehouse.land(downloads, attempts),
@@ -38,11 +38,16 @@ def refresh(
     progress = warehouse.tables("refresh")
     with exclusive_run(progress.root):
         last = progress.latest().notes
-        pending = last["pending"] if last.get("run_id") == run_id else []
-        pending = pending or list(stages)
+        unfinished = last["pending"] if last.get("run_id") == run_id else []
+        pending = unfinished or list(stages)
         while pending:
-            name, *pending = pending
-            _with_retries(name, stages[name], retry_seconds)
+            try:
+                _with_retries(pending[0], stages[pending[0]], retry_seconds)
+            except Exception as error:
+                if isinstance(error, JobFailed) or pending == unfinished:
+                    progress.replacement().commit(run_id=run_id, pending=[])
+                raise
+            pending = pending[1:]
             progress.replacement().commit(run_id=run_id, pending=pending)
 
 
@@ -51,8 +56,8 @@ def _with_retries(name: str, stage: Callable[[], object], retry_seconds: float)
         try:
             stage()
             return
-        except Exception as error:
-            if isinstance(error, JobFailed) or not retries_left:
+        except Exception:
+            if not retries_left:
                 raise
             log.warning("stage %s failed and is tried again", name, exc_info=True)
             time.sleep(retry_seconds)

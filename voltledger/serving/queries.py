@@ -93,6 +93,11 @@ def answer_load_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return _requests(spark, folder).load_profiles()
 
 
+def answer_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers to all requests for a site's station table."""
+    return _requests(spark, folder).stations()
+
+
 def answer_session_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to all session-log requests, with range, station, page size and cursor."""
     return _requests(spark, folder).session_pages()

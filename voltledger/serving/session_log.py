@@ -18,6 +18,7 @@ from voltledger.operators.ordered import (
     sum_before,
     total,
 )
+from voltledger.sources.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 500
@@ -109,15 +110,16 @@ def requested_pages(requests: DataFrame, facts: DataFrame) -> DataFrame:
     logs = attach(entries, requests.select(*_LOG_KEY).distinct(), _LOG_KEY, spread_by="arrival")
 
     bookmarked = logs.unionByName(_bookmarks(requests), allowMissingColumns=True)
+    numbered = materialize(groups.scan(bookmarked, older=sum_before("is_session")), "logs")
     positions = (
-        groups.scan(bookmarked, older=sum_before("is_session"))
-        .where("is_session = 0 AND older > 0")
+        numbered.where("is_session = 0 AND older > 0")
         .selectExpr("*", "explode(sequence(1L, least(page_size + 1, older))) AS place")
         .selectExpr(
             *_LOG_KEY, "older - place AS older", "request_id", "page_size", "since", "place"
         )
     )
-    found = positions.join(groups.scan(logs, older=count_before()), [*_LOG_KEY, "older"])
+    sessions = numbered.where("is_session = 1").select(*_LOG_KEY, "older", *LOG_COLUMNS)
+    found = positions.join(sessions, [*_LOG_KEY, "older"])
     return close_pages(found.where("connected_at_utc >= since"), "request_id", "page_size")
 
 
