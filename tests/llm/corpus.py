@@ -23,7 +23,8 @@ _TO_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 def frame(spark, schema: str, rows, partitions: int = 3) -> DataFrame:
     """Rows in a few partitions, with further columns of clashing names."""
     kind = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(kind.names, row)) for row in rows], to_arrow_schema(kind))
+    named = [dict(zip(kind.names, row)) for row in rows]
+    table = pa.Table.from_pylist(named, to_arrow_schema(kind))
     extra = {name: F.lit("extra") for name in CLASHING if name not in kind.names}
     return spark.createDataFrame(table, kind).coalesce(partitions).withColumns(extra)
 

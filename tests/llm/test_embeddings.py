@@ -33,7 +33,8 @@ def search(spark, vectors, **settings):
 def test_borderline_pairs_are_found_and_none_below_the_limit(spark):
     draw = np.random.default_rng(0)
     base = unit(draw.normal(size=(2000, 48)) + 0.5)
-    vectors = np.vstack([base, partners(base[:1500], 0.9001, draw), partners(base[1500:], 0.899, draw)])
+    above, below = partners(base[:1500], 0.9001, draw), partners(base[1500:], 0.899, draw)
+    vectors = np.vstack([base, above, below])
     found = np.array([row.n_links for row in search(spark, vectors, leaf_rows=64, sample_rows=500)])
     wanted = np.array([links for _, links, _, _ in all_pairs(vectors)])
     assert (found <= wanted).all()

@@ -82,7 +82,7 @@ def test_training_counts_every_symbol_of_long_sequences(spark):
 
 def test_odd_rows_are_counted_exactly_whatever_part_of_the_vocabulary_is_joined(spark):
     docs = [(n, prose(n, 40, vocabulary=3 + n)) for n in range(30)]
-    docs += [docs[1], (None, "W1 É é x\x0bw2"), (31, None), (32, ""), (40, " \n")]
+    docs += [docs[1], (None, "W1 É é\u00a0x\x0bw2"), (31, None), (32, ""), (40, " \n")]
     docs += [(50, prose(50, 20_000))]
     is_held_out = F.col("doc_id") % 10 == 0
     joined = score_texts(documents(spark, docs), is_held_out, SMALL).collect()

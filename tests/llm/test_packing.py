@@ -50,7 +50,7 @@ def example(name, length, loss):
     return Piece(name, length, length - loss, 0, np.zeros(length, "<u4"))
 
 
-TRICKY = [*"  \n\t.,'sA1é \u0085 😀", "'ll", "<|endoftext|>", "\r\n", "the"]
+TRICKY = [*"  \n\t.,'sA1é\u00a0\u0085\u2003😀", "'ll", "<|endoftext|>", "\r\n", "the"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -84,7 +84,8 @@ def test_instruction_data_stays_whole_within_all_three_limits(spark, definition,
     packed = packing.pack_examples(examples, definition, 7, limits, "question", pool_pieces=64)
     pieces = packed.collect()
     assert_within(limits, pieces)
-    assert sorted((p.doc_id, np.frombuffer(p.ids, "<u4").tolist(), p.loss_tokens) for p in pieces) == [
+    found = [(p.doc_id, np.frombuffer(p.ids, "<u4").tolist(), p.loss_tokens) for p in pieces]
+    assert sorted(found) == [
         (n, ids_of(prompt) + ids_of(text) + [7], len(ids_of(text)) + 1) for n, prompt, text in rows
     ]
     needed = max(sum(p.length for p in pieces) / 96, sum(p.loss_tokens for p in pieces) / 40)

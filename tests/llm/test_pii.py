@@ -11,6 +11,7 @@ from tests.support import recorded_plans
 from voltledger.llm import pii, queries
 
 MADE_UP_CARD = "4111 1111 1111 1111"
+MADE_UP_PHONE = "+1 555 010 9999"
 MADE_UP_IBAN = "DE89 3704 0044 0532 0130 00"
 
 
@@ -47,7 +48,7 @@ def spans_of(spark, texts, **options):
 
 
 def test_core_spans_equal_plain_expressions_on_tangled_texts(spark):
-    parts = [*"a_.@-+() 019é😀\n", "a@b.c", "1.2.3.4", "256", "0007", MADE_UP_CARD, "+1 555 010 9999"]
+    parts = [*"a_.@-+() 019é😀\n", "a@b.c", "1.2.3.4", "256", "0007", MADE_UP_CARD, MADE_UP_PHONE]
     texts = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(1500)]
     texts += [None, "", "a@b.c_d@e.f", "9" * 30 + ".1.1.1", "1.2.3.4.5.6.7.8"]
     found = spans_of(spark, texts, recognizers=pii.CORE_RECOGNIZERS)
@@ -89,8 +90,8 @@ def test_long_runs_and_many_spans_are_searched_to_the_end(spark):
 
 def test_masking_keeps_all_rows_and_columns_and_unites_overlaps(spark):
     cases = [
-        (1, "😀 a@b.co, 10.0.0.1﻿ é", "😀 <EMAIL>, <IP>﻿ é"),
-        (1, "😀 a@b.co, 10.0.0.1﻿ é", "😀 <EMAIL>, <IP>﻿ é"),
+        (1, "😀 a@b.co, 10.0.0.1\ufeff é", "😀 <EMAIL>, <IP>\ufeff é"),
+        (1, "😀 a@b.co, 10.0.0.1\ufeff é", "😀 <EMAIL>, <IP>\ufeff é"),
         (2, "me@10.0.0.1.example.org!", "<EMAIL>!"),
         (None, MADE_UP_IBAN, "<IBAN>"),
         (3, "nothing in 2024", "nothing in 2024"),

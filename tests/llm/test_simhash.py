@@ -80,7 +80,7 @@ def test_correlated_bits_share_a_part(spark):
 
 LONG = prose(1, 70_000)
 ODD = [
-    *enumerate([None, "", " \t\n", "One", "oNE", "É b", "é b", "a b c\x0bd e", "x y z x y z"]),
+    *enumerate([None, "", " \t\n", "One", "oNE", "É b", "é b", "a\u00a0b c\x0bd e", "x y z x y z"]),
     (20, LONG),
     (15, LONG + " end"),
     (15, LONG + " end"),

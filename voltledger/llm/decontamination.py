@@ -104,7 +104,7 @@ class PositionalIndex:
         )
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
-        """A row per word of each phrase, with its ``rarity``: 1 for the one with fewest postings."""
+        """A row per word of each phrase, with its ``rarity``: 1 for the shortest list."""
         slots = phrases.selectExpr(
             "phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
         )

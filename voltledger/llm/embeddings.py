@@ -36,8 +36,7 @@ MIN_COSINE = 0.9
 
 _NO_HUB = 0
 _MIN_HUB_SAMPLE = 8
-_IS_USABLE = """coalesce(
-    forall(embedding, x -> abs(x) < double('Infinity')) AND exists(embedding, x -> x != 0), false)"""
+_IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
 ship_with_tasks(__name__)
 
@@ -60,7 +59,7 @@ class ForestSettings:
 def find_similar_vectors(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Link rows of ``vec_id`` and ``embedding`` whose cosine, in doubles, is at least ``min_cosine``.
+    """Link rows of ``vec_id`` and ``embedding`` whose cosine, in doubles, reaches ``min_cosine``.
 
     Returns for every row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id that links reach) and ``kept`` (whether that is its own id).
@@ -98,7 +97,7 @@ def find_similar_vectors(
 
 
 def _index(classes: DataFrame, min_cosine: float, settings: ForestSettings) -> DataFrame:
-    """Add each vector's ``dimension``, ``hub`` and ``leaves``. Each dimension has its own forest."""
+    """Add each vector's ``dimension``, ``hub`` and ``leaves``. Each dimension has a forest."""
     counts = dict(classes.groupBy(F.size("embedding")).count().collect())
     drawn = bounded_sample(classes, settings.sample_rows, "key", sum(counts.values()))
     drawn = drawn.select("embedding").toArrow()["embedding"].combine_chunks()

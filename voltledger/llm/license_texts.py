@@ -1,4 +1,4 @@
-"""Public wording of common licences, from which the licence scanner learns and which it confirms by.
+"""Public wording of common licences, by which the scanner learns and confirms its predictions.
 
 For each family: the names under which notices cite it, and telling passages of its text.
 """

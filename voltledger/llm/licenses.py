@@ -142,8 +142,9 @@ class LicenseClassifier:
         ``findings`` lists the paragraphs whose likeliest class is a family: ``paragraph`` (from 0),
         ``family``, ``probability``, ``unknown_probability``, ``similarity`` (the largest share of
         the n-grams of one of the family's ``templates`` that it holds) and ``confirmed``. Besides
-        these, a row has ``doc_id``, ``n_paragraphs``, the confirmed ``families``, and as ``license``
-        the likeliest of them, the later on a tie, or "unknown". A null text is one empty paragraph.
+        these, a row has ``doc_id``, ``n_paragraphs``, the confirmed ``families``, and as
+        ``license`` the likeliest of them, the later on a tie, or "unknown". A null or empty text is
+        one empty paragraph, and a long one is read to its end.
         """
         paragraphs = F.split(F.coalesce("text", F.lit("")), paragraph_break)
 
@@ -171,12 +172,12 @@ class LicenseClassifier:
             "doc_id", F.explode(F.array(F.transform(paragraphs, judged))).alias("judged")
         )
         confirmed = "filter(judged, one -> one.confirmed)"
-        best = f"transform({confirmed}, one -> (one.probability, one.paragraph, one.family AS name))"
+        best = f"transform({confirmed}, one -> (one.probability, one.paragraph, one.family))"
         return scanned.select(
             "doc_id",
             *named(
                 n_paragraphs="bigint(size(judged))",
-                license=f"coalesce(array_max({best}).name, '{UNKNOWN}')",
+                license=f"coalesce(array_max({best}).family, '{UNKNOWN}')",
                 families=f"sort_array(array_distinct({confirmed}.family))",
                 findings="array_compact(judged)",
             ),

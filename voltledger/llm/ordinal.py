@@ -1,7 +1,8 @@
 """Cumulative-link (proportional odds) regression on sparse binary features.
 
 All grades share one weight vector, and ordered thresholds cut its score into grades:
-P(grade > k) = sigmoid(score - threshold[k]) (McCullagh, "Regression Models for Ordinal Data", 1980).
+P(grade > k) = sigmoid(score - threshold[k]). See McCullagh, "Regression Models for Ordinal Data"
+(1980).
 """
 
 from __future__ import annotations

@@ -183,7 +183,9 @@ class _Pool:
 def _pieces_of(
     batches: Iterable[pa.RecordBatch], encoder: BatchEncoder, end_id: int, limits: Limits
 ) -> Iterator[Piece]:
-    for batch in slices(slices(batches, "text", _TEXT_BYTES_AT_ONCE), "prompt", _TEXT_BYTES_AT_ONCE):
+    for column in ("prompt", "text"):
+        batches = slices(batches, column, _TEXT_BYTES_AT_ONCE)
+    for batch in batches:
         ids, lengths = encoder.encode(pa.concat_arrays([batch["prompt"], batch["text"]]))
         runs = np.split(ids, boundaries(lengths)[1:-1])
         end = np.array([end_id], ids.dtype)

@@ -146,7 +146,7 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def hashed_features(text: bytes) -> set[int]:
-    """The hashes of a text's words, their stems, its runs of symbols, and the steps its shares reach.
+    """Hashes of a text's words, their stems, its runs of symbols, and steps its shares reach.
 
     Stems let the forms of a word share what is learned. The shares (of capitals, of repeats and so
     on) show what no single word can. Words count by presence, so one insult weighs as much in a

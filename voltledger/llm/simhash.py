@@ -57,7 +57,10 @@ def find_near_duplicates(
     )
     components = component_ids(classes, hamming_links(classes.select("key"), max_distance))
     return attach(prints, components, ["key"], "doc_id", "left", lanes=4).selectExpr(
-        "doc_id", "text_hash", "key AS fingerprint", "coalesce(component_id, doc_id) AS component_id"
+        "doc_id",
+        "text_hash",
+        "key AS fingerprint",
+        "coalesce(component_id, doc_id) AS component_id",
     )
 
 

@@ -119,9 +119,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     number of ``segments``, the ``file`` that it starts in, and ``problem``.
 
     Damage never stops the job. ``problem`` is null, or ``digest_mismatch``, or one of these, which
-    leave no payload: ``truncated``, ``missing_segment``, ``conflicting_segments``, ``wrong_length``,
-    ``bad_chunks``, and ``unreadable_file`` for the rest of a file whose compression is broken. A
-    segment that was stored twice counts once, but a record that starts twice gives two rows.
+    leave no payload: ``truncated``, ``missing_segment``, ``conflicting_segments``,
+    ``wrong_length``, ``bad_chunks``, and ``unreadable_file`` for the rest of a file whose
+    compression is broken. A segment that was stored twice counts once, but a record that starts
+    twice gives two rows.
     """
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True

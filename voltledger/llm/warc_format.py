@@ -74,7 +74,7 @@ def to_chunks(body: bytes, chunk_bytes: int) -> bytes:
 
 
 def from_chunks(framed: bytes) -> bytes | None:
-    """The body without its framing, chunk extensions and trailers; None if the framing is broken."""
+    """The body without its framing, chunk extensions and trailers; None if it is broken."""
     chunks, at = [], 0
     while size_line := _CHUNK_SIZE.match(framed, at):
         end = size_line.end() + int(size_line[1], 16)
