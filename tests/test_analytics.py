@@ -71,7 +71,8 @@ def test_roaming_groups_are_exact_wherever_fleets_begin(spark, tmp_path, max_pri
         for site in chance.sample(range(80), reach)
     ]
     folder = write_tables(tmp_path, stored_sessions=[*rows, session("anonymous", site="alone")])
-    groups = roaming.roaming_groups(SESSIONS.read(spark, folder), max_private_sites, block_visits=20)
+    sessions = SESSIONS.read(spark, folder)
+    groups = roaming.roaming_groups(sessions, max_private_sites, block_visits=20)
     assert_same_rows(groups, expected(folder, "site_roaming_groups"))
 
 

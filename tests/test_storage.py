@@ -53,7 +53,7 @@ def test_any_names_stay_inside_the_folder_and_come_back(spark, tmp_path):
 
 
 def test_files_of_other_tools_load_under_their_own_names(spark, tmp_path):
-    paths = [".cache/a.jsonl", "_depot/x.jsonl", "a/.b.jsonl", "a/_late.jsonl", "lot%41/50%25.jsonl"]
+    paths = [".old/a.jsonl", "_depot/x.jsonl", "a/.b.jsonl", "a/_late.jsonl", "lot%41/50%25.jsonl"]
     for path in paths:
         put(tmp_path / path, b"{}\n")
     found = rows_of(RawFolder(spark, tmp_path).lines(), "site", "file_name")

@@ -159,7 +159,10 @@ EXAMPLES = {
     ingest.duplicate_conflicts: (
         "session_id copies sites files versions kept_source kept_kwh min_kwh max_kwh",
         "",
-        [("s1", 3, 2, 2, 2, "a.jsonl:1", 12, 12, 13), ("s3", 2, 1, 1, 2, "a.jsonl:6", 100, 88, 100)],
+        [
+            ("s1", 3, 2, 2, 2, "a.jsonl:1", 12, 12, 13),
+            ("s3", 2, 1, 1, 2, "a.jsonl:6", 100, 88, 100),
+        ],
     ),
     ingest.download_gaps: (
         "site gap_start gap_end gap_days unfinished_files",
@@ -182,12 +185,19 @@ EXAMPLES = {
         "revision seconds_after_connection kwh_requested previous_kwh_requested minutes_available "
         "is_kept",
         "",
-        [(1, None, None, None, 90, False), (2, -60, 2, None, None, False), (3, -60, 3, 2, None, True)],
+        [
+            (1, None, None, None, 90, False),
+            (2, -60, 2, None, None, False),
+            (3, -60, 3, 2, None, True),
+        ],
     ),
     ingest.misfiled_lines: (
         "site source session_id home_site is_loaded",
         "",
-        [("mill", "b.jsonl:1", "s2", "harbour", True), ("mill", "b.jsonl:2", "s1", "harbour", False)],
+        [
+            ("mill", "b.jsonl:1", "s2", "harbour", True),
+            ("mill", "b.jsonl:2", "s1", "harbour", False),
+        ],
     ),
     plans.restate_sessions: (
         "session_id outcome site kwh_delivered previous_site previous_kwh",
@@ -233,7 +243,10 @@ EXAMPLES = {
     marts.site_directory: (
         "site timezone first_date last_date sessions stations energy_kwh",
         "",
-        [("harbour", "Europe/Berlin", FEB_5, FEB_18, 4, 2, 10), ("mill", "UTC", FEB_5, MAR_4, 3, 1, 6)],
+        [
+            ("harbour", "Europe/Berlin", FEB_5, FEB_18, 4, 2, 10),
+            ("mill", "UTC", FEB_5, MAR_4, 3, 1, 6),
+        ],
     ),
     reporting.pooled_load_profile: (
         "is_weekend slot_time time_of_day observed_days avg_kw",
@@ -477,7 +490,12 @@ EXAMPLES = {
     analytics.approx_heavy_drivers: (
         "site user_id site_sessions estimated_sessions",
         "",
-        [("harbour", "07", 3, 2), ("harbour", "7", 3, 1), ("mill", "07", 3, 1), ("mill", "9", 3, 2)],
+        [
+            ("harbour", "07", 3, 2),
+            ("harbour", "7", 3, 1),
+            ("mill", "07", 3, 1),
+            ("mill", "9", 3, 2),
+        ],
     ),
 }
 

@@ -114,7 +114,8 @@ def _fleet_links(classes: DataFrame, class_fleets: DataFrame, block_visits: int)
 
 def _meet(visits: pa.Table) -> pa.Table:
     """Count the fleets that the classes of one block share with those of another."""
-    leaders, fleets = (visits[c].combine_chunks().dictionary_encode() for c in ("leader", "user_id"))
+    leaders = visits["leader"].combine_chunks().dictionary_encode()
+    fleets = visits["user_id"].combine_chunks().dictionary_encode()
     rows, columns = leaders.indices.to_numpy(), fleets.indices.to_numpy()
     classes = visits.take(np.unique(rows, return_index=True)[1])
     own, members = classes["own"].to_numpy(), classes["members"].to_numpy()

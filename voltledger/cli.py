@@ -101,7 +101,8 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _failures(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the rows that fail the checks of the built marts."""
     sessions = ingestion.loaded_sessions(warehouse.sessions.latest())
-    _deliver(failed_rows(sessions, StoredMarts(warehouse.marts.latest()), warehouse.limits), options)
+    marts = StoredMarts(warehouse.marts.latest())
+    _deliver(failed_rows(sessions, marts, warehouse.limits), options)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -141,7 +142,7 @@ def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Let a folder of re-fetched raw files correct the restated sessions, starting them if need be."""
+    """Apply a folder of re-fetched raw files to the restated sessions, and list the changes."""
     tables = RestatedSessions(warehouse.tables("restated"), warehouse.limits)
     if not tables.target.latest().tables:
         tables.start(warehouse.raw.lines())

@@ -116,7 +116,7 @@ class Marts:
 
     @cached_property
     def periods(self) -> DataFrame:
-        """Each site's ``timezone``, ``first_date`` and ``last_date``, computed once for all uses."""
+        """Each site's ``timezone``, ``first_date`` and ``last_date``, computed only once."""
         periods = materialize(site_periods(self.facts), "sites")
         self.zones = periods.select("site", "timezone")
         return periods

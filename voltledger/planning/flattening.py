@@ -161,8 +161,8 @@ def _plan_in_lanes(parts: DataFrame, tasks: int, tolerance: float) -> list[DataF
                 "present",
             )
         )
-        together = _by_lane(moving, tasks).cogroup(_by_lane(curves, tasks))
-        state = together.applyInArrow(lambda own, curve: _step_lane(own, curve, tolerance), _PLANNED)
+        lanes = _by_lane(moving, tasks).cogroup(_by_lane(curves, tasks))
+        state = lanes.applyInArrow(lambda own, curve: _step_lane(own, curve, tolerance), _PLANNED)
 
 
 def _plan_month(parts: pa.Table, tolerance: float) -> pa.Table:
@@ -237,8 +237,8 @@ class _Lane:
         self.level = level + (can_give - can_take) / all_parts
 
     def as_table(self) -> pa.Table:
-        pairs = pa.StructArray.from_arrays([self.actual, self.energy], ["actual_kwh", "planned_kwh"])
+        both = pa.StructArray.from_arrays([self.actual, self.energy], ["actual_kwh", "planned_kwh"])
         table = self.parts.select(_PART_COLUMNS).append_column("first_interval", [self.first])
         for name in ("level", "squares", "is_settled"):
             table = table.append_column(name, [np.full(len(table), getattr(self, name))])
-        return table.append_column("quarters", pa.ListArray.from_arrays(self.offsets, pairs))
+        return table.append_column("quarters", pa.ListArray.from_arrays(self.offsets, both))

@@ -53,7 +53,8 @@ class History:
         """One site's log, for which only the copies that it lists are made, and those once."""
         log = SiteLog.recent_year(self.facts, f"site_{site_no:03d}", self.last_date)
         to_start, to_end = (
-            f"datediff(DATE '{day}', local_date) / {self.period_days}" for day in (log.start, log.end)
+            f"datediff(DATE '{day}', local_date) / {self.period_days}"
+            for day in (log.start, log.end)
         )
         first = f"int(greatest(ceil({to_start}), 0))"
         last = f"int(least(floor({to_end}), {self.periods - 1}))"
