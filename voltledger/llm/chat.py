@@ -4,8 +4,8 @@ A chat service logs the whole history with every request, so a conversation of t
 logged with two, four, six and eight. Each turn gets a rolling hash of all turns up to it. A
 conversation is a snapshot if its last hash occurs inside another one, and an anti join removes it.
 
-Only hashes are shuffled until the maximal conversations are known. The rolling hash is a running
-sum, so a conversation that is too long for one task is scanned in chunks.
+Only hashes are shuffled until the maximal conversations are known, and then their texts once. The
+rolling hash is a running sum, so a conversation that is too long for one task is scanned in chunks.
 """
 
 from __future__ import annotations
@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.columns import named
 from voltledger.llm.expressions import let, running_totals
+from voltledger.llm.rows import broadcast_if_few
 from voltledger.operators.ordered import OrderedGroups, count_before, sum_before
 from voltledger.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
 
-# The hash has four lanes of 32 bits, whose sums cannot overflow.
-_LANES = ("lane_0", "lane_1", "lane_2", "lane_3")
-_ORDER = ("turn", "content")
+# A turn's content is hashed to 128 bits, which also order the turns that share a number.
+_CONTENT = {half: f"xxhash64('{half}', {{0}}role, {{0}}text)" for half in ("high", "low")}
+_ORDER = ("turn", *_CONTENT)
+# The rolling hash sums these terms in four lanes of 32 bits, which cannot overflow.
+_TERMS = {f"lane_{n}": f"shiftright(xxhash64({n}, position, high, low), 32)" for n in range(4)}
+_BEFORE = f"struct({', '.join(_TERMS)})"
+_THROUGH = f"struct({', '.join(f'{lane} + {term} AS {lane}' for lane, term in _TERMS.items())})"
 
 
 @dataclass(frozen=True)
@@ -61,53 +66,69 @@ def format_conversations(
             text="coalesce(text, '')",
         ),
     )
-    turns = turns.withColumn("content", F.md5(F.concat(F.md5("role"), "text")))
-    digests = materialize(turns.select("conv_id", *_ORDER).distinct(), "turn-digests")
-    groups = OrderedGroups.sample(digests, ["conv_id"], _ORDER)
-    hashed = materialize(_prefix_hashes(digests, groups), "turn-prefixes")
-    maximal = materialize(_maximal(hashed), "maximal-conversations")
-    wanted = hashed.select("conv_id", *_ORDER, "position").join(maximal, "conv_id")
-    texts = turns.dropDuplicates(["conv_id", *_ORDER])
-    return _render(texts.join(wanted, ["conv_id", *_ORDER]), template, turns_per_part)
-
-
-def _prefix_hashes(digests: DataFrame, groups: OrderedGroups) -> DataFrame:
-    """Each turn's ``position``, and the hashes of the turns ``before`` it and ``through`` it."""
-    placed = groups.scan(groups.chunked(digests), position=count_before())
-    terms = {lane: f"shiftright(xxhash64('{lane}', position, content), 32)" for lane in _LANES}
-    rolled = groups.scan(placed, **{lane: sum_before(term) for lane, term in terms.items()})
-    through = ", ".join(f"{lane} + {term} AS {lane}" for lane, term in terms.items())
-    return rolled.select(
-        "conv_id",
-        *_ORDER,
-        "position",
-        *named(before=f"struct({', '.join(_LANES)})", through=f"struct({through})"),
+    turns = turns.select("*", *named(**{half: how.format("") for half, how in _CONTENT.items()}))
+    hashed = materialize(_prefix_hashes(turns.select("conv_id", *_ORDER)), "turn-prefixes")
+    is_long = f"n_turns > {turns_per_part}"
+    unusual = materialize(_copies(hashed).where(f"n_copies != 1 OR {is_long}"), "conversations")
+
+    set_aside = broadcast_if_few(unusual.where(f"n_copies = 0 OR {is_long}"))
+    parted = turns.join(set_aside, "conv_id", "left_anti").selectExpr("*", "0L AS part")
+    if not (long := unusual.where(f"n_copies > 0 AND {is_long}")).isEmpty():
+        parts = hashed.join(broadcast_if_few(long), "conv_id", "left_semi").selectExpr(
+            "conv_id", *_ORDER, f"position DIV {turns_per_part} AS part"
+        )
+        of_long = turns.join(broadcast_if_few(long), "conv_id", "left_semi")
+        parted = parted.unionByName(of_long.join(parts, ["conv_id", *_ORDER]))
+    repeated = broadcast_if_few(unusual.where("n_copies > 1").select("conv_id", "n_copies"))
+    return (
+        _render(parted, template)
+        .join(repeated, "conv_id", "left")
+        .fillna(1, ["n_copies"])
+        .select("conv_id", "part", "n_turns", "n_copies", "text", "loss_spans")
     )
 
 
-def _maximal(hashed: DataFrame) -> DataFrame:
-    whole = hashed.groupBy("conv_id").agg(*named(prefix="max_by(through, position)"))
-    distinct = whole.groupBy("prefix").agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
-    continued = hashed.where("position > 0").selectExpr("before AS prefix").distinct()
-    return distinct.join(continued, "prefix", "left_anti").select("conv_id", "n_copies")
+def _prefix_hashes(digests: DataFrame) -> DataFrame:
+    """Each distinct turn's ``position``, and the lanes of the hash of the turns before it."""
+    groups = OrderedGroups.sample(digests, ["conv_id"], _ORDER)
+    placed = groups.scan(groups.chunked(digests.distinct()), position=count_before())
+    rolled = groups.scan(placed, **{lane: sum_before(term) for lane, term in _TERMS.items()})
+    return rolled.select(*digests.columns, "position", *_TERMS)
 
 
-def _render(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    head = F.concat(F.lit(template.opening), "role", F.lit(template.separator))
-    turn = F.struct(
-        "position",
-        F.concat(head, "text", F.lit(template.closing)).alias("text"),
-        F.length(head).alias("head_chars"),
-        F.col("role").isin(*template.trained_roles).alias("trained"),
+def _copies(hashed: DataFrame) -> DataFrame:
+    """Each conversation's ``n_turns``, and the ``n_copies`` that it stands for; 0 if it goes."""
+    whole = hashed.groupBy("conv_id").agg(
+        *named(prefix=f"max_by({_THROUGH}, position)", n_turns="count(*)")
     )
-    parts = turns.groupBy("conv_id", *named(part=f"position DIV {turns_per_part}"), "n_copies")
-    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        "n_copies",
-        F.array_join("turns.text", "").alias("text"),
-        _loss_spans(F.col("turns")).alias("loss_spans"),
+    distinct = whole.groupBy("prefix").agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
+    continued = hashed.where("position > 0").select(*named(prefix=_BEFORE)).distinct()
+    maximal = distinct.join(continued, "prefix", "left_anti").drop("prefix")
+    return whole.drop("prefix").join(maximal, "conv_id", "left").fillna(0, ["n_copies"])
+
+
+def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    def rendered(turn: Column) -> Column:
+        head = F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
+        return F.struct(
+            F.concat(head, turn["text"], F.lit(template.closing)).alias("text"),
+            F.length(head).alias("head_chars"),
+            turn["role"].isin(*template.trained_roles).alias("trained"),
+        )
+
+    content = ", ".join(how.format("one.") for how in _CONTENT.values())
+    in_order = f"sort_array(transform(said, one -> struct(one.turn, {content}, one AS said))).said"
+    return (
+        turns.groupBy("conv_id", "part")
+        .agg(*named(said="collect_set(struct(turn, role, text))"))
+        .select("conv_id", "part", F.transform(F.expr(in_order), rendered).alias("turns"))
+        .select(
+            "conv_id",
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.array_join("turns.text", "").alias("text"),
+            _loss_spans(F.col("turns")).alias("loss_spans"),
+        )
     )
 
 
