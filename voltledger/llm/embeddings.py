@@ -12,7 +12,6 @@ exactly, in three ways:
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -36,6 +35,7 @@ MIN_COSINE = 0.9
 
 _NO_HUB = 0
 _MIN_HUB_SAMPLE = 8
+_STRIP_ROWS = 128
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
 ship_with_tasks(__name__)
@@ -46,12 +46,13 @@ class ForestSettings:
     """Splits and hubs are fitted on at most ``sample_rows`` vectors; every vector is indexed.
 
     ``recall`` is the share found of pairs at exactly the least cosine; closer pairs are found more
-    often. A group that is compared at once has at most about twice ``block_rows`` vectors.
+    often. Larger leaves need fewer trees, and so less shuffling; they grow with the square root of
+    the table up to ``leaf_rows``. A task's group has at most about twice ``block_rows`` vectors.
     """
 
     recall: float = 0.99
-    leaf_rows: int = 384
-    block_rows: int = 1536
+    leaf_rows: int = 4096
+    block_rows: int = 8192
     sample_rows: int = 4096
     seed: int = 0
 
@@ -113,7 +114,7 @@ def _index(classes: DataFrame, min_cosine: float, settings: ForestSettings) -> D
             count,
             min_cosine,
             settings.recall,
-            settings.leaf_rows,
+            min(settings.leaf_rows, 12 * math.isqrt(count)),
             settings.seed,
         )
         fitted[dimension] = forest, hubs
@@ -189,26 +190,40 @@ def _compare(group: pa.Table, min_cosine: float) -> pa.Table:
     vectors = _matrix(group["embedding"].combine_chunks(), group["dimension"][0].as_py())
     hubs, copies = group["hub"].to_numpy(), group["copies"].to_numpy()
     low, high = (np.flatnonzero(group[side].to_numpy()) for side in ("is_low", "is_high"))
-    is_link = vectors[low] @ vectors[high].T >= min_cosine
-    is_link &= (hubs[low, None] != hubs[high]) | (hubs[high] == _NO_HUB)
-    one, other = np.nonzero(np.triu(is_link, 1) if np.array_equal(low, high) else is_link)
-    one, other = _first_meetings(group, low[one], high[other])
-    count = functools.partial(np.bincount, minlength=len(group))
-    links = (count(one, copies[other]) + count(other, copies[one])).astype(np.int64)
-    towards = group["key"].take(smallest_reachable(len(group), one, other))
-    return pa.table({"key": group["key"], "links": links, "towards": towards}).filter(links > 0)
-
-
-def _first_meetings(group: pa.Table, one: np.ndarray, other: np.ndarray) -> tuple:
-    """The pairs of rows that share no leaf before the group's own."""
-    rows = np.flatnonzero(np.bincount(np.concatenate([one, other])))
-    lists = group["leaves"].take(rows).combine_chunks()
-    leaves, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    is_earlier = leaves < group["leaf"][0].as_py()
-    earlier, columns = np.unique(leaves[is_earlier], return_inverse=True)
-    visited = np.zeros((len(rows), len(earlier)), np.float32)
-    visited[owners[is_earlier], columns] = 1
-    is_first = (visited @ visited.T)[np.searchsorted(rows, one), np.searchsorted(rows, other)] == 0
+    leaves, leaf = group["leaves"].combine_chunks(), group["leaf"][0].as_py()
+    is_one_block = np.array_equal(low, high)
+    links, root, columns = np.zeros(len(group), np.int64), np.arange(len(group)), vectors[high].T
+    for start in range(0, len(low), _STRIP_ROWS):
+        strip, skipped = low[start : start + _STRIP_ROWS], start if is_one_block else 0
+        is_link = vectors[strip] @ columns[:, skipped:] >= min_cosine
+        one, other = np.nonzero(np.triu(is_link, 1) if is_one_block else is_link)
+        one, other = strip[one], high[other + skipped]
+        is_new = (hubs[one] != hubs[other]) | (hubs[one] == _NO_HUB)
+        if is_new.any():
+            one, other = _first_meetings(leaves, leaf, one[is_new], other[is_new])
+            np.add.at(links, one, copies[other])
+            np.add.at(links, other, copies[one])
+            root = smallest_reachable(len(group), root[one], root[other])[root]
+    found = pa.table({"key": group["key"], "links": links, "towards": group["key"].take(root)})
+    return found.filter(links > 0)
+
+
+def _first_meetings(lists: pa.ListArray, leaf: int, one: np.ndarray, other: np.ndarray) -> tuple:
+    """The pairs of rows whose ``lists`` of leaves share none before ``leaf``."""
+    rows = [np.flatnonzero(np.bincount(side)) for side in (one, other)]
+    earlier = np.intersect1d(*(lists.take(own).flatten().to_numpy() for own in rows))
+    earlier = earlier[earlier < leaf]
+
+    def visited(own: np.ndarray) -> np.ndarray:
+        chosen = lists.take(own)
+        leaves, owners = chosen.flatten().to_numpy(), chosen.value_parent_indices().to_numpy()
+        is_earlier = np.isin(leaves, earlier)
+        matrix = np.zeros((len(own), len(earlier)), np.float32)
+        matrix[owners[is_earlier], np.searchsorted(earlier, leaves[is_earlier])] = 1
+        return matrix
+
+    shared = visited(rows[0]) @ visited(rows[1]).T
+    is_first = shared[np.searchsorted(rows[0], one), np.searchsorted(rows[1], other)] == 0
     return one[is_first], other[is_first]
 
 
