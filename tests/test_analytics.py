@@ -15,7 +15,7 @@ from tests.support import (
     utc,
     write_tables,
 )
-from voltledger.analytics import accounts, occupancy, queries, roaming
+from voltledger.analytics import accounts, occupancy, queries, roaming, stations
 from voltledger.marts.facts import with_facts
 from voltledger.sources.tables import SESSIONS
 
@@ -85,6 +85,24 @@ def test_two_fleets_at_every_site_need_no_pairs_of_sites(spark):
     assert [tuple(row) for row in groups.collect()] == [("0", sites, 2 * sites, sites - 1)]
 
 
+def test_unrelated_fleets_link_the_same_sites_in_any_blocks(spark, tmp_path):
+    chance = random.Random(6)
+    rows = [
+        session(f"{fleet}@{site}", site=f"site {site}", user_id=str(fleet))
+        for fleet in range(16)
+        for site in chance.sample(range(400), 40)
+    ]
+    folder = write_tables(tmp_path, stored_sessions=rows)
+    groups = roaming.roaming_groups(SESSIONS.read(spark, folder), block_visits=100)
+    assert_same_rows(groups, expected(folder, "site_roaming_groups"))
+
+
+def test_overlaps_are_the_same_in_lanes(spark, awkward_tables):
+    facts = with_facts(SESSIONS.read(spark, awkward_tables))
+    found = stations.station_overlaps(facts, arrivals_per_lane=1)
+    assert_same_rows(found, expected(awkward_tables, "station_overlaps"))
+
+
 def test_neither_midnight_nor_a_handover_breaks_a_full_spell(spark):
     rows = [
         session("long", "2024-02-05 20:00", hours=30, charging=29),

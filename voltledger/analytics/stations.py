@@ -28,11 +28,12 @@ BY_ARRIVAL = ("arrival", "session_id")
 _OVERLAP_CELL_SECONDS = 4 * HOUR_SECONDS
 
 
-def station_overlaps(facts: DataFrame) -> DataFrame:
+def station_overlaps(facts: DataFrame, arrivals_per_lane: int = 1000) -> DataFrame:
     """The pairs of sessions that claim one station at the same time.
 
     The later session of a pair arrives during the earlier one, so they are joined on the station
     and the time cell of that arrival. Each pair is found once, and sessions far apart never meet.
+    The arrivals of a crowded cell are dealt out to lanes, each of which meets all its stays.
     """
     sessions = stays(facts)
     earlier = sessions.selectExpr(
@@ -45,8 +46,17 @@ def station_overlaps(facts: DataFrame) -> DataFrame:
         "struct(arrival, session_id, departure) AS later",
         f"{floor_div('arrival', _OVERLAP_CELL_SECONDS)} AS cell",
     )
+    cell = ["station_id", "cell"]
+    sizes = later.groupBy(*cell).agg(*named(lanes=f"ceil(count(*) / {arrivals_per_lane})"))
+    crowded = materialize(sizes.where("lanes > 1"), "crowded")
+    earlier = attach(earlier, crowded, cell, "earlier", "left").selectExpr(
+        "*", "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane"
+    )
+    later = attach(later, crowded, cell, "later", "left").selectExpr(
+        "*", "pmod(xxhash64(later), coalesce(lanes, 1)) AS lane"
+    )
     return (
-        earlier.join(later, ["station_id", "cell"])
+        earlier.join(later, [*cell, "lane"])
         .where("later.arrival < earlier.departure AND earlier < later")
         .selectExpr(
             "earlier.session_id AS first_session_id",
