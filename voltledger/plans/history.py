@@ -11,6 +11,8 @@ from voltledger.concurrency import run_together
 from voltledger.errors import JobFailed
 from voltledger.functions.clock import DAY_SECONDS, seconds_between, utc_midnight
 from voltledger.functions.columns import named, text_literal
+from voltledger.marts.facts import session_facts
+from voltledger.operators.sizing import use_all_cores
 from voltledger.serving.session_log import (
     DEFAULT_PAGE_SIZE,
     NEWEST_FIRST,
@@ -108,6 +110,11 @@ def replicate(facts: DataFrame, sites: int = 20, years: int = 10) -> History:
     )
 
 
+def replicate_sessions(sessions: DataFrame, sites: int = 20, years: int = 10) -> History:
+    """``replicate`` for a session table, which may be too small to keep all cores copying."""
+    return replicate(session_facts(use_all_cores(sessions, "connection_time")), sites, years)
+
+
 @dataclass(frozen=True)
 class SiteLog:
     """One site's rows of a history between two local dates, both included, newest first."""

@@ -19,7 +19,6 @@ from voltledger.functions.numbers import round_half_up
 from voltledger.ingest.pages import FILE_KEY, assemble_downloads
 from voltledger.ingest.validation import classify_lines, quarantine_table, rejected_lines
 from voltledger.marts.catalog import DAILY, LOAD, UTILIZATION, Marts, Model, StoredMarts
-from voltledger.operators.sizing import use_all_cores
 from voltledger.plans import build, history, ingestion, landing, publish, report
 from voltledger.plans.incremental import AppliedBatch, IncrementalTables
 from voltledger.plans.ingestion import RawInput
@@ -155,8 +154,7 @@ def replicate_history(
     spark: SparkSession, folder: str, out: str | None = None, sites: int = 2, years: int = 3
 ) -> DataFrame:
     """Grow the session facts over more sites and years, and return the written table."""
-    sessions = use_all_cores(SESSIONS.read(spark, folder), "connection_time")
-    enlarged = history.replicate(Marts.of(sessions).facts, sites, years)
+    enlarged = history.replicate_sessions(SESSIONS.read(spark, folder), sites, years)
     written = enlarged.write(_warehouse(spark, out).tables(history.HISTORY), Layout())
     return written.read(history.HISTORY)
 
@@ -165,7 +163,7 @@ def history_page(
     spark: SparkSession, folder: str, sites: int = 2, years: int = 3, page_no: int = 5
 ) -> DataFrame:
     """A page of the last site's recent year in the enlarged history, fetched in two ways."""
-    enlarged = history.replicate(Marts.from_tables(spark, folder).facts, sites, years)
+    enlarged = history.replicate_sessions(SESSIONS.read(spark, folder), sites, years)
     return enlarged.recent_year(site_no=sites).verified_page(page_no)
 
 
