@@ -8,7 +8,15 @@ from voltledger.llm import chat, embeddings, language_model, packing, pii, simha
 from voltledger.llm.decontamination import PositionalIndex, find_contamination
 from voltledger.llm.licenses import LicenseClassifier, training_paragraphs
 from voltledger.llm.quality import CLEAN, QualityClassifier, grades_from_flags
-from voltledger.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from voltledger.llm.tables import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LABELS,
+    PAGES,
+    read_documents,
+)
 from voltledger.llm.tokens import tokenizer_definition
 from voltledger.sources.scratch import scratch_path
 
@@ -50,18 +58,18 @@ def archived_pages(spark: SparkSession, folder: str, out: str | None = None) ->
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a hidden Markov model of nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return language_model.score_texts(DOCUMENTS.read(spark, folder), held_out)
+    return language_model.score_texts(read_documents(spark, folder), held_out)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families that each document's paragraphs state."""
-    docs = DOCUMENTS.read(spark, folder)
+    docs = read_documents(spark, folder)
     return LicenseClassifier.train(training_paragraphs(docs)).scan(docs)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark items, and how many more it nearly repeats."""
-    index = PositionalIndex.build(DOCUMENTS.read(spark, folder))
+    index = PositionalIndex.build(read_documents(spark, folder))
     return find_contamination(index, BENCHMARK.read(spark, folder), slop=1).select(
         "doc_id",
         "n_words",
@@ -103,7 +111,7 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
-    return simhash.find_near_duplicates(DOCUMENTS.read(spark, folder)).selectExpr(
+    return simhash.find_near_duplicates(read_documents(spark, folder)).selectExpr(
         "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
     )
 
@@ -115,7 +123,7 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected grade, and whether it is likely enough to be clean."""
-    docs = DOCUMENTS.read(spark, folder)
+    docs = read_documents(spark, folder)
     ratings = grades_from_flags(LABELS.read(spark, folder))
     return QualityClassifier.train(docs, ratings).grade(docs, CLEAN)
 
@@ -131,7 +139,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
-    return pii.find_personal_data(DOCUMENTS.read(spark, folder)).select(
+    return pii.find_personal_data(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in core),
         F.sha2(listed(of_kinds(*core)), 256).alias("base_sha256"),

@@ -1,5 +1,8 @@
 """The corpus tables and their declared schemas."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from voltledger.operators.sizing import use_all_cores
 from voltledger.sources.tables import InputTable
 
 DOCUMENTS = InputTable(
@@ -21,3 +24,8 @@ EMBEDDINGS = InputTable(
 CONVERSATIONS = InputTable(
     "conversations", {"conv_id": "BIGINT", "turn": "BIGINT", "role": "STRING", "text": "STRING"}
 )
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, in at least one partition per core."""
+    return use_all_cores(DOCUMENTS.read(spark, folder), "doc_id")
