@@ -20,7 +20,7 @@ from voltledger.llm.pii import mask_personal_data
 from voltledger.llm.quality import CLEAN, QualityClassifier, grades_from_flags
 from voltledger.llm.queries import pack_documents
 from voltledger.llm.simhash import drop_near_duplicates
-from voltledger.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from voltledger.llm.tables import BENCHMARK, LABELS, read_documents
 from voltledger.session import open_session
 from voltledger.sources.scratch import materialize, temporary_scratch
 
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the documents that pass every stage."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
