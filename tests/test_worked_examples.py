@@ -597,6 +597,10 @@ def test_every_request_gets_its_response_from_the_published_tables(spark, networ
     assert json.loads(alone.body) == [older[0] | {"request_id": 0}]
     scans = [line for line in "\n".join(plans_run).splitlines() if "fct_charging" in line]
     assert scans and all("= harbour)], PushedFilters" in line for line in scans)
+    assert all("EqualTo(station_id,H-1)" in line for line in scans)
+    for endpoint, problem in (("sessions", "bad_limit"), ("other", "unknown_endpoint")):
+        (refused,) = respond_to_one(published, endpoint, "mill", page_limit="0").collect()
+        assert (refused.problem, refused.body) == (problem, None)
 
 
 def test_restated_tables_equal_a_fresh_ingest_and_a_repeat_changes_nothing(spark, tmp_path):
