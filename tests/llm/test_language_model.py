@@ -19,7 +19,7 @@ MODEL = hmm.HiddenMarkovModel(
     _DRAW.dirichlet([1] * 3), _DRAW.dirichlet([1] * 3, 3), _DRAW.dirichlet([1] * 4, 3).T
 )
 SEQUENCES = [[2], [0, 1, 3, 3, 1], [1, 1], [3, 0, 2, 2, 0], [0, 2, 1]]
-SMALL = ModelSettings(states=2, passes=2, symbols=4, min_count=2, head_words=8)
+SMALL = ModelSettings(states=2, min_gain=0.02, symbols=4, min_count=2, head_words=8)
 
 
 def paths(symbols):
@@ -69,7 +69,9 @@ def test_expected_counts_are_summed_across_partitions(spark):
             np.add.at(emissions, (symbols, path), chance / whole)
             for move in itertools.pairwise(path):
                 moves[move] += chance / whole
-    found = MODEL.expected_counts(as_table(spark, SEQUENCES))
+    likelihood, *found = MODEL.expected_counts(as_table(spark, SEQUENCES))
+    wholes = (sum(chance for _, chance in paths(symbols)) for symbols in SEQUENCES)
+    assert likelihood == pytest.approx(math.log10(math.prod(wholes)))
     for counts, wanted in zip(found, (starts, moves, emissions)):
         np.testing.assert_allclose(counts, wanted)
 

@@ -20,6 +20,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         for start, stop in itertools.pairwise([0, *cuts, len(batch)]):
             if start < stop:
                 yield batch.slice(start, stop - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the executor, since Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def boundaries(lengths: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ RUN_SYMBOLS = 1024
 # Each state starts with this many emissions, spread like the symbols' overall shares.
 PRIOR_EMISSIONS = 100.0
 
-_SYMBOLS_AT_ONCE = 1 << 19
+_SYMBOLS_AT_ONCE = 1 << 18
 
 ship_with_tasks(__name__)
 
@@ -41,12 +41,13 @@ class HiddenMarkovModel:
 
     @classmethod
     def fit(
-        cls, sequences: DataFrame, shares: np.ndarray, states: int, passes: int, seed: int = 0
+        cls, sequences: DataFrame, shares: np.ndarray, states: int, min_gain: float, seed: int = 0
     ) -> HiddenMarkovModel:
         """Train on the column ``symbols`` of a stored table, given every symbol's positive share.
 
         The first model has lasting states with random tastes. Symbols that occur near each other,
-        such as the words of one language, then gather in a state within few passes.
+        such as the words of one language, then gather in a state within few passes. Training ends
+        when a pass adds less than ``min_gain`` to the log10 likelihood per symbol.
         """
         tastes = np.random.default_rng(seed).gamma(0.1, size=(len(shares), states)) + 1e-3
         model = cls(
@@ -54,23 +55,29 @@ class HiddenMarkovModel:
             0.95 * np.eye(states) + 0.05 / states,
             _normalized(shares[:, None] * _normalized(tastes, axis=1), axis=0),
         )
-        for _ in range(passes):
-            starts, moves, emissions = model.expected_counts(sequences)
+        before = -np.inf
+        while True:
+            likelihood, starts, moves, emissions = model.expected_counts(sequences)
             model = cls(
                 _normalized(starts + 1, axis=0),
                 _normalized(moves + 1, axis=1),
                 _normalized(emissions + PRIOR_EMISSIONS * shares[:, None], axis=0),
             )
-        return model
+            if not likelihood - before > min_gain * emissions.sum():
+                return model
+            before = likelihood
 
-    def expected_counts(self, sequences: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The expected starts, transitions and emissions, summed over all sequences."""
+    def expected_counts(self, sequences: DataFrame) -> tuple:
+        """The log10 likelihood and expected starts, transitions and emissions of all sequences.
+
+        They are shuffled as the lines of one matrix with a column per state.
+        """
         states = len(self.initial)
         columns = [f"state_{state}" for state in range(states)]
         schema = ", ".join(["line BIGINT", *(f"{column} DOUBLE" for column in columns)])
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((1 + states + len(self.emission), states))
+            counts = np.zeros((2 + states + len(self.emission), states))
             for batch in slices(batches, "symbols", 2 * _SYMBOLS_AT_ONCE):
                 symbols, lengths = unpack_runs(batch["symbols"], SYMBOL_TYPE)
                 counts += np.vstack(self._forward_backward(symbols, _in_runs(lengths)))
@@ -79,9 +86,9 @@ class HiddenMarkovModel:
 
         sums = sequences.select("symbols").mapInArrow(count, schema).groupBy("line").sum(*columns)
         lines, *by_state = (column.to_numpy() for column in sums.toArrow().columns)
-        totals = np.zeros((1 + states + len(self.emission), states))
+        totals = np.zeros((2 + states + len(self.emission), states))
         totals[lines] = np.column_stack(by_state)
-        return totals[0], totals[1 : 1 + states], totals[1 + states :]
+        return totals[0, 0], totals[1], totals[2 : 2 + states], totals[2 + states :]
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact likelihood of sequences that lie end to end, by the scaled forward recursion.
@@ -111,8 +118,10 @@ class HiddenMarkovModel:
         order, steps = _by_time(lengths)
         symbols = symbols[order].astype(np.intp)
         posterior = np.empty((len(symbols), len(self.initial)))
-        for step, filtered, _ in self._forward(symbols, steps):
+        likelihood = np.zeros_like(self.initial)
+        for step, filtered, scale in self._forward(symbols, steps):
             posterior[step] = filtered
+            likelihood[0] += np.log10(scale).sum()
         moves = np.zeros_like(self.transition)
         for later, step in itertools.pairwise(reversed(steps)):
             continuing = posterior[step][: later.stop - later.start]
@@ -121,7 +130,7 @@ class HiddenMarkovModel:
             continuing *= surprise @ self.transition.T
         emissions = [np.bincount(symbols, state, len(self.emission)) for state in posterior.T]
         starts = posterior[: np.count_nonzero(lengths)].sum(axis=0)
-        return starts, moves * self.transition, np.column_stack(emissions)
+        return likelihood, starts, moves * self.transition, np.column_stack(emissions)
 
 
 def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:

@@ -27,8 +27,8 @@ from voltledger.tasks import ship_with_tasks
 SMOOTHING = 0.1
 END, RARE, FIRST_WORD = range(3)
 
-_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
-_WORDS_HELD = 1_000_000
+_TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
+_WORDS_HELD = 400_000
 _ENCODED = (
     "doc_id BIGINT, held_out BOOLEAN, symbols BINARY, n_tokens BIGINT, n_rare BIGINT, "
     "n_head BIGINT, head_evidence DOUBLE, rare_evidence DOUBLE, tail ARRAY<STRING>"
@@ -41,11 +41,12 @@ ship_with_tasks(__name__)
 class ModelSettings:
     """Up to ``symbols`` words seen ``min_count`` times get emission probabilities of their own.
 
+    Training ends when a pass gains less than ``min_gain`` in log10 probability per token.
     ``head_words`` only sets how much of the vocabulary is sent to the tasks, and changes no score.
     """
 
     states: int = 8
-    passes: int = 5
+    min_gain: float = 0.005
     symbols: int = 30_000
     min_count: int = 3
     head_words: int = 250_000
@@ -127,7 +128,7 @@ def score_texts(
     encoded = encode(texts, vocabulary)
     counts = vocabulary.symbol_counts
     model = HiddenMarkovModel.fit(
-        encoded.where("NOT held_out"), counts / counts.sum(), settings.states, settings.passes
+        encoded.where("NOT held_out"), counts / counts.sum(), settings.states, settings.min_gain
     )
     return _scores(encoded, vocabulary, model)
 
