@@ -73,17 +73,21 @@ class Vocabulary:
         partial = texts.select("text").mapInArrow(_count_words, "word STRING, seen BIGINT")
         table = materialize(partial.groupBy("word").agg(*named(seen="sum(seen)")), "vocabulary")
         # No word is empty, so the empty word can stand for the ends of texts.
-        spectrum = table.groupBy(*named(is_end="word = ''"), "seen").count().collect()
-        by_count = sorted(((seen, n) for is_end, seen, n in spectrum if not is_end), reverse=True)
-        head = table.where(f"word != '' AND seen > {_cut_off(by_count, settings.head_words)}")
+        words = table.where("word != ''")
+        totals = named(
+            texts="coalesce(sum(seen) FILTER (WHERE word = ''), 0)",
+            words="coalesce(sum(seen) FILTER (WHERE word != ''), 0)",
+            distinct_words="count_if(word != '')",
+        )
+        spectrum = words.groupBy("seen").count().orderBy(F.desc("seen"))
+        by_count = spectrum.limit(settings.head_words + 1).collect()
+        head = words.where(F.col("seen") > _cut_off(by_count, settings.head_words))
         head = head.toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
         counts = head["seen"].to_numpy()
         too_rare = max(settings.min_count - 1, _cut_off(by_count, settings.symbols))
         return cls(
             table,
-            texts=sum(seen for is_end, seen, _ in spectrum if is_end),
-            words=sum(seen * n for seen, n in by_count),
-            distinct_words=sum(n for _, n in by_count),
+            **table.agg(*totals).first().asDict(),
             head=head["word"].combine_chunks(),
             head_counts=counts,
             symbols=int((counts > too_rare).sum()),
@@ -117,7 +121,8 @@ def score_texts(
     and ``score`` by the hidden Markov model, with its ``perplexity`` per token.
 
     A null text is empty, and so is just its end. Repeated rows are each trained on and scored. A
-    null ``held_out`` means training. Without training rows every token is unknown.
+    null ``held_out`` means training. Without training rows every token is unknown, and no rows give
+    no rows. A text of any length is scored exactly, and further columns are ignored.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),

@@ -21,6 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.errors import VoltledgerError
 from voltledger.functions.columns import named
 from voltledger.llm import license_texts
 from voltledger.llm.expressions import let
@@ -31,11 +32,13 @@ UNKNOWN = "unknown"
 PARAGRAPH_BREAK = "\n"
 MIN_SIMILARITY = 0.8
 
+# The bounds of the training sample. Scanning has none.
 BACKGROUND_ROWS = 1500
+BACKGROUND_CHARS = 2000
 MAX_NGRAMS = 4096
 # An n-gram that more than this share of ordinary paragraphs has is no evidence of a licence.
 MAX_BACKGROUND_SHARE = 0.05
-_MAX_BACKGROUND_CHARS = 2000
+_MAX_STEPS = 1000
 _LABELLED = "STRUCT<family: STRING, text: STRING>"
 _TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 _UNKNOWN_SHIFTS = tuple(step / 2 for step in range(-6, 7))
@@ -67,7 +70,7 @@ def training_paragraphs(docs: DataFrame, background_rows: int = BACKGROUND_ROWS)
 
     Notices are written from the public licence wording, alone and amid the corpus's own prose. The
     unknown class has look-alikes and a paragraph each from at most ``background_rows`` documents,
-    leaving out those that hold a template.
+    leaving out those that hold a template or are longer than ``BACKGROUND_CHARS``.
     """
     notices = [
         (family, form.format(name))
@@ -120,12 +123,14 @@ class LicenseClassifier:
         examples = examples.withColumn("label", label.cast("int"))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features")
         fitted = LogisticRegression(
-            family="multinomial", regParam=1e-4, standardization=False, tol=1e-4, maxIter=200
+            family="multinomial", regParam=1e-4, standardization=False, tol=1e-4, maxIter=_MAX_STEPS
         ).fit(
             vectorizer.transform(examples.where("NOT held_out")).withMetadata(
                 "label", {"ml_attr": {"type": "nominal", "num_vals": len(families)}}
             )
         )
+        if fitted.summary.totalIterations >= _MAX_STEPS:
+            raise VoltledgerError(f"the regression has not converged after {_MAX_STEPS} steps")
         weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
         model = cls(families, weights, fitted.interceptVector.toArray().tolist())
         return model._calibrated(examples.where("held_out"))
@@ -144,7 +149,8 @@ class LicenseClassifier:
         the n-grams of one of the family's ``templates`` that it holds) and ``confirmed``. Besides
         these, a row has ``doc_id``, ``n_paragraphs``, the confirmed ``families``, and as
         ``license`` the likeliest of them, the later on a tie, or "unknown". A null or empty text is
-        one empty paragraph, and a long one is read to its end.
+        one empty paragraph, and a long one is read to its end. No rows give no rows, and further
+        columns are ignored.
         """
         paragraphs = F.split(F.coalesce("text", F.lit("")), paragraph_break)
 
@@ -245,7 +251,7 @@ def _background(docs: DataFrame, rows: int) -> list[str]:
     )
     chosen = sampled.select(F.explode(F.array(paragraph)).alias("text"))
     similarity = let(ngrams(F.col("text")), lambda found: template_similarity(found, TEMPLATES))
-    is_usable = (F.length("text") <= _MAX_BACKGROUND_CHARS) & (similarity < MIN_SIMILARITY)
+    is_usable = (F.length("text") <= BACKGROUND_CHARS) & (similarity < MIN_SIMILARITY)
     return [text for (text,) in chosen.where(is_usable).collect()]
 
 
