@@ -57,6 +57,8 @@ def format_conversations(
     numbers. Of equal ones the smallest id stays. A repeated row counts once; different turns of one
     number are ordered by their hash, and turns without a number come last. A null role is
     "unknown", a null text is empty, and rows without a ``conv_id`` belong to no conversation.
+    Texts of any length are compared and rendered whole.
+    No rows give no rows, and further columns are ignored.
     """
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",

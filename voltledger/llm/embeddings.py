@@ -68,6 +68,7 @@ def find_similar_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths. Repeated rows are copies of each other. A row without an id
     is linked like any other, and names no component.
+    No rows give no rows, and further columns are ignored.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")

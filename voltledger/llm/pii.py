@@ -194,6 +194,7 @@ def find_personal_data(
     """``doc_id`` and ``spans`` for every row of ``doc_id`` and ``text``, repeated ones included.
 
     A null or empty text has no spans, and a text of any length is searched to its end.
+    No rows give no rows, and further columns are ignored.
     """
     return docs.select("doc_id", spans_in(F.col("text"), recognizers, min_score).alias("spans"))
 

@@ -48,7 +48,8 @@ def find_near_duplicates(
     Returns ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``, the smallest id that
     links reach, for every row, repeated ones included. Null and empty texts are copies of each
     other. A row without an id is linked like any other, and names no component. Equal fingerprints
-    are searched once, so a group of copies costs no pairs.
+    are searched once, so a group of copies costs no pairs. Texts of any length count whole.
+    No rows give no rows, and further columns are ignored.
     """
     key = fingerprint(F.col("text"), shingle_words).alias("key")
     prints = materialize(docs.select("doc_id", text_hash(), key), "fingerprints")

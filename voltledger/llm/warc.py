@@ -3,6 +3,7 @@
 The executors stream the files. A record that is whole is decoded by the task that reads it. Only
 segments are shuffled: they are grouped by the id of their first record, ordered by their numbers,
 held against the total length that the last one states, and then decoded like any other record.
+Repeated segments are merged before the shuffle, so a group is never larger than its one record.
 """
 
 from __future__ import annotations
@@ -86,7 +87,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the largest id is the response
     and the others are revisits of it. Rows that tie for it are all responses, and a null id is the
-    smallest. Null html is an empty payload; a null url or id leaves its header out.
+    smallest. Null html is an empty payload; a null url or id leaves its header out. A long
+    payload is split into segments. No rows give an empty folder, and further columns are ignored.
 
     Every task writes files of fixed names and renames them when they are complete, so a repeated
     task replaces its earlier attempt. Each record is a gzip member of its own.
