@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -204,26 +205,64 @@ def test_full_rebuild_agrees_with_its_stages_in_sql(spark, request, tmp_path, ta
     assert (tmp_path / "report").exists() == reported
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-def test_daily_refresh_agrees_with_its_stages_in_sql(spark, request, tmp_path, tables):
-    folder = request.getfixturevalue(tables)
-    outcomes = expected(folder, "download_outcomes")
-    landed = "(FROM outcomes WHERE outcome = 'landed') USING (site, file_name)"
-    lines = run_sql(
+LANDED = "(FROM outcomes WHERE outcome = 'landed') USING (site, file_name)"
+
+
+def lines_after_landing(folder: str) -> pa.Table:
+    return run_sql(
         folder,
-        f"FROM raw_lines ANTI JOIN {landed} "
+        f"FROM raw_lines ANTI JOIN {LANDED} "
         "UNION ALL SELECT site, file_name, line_no, line FROM fetched",
-        outcomes=outcomes,
+        outcomes=expected(folder, "download_outcomes"),
         fetched=expected(folder, "landed_lines"),
     )
-    sessions = expected(folder, "kept_lines", raw_lines=lines)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
+def test_restating_lists_the_difference_between_two_ingests(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    wanted = run_sql(
+        folder,
+        """SELECT n.*, if(o.session_id IS NULL, 'inserted', 'updated') AS outcome,
+                  o.site AS previous_site, o.kwh_delivered AS previous_kwh
+           FROM (FROM later EXCEPT FROM earlier) n
+           LEFT JOIN earlier o ON o.session_id = n.session_id
+           UNION ALL
+           SELECT *, 'deleted', site, kwh_delivered
+           FROM earlier ANTI JOIN later USING (session_id)""",
+        earlier=expected(folder, "ingest_sessions"),
+        later=expected(folder, "ingest_sessions", raw_lines=lines_after_landing(folder)),
+    )
+    assert_same_rows(queries.restate_sessions(spark, folder), wanted)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
+def test_responses_hold_as_many_rows_as_the_answers_unless_a_check_fails(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    responses = queries.serve_published_marts(spark, folder).collect()
+    sessions = pq.read_table(f"{folder}/stored_sessions.parquet")
+    statuses = expected(folder, "api_request_status").to_pylist() * checks_pass(folder, sessions)
+    kinds = ("summaries", "daily", "load_profiles", "stations", "session_pages")
+    answers = [expected(folder, f"answer_{kind}") for kind in kinds]
+    items = Counter(one for rows in answers for one in rows["request_id"].to_pylist())
+    assert {row.request_id: (row.status, row.items or 0) for row in responses} == {
+        row["request_id"]: (row["status"], items[row["request_id"]]) for row in statuses
+    }
+    assert all(len(json.loads(row.body)) == row.items for row in responses if row.status == 200)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
+def test_daily_refresh_agrees_with_its_stages_in_sql(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    outcomes = expected(folder, "download_outcomes")
+    sessions = expected(folder, "kept_lines", raw_lines=lines_after_landing(folder))
     wanted = run_sql(
         folder,
         f"""SELECT site, timezone(timezone, connection_time)::DATE AS local_date,
                    count(*) AS sessions, count(download_id) AS fetched_sessions,
                    round(sum(kwh_delivered), 3) AS energy_kwh,
                    {checks_pass(folder, sessions)} AS reported
-            FROM kept LEFT JOIN {landed} GROUP BY site, local_date""",
+            FROM kept LEFT JOIN {LANDED} GROUP BY site, local_date""",
         outcomes=outcomes,
         kept=sessions,
     )

@@ -118,6 +118,7 @@ class Marts:
     def periods(self) -> DataFrame:
         """Each site's ``timezone``, ``first_date`` and ``last_date``, computed only once."""
         periods = materialize(site_periods(self.facts), "sites")
+        # From here on, the zones need no scan of their own either.
         self.zones = periods.select("site", "timezone")
         return periods
 
