@@ -32,13 +32,13 @@ def test_weights_and_thresholds_are_recovered():
     weights, thresholds = np.array([2, -1.5, 0, 0.7, 0]), np.array([-1, 0.5, 1, 3])
     present = draw.random((20_000, 5)) < 0.4
     grades = np.searchsorted(thresholds, present @ weights + draw.logistic(size=len(present)))
-    model = OrdinalModel.fit(present.nonzero()[1], present.sum(axis=1), grades, (5, 5), 1, 1)
-    np.testing.assert_allclose(model.weights, weights, atol=0.1)
+    model = OrdinalModel.fit([np.flatnonzero(row) for row in present], grades, 5, 1, 1)
+    np.testing.assert_allclose(np.bincount(model.features, model.weights, 5), weights, atol=0.1)
     np.testing.assert_allclose(model.thresholds, thresholds, atol=0.1)
 
 
 def test_thresholds_stay_ordered_when_grades_are_missing():
-    model = OrdinalModel.fit(np.zeros(50, int), np.ones(50, int), np.full(50, 3), (1, 4), 1, 1)
+    model = OrdinalModel.fit([np.array([0])] * 50, np.full(50, 3), 4, 1, 1)
     assert np.isfinite(model.thresholds).all() and (np.diff(model.thresholds) > 0).all()
     assert model.weights[0] > model.thresholds[-1]
 

@@ -13,59 +13,48 @@ from dataclasses import dataclass
 import numpy as np
 
 from voltledger.errors import VoltledgerError
-from voltledger.tasks import ship_with_tasks
 
 _FIRST_FEATURES = 200
-_ENTRIES_AT_ONCE = 1 << 20
 _MEMORY = 10
 _MAX_STEPS = 5000
 _TOLERANCE = 1e-3
 
-ship_with_tasks(__name__)
-
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """A weight per feature, and ascending thresholds: one fewer than there are grades."""
+    """The ``features`` that have ``weights``, and the ascending thresholds between the grades."""
 
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     @classmethod
     def fit(
-        cls,
-        features: np.ndarray,
-        lengths: np.ndarray,
-        grades: np.ndarray,
-        shape: tuple[int, int],
-        penalty: float,
-        min_rows: int,
+        cls, rows: list[np.ndarray], grades: np.ndarray, levels: int, penalty: float, min_rows: int
     ) -> OrdinalModel:
         """Maximize the likelihood less ``penalty`` times the weights' absolute sum.
 
-        ``features`` holds the rows' distinct feature numbers end to end, ``lengths`` of them for
-        each row. ``shape`` is the numbers of features and of grades. A feature of fewer than
-        ``min_rows`` rows gets no weight. Every grade is given one row without features, which keeps
-        the thresholds finite and apart when a grade has no rows.
+        Each of ``rows`` lists its distinct feature numbers, and has a grade below ``levels``. A
+        feature of fewer than ``min_rows`` rows gets no weight. Every grade is given one row without
+        features, which keeps the thresholds finite and apart when a grade has no rows.
 
-        Few features end up with a weight. So they are admitted in rounds, strongest gradient
+        Few features end up with a weight. So they are admitted in stages, strongest gradient
         first, until the penalty outweighs the gradient of all that still wait.
         """
-        width, levels = shape
-        cuts, weights = np.zeros(levels - 1), np.zeros(width)
-        owners = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+        features, rows = _renumbered(rows, min_rows)
         grades = np.concatenate([grades, np.arange(levels)])
-        is_waiting = _sum_by_feature(features, owners, np.ones(len(grades)), width) >= min_rows
-        is_admitted = np.zeros(width, bool)
+        cuts, weights = np.zeros(levels - 1), np.zeros(len(features))
+        is_admitted = np.zeros(len(features), bool)
         while True:
-            admitted, entries = np.flatnonzero(is_admitted), is_admitted[features]
-            rows = _Rows(owners[entries], np.searchsorted(admitted, features[entries]), grades)
-            cuts, weights[admitted], by_score = rows.refit(cuts, weights[admitted], penalty)
-            pull = np.abs(_sum_by_feature(features, owners, by_score, width))
-            if not len(wanted := np.flatnonzero(is_waiting & (pull > penalty))):
-                return cls(weights, _thresholds(cuts))
-            strongest = np.argsort(-pull[wanted], kind="stable")[: len(admitted) + _FIRST_FEATURES]
-            is_admitted[wanted[strongest]], is_waiting[wanted[strongest]] = True, False
+            matrix = _Rows.of(rows, is_admitted, grades)
+            cuts, weights[is_admitted], by_score = matrix.refit(cuts, weights[is_admitted], penalty)
+            gradient = np.zeros(len(features))
+            for row, slope in zip(rows, by_score):
+                gradient[row] += slope
+            if not len(wanted := np.flatnonzero(~is_admitted & (np.abs(gradient) > penalty))):
+                return cls(features[weights != 0], weights[weights != 0], _thresholds(cuts))
+            strongest = np.argsort(-np.abs(gradient[wanted]), kind="stable")
+            is_admitted[wanted[strongest[: is_admitted.sum() + _FIRST_FEATURES]]] = True
 
 
 @dataclass(frozen=True)
@@ -76,6 +65,12 @@ class _Rows:
     columns: np.ndarray
     grades: np.ndarray
 
+    @classmethod
+    def of(cls, rows: list[np.ndarray], is_admitted: np.ndarray, grades: np.ndarray) -> _Rows:
+        kept = [row[is_admitted[row]] for row in rows]
+        owners = np.arange(len(rows)).repeat([len(row) for row in kept])
+        return cls(owners, (np.cumsum(is_admitted) - 1)[np.concatenate(kept)], grades)
+
     def refit(self, cuts: np.ndarray, weights: np.ndarray, penalty: float) -> tuple:
         """The best cuts and weights, and the loss's gradient by each row's score at them."""
 
@@ -93,14 +88,14 @@ class _Rows:
         return best[: len(cuts)], best[len(cuts) :], evaluate(best)[1]
 
 
-def _sum_by_feature(
-    features: np.ndarray, owners: np.ndarray, by_row: np.ndarray, width: int
-) -> np.ndarray:
-    sums = np.zeros(width)
-    for start in range(0, len(features), _ENTRIES_AT_ONCE):
-        some = slice(start, start + _ENTRIES_AT_ONCE)
-        np.add.at(sums, features[some], by_row[owners[some]])
-    return sums
+def _renumbered(rows: list[np.ndarray], min_rows: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The features that enough rows have, and the rows as positions among these."""
+    seen = np.zeros(max(row.max(initial=0) for row in rows) + 1, np.int32)
+    for row in rows:
+        seen[row] += 1
+    features = np.flatnonzero(is_common := seen >= min_rows)
+    seen[features] = np.arange(len(features))
+    return features, [seen[row[is_common[row]]] for row in rows]
 
 
 def _thresholds(cuts: np.ndarray) -> np.ndarray:

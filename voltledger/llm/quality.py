@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.llm.batches import unpack_runs
 from voltledger.llm.ordinal import OrdinalModel
 from voltledger.llm.rows import bounded_sample
 from voltledger.sources.scratch import materialize
@@ -84,14 +83,13 @@ class QualityClassifier:
         if not len(examples):
             return cls(np.zeros(0, np.int64), np.zeros(0), np.full(settings.grades - 1, -np.inf))
         model = OrdinalModel.fit(
-            *unpack_runs(examples["features"].combine_chunks(), "<u4"),
+            [np.frombuffer(row.as_buffer(), "<u4") for row in examples["features"]],
             examples["grade"].to_numpy(),
-            (FEATURES, settings.grades),
+            settings.grades,
             settings.penalty,
             settings.min_feature_rows,
         )
-        features = np.flatnonzero(model.weights)
-        return cls(features, model.weights[features], model.thresholds)
+        return cls(model.features, model.weights, model.thresholds)
 
     def grade(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """Grade every row of ``doc_id`` and ``text``, repeated ones included, by its whole text.
