@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voltledger.functions.columns import named
-from voltledger.llm.batches import boundaries, slices
+from voltledger.llm.batches import boundaries, release_memory, slices
 from voltledger.llm.tokens import BatchEncoder
 from voltledger.tasks import ship_with_tasks
 
@@ -218,3 +218,4 @@ def _pack_partition(
     )
     while some := list(itertools.islice(rows, 1024)):
         yield pa.RecordBatch.from_pylist(some, _PIECES)
+    release_memory()
