@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.columns import named
 from voltledger.llm.rows import broadcast_if_few, match_documents, text_hash
+from voltledger.operators.joins import attach
 from voltledger.sources.scratch import materialize, scratch_path
 
 WINDOW_WORDS = 10
@@ -94,7 +95,7 @@ class PositionalIndex:
         )
         shortlist = broadcast_if_few(materialize(candidates.select("doc").distinct(), "shortlist"))
         terms = broadcast_if_few(slots.select("term"))
-        nearby = self.postings.join(shortlist, "doc", "left_semi").join(terms, "term", "left_semi")
+        nearby = self.postings.join(terms, "term", "left_semi").join(shortlist, "doc", "left_semi")
         return (
             probes.join(nearby, ["doc", "position", "term"], "left_semi")
             .groupBy("phrase", "doc", "start", "length")
@@ -111,7 +112,7 @@ class PositionalIndex:
         terms = broadcast_if_few(slots.select("term"))
         counts = self.postings.join(terms, "term", "left_semi").groupBy("term").count()
         by_count = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-        return slots.join(counts, "term", "left").select(
+        return attach(slots, counts, ["term"], "phrase", "left").select(
             *slots.columns, F.row_number().over(by_count).alias("rarity")
         )
 
