@@ -428,6 +428,15 @@ def test_merge_command_inserts_nothing_twice(command, tmp_path):
     assert outputs == [{"inserted": 1, "seen_again": 1}, {"inserted": 0, "seen_again": 2}]
 
 
+def test_restate_command_withdraws_and_adds_sessions_once(spark, command, tmp_path):
+    write_raw(tmp_path, "harbour", record("old"))
+    write_raw(tmp_path / "batch", "harbour", record("new"))
+    for run, wanted in enumerate([[("new", "inserted"), ("old", "deleted")], []]):
+        output = tmp_path / f"changes-{run}"
+        assert command("restate", tmp_path / "batch" / "raw", "--output", output)[0] == 0
+        assert rows_of(spark.read.parquet(str(output)), "session_id", "outcome") == wanted
+
+
 def test_every_way_of_paging_the_written_history_agrees(spark, small_tables, command, tmp_path):
     marts = Warehouse(spark, tmp_path).marts.replacement()
     marts.write(FACTS.name, Marts.from_tables(spark, small_tables).facts)
