@@ -44,7 +44,12 @@ def assert_counted(found, wanted):
     assert [row[5] for row in found] == pytest.approx([row[5] for row in wanted], rel=1e-9)
 
 
-def test_the_forward_recursion_sums_over_all_paths():
+@pytest.fixture(params=[1, 2, 3, hmm.RUN_SYMBOLS])
+def any_run_length(request, monkeypatch):
+    monkeypatch.setattr(hmm, "RUN_SYMBOLS", request.param)
+
+
+def test_the_forward_recursion_sums_over_all_paths(any_run_length):
     lengths = np.array([len(symbols) for symbols in SEQUENCES])
     wanted = [math.log10(sum(chance for _, chance in paths(symbols))) for symbols in SEQUENCES]
     assert MODEL.log10_likelihoods(np.concatenate(SEQUENCES), lengths) == pytest.approx(wanted)
@@ -60,7 +65,7 @@ def as_table(spark, sequences):
     return frame(spark, "symbols BINARY", [(np.array(s, "<u2").tobytes(),) for s in sequences])
 
 
-def test_expected_counts_are_summed_across_partitions(spark):
+def test_expected_counts_are_summed_across_partitions(spark, any_run_length):
     starts, moves, emissions = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))
     for symbols in SEQUENCES:
         whole = sum(chance for _, chance in paths(symbols))
@@ -76,10 +81,12 @@ def test_expected_counts_are_summed_across_partitions(spark):
         np.testing.assert_allclose(counts, wanted)
 
 
-def test_training_counts_every_symbol_of_long_sequences(spark):
+def test_training_counts_every_symbol_and_transition_of_long_sequences(spark):
     sequences = [np.arange(length) % 4 for length in (hmm.RUN_SYMBOLS, 5000)]
-    *_, emissions = MODEL.expected_counts(as_table(spark, sequences))
+    _, starts, moves, emissions = MODEL.expected_counts(as_table(spark, sequences))
     np.testing.assert_allclose(emissions.sum(axis=1), np.bincount(np.concatenate(sequences)))
+    assert starts.sum() == pytest.approx(2)
+    assert moves.sum() == pytest.approx(sum(len(symbols) - 1 for symbols in sequences))
 
 
 def test_odd_rows_are_counted_exactly_whatever_part_of_the_vocabulary_is_joined(spark):

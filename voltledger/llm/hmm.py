@@ -4,6 +4,10 @@ Every pass is one Spark job. The tasks run the forward-backward recursion over t
 expected counts are summed across them in a shuffle, and the new model is made from the sums, whose
 size is fixed by the numbers of symbols and states. Within a task, many sequences advance together
 so that each step is one matrix product.
+
+A long sequence advances as several runs side by side. Each run is first reduced to one transfer
+matrix, and these tell every run what precedes and follows it, so all results are those of the uncut
+sequence. See Hassan et al., "Temporal Parallelization of Inference in Hidden Markov Models" (2021).
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from voltledger.tasks import ship_with_tasks
 
 # Sequences are stored as binary values of this type.
 SYMBOL_TYPE = "<u2"
-# Training keeps a vector per symbol, so it takes longer sequences as consecutive runs of this many.
+# The length of a run, which changes only the cost.
 RUN_SYMBOLS = 1024
 # Each state starts with this many emissions, spread like the symbols' overall shares.
 PRIOR_EMISSIONS = 100.0
@@ -79,8 +83,8 @@ class HiddenMarkovModel:
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((2 + states + len(self.emission), states))
             for batch in slices(batches, "symbols", 2 * _SYMBOLS_AT_ONCE):
-                symbols, lengths = unpack_runs(batch["symbols"], SYMBOL_TYPE)
-                counts += np.vstack(self._forward_backward(symbols, _in_runs(lengths)))
+                runs = _Runs.of(*unpack_runs(batch["symbols"], SYMBOL_TYPE))
+                counts += np.vstack(self._forward_backward(runs))
             lines = np.flatnonzero(counts.any(axis=1))
             yield pa.record_batch([lines, *counts[lines].T], ["line", *columns])
 
@@ -96,58 +100,109 @@ class HiddenMarkovModel:
         Scaling the state vector to a sum of 1 at each step keeps it from underflowing, and the
         scales are the probabilities of each symbol given all earlier ones.
         """
-        order, steps = _by_time(lengths)
-        ordered, scales = symbols[order].astype(np.intp), np.empty(len(symbols))
-        for step, _, scale in self._forward(ordered, steps):
-            scales[step] = scale
-        owners = np.arange(len(lengths)).repeat(lengths)[order]
-        return np.bincount(owners, np.log10(scales), len(lengths))
-
-    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple]:
-        """At each time: the running sequences' state probabilities so far, and their scales."""
-        predicted, ones = self.initial[None], np.ones(len(self.initial))
-        for step in steps:
-            joint = self.emission.take(symbols[step], axis=0)
+        runs = _Runs.of(symbols, lengths)
+        entering, _ = self._messages(runs)
+        of_runs = np.zeros(len(runs.owners))
+        for _, _, scale in self._forward(runs, entering):
+            of_runs[: len(scale)] += np.log10(scale)
+        return np.bincount(runs.owners, of_runs, len(lengths))
+
+    def _messages(self, runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
+        """What each run has to know of the rest of its sequence.
+
+        These are the probabilities of its first state given all earlier symbols, and the relative
+        likelihood of all later symbols given the state after its last.
+        """
+        entering = np.tile(self.initial, (len(runs.owners), 1))
+        ahead = np.ones_like(entering)
+        if not len(runs.seams):
+            return entering, ahead
+        cut = np.unique(runs.seams)
+        transfers = dict(zip(cut, self._transfers(runs, cut)))
+        for earlier, later in runs.seams:
+            entering[later] = _normalized(entering[earlier] @ transfers[earlier], axis=0)
+        for earlier, later in runs.seams[::-1]:
+            ahead[earlier] = _normalized(transfers[later] @ ahead[later], axis=0)
+        return entering, ahead
+
+    def _transfers(self, runs: _Runs, chosen: np.ndarray) -> np.ndarray:
+        """Per chosen run, up to a factor: P(its symbols and the next state | its first state)."""
+        states = len(self.initial)
+        # Indexed by next state, first state and run, which makes each step one matrix product.
+        products = running = np.eye(states)[:, :, None].repeat(len(chosen), axis=2)
+        for step in runs.steps:
+            count = chosen.searchsorted(step.stop - step.start)
+            products[:, :, count : running.shape[2]] = running[:, :, count:]
+            running = running[:, :, :count]
+            emitted = self.emission.take(runs.symbols[step][chosen[:count]], axis=0).T
+            joint = running * (emitted / running.sum(axis=(0, 1)))[:, None]
+            running = (self.transition.T @ joint.reshape(states, -1)).reshape(joint.shape)
+        products[:, :, : running.shape[2]] = running
+        return products.T
+
+    def _forward(self, runs: _Runs, entering: np.ndarray) -> Iterator[tuple]:
+        """At each time: the unfinished runs' state probabilities so far, and their scales."""
+        predicted, ones = entering, np.ones(len(self.initial))
+        for step in runs.steps:
+            joint = self.emission.take(runs.symbols[step], axis=0)
             joint *= predicted[: len(joint)]
             scale = joint @ ones
             joint /= scale[:, None]
             predicted = joint @ self.transition
             yield step, joint, scale
 
-    def _forward_backward(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple:
-        order, steps = _by_time(lengths)
-        symbols = symbols[order].astype(np.intp)
-        posterior = np.empty((len(symbols), len(self.initial)))
+    def _forward_backward(self, runs: _Runs) -> tuple:
+        entering, ahead = self._messages(runs)
+        posterior = np.empty((len(runs.symbols), len(self.initial)))
         likelihood = np.zeros_like(self.initial)
-        for step, filtered, scale in self._forward(symbols, steps):
+        for step, filtered, scale in self._forward(runs, entering):
             posterior[step] = filtered
             likelihood[0] += np.log10(scale).sum()
-        moves = np.zeros_like(self.transition)
-        for later, step in itertools.pairwise(reversed(steps)):
-            continuing = posterior[step][: later.stop - later.start]
-            surprise = posterior[later] / (continuing @ self.transition)
+
+        # A run that is continued has full length, so it ends in the last step.
+        earlier, later = runs.seams.T
+        ends = earlier + (runs.steps[-1].start if runs.steps else 0)
+        surprise = ahead[earlier] / (ahead[earlier] * entering[later]).sum(axis=1, keepdims=True)
+        moves = posterior[ends].T @ surprise
+        posterior[ends] *= surprise @ self.transition.T
+        for after, step in itertools.pairwise(reversed(runs.steps)):
+            continuing = posterior[step][: after.stop - after.start]
+            surprise = posterior[after] / (continuing @ self.transition)
             moves += continuing.T @ surprise
             continuing *= surprise @ self.transition.T
-        emissions = [np.bincount(symbols, state, len(self.emission)) for state in posterior.T]
-        starts = posterior[: np.count_nonzero(lengths)].sum(axis=0)
+        emissions = [np.bincount(runs.symbols, state, len(self.emission)) for state in posterior.T]
+        starts = np.delete(posterior[: len(runs.owners)], later, axis=0).sum(axis=0)
         return likelihood, starts, moves * self.transition, np.column_stack(emissions)
 
 
-def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """An order of the symbols by time, longest sequence first, and the slice of each time in it."""
-    starts = boundaries(lengths)[np.argsort(-lengths, kind="stable")]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    edges = boundaries(running)
-    times = np.arange(len(running)).repeat(running)
-    order = starts[np.arange(len(times)) - edges[times]] + times
-    return order, list(itertools.starmap(slice, itertools.pairwise(edges.tolist())))
+@dataclass(frozen=True)
+class _Runs:
+    """Sequences cut into runs, which are numbered from the longest down.
+
+    ``symbols`` are ordered by their time within a run, and ``steps`` has the slice of each time.
+    ``owners`` names each run's sequence. ``seams`` pairs runs with their successors, in text order.
+    """
 
+    symbols: np.ndarray
+    steps: list[slice]
+    owners: np.ndarray
+    seams: np.ndarray
 
-def _in_runs(lengths: np.ndarray) -> np.ndarray:
-    counts = lengths // RUN_SYMBOLS + 1
-    runs = np.full(counts.sum(), RUN_SYMBOLS)
-    runs[np.cumsum(counts) - 1] = lengths % RUN_SYMBOLS
-    return runs
+    @classmethod
+    def of(cls, symbols: np.ndarray, lengths: np.ndarray) -> _Runs:
+        counts = -(-lengths // RUN_SYMBOLS)
+        owners = np.arange(len(lengths)).repeat(counts)
+        before = (np.arange(len(owners)) - boundaries(counts)[owners]) * RUN_SYMBOLS
+        sizes = np.minimum(lengths[owners] - before, RUN_SYMBOLS)
+        longest_first = np.argsort(-sizes, kind="stable")
+        seams = np.argsort(longest_first)[np.flatnonzero(before)[:, None] + [-1, 0]]
+
+        running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+        edges = boundaries(running)
+        times = np.arange(len(running)).repeat(running)
+        order = boundaries(sizes)[longest_first][np.arange(len(times)) - edges[times]] + times
+        steps = list(itertools.starmap(slice, itertools.pairwise(edges.tolist())))
+        return cls(symbols[order].astype(np.intp), steps, owners[longest_first], seams)
 
 
 def _normalized(weights: np.ndarray, axis: int) -> np.ndarray:
