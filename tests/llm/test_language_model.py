@@ -55,10 +55,11 @@ def test_the_forward_recursion_sums_over_all_paths(any_run_length):
     assert MODEL.log10_likelihoods(np.concatenate(SEQUENCES), lengths) == pytest.approx(wanted)
 
 
-def test_long_sequences_do_not_underflow():
-    alike = replace(MODEL, emission=np.full((4, 3), 0.25))
+@pytest.mark.parametrize("chance", [0.25, 1e-30])
+def test_long_sequences_do_not_underflow(chance):
+    alike = replace(MODEL, emission=np.full((4, 3), chance))
     found = alike.log10_likelihoods(np.arange(50_000) % 4, np.array([50_000]))
-    assert found == pytest.approx([50_000 * math.log10(0.25)])
+    assert found == pytest.approx([50_000 * math.log10(chance)])
 
 
 def as_table(spark, sequences):

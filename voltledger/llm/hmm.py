@@ -30,7 +30,9 @@ RUN_SYMBOLS = 1024
 # Each state starts with this many emissions, spread like the symbols' overall shares.
 PRIOR_EMISSIONS = 100.0
 
-_SYMBOLS_AT_ONCE = 1 << 18
+_SYMBOLS_AT_ONCE = 1 << 19
+# Smoothed probabilities are too large for so few steps to underflow.
+_STEPS_PER_SCALING = 8
 
 ship_with_tasks(__name__)
 
@@ -130,13 +132,15 @@ class HiddenMarkovModel:
         states = len(self.initial)
         # Indexed by next state, first state and run, which makes each step one matrix product.
         products = running = np.eye(states)[:, :, None].repeat(len(chosen), axis=2)
-        for step in runs.steps:
+        for time, step in enumerate(runs.steps):
             count = chosen.searchsorted(step.stop - step.start)
             products[:, :, count : running.shape[2]] = running[:, :, count:]
             running = running[:, :, :count]
-            emitted = self.emission.take(runs.symbols[step][chosen[:count]], axis=0).T
-            joint = running * (emitted / running.sum(axis=(0, 1)))[:, None]
-            running = (self.transition.T @ joint.reshape(states, -1)).reshape(joint.shape)
+            emitted = self.emission.take(runs.symbols[step][chosen[:count]], axis=0).T.copy()
+            if time % _STEPS_PER_SCALING == 0:
+                emitted /= running.sum(axis=(0, 1))
+            running *= emitted[:, None]
+            running = (self.transition.T @ running.reshape(states, -1)).reshape(running.shape)
         products[:, :, : running.shape[2]] = running
         return products.T
 
