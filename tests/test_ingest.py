@@ -185,6 +185,16 @@ def test_nothing_may_follow_a_record_or_a_page(spark):
     assert rows_of(page_contents(frame(spark, DOWNLOAD_PAGES, attempts)), "download_id") == [0]
 
 
+@pytest.mark.parametrize("others", [[], ['"text"', "1e400"]], ids=["objects", "mixed"])
+def test_entries_keep_numbers_that_no_double_holds(spark, others):
+    numbers = ["1e400", "-2.5E-400", "0.12345678901234567890123", "9" * 45, str(2**53 + 1), "1.5"]
+    entries = [f'{{"a":{number},"b":[{number},{number}]}}' for number in numbers]
+    entries.append(r'{"a":"a: 1e400, \" 1e400 \\","b":1e400,"c":true,"d":"[1e5"}')
+    entries += ['{"a":"' + "x\\n" * 50_000 + '","b":1e400}', *others]
+    attempts = [page(1, 1, body='{"_items": [' + ",\n ".join(entries) + "]}")]
+    assert page_contents(frame(spark, DOWNLOAD_PAGES, attempts)).first().entries == entries
+
+
 def test_a_latest_request_without_any_field_is_no_request(spark):
     requests = [[{}], [{}, {"kWhRequested": 5}], [{"userID": 7}], [{"paymentRequired": None}]]
     lines = [record(userInputs=entries) for entries in requests]

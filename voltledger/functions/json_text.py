@@ -1,4 +1,4 @@
-"""Strict parsing of text that must be exactly one JSON object.
+"""Strict parsing of text that must be exactly one JSON object, and keeping its numbers as written.
 
 ``from_json`` stops after the first value and ignores what follows, so two records glued together
 would pass as one. The text is therefore parsed as the first element of a list whose second element
@@ -8,9 +8,17 @@ list, or adds to it, displaces the seal. Both carry a random name, which no text
 
 import uuid
 
+from voltledger.functions.columns import text_literal
+
 _SEAL = f"seal_{uuid.uuid4().hex}"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
+# A double keeps every number of up to 15 digits that has no exponent; this matches the others.
+_FRAGILE_NUMBER = r"(?<![^\s:,\[])-?(?=[0-9.]{17}|[0-9.]++[eE])[0-9.eE+-]++"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Each match starts where the last one ended, so it always knows whether it is inside a string.
+_UP_TO_FRAGILE = rf'\G((?:{_STRING}|(?!{_FRAGILE_NUMBER})[^"])*+)({_FRAGILE_NUMBER})'
+
 
 def parse_enveloped(text: str, fields: str) -> str:
     """Parse ``text`` by the DDL list ``fields``, into a column for ``sole_object``."""
@@ -24,3 +32,19 @@ def sole_object(envelope: str) -> str:
     content = f"{envelope}.{_SEAL}"
     intact = f"{envelope}.damage IS NULL AND get({content}, 1).{_SEAL}"
     return f"CASE WHEN {intact} THEN get({content}, 0) END"
+
+
+def shield_numbers(text: str) -> str:
+    """Valid JSON ``text``, with the numbers that parsing could change turned into sealed strings.
+
+    Spark copies nested values through doubles, which rounds long numbers and makes 1e400 infinite.
+    """
+    sealed = text_literal(f'$1"{_SEAL}$2"')
+    shielded = f"regexp_replace({text}, {text_literal(_UP_TO_FRAGILE)}, {sealed})"
+    return f"if({text} RLIKE {text_literal(_FRAGILE_NUMBER)}, {shielded}, {text})"
+
+
+def restore_numbers(text: str) -> str:
+    """A part of shielded JSON text, with its numbers as they were written."""
+    sealed = text_literal(f'"{_SEAL}([^"]++)"')
+    return f"if(contains({text}, '{_SEAL}'), regexp_replace({text}, {sealed}, '$1'), {text})"

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.clock import parse_source_time, utc_midnight
 from voltledger.functions.columns import evaluate_once, named
-from voltledger.functions.json_text import parse_enveloped, sole_object
+from voltledger.functions.json_text import (
+    parse_enveloped,
+    restore_numbers,
+    shield_numbers,
+    sole_object,
+)
 from voltledger.operators.joins import attach
 from voltledger.operators.ordered import count_before, scan_in_order, sum_before
 from voltledger.operators.picking import first_per_key
@@ -55,10 +60,10 @@ def page_contents(attempts: DataFrame) -> DataFrame:
     opened = evaluate_once(answered, *PAGE_KEY, "attempt", "body", page=sole_object("envelope"))
     first = first_per_key(opened.where("page IS NOT NULL"), PAGE_KEY, ["attempt"])
     return evaluate_once(
-        first,
+        evaluate_once(first, *PAGE_KEY, "page", body=shield_numbers("body")),
         *PAGE_KEY,
         is_last="from_json(page._links, 'next STRING').next IS NULL",
-        entries=_ENTRIES,
+        entries=f"transform({_ENTRIES}, line -> {restore_numbers('line')})",
     )
 
 
