@@ -20,6 +20,7 @@ from voltledger.operators.ordered import (
     total,
 )
 from voltledger.operators.picking import top_per_key
+from voltledger.operators.sizing import fits_broadcast
 
 MEASURES = {
     "position": count_before(),
@@ -130,6 +131,15 @@ def test_spans_are_spread_second_by_second(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "limit, fits",
+    [("8192", True), ("8191b", False), ("8k", True), ("7KB", False), ("1g", True), ("-1", False)],
+)
+def test_the_broadcast_check_follows_the_setting_in_any_unit(spark, limit, fits):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert fits_broadcast(spark.range(1024)) == fits
+
+
 @pytest.mark.parametrize("edges_per_task", [10, components.EDGES_PER_TASK])
 def test_components_join_long_chains_across_batches(spark, edges_per_task):
     names = random.Random(2).sample(range(1000), 150)

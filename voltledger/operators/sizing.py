@@ -1,5 +1,7 @@
 """Decisions that depend on how large a table is."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from voltledger.sources.scratch import materialize
@@ -64,4 +66,7 @@ def _cores(rows: DataFrame) -> int:
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The session's setting, such as "10MB" or "-1", in bytes."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
