@@ -41,6 +41,17 @@ def test_borderline_pairs_are_found_and_none_below_the_limit(spark):
     assert found.sum() >= 0.97 * wanted.sum()
 
 
+def test_rounding_for_the_leaves_decides_no_link(spark):
+    draw = np.random.default_rng(3)
+    # One large component leaves few steps for the others, which makes the rounding coarse.
+    base = unit(draw.normal(size=(70, 96)) + 12 * np.eye(96)[draw.integers(96, size=70)])
+    near = [partners(base[n::2], 0.9 + step, draw) for n, step in enumerate((1e-9, -1e-9))]
+    vectors = np.vstack([base, *near])
+    wanted = all_pairs(vectors)
+    assert sum(links for _, links, _, _ in wanted) == 70
+    assert search(spark, vectors) == wanted
+
+
 def test_the_forest_compares_few_pairs_and_spills_at_its_splits():
     vectors = unit(np.random.default_rng(1).normal(size=(20_000, 32)))
     forest = Forest.fit(vectors[:2000], len(vectors), 0.9, 0.99, leaf_size=100, seed=0)

@@ -1,5 +1,8 @@
 """Near-duplicate vectors: compare within the leaves of a random-projection forest, and unite.
 
+A vector lies in many leaves, so it travels to them rounded to a byte per component. The rounding
+error has a known bound, so only vectors that may have a link there follow in full to verify it.
+
 No pair ever leaves a task. A leaf returns each vector's number of links and one edge towards its
 component, and a pair that meets in several leaves is counted only in the first. Crowds are handled
 exactly, in three ways:
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions.columns import named
-from voltledger.llm.batches import boundaries
+from voltledger.llm.batches import boundaries, pack_runs, unpack_runs
 from voltledger.llm.forest import Forest, unit
 from voltledger.llm.rows import bounded_sample, broadcast_if_few, component_ids
 from voltledger.operators.components import smallest_reachable
@@ -36,6 +39,7 @@ MIN_COSINE = 0.9
 _NO_HUB = 0
 _MIN_HUB_SAMPLE = 8
 _STRIP_ROWS = 128
+_GROUP = ("dimension", "leaf", "low", "high")
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
 ship_with_tasks(__name__)
@@ -72,25 +76,30 @@ def find_similar_vectors(
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
-    key = "concat_ws('-', hex(xxhash64(embedding)), hex(xxhash64(size(embedding), embedding)))"
-    keyed = vectors.selectExpr("vec_id", "embedding", f"if({_IS_USABLE}, {key}, NULL) AS key")
+    digest = "concat_ws('-', hex(xxhash64(embedding)), hex(xxhash64(size(embedding), embedding)))"
+    rows = vectors.selectExpr("vec_id", "embedding", f"if({_IS_USABLE}, {digest}, NULL) AS digest")
     classes = materialize(
-        keyed.where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(*named(first_id="min(vec_id)", copies="count(*)", embedding="first(embedding)")),
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(*named(first_id="min(vec_id)", copies="count(*)", embedding="first(embedding)"))
+        .withColumn("key", F.monotonically_increasing_id()),
         "vector-classes",
     )
     indexed = materialize(_index(classes, min_cosine, settings), "vector-leaves")
+    candidates = materialize(
+        _candidates(_block_pairs(indexed, settings.block_rows), min_cosine), "vector-candidates"
+    )
     found = materialize(
-        _links_in_leaves(indexed, min_cosine, settings.block_rows).union(_links_in_hubs(indexed)),
+        _verified_links(candidates, classes, min_cosine).union(_links_in_hubs(indexed)),
         "vector-links",
     )
     among_copies = classes.where("copies > 1").selectExpr("key", "copies - 1 AS links")
     links = found.select("key", "links").union(among_copies)
     linked = links.groupBy("key").agg(F.sum("links").alias("n_links"))
     linked = linked.join(component_ids(classes, found.select("key", "towards")), "key")
+    linked = linked.join(classes.select("key", "digest"), "key").drop("key")
     component = "coalesce(component_id, vec_id)"
-    return attach(keyed.drop("embedding"), linked, ["key"], "vec_id", "left", lanes=4).select(
+    return attach(rows.drop("embedding"), linked, ["digest"], "vec_id", "left", lanes=4).select(
         "vec_id",
         *named(
             n_links="coalesce(n_links, 0)", component_id=component, kept=f"vec_id <=> {component}"
@@ -99,9 +108,9 @@ def find_similar_vectors(
 
 
 def _index(classes: DataFrame, min_cosine: float, settings: ForestSettings) -> DataFrame:
-    """Add each vector's ``dimension``, ``hub`` and ``leaves``. Each dimension has a forest."""
+    """Each vector's rounded ``code``, ``hub`` and ``leaves``. Each ``dimension`` has a forest."""
     counts = dict(classes.groupBy(F.size("embedding")).count().collect())
-    drawn = bounded_sample(classes, settings.sample_rows, "key", sum(counts.values()))
+    drawn = bounded_sample(classes, settings.sample_rows, "digest", sum(counts.values()))
     drawn = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     # A little less than half the angle, so that rounding cannot link a pair below the limit.
     hub_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
@@ -129,14 +138,16 @@ def _index(classes: DataFrame, min_cosine: float, settings: ForestSettings) -> D
                 matrix = _matrix(rows["embedding"], dimension)
                 leaves, per_row = forest.leaves(matrix)
                 yield (
-                    rows.append_column("dimension", pa.array(np.full(len(rows), int(dimension))))
+                    rows.drop_columns("embedding")
+                    .append_column("code", _rounded(matrix))
+                    .append_column("dimension", pa.array(np.full(len(rows), int(dimension))))
                     .append_column("hub", pa.array(_hub_of(matrix, hubs, hub_cosine)))
                     .append_column("leaves", pa.ListArray.from_arrays(boundaries(per_row), leaves))
                 )
 
-    rows = classes.select("key", "copies", "embedding")
-    added = "dimension BIGINT, hub BIGINT, leaves ARRAY<BIGINT>"
-    return rows.mapInArrow(route, f"{rows.schema.toDDL()}, {added}")
+    return classes.select("key", "copies", "embedding").mapInArrow(
+        route, "key LONG, copies LONG, code BINARY, dimension LONG, hub LONG, leaves ARRAY<LONG>"
+    )
 
 
 def _links_in_hubs(indexed: DataFrame) -> DataFrame:
@@ -148,13 +159,18 @@ def _links_in_hubs(indexed: DataFrame) -> DataFrame:
     )
 
 
-def _links_in_leaves(indexed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """``key``, its ``links`` within one pair of blocks, and a key ``towards`` its component.
+def _block_pairs(indexed: DataFrame, block_rows: int) -> DataFrame:
+    """A row for each vector in each pair of blocks, ``low`` and ``high``, that it is compared in.
 
-    A block is a (hub, lane) of a leaf. An ordinary leaf is the single block (0, 0).
+    A block is a (hub, lane) of a leaf. An ordinary leaf is the single block (0, 0). ``earlier``
+    lists the vector's leaves before this one.
     """
     leaf = ["dimension", "leaf"]
-    members = indexed.withColumn("leaf", F.explode("leaves"))
+    members = (
+        indexed.select("*", F.posexplode("leaves").alias("place", "leaf"))
+        .withColumn("earlier", F.expr("slice(leaves, 1, place)"))
+        .drop("leaves", "place")
+    )
     lanes = f"map_from_entries(collect_list(struct(hub, ceil(count / {block_rows}))))"
     crowded = materialize(
         members.groupBy(*leaf, "hub")
@@ -175,45 +191,82 @@ def _links_in_leaves(indexed: DataFrame, min_cosine: float, block_rows: int) ->
         f"if(lanes IS NULL, {single}, {own}) AS own",
         f"explode(coalesce({partners}, array({single}))) AS partner",
     )
-    paired = dealt.selectExpr(
+    return dealt.selectExpr(
         *members.columns,
         "least(own, partner) AS low",
         "greatest(own, partner) AS high",
         "own <= partner AS is_low",
         "own >= partner AS is_high",
     )
-    return paired.groupBy(*leaf, "low", "high").applyInArrow(
-        lambda group: _compare(group, min_cosine), "key STRING, links BIGINT, towards STRING"
+
+
+def _candidates(paired: DataFrame, min_cosine: float) -> DataFrame:
+    """The rows whose code is close enough to another of their group for the vectors to link."""
+    return paired.groupBy(*_GROUP).applyInArrow(
+        lambda group: _screen(group, min_cosine), paired.drop("code").schema
+    )
+
+
+def _verified_links(candidates: DataFrame, classes: DataFrame, min_cosine: float) -> DataFrame:
+    """``key``, its ``links`` within one pair of blocks, and a key ``towards`` its component."""
+    needed = broadcast_if_few(candidates.select("key"))
+    in_full = classes.select("key", "embedding").join(needed, "key", "left_semi")
+    return candidates.join(in_full, "key").groupBy(*_GROUP).applyInArrow(
+        lambda group: _verify(group, min_cosine), "key LONG, links LONG, towards LONG"
     )
 
 
-def _compare(group: pa.Table, min_cosine: float) -> pa.Table:
+def _rounded(vectors: np.ndarray) -> pa.Array:
+    """Each vector as signed bytes, scaled so that its largest component is 127 or -127."""
+    codes = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+    return pack_runs(codes.ravel(), np.full(len(codes), codes.shape[1]))
+
+
+def _screen(group: pa.Table, min_cosine: float) -> pa.Table:
+    dimension = group["dimension"][0].as_py()
+    codes = unpack_runs(group["code"].combine_chunks(), "i1")[0].reshape(-1, dimension)
+    lengths = np.linalg.norm(codes, axis=1, keepdims=True)
+    # Rounding moves each component by a half at most, and so turns a vector by this angle at most.
+    turned = math.asin(min(math.sqrt(dimension) / 2 / lengths.min(), 1))
+    widest = min(math.acos(min_cosine) + 2 * turned, math.pi)
+    least = math.cos(widest) - (dimension + 4) * np.finfo(np.float32).eps
+    is_candidate = np.zeros(len(group), bool)
+    for one, other in _close_pairs(group, (codes / lengths).astype(np.float32), least):
+        is_candidate[one] = is_candidate[other] = True
+    return group.drop_columns("code").filter(is_candidate)
+
+
+def _verify(group: pa.Table, min_cosine: float) -> pa.Table:
     vectors = _matrix(group["embedding"].combine_chunks(), group["dimension"][0].as_py())
-    hubs, copies = group["hub"].to_numpy(), group["copies"].to_numpy()
+    copies = group["copies"].to_numpy()
+    links, root = np.zeros(len(group), np.int64), np.arange(len(group))
+    for one, other in _close_pairs(group, vectors, min_cosine):
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        root = smallest_reachable(len(group), root[one], root[other])[root]
+    found = pa.table({"key": group["key"], "links": links, "towards": group["key"].take(root)})
+    return found.filter(links > 0)
+
+
+def _close_pairs(group: pa.Table, vectors: np.ndarray, min_cosine: float) -> Iterator[tuple]:
+    """Strip by strip, the close pairs of rows that no hub and no earlier leaf accounts for."""
+    hubs, earlier = group["hub"].to_numpy(), group["earlier"].combine_chunks()
     low, high = (np.flatnonzero(group[side].to_numpy()) for side in ("is_low", "is_high"))
-    leaves, leaf = group["leaves"].combine_chunks(), group["leaf"][0].as_py()
-    is_one_block = np.array_equal(low, high)
-    links, root, columns = np.zeros(len(group), np.int64), np.arange(len(group)), vectors[high].T
+    is_one_block, columns = np.array_equal(low, high), vectors[high].T
     for start in range(0, len(low), _STRIP_ROWS):
         strip, skipped = low[start : start + _STRIP_ROWS], start if is_one_block else 0
-        is_link = vectors[strip] @ columns[:, skipped:] >= min_cosine
-        one, other = np.nonzero(np.triu(is_link, 1) if is_one_block else is_link)
+        is_close = vectors[strip] @ columns[:, skipped:] >= min_cosine
+        one, other = np.nonzero(np.triu(is_close, 1) if is_one_block else is_close)
         one, other = strip[one], high[other + skipped]
         is_new = (hubs[one] != hubs[other]) | (hubs[one] == _NO_HUB)
         if is_new.any():
-            one, other = _first_meetings(leaves, leaf, one[is_new], other[is_new])
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            root = smallest_reachable(len(group), root[one], root[other])[root]
-    found = pa.table({"key": group["key"], "links": links, "towards": group["key"].take(root)})
-    return found.filter(links > 0)
+            yield _first_meetings(earlier, one[is_new], other[is_new])
 
 
-def _first_meetings(lists: pa.ListArray, leaf: int, one: np.ndarray, other: np.ndarray) -> tuple:
-    """The pairs of rows whose ``lists`` of leaves share none before ``leaf``."""
+def _first_meetings(lists: pa.ListArray, one: np.ndarray, other: np.ndarray) -> tuple:
+    """The pairs of rows whose ``lists`` of earlier leaves share none."""
     rows = [np.flatnonzero(np.bincount(side)) for side in (one, other)]
     earlier = np.intersect1d(*(lists.take(own).flatten().to_numpy() for own in rows))
-    earlier = earlier[earlier < leaf]
 
     def visited(own: np.ndarray) -> np.ndarray:
         chosen = lists.take(own)
