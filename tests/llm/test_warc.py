@@ -107,6 +107,23 @@ def test_segments_are_ordered_across_files_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_only_the_blocks_of_sound_records_are_gathered(spark, as_at_scale, monkeypatch):
+    schema = (
+        "origin STRING, number BIGINT, total_length BIGINT, fields MAP<STRING, STRING>, "
+        "block BINARY, file STRING"
+    )
+    rows = [("reused", 1 + n % 2, 8, {}, b"%04d" % n, f"{n % 7}.warc") for n in range(3000)]
+    rows += [("huge", n, 200, {}, b"ab", "a.warc") for n in range(1, 101)]
+    rows += [("copied", n, 4, {}, b"%02d" % n, "a.warc") for n in (2, 1) * 500]
+    monkeypatch.setattr(warc, "MAX_RECORD_BYTES", 199)
+    found = warc._reassemble(spark.createDataFrame(rows, schema))
+    assert in_order(found.select("problem", "segments", "starts", "blocks")) == [
+        ("conflicting_segments", 2, 1500, []),
+        ("too_large", 100, 1, []),
+        (None, 2, 500, [b"01", b"02"]),
+    ]
+
+
 @pytest.mark.parametrize("pages", [PAGES, []], ids=["odd", "empty"])
 def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, as_at_scale, pages):
     frame(spark, SCHEMA, pages).write.parquet(str(tmp_path / "pages.parquet"))

@@ -1,9 +1,10 @@
 """Writing and reading web archives, with records that are split over several files.
 
 The executors stream the files. A record that is whole is decoded by the task that reads it. Only
-segments are shuffled: they are grouped by the id of their first record, ordered by their numbers,
-held against the total length that the last one states, and then decoded like any other record.
-Repeated segments are merged before the shuffle, so a group is never larger than its one record.
+segments are shuffled. Their numbers, lengths and hashes are first held against the total length
+that the last one states. Only the blocks of sound records are then grouped by their origin id,
+ordered, and decoded like any other record. Repeated segments are merged before the shuffle, so a
+group is never larger than its one record, however many segments claim that id.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ from voltledger.tasks import open_storage, ship_with_tasks
 PAGE_ID_FIELD = "page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# A row of Spark cannot hold 2 GiB.
+MAX_RECORD_BYTES = 2**31 - 2**20
+
 _BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_ROWS = 2048
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -122,16 +126,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Damage never stops the job. ``problem`` is null, or ``digest_mismatch``, or one of these, which
     leave no payload: ``truncated``, ``missing_segment``, ``conflicting_segments``,
-    ``wrong_length``, ``bad_chunks``, and ``unreadable_file`` for the rest of a file whose
-    compression is broken. A segment that was stored twice counts once, but a record that starts
-    twice gives two rows.
+    ``wrong_length``, ``bad_chunks``, ``too_large`` for segments that no row could hold together,
+    and ``unreadable_file`` for the rest of a file whose compression is broken. A segment that was
+    stored twice counts once, but a record that starts twice gives two rows.
     """
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     files = listing.load(folder).select("path")
     whole = files.mapInArrow(_read_whole_records, from_arrow_schema(_RECORDS))
-    segments = files.mapInArrow(_read_segments, from_arrow_schema(_SEGMENTS))
+    segments = materialize(
+        files.mapInArrow(_read_segments, from_arrow_schema(_SEGMENTS)), "warc-segments"
+    )
     return whole.union(_reassemble(segments).mapInArrow(_decode_assembled, whole.schema))
 
 
@@ -161,31 +167,46 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 def _reassemble(segments: DataFrame) -> DataFrame:
     """A row per start of a segmented record, with its ``blocks`` in order unless it is damaged."""
-    grouped = segments.groupBy("origin").agg(
+    damaged = materialize(_damaged_records(segments), "damaged-records")
+    marked = attach(segments, damaged, ["origin"], "file, number", "left", lanes=4)
+    grouped = marked.groupBy("origin", "problem", "segments").agg(
         *named(
-            parts="sort_array(collect_set(struct(number, block)))",
+            parts="sort_array(collect_set(if(problem IS NULL, struct(number, block), NULL)))",
             head="min_by(struct(fields, file), struct(number, file))",
             starts="count_if(number = 1)",
-            total_length="max(total_length)",
         )
     )
-    problem = """CASE
-        WHEN exists(parts, part -> part.block IS NULL) THEN 'truncated'
-        WHEN size(array_distinct(parts.number)) < size(parts) THEN 'conflicting_segments'
-        WHEN total_length IS NULL OR parts.number != sequence(1L, size(parts))
-            THEN 'missing_segment'
-        WHEN aggregate(parts, 0L, (bytes, part) -> bytes + length(part.block)) != total_length
-            THEN 'wrong_length'
-    END"""
     return grouped.selectExpr(
-        "origin",
         "head.*",
         "parts.block AS blocks",
-        f"{problem} AS problem",
+        "coalesce(segments, size(parts)) AS segments",
+        "problem",
         "greatest(starts, 1) AS starts",
     )
 
 
+def _damaged_records(segments: DataFrame) -> DataFrame:
+    """The ``origin``, ``problem`` and number of ``segments`` of records that cannot be joined."""
+    numbered = segments.groupBy("origin", "number").agg(
+        *named(
+            is_cut="bool_or(block IS NULL)",
+            differs="min(xxhash64(block)) != max(xxhash64(block))",
+            bytes="max(length(block))",
+            total_length="max(total_length)",
+        )
+    )
+    problem = f"""CASE
+        WHEN bool_or(is_cut) THEN 'truncated'
+        WHEN bool_or(differs) THEN 'conflicting_segments'
+        WHEN max(total_length) IS NULL OR min(number) != 1 OR max(number) != count(*)
+            THEN 'missing_segment'
+        WHEN sum(bytes) != max(total_length) THEN 'wrong_length'
+        WHEN sum(bytes) > {MAX_RECORD_BYTES} THEN 'too_large'
+    END"""
+    judged = numbered.groupBy("origin").agg(*named(problem=problem, segments="count(*)"))
+    return judged.where("problem IS NOT NULL")
+
+
 def _decode(fields: dict, block: bytes | None, file: str, segments=1, problem=None) -> dict:
     """The row of a logical record."""
     kind = fields.get("warc-type")
@@ -217,9 +238,8 @@ def _decode(fields: dict, block: bytes | None, file: str, segments=1, problem=No
 def _decode_assembled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[dict]:
         for record in _rows_of(batches):
-            blocks, problem = record["blocks"], record["problem"]
-            block = None if problem else b"".join(blocks)
-            decoded = _decode(dict(record["fields"]), block, record["file"], len(blocks), problem)
+            fields, block = dict(record["fields"]), b"".join(record["blocks"])
+            decoded = _decode(fields, block, record["file"], record["segments"], record["problem"])
             yield from (decoded for _ in range(record["starts"]))
 
     return _in_batches(rows(), _RECORDS, "payload")
