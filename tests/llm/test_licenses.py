@@ -1,6 +1,7 @@
 """The licence scanner on made-up notices whose wording it was not trained on."""
 
 import re
+import textwrap
 
 import pytest
 
@@ -39,6 +40,22 @@ def test_families_are_told_from_each_other_and_from_look_alikes(spark, classifie
     assert dict(zip(NOTICES, (row.license for row in found))) == NOTICES
 
 
+def test_a_notice_is_found_wherever_its_lines_were_wrapped(spark, classifier):
+    notice = (
+        "Whoever passes on this little made-up program does so under the GNU Affero General "
+        "Public License, as its authors wish."
+    )
+    texts = [
+        line_end.join(["Title", *textwrap.wrap(notice, width, subsequent_indent=margin), "The end"])
+        for width in range(62, 100, 4)
+        for margin, line_end in (("", "\n"), (" * ", "\r\n"))
+    ]
+    found = classifier.scan(documents(spark, enumerate(texts)))
+    assert in_order(found.select("n_paragraphs", "families", "findings.paragraph")) == [
+        (3, ["AGPL"], [1])
+    ] * len(texts)
+
+
 def test_a_prediction_without_its_template_is_not_confirmed(spark, classifier):
     docs = documents(spark, [(1, "Released under the MIT License.")])
     (row,) = classifier.scan(docs, templates=[("MIT", "MIT License of 1988")]).collect()

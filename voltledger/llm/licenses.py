@@ -29,7 +29,8 @@ from voltledger.llm.rows import bounded_sample
 from voltledger.sources.scratch import materialize
 
 UNKNOWN = "unknown"
-PARAGRAPH_BREAK = "\n"
+# Every line break, except after a wrapped line: one of 50 to 120 characters that ends no sentence.
+PARAGRAPH_BREAK = r"\n(?<!(?:^|\n)[^\n]{49,119}[^\r\n.!?]\r?\n)"
 MIN_SIMILARITY = 0.8
 
 # The bounds of the training sample. Scanning has none.
@@ -144,6 +145,7 @@ class LicenseClassifier:
     ) -> DataFrame:
         """Classify every paragraph of every row of ``doc_id`` and ``text``, repeated rows included.
 
+        Wrapped lines form one paragraph, so a notice is found wherever its lines were broken.
         ``findings`` lists the paragraphs whose likeliest class is a family: ``paragraph`` (from 0),
         ``family``, ``probability``, ``unknown_probability``, ``similarity`` (the largest share of
         the n-grams of one of the family's ``templates`` that it holds) and ``confirmed``. Besides
