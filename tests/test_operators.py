@@ -78,11 +78,13 @@ def test_small_groups_are_left_whole(skewed):
     assert not OrderedGroups.sample(skewed, ["key"], ["time", "name"]).cuts
 
 
-def test_medians_are_exact(skewed):
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize("bounded", [True, False], ids=["whole", "chunked"])
+def test_medians_are_exact(skewed, bounded):
     values = {}
     for row in skewed.collect():
         values.setdefault(row.key, []).append(row.value)
-    result = aggregate_with_median(skewed, ["key"], "value", rows=("sum", "1"))
+    result = aggregate_with_median(skewed, ["key"], "value", bounded, rows=("sum", "1"))
     assert {row.key: (row.median, row.rows) for row in result.collect()} == {
         key: (statistics.median(value for value in own if value is not None), len(own))
         for key, own in values.items()

@@ -24,6 +24,7 @@ def departure_accuracy(sessions: DataFrame, tolerance_minutes: int = 30) -> Data
         errors,
         ["site"],
         "error",
+        bounded=False,
         requests=("sum", "1"),
         absolute_error=("sum", "double(abs(error))"),
         early=("sum", f"if(error < -{tolerance}, 1, 0)"),

@@ -2,7 +2,8 @@
 
 Spark's ``median`` keeps a group's values in one aggregation buffer that cannot spill. Counting
 equal values first leaves a group no more rows than it has distinct values, which for durations in
-seconds is bounded by the clock instead of the number of rows.
+seconds is bounded by the clock instead of the number of rows. Where nothing bounds the values, the
+histogram of a hot key is scanned in chunks.
 """
 
 from collections.abc import Sequence
@@ -10,29 +11,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltledger.functions.columns import named
+from voltledger.operators.ordered import OrderedGroups, sum_before, total
+from voltledger.sources.scratch import materialize
 
 
 def aggregate_with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, /, **others: tuple[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    /,
+    bounded: bool = True,
+    **others: tuple[str, str],
 ) -> DataFrame:
     """One row per key with the ``median`` of the non-null ``value``, averaging the two middle ones.
 
     ``others`` are aggregates computed in the same pass, each a pair of ``sum``, ``min`` or ``max``
-    and an expression.
+    and an expression. ``bounded`` says that one task can sort a key's distinct values; it changes
+    only the plan.
     """
     partials = {name: f"{function}({argument})" for name, (function, argument) in others.items()}
     histogram = rows.groupBy(*keys, *named(_value=value)).agg(
         *named(_count=f"count({value})", **partials)
     )
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    ranked = histogram.select(
-        "*",
-        *named(
-            _through=f"sum(_count) OVER ({window} CURRENT ROW)",
-            _total=f"sum(_count) OVER ({window} UNBOUNDED FOLLOWING)",
-        ),
-    )
-    lower = "min(_value) FILTER (WHERE 2 * _through >= _total)"
-    upper = "min(_value) FILTER (WHERE 2 * _through > _total)"
+    # The row of the nulls counts nothing, so it may stand anywhere.
+    histogram = histogram.selectExpr("*", "coalesce(_value, 0) AS _place")
+    if bounded:
+        groups = OrderedGroups(keys, ["_place"])
+    else:
+        histogram = materialize(histogram, "histogram")
+        groups = OrderedGroups.sample(histogram, keys, ["_place"])
+    ranked = groups.scan(histogram, _before=sum_before("_count"), _total=total("_count"))
+    lower = "min(_value) FILTER (WHERE 2 * (_before + _count) >= _total)"
+    upper = "min(_value) FILTER (WHERE 2 * (_before + _count) > _total)"
     finals = {name: f"{function}({name})" for name, (function, _) in others.items()}
     return ranked.groupBy(*keys).agg(*named(median=f"({lower} + {upper}) / 2", **finals))
