@@ -95,6 +95,42 @@ def test_one_lane_and_fifty_give_the_same_plan(spark):
     assert_same_rows(dealt, whole)
 
 
+def crowded_facts(spark):
+    """Two sites of 150 sessions each, around the turn of a month."""
+    draw, start = np.random.default_rng(5), utc("2024-01-31")
+    rows = [
+        session(str(n), start + timedelta(minutes=int(draw.integers(3000))), hours, hours / 3)
+        | {"site": ("harbour", "mill")[n % 2]}
+        for n, hours in enumerate(draw.uniform(1, 12, 300))
+    ]
+    return with_facts(frame(spark, SESSIONS, rows))
+
+
+def test_lanes_are_not_stored_again_after_every_step(spark, monkeypatch):
+    stored, materialize = [], flattening.materialize
+    monkeypatch.setattr(
+        flattening, "materialize", lambda rows, name: stored.append(name) or materialize(rows, name)
+    )
+    facts = crowded_facts(spark)
+    whole, dealt = (
+        flattening.charging_plan(facts, per_lane, tolerance=0.001).where("planned_kwh > 1e-9")
+        for per_lane in (300, 50)
+    )
+    assert stored.count("lanes") == 2
+    assert_same_rows(dealt, whole)
+
+
+def test_crowded_months_may_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(flattening, "MONTHS_AT_ONCE", 3)
+    monkeypatch.setattr(flattening, "STEPS_PER_CHECKPOINT", 2)
+    facts = crowded_facts(spark)
+    whole, dealt = (
+        flattening.charging_plan(facts, per_lane, tolerance=0.02).where("planned_kwh > 1e-9")
+        for per_lane in (300, 50)
+    )
+    assert_same_rows(dealt, whole)
+
+
 def test_plan_comes_close_to_a_known_optimum(spark):
     rows = [
         session("hurried", hours=2, charging=2, kwh=10.0),

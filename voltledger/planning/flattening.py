@@ -10,18 +10,26 @@ Months are planned separately, each with the energy that it really had. In each
 move at once, knowing only the month's summed load, until a step hardly flattens it any more. So a
 crowded month can be dealt out to lanes whose loads Spark sums between steps, and gets the same plan
 as in one task, where the steps simply follow each other.
+
+Lanes are dealt once and never shuffled again. Their plan follows from the month's earlier load
+curves, which the calendar bounds, so it is stored only now and then and replayed in between.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from voltledger.functions.clock import HOUR_SECONDS, QUARTER_SECONDS, local_date, local_midnight
 from voltledger.functions.columns import named
+from voltledger.functions.numbers import floor_div
 from voltledger.marts.load import charging_spans
 from voltledger.marts.sites import site_zones
 from voltledger.operators.joins import attach
@@ -32,18 +40,25 @@ from voltledger.tasks import ship_with_tasks
 SESSIONS_PER_LANE = 20_000
 # A month is settled once a step lowers its summed squared load by less than this share.
 TOLERANCE = 1e-5
+# Storing lanes more rarely writes less and replays more.
+STEPS_PER_CHECKPOINT = 12
+# Crowded months that advance together. Each step collects a load curve of 24 kB for each of them.
+MONTHS_AT_ONCE = 128
 
 _MONTH = ("site", "month_start")
-_LANE = (*_MONTH, "lane")
 _PART = (
-    "site STRING, month_start DATE, lanes BIGINT, lane BIGINT, session_id STRING, "
-    "station_id STRING, kwh_per_second DOUBLE, span_start BIGINT, span_end BIGINT, departure BIGINT"
+    "site STRING, month_start DATE, session_id STRING, station_id STRING, "
+    "kwh_per_second DOUBLE, span_start BIGINT, span_end BIGINT, departure BIGINT"
 )
 _PART_COLUMNS = [field.split()[0] for field in _PART.split(", ")]
+_CHECKPOINT = f"{_PART}, month_no BIGINT, level DOUBLE, energy BINARY"
+_LOADS = "month_no BIGINT, slot BIGINT, load DOUBLE, present BIGINT"
 _PLANNED = (
-    f"{_PART}, first_interval BIGINT, level DOUBLE, squares DOUBLE, is_settled BOOLEAN, "
+    f"{_PART}, first_interval BIGINT, "
     "quarters ARRAY<STRUCT<actual_kwh: DOUBLE, planned_kwh: DOUBLE>>"
 )
+# Few enough sessions for their arrays to stay in the processor's cache from step to step.
+_REPLAYED_AT_ONCE = 500
 _NEGLIGIBLE_KWH = 1e-12
 
 ship_with_tasks(__name__)
@@ -59,17 +74,25 @@ def charging_plan(
     parts = materialize(_monthly_parts(facts), "parts")
     crowded = (
         parts.groupBy(*_MONTH)
-        .agg(*named(lanes=f"ceil(count(*) / {sessions_per_lane})"))
+        .agg(
+            *named(
+                lanes=f"ceil(count(*) / {sessions_per_lane})",
+                first_interval=floor_div("min(span_start)", QUARTER_SECONDS),
+                last_interval=floor_div("max(departure) - 1", QUARTER_SECONDS),
+            )
+        )
         .where("lanes > 1")
     )
-    crowded, tasks = materialize(crowded, "crowded"), tasks_for(parts)
-    dealt = attach(parts, crowded, _MONTH, "span_start", "left").selectExpr(
-        "*", "pmod(xxhash64(session_id), coalesce(lanes, 1)) AS lane"
+    crowded = materialize(crowded, "crowded")
+    whole = (
+        attach(parts, crowded.select(*_MONTH), _MONTH, "span_start", "left_anti")
+        .repartition(tasks_for(parts), *_MONTH)
+        .groupBy(*_MONTH)
     )
-    whole = _by_lane(dealt.where("lanes IS NULL"), tasks)
     planned = [whole.applyInArrow(lambda month: _plan_month(month, tolerance), _PLANNED)]
-    if not crowded.isEmpty():
-        planned += _plan_in_lanes(dealt.where("lanes IS NOT NULL"), tasks, tolerance)
+    waiting = crowded.toLocalIterator()
+    while months := list(itertools.islice(waiting, MONTHS_AT_ONCE)):
+        planned += _plan_in_lanes(parts, months, tolerance)
     start = f"(first_interval + later) * {QUARTER_SECONDS}"
     return (
         functools.reduce(DataFrame.union, planned)
@@ -132,60 +155,138 @@ def _monthly_parts(facts: DataFrame) -> DataFrame:
     ).where("span_end > span_start")
 
 
-def _by_lane(rows: DataFrame, tasks: int):
-    return rows.repartition(tasks, *_LANE).groupBy(*_LANE)
+@dataclass(frozen=True)
+class _Course:
+    """A month's slots, and the ``loads`` that its steps since the last checkpoint started from."""
 
+    first_interval: int
+    slots: int
+    present: np.ndarray | None = None
+    loads: tuple[np.ndarray, ...] = ()
+    squares: float = np.inf
 
-def _plan_in_lanes(parts: DataFrame, tasks: int, tolerance: float) -> list[DataFrame]:
-    """One Spark job per step. Returns the months in the order in which they settle."""
-    settled = []
-    state = _by_lane(parts, tasks).applyInArrow(lambda own: _Lane(own).as_table(), _PLANNED)
-    while True:
-        state = materialize(state, "lanes")
-        outcomes = {row.is_settled for row in state.select("is_settled").distinct().collect()}
-        if True in outcomes:
-            settled.append(state.where("is_settled"))
-        if False not in outcomes:
-            return settled
-        moving = state.where("NOT is_settled")
-        # The aliases make new columns; a cogroup refuses keys that both its sides share.
-        curves = (
-            moving.selectExpr("*", "posexplode(quarters.planned_kwh) AS (later, kwh)")
-            .groupBy(*_MONTH, "lanes", *named(interval_no="first_interval + later"))
-            .agg(*named(load="sum(kwh)", present="count(*)"))
-            .selectExpr(
-                *[f"{key} AS {key}" for key in _MONTH],
-                "explode(sequence(0, lanes - 1)) AS lane",
-                "interval_no",
-                "load",
-                "present",
-            )
-        )
-        lanes = _by_lane(moving, tasks).cogroup(_by_lane(curves, tasks))
-        state = lanes.applyInArrow(lambda own, curve: _step_lane(own, curve, tolerance), _PLANNED)
+    def continued(self, load: np.ndarray, present: np.ndarray) -> _Course:
+        return replace(self, present=present, loads=(*self.loads, load), squares=load @ load)
+
+
+def _is_settled(squares_before: float, load: np.ndarray, tolerance: float) -> bool:
+    squares = load @ load
+    return not squares_before - squares > tolerance * squares
 
 
 def _plan_month(parts: pa.Table, tolerance: float) -> pa.Table:
-    lane = _Lane(parts)
+    lane = _Lane(parts.sort_by("session_id"))
     slot = lane.interval - lane.interval.min()
-    present = np.bincount(slot)
-    while not lane.is_settled:
-        lane.step(slot, np.bincount(slot, lane.energy), present, tolerance)
-    return lane.as_table()
+    part, squares = 1 / np.bincount(slot)[slot], np.inf
+    while not _is_settled(squares, load := np.bincount(slot, lane.energy), tolerance):
+        lane.step(slot, load, part)
+        squares = load @ load
+    return lane.as_plan()
 
 
-def _step_lane(state: pa.Table, curve: pa.Table, tolerance: float) -> pa.Table:
-    lane, curve = _Lane(state), curve.sort_by("interval_no")
-    slot = np.searchsorted(curve["interval_no"].to_numpy(), lane.interval)
-    lane.step(slot, curve["load"].to_numpy(), curve["present"].to_numpy(), tolerance)
-    return lane.as_table()
+def _plan_in_lanes(parts: DataFrame, months: Sequence[Row], tolerance: float) -> list[DataFrame]:
+    """One Spark job per step. Returns the months in the order in which they settle."""
+    lanes, planned = _deal(parts, months), []
+    moving = {
+        number: _Course(month.first_interval, month.last_interval - month.first_interval + 1)
+        for number, month in enumerate(months)
+    }
+    while True:
+        lanes, settled = materialize(lanes, "lanes"), {}
+        for _ in range(STEPS_PER_CHECKPOINT):
+            for number, (load, present) in _summed_loads(lanes, moving).items():
+                if _is_settled(moving[number].squares, load, tolerance):
+                    settled[number] = moving.pop(number)
+                else:
+                    moving[number] = moving[number].continued(load, present)
+            if not moving:
+                return [*planned, _advanced(lanes, settled, _Lane.as_plan, _PLANNED)]
+        if settled:
+            planned.append(_advanced(lanes, settled, _Lane.as_plan, _PLANNED))
+        lanes = _advanced(lanes, moving, _Lane.as_checkpoint, _CHECKPOINT)
+        moving = {number: replace(course, loads=()) for number, course in moving.items()}
+
+
+def _deal(parts: DataFrame, months: Sequence[Row]) -> DataFrame:
+    """The parts of ``months`` with their ``month_no``, in one partition per lane."""
+    *starts, lanes = itertools.accumulate((month.lanes for month in months), initial=0)
+    numbered = pa.Table.from_pylist(
+        [
+            month.asDict() | {"month_no": number, "first_lane": starts[number]}
+            for number, month in enumerate(months)
+        ]
+    )
+    return (
+        parts.join(F.broadcast(parts.sparkSession.createDataFrame(numbered)), list(_MONTH))
+        .repartitionById(lanes, F.expr("int(first_lane + pmod(xxhash64(session_id), lanes))"))
+        .select(*_PART_COLUMNS, "month_no")
+    )
+
+
+def _summed_loads(lanes: DataFrame, courses: dict[int, _Course]) -> dict[int, np.ndarray]:
+    """Per month, the load of each slot after its course, and the sessions present in it."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads, present = {}, {}
+        for number, lane, slot in _replay(batches, courses):
+            slots = courses[number].slots
+            loads[number] = loads.get(number, 0) + np.bincount(slot, lane.energy, slots)
+            present[number] = present.get(number, 0) + np.bincount(slot, minlength=slots)
+        for number, load in loads.items():
+            columns = [np.full(len(load), number), np.arange(len(load)), load, present[number]]
+            yield pa.record_batch(columns, names=["month_no", "slot", "load", "present"])
+
+    sums = (
+        _of_months(lanes, courses)
+        .drop(*_MONTH, "session_id", "station_id")
+        .mapInArrow(partial_sums, _LOADS)
+        .groupBy("month_no", "slot")
+        .agg(*named(load="sum(load)", present="sum(present)"))
+        .toArrow()
+        .sort_by("slot")
+    )
+    numbers, curves = sums["month_no"].to_numpy(), np.array([sums["load"], sums["present"]])
+    return {number: curves.compress(numbers == number, axis=1) for number in courses}
+
+
+def _advanced(
+    lanes: DataFrame, courses: dict[int, _Course], form: Callable[[_Lane], pa.Table], schema: str
+) -> DataFrame:
+    """The lanes of some months after their courses, in the given ``form``."""
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lane, _ in _replay(batches, courses):
+            yield from form(lane).to_batches()
+
+    return _of_months(lanes, courses).mapInArrow(advance, schema)
+
+
+def _of_months(lanes: DataFrame, courses: dict[int, _Course]) -> DataFrame:
+    return lanes.where(F.col("month_no").isin(list(courses)))
+
+
+def _replay(
+    batches: Iterator[pa.RecordBatch], courses: dict[int, _Course]
+) -> Iterator[tuple[int, _Lane, np.ndarray]]:
+    """Stored sessions, a few at a time, after their month's course, with its number and slots."""
+    for batch in batches:
+        numbers = batch["month_no"].to_numpy()
+        for number in np.unique(numbers).tolist():
+            course, own = courses[number], pa.table(batch).filter(numbers == number)
+            for start in range(0, len(own), _REPLAYED_AT_ONCE):
+                lane = _Lane(own.slice(start, _REPLAYED_AT_ONCE))
+                slot = lane.interval - course.first_interval
+                part = 1 / course.present[slot] if course.loads else None
+                for load in course.loads:
+                    lane.step(slot, load, part)
+                yield number, lane, slot
 
 
 class _Lane:
     """Some sessions of one month, with an entry for each quarter hour of each stay."""
 
     def __init__(self, parts: pa.Table):
-        self.parts = parts = parts.sort_by("session_id")
+        self.parts = parts
         arrival, charged, departure, rate = (
             parts[name].to_numpy()
             for name in ("span_start", "span_end", "departure", "kwh_per_second")
@@ -202,28 +303,22 @@ class _Lane:
             return rate[session] * np.maximum(until - since, 0)
 
         self.actual, self.capacity = energy_until(charged), energy_until(departure)
-        self.energy, self.level, self.squares, self.is_settled = self.actual, 0.0, np.inf, False
-        if "quarters" in parts.column_names:
-            self.energy = parts["quarters"].combine_chunks().flatten().field(1).to_numpy()
+        self.energy, self.level = self.actual, None
+        if "energy" in parts.column_names:
+            self.energy = np.frombuffer(b"".join(parts["energy"].to_numpy()))
             self.level = parts["level"].to_numpy()
-            self.squares = parts["squares"].to_numpy().max(initial=0)
 
-    def step(self, slot: np.ndarray, load: np.ndarray, present: np.ndarray, tolerance: float):
+    def step(self, slot: np.ndarray, load: np.ndarray, part: np.ndarray):
         """Move each session's energy from its slots of high ``load`` to those of low load.
 
-        A session has a water level. It offers to close its part, among the sessions ``present``, of
+        A session has a water level. It offers to close its ``part``, among the sessions present, of
         the gap between each slot's load and that level, and moves as much as it can both give and
         take. A slot's new load is then a mean of its old load and of levels, so the peak never
         rises, and every step leaves a valid plan.
         """
-        before, self.squares = self.squares, load @ load
-        self.is_settled = not before - self.squares > tolerance * self.squares
-        if self.is_settled:
-            return
         per_session = functools.partial(np.add.reduceat, indices=self.offsets[:-1])
-        part, own_load, lengths = 1 / present[slot], load[slot], self.lengths
-        all_parts = per_session(part)
-        level = per_session(part * own_load) / all_parts if before == np.inf else self.level
+        own_load, lengths, all_parts = load[slot], self.lengths, per_session(part)
+        level = per_session(part * own_load) / all_parts if self.level is None else self.level
         level = np.minimum(level, load.max())
         gaps = part * (level.repeat(lengths) - own_load)
         wanted = np.clip(gaps, -self.energy, self.capacity - self.energy)
@@ -236,9 +331,15 @@ class _Lane:
         self.energy = np.clip(self.energy + change, 0, self.capacity)
         self.level = level + (can_give - can_take) / all_parts
 
-    def as_table(self) -> pa.Table:
+    def as_checkpoint(self) -> pa.Table:
+        """A row per session. Its energies are one value, which Spark copies without decoding."""
+        bounds = (self.offsets * self.energy.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.energy)]
+        energy = pa.Array.from_buffers(pa.binary(), len(self.parts), buffers)
+        table = self.parts.select([*_PART_COLUMNS, "month_no"])
+        return table.append_column("level", [self.level]).append_column("energy", energy)
+
+    def as_plan(self) -> pa.Table:
         both = pa.StructArray.from_arrays([self.actual, self.energy], ["actual_kwh", "planned_kwh"])
         table = self.parts.select(_PART_COLUMNS).append_column("first_interval", [self.first])
-        for name in ("level", "squares", "is_settled"):
-            table = table.append_column(name, [np.full(len(table), getattr(self, name))])
         return table.append_column("quarters", pa.ListArray.from_arrays(self.offsets, both))
