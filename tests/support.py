@@ -188,6 +188,26 @@ def recorded_plans(spark):
     assert plans
 
 
+def moved_by(spark, action) -> tuple[int, int]:
+    """The bytes and the rows that the jobs of ``action`` shuffle, spill and write."""
+    context, label = spark.sparkContext, f"moved-{uuid.uuid4().hex}"
+    context.setLocalProperty("spark.jobGroup.id", label)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(label)]
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [store.lastStageAttempt(one) for one in numbers if tracker.getStageInfo(one)]
+    assert stages
+    return (
+        sum(one.shuffleWriteBytes() + one.diskBytesSpilled() + one.outputBytes() for one in stages),
+        sum(one.shuffleWriteRecords() + one.outputRecords() for one in stages),
+    )
+
+
 def days_written(version, table: str) -> list[str]:
     """The days of a table whose folders a version wrote itself."""
     folders = version.tables[table].folders.items()

@@ -5,7 +5,16 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, expected, frame, rows_of, run_sql, session, utc
+from tests.support import (
+    assert_same_rows,
+    expected,
+    frame,
+    moved_by,
+    rows_of,
+    run_sql,
+    session,
+    utc,
+)
 from voltledger.marts.facts import with_facts
 from voltledger.planning import flattening, queries, site_cap
 from voltledger.sources.tables import SESSIONS
@@ -131,6 +140,22 @@ def test_crowded_months_may_take_turns(spark, monkeypatch):
     assert_same_rows(dealt, whole)
 
 
+def test_savings_of_a_crowded_month_move_each_session_only_a_few_times(spark):
+    draw, start = np.random.default_rng(7), utc("2024-02-05")
+    rows = [
+        session(str(n), start + timedelta(minutes=int(draw.integers(600))), hours, hours / 3)
+        for n, hours in enumerate(draw.uniform(1, 12, 3000))
+    ]
+    facts, dealt = with_facts(frame(spark, SESSIONS, rows)), []
+
+    def savings(per_lane: int):
+        return flattening.plan_savings(flattening.charging_plan(facts, per_lane, 0.002)).toArrow()
+
+    _, moved_rows = moved_by(spark, lambda: dealt.append(savings(1500)))
+    assert moved_rows < 6 * len(rows)
+    assert_same_rows(*dealt, savings(3000))
+
+
 def test_plan_comes_close_to_a_known_optimum(spark):
     rows = [
         session("hurried", hours=2, charging=2, kwh=10.0),
