@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import (
@@ -13,9 +15,11 @@ from tests.support import (
     rows_of,
     run_sql,
     session,
+    spark_settings,
     utc,
 )
 from voltledger.marts.facts import with_facts
+from voltledger.operators.sizing import shuffle_tasks
 from voltledger.planning import flattening, queries, site_cap
 from voltledger.sources.tables import SESSIONS
 
@@ -156,6 +160,56 @@ def test_savings_of_a_crowded_month_move_each_session_only_a_few_times(spark):
     assert_same_rows(*dealt, savings(3000))
 
 
+def quiet_facts(spark):
+    """Forty sites with one stay of twenty hours on each of five days."""
+    rows = [
+        session(f"{site}-{day}", f"2024-02-0{day} 01:00", hours=20, site=f"site {site}")
+        for site in range(40)
+        for day in range(1, 6)
+    ]
+    return with_facts(frame(spark, SESSIONS, rows))
+
+
+def test_savings_shuffle_days_instead_of_quarter_hours(spark):
+    savings, months = flattening.plan_savings(flattening.charging_plan(quiet_facts(spark))), []
+    _, moved_rows = moved_by(spark, lambda: months.extend(savings.collect()))
+    sessions = site_days = 200
+    assert moved_rows <= sessions + site_days
+    np.testing.assert_allclose([month[2:] for month in months], [(50, 5, 0.5, 0.9)] * 40)
+
+
+def test_planning_tasks_follow_the_input_beyond_the_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(flattening, "PLANNED_TASK_BYTES", 16, raising=False)
+    plan = flattening.charging_plan(quiet_facts(spark))
+    assert plan.rdd.getNumPartitions() > shuffle_tasks(plan)
+
+
+def test_savings_do_not_depend_on_how_the_plan_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(flattening, "ROWS_SUMMED_AT_ONCE", 50, raising=False)
+    draw, start = np.random.default_rng(11), utc("1969-12-31")
+    rows = [
+        {
+            "site": ("harbour", "mill", None)[n % 3],
+            "month_start": (instant + timedelta(hours=1)).date().replace(day=1),
+            "interval_start_utc": instant,
+            "actual_kwh": draw.uniform(0, 2),
+            "planned_kwh": draw.uniform(0, 1) if n % 7 else None,
+        }
+        for n, instant in enumerate(start + timedelta(minutes=15) * draw.integers(200, size=900))
+    ]
+    plan = pa.Table.from_pylist(rows + rows[:100])
+    wanted = duckdb.from_arrow(plan).query(
+        "plan",
+        "SELECT site, month_start, sum(actual) AS energy_kwh, max(actual) * 4 AS actual_peak_kw, "
+        "max(planned) * 4 AS planned_peak_kw, 1 - max(planned) / max(actual) AS peak_reduction "
+        "FROM (SELECT site, month_start, sum(actual_kwh) AS actual, sum(planned_kwh) AS planned "
+        "FROM plan GROUP BY site, month_start, interval_start_utc) GROUP BY site, month_start",
+    )
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        savings = flattening.plan_savings(spark.createDataFrame(plan).repartition(3))
+        assert_same_rows(savings, wanted.to_arrow_table())
+
+
 def test_plan_comes_close_to_a_known_optimum(spark):
     rows = [
         session("hurried", hours=2, charging=2, kwh=10.0),

@@ -27,13 +27,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from voltledger.functions.clock import HOUR_SECONDS, QUARTER_SECONDS, local_date, local_midnight
+from voltledger.functions.clock import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    QUARTER_SECONDS,
+    local_date,
+    local_midnight,
+    utc_date,
+)
 from voltledger.functions.columns import named
 from voltledger.functions.numbers import floor_div
 from voltledger.marts.load import charging_spans
 from voltledger.marts.sites import site_zones
 from voltledger.operators.joins import attach
-from voltledger.operators.sizing import tasks_for
+from voltledger.operators.sizing import tasks_to_fit
 from voltledger.sources.scratch import materialize
 from voltledger.tasks import ship_with_tasks
 
@@ -44,6 +51,10 @@ TOLERANCE = 1e-5
 STEPS_PER_CHECKPOINT = 12
 # Crowded months that advance together. Each step collects a load curve of 24 kB for each of them.
 MONTHS_AT_ONCE = 128
+# Stored sessions that one task sorts into months and plans: about 100,000.
+PLANNED_TASK_BYTES = 4 * 1024 * 1024
+# Rows of a plan that a task adds up before it passes their sums on.
+ROWS_SUMMED_AT_ONCE = 250_000
 
 _MONTH = ("site", "month_start")
 _PART = (
@@ -57,6 +68,11 @@ _PLANNED = (
     f"{_PART}, first_interval BIGINT, "
     "quarters ARRAY<STRUCT<actual_kwh: DOUBLE, planned_kwh: DOUBLE>>"
 )
+_ENERGIES = ("actual_kwh", "planned_kwh")
+_DAY_CURVES = (
+    "site STRING, month_start DATE, day DATE, "
+    "slot ARRAY<TINYINT>, actual_kwh ARRAY<DOUBLE>, planned_kwh ARRAY<DOUBLE>"
+)
 # Few enough sessions for their arrays to stay in the processor's cache from step to step.
 _REPLAYED_AT_ONCE = 500
 _NEGLIGIBLE_KWH = 1e-12
@@ -86,7 +102,7 @@ def charging_plan(
     crowded = materialize(crowded, "crowded")
     whole = (
         attach(parts, crowded.select(*_MONTH), _MONTH, "span_start", "left_anti")
-        .repartition(tasks_for(parts), *_MONTH)
+        .repartition(tasks_to_fit(parts, PLANNED_TASK_BYTES), *_MONTH)
         .groupBy(*_MONTH)
     )
     planned = [whole.applyInArrow(lambda month: _plan_month(month, tolerance), _PLANNED)]
@@ -112,9 +128,21 @@ def charging_plan(
 
 
 def plan_savings(plan: DataFrame) -> DataFrame:
-    """Per site and month: the real peak, the planned peak and the share of it that is saved."""
-    curves = plan.groupBy(*_MONTH, "interval_start_utc").agg(
-        *named(actual_kwh="sum(actual_kwh)", planned_kwh="sum(planned_kwh)")
+    """Per site and month: the real peak, the planned peak and the share of it that is saved.
+
+    Tasks add the plan up piece by piece and shuffle a row per site and day, so none has to hold all
+    the quarter hours that it sees. The plan's rows may come in any order and partitioning.
+    """
+    slot = f"pmod(unix_seconds(interval_start_utc), {DAY_SECONDS}) DIV {QUARTER_SECONDS}"
+    quarters = plan.select(
+        *_MONTH, *named(day=utc_date("interval_start_utc"), slot=f"tinyint({slot})"), *_ENERGIES
+    )
+    curves = (
+        quarters.mapInArrow(_day_curves, _DAY_CURVES)
+        .repartition(tasks_to_fit(quarters), *_MONTH)
+        .selectExpr(*_MONTH, "day", "inline(arrays_zip(slot, actual_kwh, planned_kwh))")
+        .groupBy(*_MONTH, "day", "slot")
+        .agg(*named(actual_kwh="sum(actual_kwh)", planned_kwh="sum(planned_kwh)"))
     )
     return curves.groupBy(*_MONTH).agg(
         *named(
@@ -126,6 +154,34 @@ def plan_savings(plan: DataFrame) -> DataFrame:
     )
 
 
+def _day_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial sums of both energies per quarter hour, as lists per site, month and UTC day."""
+    day, listed = [*_MONTH, "day"], ["slot", *(f"{name}_sum" for name in _ENERGIES)]
+    for piece in _pieces(batches, ROWS_SUMMED_AT_ONCE):
+        yield from (
+            piece.group_by([*day, "slot"], use_threads=False)
+            .aggregate([(name, "sum") for name in _ENERGIES])
+            .group_by(day, use_threads=False)
+            .aggregate([(name, "list") for name in listed])
+            .select([*day, *(f"{name}_list" for name in listed)])
+            .rename_columns([*day, "slot", *_ENERGIES])
+            .to_batches()
+        )
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """All ``batches``, gathered into tables of about so many ``rows``."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _monthly_parts(facts: DataFrame) -> DataFrame:
     """Sessions cut at the first quarter hour of each local month that they charge in."""
 
