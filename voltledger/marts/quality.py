@@ -75,13 +75,29 @@ def _staging_checks(limits: Limits) -> tuple[Check, ...]:
     )
 
 
-def check_groups(sessions: DataFrame, marts: Marts, limits: Limits = Limits()) -> list[CheckGroup]:
+def site_balance(marts: Marts) -> DataFrame:
+    """The totals per site of the two largest tables, the facts and the load, from a scan of each.
+
+    The load's row checks are counted while its energy is added up.
+    """
+    counts, _ = count_in_groups(_LOAD_ROWS)
+    totals = named(
+        load_kwh="sum(energy_kwh)", intervals="count(*)", charging_sessions="sum(charging_sessions)"
+    )
+    per_site = marts.stored(LOAD).groupBy("site").agg(*totals, *counts)
+    return per_site.join(delivered_energy(marts.facts), "site", "full")
+
+
+def check_groups(
+    sessions: DataFrame, marts: Marts, limits: Limits = Limits(), balance: DataFrame | None = None
+) -> list[CheckGroup]:
     """The checks on a session table and on its marts as stored.
 
     Staging is a view of the facts' rows, so one pass checks the key of both. Unless the facts are
-    a stored table, they are a view of the source's rows too.
+    a stored table, they are a view of the source's rows too. ``balance`` is the marts'
+    ``site_balance``, if that has been computed already.
     """
-    groups = [lambda: _load_checks(marts.facts, marts.stored(LOAD))]
+    groups = [lambda: _load_checks(site_balance(marts) if balance is None else balance)]
     same_ids = [STAGING.name, FACTS.name]
     if isinstance(marts, StoredMarts):
         groups.append(lambda: run_checks(sessions, _SESSION_KEY, SOURCE))
@@ -139,12 +155,10 @@ def describe_failures(failed: list[dict]) -> str:
     )
 
 
-def _load_checks(facts: DataFrame, load: DataFrame) -> DataFrame:
-    """The largest table is read once: its row checks are counted while its energy is added up."""
-    counts, failures = count_in_groups(_LOAD_ROWS)
-    per_site = load.groupBy("site").agg(*named(load_kwh="sum(energy_kwh)"), *counts)
+def _load_checks(balance: DataFrame) -> DataFrame:
+    _, failures = count_in_groups(_LOAD_ROWS)
     failures[_CONSERVES_ENERGY] = f"count_if(delivered_kwh IS NOT NULL AND NOT {CONSERVED})"
-    return tally(per_site.join(delivered_energy(facts), "site", "full"), failures, LOAD.name)
+    return tally(balance, failures, LOAD.name)
 
 
 def _failures(model: str, rows: DataFrame, checks: Sequence[Check]) -> list[DataFrame]:

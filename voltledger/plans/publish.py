@@ -21,11 +21,15 @@ from voltledger.marts.catalog import (
 )
 from voltledger.marts.facts import session_facts
 from voltledger.marts.load import site_load
-from voltledger.marts.quality import check_groups, describe_failures, failed_checks
+from voltledger.marts.quality import check_groups, describe_failures, failed_checks, site_balance
+from voltledger.marts.sites import site_directory, site_zones
+from voltledger.marts.stations import station_dimension, station_utilization
+from voltledger.marts.usage import PLACE_KEY, usage_by
 from voltledger.operators.checks import check_key
 from voltledger.operators.sizing import tasks_for
 from voltledger.plans.build import write_models
 from voltledger.settings import Limits
+from voltledger.sources.scratch import materialize
 from voltledger.sources.versions import FILE_BYTES, Layout, TableSet, Version
 
 # A page of the session log reads one site's folder, skips row groups by time, and for one station
@@ -44,23 +48,31 @@ PUBLISHED_LAYOUTS = {
     SITES: Layout(SITES.key),
 }
 CONTENTS_SCHEMA = "table_name STRING, site STRING, row_count BIGINT, sessions BIGINT"
+# Bookkeeping beside the six tables: the totals per site on which a version passed its checks.
+BALANCE = "site_balance"
 
 # The keys of the other three tables are among the mart checks.
 _KEYS_TO_VERIFY = (LOAD, DAILY, SITES)
 # The facts and the load take up to about this many times the space of their sessions.
 _GROWTH = 4
+_FROM_USAGE = {STATIONS: station_dimension, UTILIZATION: station_utilization, SITES: site_directory}
+# The balance's columns for a table's rows and sessions.
+_IN_BALANCE = {FACTS: ("sessions", "sessions"), LOAD: ("intervals", "charging_sessions")}
 
 
 class ArrangedMarts(Marts):
     """The marts of ``sessions``, with the facts and the load already in their published ranges.
 
     Sessions and blocks of intervals are far smaller than the rows that are made of them, so they
-    are shuffled in their place.
+    are shuffled in their place. The station tables, the site list and the zones share one scan of
+    the sessions, which runs when this is created.
     """
 
     def __init__(self, sessions: DataFrame):
         super().__init__(session_facts(sessions))
         self._sessions = sessions
+        self._usage = materialize(usage_by(self.facts, *PLACE_KEY), "usage")
+        self.zones = site_zones(self._usage)
 
     def _frame(self, model: Model) -> DataFrame:
         ranges = tasks_for(self.facts, FILE_BYTES // _GROWTH)
@@ -68,7 +80,9 @@ class ArrangedMarts(Marts):
             order = "site", F.desc("connection_time"), F.desc("session_id")
             return session_facts(self._sessions.repartitionByRange(ranges, *order))
         if model == LOAD:
-            return site_load(self.facts, ranges=ranges)
+            return site_load(self.facts, ranges=ranges, zones=self.zones)
+        if model in _FROM_USAGE:
+            return _FROM_USAGE[model](self._usage)
         return super()._frame(model)
 
 
@@ -86,7 +100,9 @@ def publish(
     draft = target.replacement()
     try:
         write_models(draft, marts, layouts)
-        _verify(sessions, StoredMarts(draft), limits)
+        staged = StoredMarts(draft)
+        draft.write(BALANCE, site_balance(staged))
+        _verify(sessions, staged, draft.read(BALANCE), limits)
     except Exception:
         draft.discard()
         raise
@@ -96,16 +112,24 @@ def publish(
 def published_contents(published: Version) -> DataFrame:
     """What a reader sees: rows and sessions per table and site."""
     tables = [
-        published.read(model.name)
-        .groupBy(*named(table_name=f"'{model.name}'"), "site")
-        .agg(*named(row_count="count(*)", sessions=f"sum({model.sessions})"))
+        _site_contents(published, model).select(*named(table_name=f"'{model.name}'"), "*")
         for model in PUBLISHED_LAYOUTS
     ]
     return functools.reduce(DataFrame.unionByName, tables)
 
 
-def _verify(sessions: DataFrame, staged: Marts, limits: Limits) -> None:
-    checks = check_groups(sessions, staged, limits)
+def _site_contents(published: Version, model: Model) -> DataFrame:
+    """A table's rows and sessions per site. What the checks have counted is not read again."""
+    if model in _IN_BALANCE and BALANCE in published.tables:
+        rows, sessions = _IN_BALANCE[model]
+        counted = published.read(BALANCE).where(f"{rows} IS NOT NULL")
+        return counted.select("site", *named(row_count=rows, sessions=sessions))
+    counts = named(row_count="count(*)", sessions=f"sum({model.sessions})")
+    return published.read(model.name).groupBy("site").agg(*counts)
+
+
+def _verify(sessions: DataFrame, staged: Marts, balance: DataFrame, limits: Limits) -> None:
+    checks = check_groups(sessions, staged, limits, balance)
     for model in _KEYS_TO_VERIFY:
         checks.append(functools.partial(check_key, staged[model], model.key, model.name))
     if failed := failed_checks(sessions.sparkSession, checks):
