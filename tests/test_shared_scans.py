@@ -5,7 +5,12 @@ import re
 import pytest
 
 from tests.support import (
+    as_record,
     assert_same_rows,
+    days_written,
+    expected,
+    frame,
+    raw_file,
     recorded_plans,
     rows_of,
     session,
@@ -14,7 +19,8 @@ from tests.support import (
 from voltledger.errors import JobFailed
 from voltledger.marts.catalog import FACTS, LOAD, Marts
 from voltledger.plans import publish, queries
-from voltledger.sources.tables import SESSIONS
+from voltledger.plans.incremental import LONGEST_STAY, IncrementalTables
+from voltledger.sources.tables import RAW_LINES, SESSIONS
 from voltledger.sources.versions import TableSet
 
 
@@ -70,3 +76,47 @@ def test_a_repeated_or_missing_id_is_not_published(spark, tmp_path, second_id, c
     with pytest.raises(JobFailed, match=rf"source: {check}\(session_id\)"):
         publish.publish(sessions, publish.ArrangedMarts(sessions), target)
     assert target.latest().number == 0
+
+
+def test_a_load_upsert_shares_the_scans_of_sessions_and_intervals(spark, small_tables):
+    with recorded_plans(spark) as plans:
+        assert queries.upsert_site_load(spark, small_tables).collect()
+    tables = (SESSIONS.name, "batch", "intervals", "upserted")
+    assert [scans(plans, table) for table in tables] == [3, 4, 3, 0]
+
+
+def test_a_load_upsert_rewrites_just_the_days_on_which_it_adds_energy(spark, tmp_path, as_at_scale):
+    # Sessions made up for the test; two stored ones share an id and one has none.
+    stored = [session(one, "2024-02-06 08:00") for one in ("twice", "twice", None)]
+    new = [
+        session("no energy, long", "2024-02-05 01:00", hours=72, charging=None, kwh=0.0),
+        session("to midnight", "2024-02-05 22:00", hours=40, charging=26),
+        session("short", "2024-02-05 23:00", charging=0.5, timezone="Europe/Paris"),
+        session("no time to charge", "2024-02-12 08:00", charging=0),
+        session("no charging end", "2024-02-20 23:00", charging=None),
+        session("twice", "2024-03-01 08:00"),
+    ]
+    lines = raw_file(*map(as_record, new + new))
+    folder = write_tables(tmp_path / "tables", stored_sessions=stored, raw_lines=lines)
+    tables = IncrementalTables(TableSet(spark, tmp_path / "out"))
+    assert tables.start(SESSIONS.read(spark, folder), [LOAD]).notes[LONGEST_STAY] == 4 * 3600
+    applied = tables.apply(RAW_LINES.read(spark, folder))
+
+    version = applied.version
+    assert version.notes[LONGEST_STAY] == 72 * 3600
+    assert days_written(version, LOAD.name) == [f"2024-02-{day:02}" for day in (5, 6, 20, 21)]
+    assert_same_rows(applied.touched[LOAD], expected(folder, "upsert_site_load"))
+    assert_same_rows(version.read(LOAD.name), Marts.of(version.read("sessions")).stored(LOAD))
+
+
+def test_a_new_session_without_load_can_move_its_site_to_another_zone(spark, tmp_path):
+    # Lines made up for the test; one has no site.
+    moving = session("moving", "2024-06-05 08:00", kwh=0.0, timezone="America/Denver")
+    lines = raw_file(as_record(moving), as_record(session("new", "2024-06-07 08:00")))
+    lines += raw_file(as_record(session("nowhere")), site=None)
+    tables = IncrementalTables(TableSet(spark, tmp_path))
+    tables.start(frame(spark, SESSIONS, [session("old")]), [LOAD])
+    applied = tables.apply(frame(spark, RAW_LINES, lines))
+    assert rows_of(applied.touched[LOAD], "site", "outcome") == [("harbour", "inserted")] * 8
+    version = applied.version
+    assert_same_rows(version.read(LOAD.name), Marts.of(version.read("sessions")).stored(LOAD))

upsert_site_load: compute zones, days and intervals once

Symptom: Starting a curve of 1.29 million sessions and applying 458,000 lines to it read 19.7 million rows.
Evidence: Three of five session scans only found zones and the longest stay, four of seven batch scans only found days, zones and the longest stay, and the touched intervals were stored twice and read five times.
Fix: Take zones, days and the longest stay from one small summary of the sessions and one of the batch; store the intervals once, with their local times, and upsert them into the days already known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 1315 s, shuffle 5.53 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.57 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6654 -> 5042 s, shuffle 33.40 -> 33.10 GB, spill 0.00 -> 0.00 GB, read 23.47 -> 21.42 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1832 -> 1225 s, shuffle 5.54 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.57 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -79,7 +79,6 @@ _FROM_FACTS = {
     DAILY: daily_site,
     STATIONS: station_dimension,
     UTILIZATION: station_utilization,
-    LOAD: site_load,
     SITES: site_directory,
 }
 
@@ -130,6 +129,8 @@ class Marts:
         return load.where(_begins_between(since, until))
 
     def _frame(self, model: Model) -> DataFrame:
+        if model == LOAD:
+            return site_load(self.facts, zones=self.zones)
         return _FROM_FACTS[model](self.facts)
 
 

@@ -114,10 +114,10 @@ def site_load(
     return local_load(facts, interval_minutes, zones=zones, ranges=ranges).select(*LOAD_COLUMNS)
 
 
-def with_local_start(curve: DataFrame) -> DataFrame:
-    """The load mart's columns from a curve that has a ``timezone``."""
+def with_local_start(curve: DataFrame, *more: str) -> DataFrame:
+    """The load mart's columns, followed by ``more``, from a curve that has a ``timezone``."""
     local = named(interval_start_local=wall_clock("interval_start_utc", "timezone"))
-    return curve.select(*LOAD_KEY, *local, *LOAD_MEASURES)
+    return curve.select(*LOAD_KEY, *local, *LOAD_MEASURES, *more)
 
 
 def with_local_slots(load: DataFrame) -> DataFrame:

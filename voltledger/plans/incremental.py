@@ -30,14 +30,16 @@ from voltledger.marts.catalog import DAILY, LOAD, Marts, Model
 from voltledger.marts.daily import DAY_KEY, daily_figures, daily_totals
 from voltledger.marts.facts import with_facts
 from voltledger.marts.load import (
+    CHARGEABLE,
     CONSERVED,
+    LOAD_COLUMNS,
     charging_spans,
     energy_conservation,
     load_curve,
     with_local_start,
 )
 from voltledger.marts.sites import site_zones
-from voltledger.operators.intervals import days_covered
+from voltledger.operators.intervals import cells_covered, days_covered
 from voltledger.operators.joins import attach
 from voltledger.plans.ingestion import BY_DAY, QUARANTINE, SESSION_TABLE, loaded_sessions
 from voltledger.settings import Limits, Thresholds
@@ -53,6 +55,7 @@ _LAYOUTS = {
     LOAD: Layout.by_day(utc_date("interval_start_utc"), *LOAD.key),
 }
 _ARRIVAL, _DEPARTURE = "unix_seconds(connection_time)", "unix_seconds(disconnect_time)"
+_MAX_STAY = f"max({_DEPARTURE} - {_ARRIVAL})"
 
 
 @dataclass(frozen=True)
@@ -86,14 +89,19 @@ class IncrementalTables:
         """Begin with a copy of ``sessions`` and their marts."""
         draft = self.target.replacement()
         marts = Marts.of(sessions, self.thresholds)
+        stays = sessions.agg(*named(longest_stay=_MAX_STAY))
+        if LOAD in models:
+            # One scan gives the longest stay and the zones, for their table and for the curve.
+            per_zone = sessions.groupBy("site", "timezone").agg(*named(longest_stay=_MAX_STAY))
+            stays = materialize(per_zone, "stays")
+            draft.write(ZONES, site_zones(stays))
+            marts.zones = draft.read(ZONES)
         tables = [(SESSION_TABLE, sessions.select(*SESSIONS.columns), BY_DAY)]
         tables += [(model.name, marts.stored(model), _LAYOUTS[model]) for model in models]
-        if LOAD in models:
-            tables.append((ZONES, marts.zones, Layout()))
         run_together(
             draft.root.spark, *[functools.partial(draft.write, *table) for table in tables]
         )
-        return draft.commit(**{LONGEST_STAY: _longest_stay(sessions)})
+        return draft.commit(**{LONGEST_STAY: _longest_stay(stays)})
 
     def apply(self, lines: DataFrame) -> AppliedBatch:
         """Merge a batch of raw lines. A stored session always keeps its values."""
@@ -102,15 +110,20 @@ class IncrementalTables:
         batch = materialize(_batch_sessions(classified, loaded_sessions(draft)), "batch")
         new = batch.where("is_new").select(*SESSIONS.columns)
 
-        updates = {DAILY: _upsert_daily, LOAD: _upsert_load}
-        models = [model for model in updates if model.name in draft.tables]
-        nearby = with_facts(_sessions_near(new, draft), self.thresholds) if models else None
+        stays, updates = new.agg(*named(longest_stay=_MAX_STAY)), {}
+        if models := [model for model in _LAYOUTS if model.name in draft.tables]:
+            stays = materialize(_stays_per_day(new), "stays")
+            nearby = with_facts(_sessions_near(new, stays, draft), self.thresholds)
+            updates = {
+                DAILY: lambda: _upsert_daily(draft, nearby),
+                LOAD: lambda: _upsert_load(draft, nearby, stays),
+            }
         _, _, longest, *touched = run_together(
             draft.root.spark,
             lambda: draft.append(SESSION_TABLE, new),
             lambda: _quarantine_once(draft, classified),
-            lambda: max(draft.notes[LONGEST_STAY], _longest_stay(new)),
-            *[functools.partial(updates[model], draft, nearby) for model in models],
+            lambda: max(draft.notes[LONGEST_STAY], _longest_stay(stays)),
+            *[updates[model] for model in models],
         )
         version = draft.commit(**{LONGEST_STAY: longest})
         return AppliedBatch(version, batch, dict(zip(models, touched)))
@@ -143,16 +156,32 @@ def _quarantine_once(draft: Draft, classified: DataFrame) -> None:
     draft.append(QUARANTINE, rejected)
 
 
-def _longest_stay(sessions: DataFrame) -> int:
-    return sessions.selectExpr(f"coalesce(max({_DEPARTURE} - {_ARRIVAL}), 0)").first()[0]
+def _stays_per_day(sessions: DataFrame) -> DataFrame:
+    """How far the sessions of each site, zone and UTC day of arrival reach, in epoch seconds.
+
+    Spans that begin on the same day cover the same days together as the one that ends last, so
+    these few rows tell every day that the sessions touch. ``charged_until`` is null without load.
+    """
+    key = "site", "timezone", *named(arrival_day=floor_div(_ARRIVAL, DAY_SECONDS))
+    reach = named(
+        first_arrival=f"min({_ARRIVAL})",
+        last_departure=f"max({_DEPARTURE})",
+        charged_until=f"max(unix_seconds(charging_done_at_utc)) FILTER (WHERE {CHARGEABLE})",
+        longest_stay=_MAX_STAY,
+    )
+    return with_facts(sessions).groupBy(*key).agg(*reach)
+
 
+def _longest_stay(stays: DataFrame) -> int:
+    return stays.selectExpr("coalesce(max(longest_stay), 0)").first()[0]
 
-def _sessions_near(new: DataFrame, stored: Version) -> DataFrame:
+
+def _sessions_near(new: DataFrame, stays: DataFrame, stored: Version) -> DataFrame:
     """The new sessions and the stored ones that can share a local or a UTC date with them."""
     # Two instants on the same date in different zones are less than three days apart.
     margin = 3 * DAY_SECONDS
     before = max(margin, stored.notes[LONGEST_STAY] + DAY_SECONDS)
-    days = days_covered(new, f"{_ARRIVAL} - {before}", f"{_DEPARTURE} + {margin}")
+    days = days_covered(stays, f"first_arrival - {before}", f"last_departure + {margin}")
     nearby = stored.read(SESSION_TABLE, days).selectExpr("*", "false AS is_new")
     return nearby.unionByName(new.selectExpr("*", "true AS is_new"))
 
@@ -169,35 +198,44 @@ def _upsert_daily(draft: Draft, facts: DataFrame) -> DataFrame:
     return touched
 
 
-def _upsert_load(draft: Draft, facts: DataFrame) -> DataFrame:
-    new = facts.where("is_new")
-    site_days = materialize(_charging_days(new).select("site", "day").distinct(), "site-days")
+def _upsert_load(draft: Draft, facts: DataFrame, stays: DataFrame) -> DataFrame:
+    moved_sites = _update_zones(draft, stays)
+    site_days = materialize(_days_with_load(stays), "site-days")
+    midnight = named(interval_start_utc=f"timestamp_seconds(day * {DAY_SECONDS})")
+    days = _LAYOUTS[LOAD].partitions_of(site_days.select(*midnight))
     sites = site_days.select("site").distinct()
     affected = attach(facts, sites, ["site"], "connected_at_utc", "left_semi")
-    curve = load_curve(affected, part="is_new")
-    touched = materialize(
-        curve.where("part_sessions > 0").selectExpr(
-            *LOAD.key,
-            "if(part_sessions = charging_sessions, 'inserted', 'updated') AS outcome",
-            "charging_sessions",
-            "part_kwh AS added_kwh",
-            "energy_kwh",
-            "power_kw",
-        ),
-        "intervals",
-    )
-    moved_sites = _update_zones(draft, new)
-    rows = touched.drop("outcome", "added_kwh")
-    if not moved_sites.isEmpty():
+    curve = load_curve(affected, part="is_new").where("part_sessions > 0")
+    touched = materialize(_on_site_clocks(curve, draft, "part_sessions", "part_kwh"), "intervals")
+    rows = touched.select(*LOAD_COLUMNS)
+    if moved_sites.isEmpty():
+        draft.upsert(LOAD.name, LOAD.as_stored(rows), LOAD.key, partitions=days)
+    else:
         # All local times of a site change with its zone.
-        others = draft.read(LOAD.name).join(moved_sites, "site", "left_semi")
-        rows = rows.unionByName(
-            others.join(rows, list(LOAD.key), "left_anti").select(*rows.columns)
-        )
-    labelled = with_local_start(attach(rows, draft.read(ZONES), ["site"], "interval_start_utc"))
-    draft.upsert(LOAD.name, LOAD.as_stored(labelled), LOAD.key)
-    _require_conserved(_balance_of(site_days, affected, draft))
-    return touched
+        moved = draft.read(LOAD.name).join(moved_sites, "site", "left_semi")
+        others = _on_site_clocks(moved.join(rows, list(LOAD.key), "left_anti"), draft)
+        draft.upsert(LOAD.name, LOAD.as_stored(rows.unionByName(others)), LOAD.key)
+    _require_conserved(_balance_of(site_days, affected, draft.read(LOAD.name, days)))
+    return touched.selectExpr(
+        *LOAD.key,
+        "if(part_sessions = charging_sessions, 'inserted', 'updated') AS outcome",
+        "charging_sessions",
+        "part_kwh AS added_kwh",
+        "energy_kwh",
+        "power_kw",
+    )
+
+
+def _days_with_load(stays: DataFrame) -> DataFrame:
+    """Each site with every UTC ``day`` on which one of the stays charges."""
+    days = cells_covered("first_arrival", "charged_until", DAY_SECONDS)
+    charging = stays.where("charged_until IS NOT NULL")
+    return charging.selectExpr("site", f"explode({days}) AS day").distinct()
+
+
+def _on_site_clocks(curve: DataFrame, draft: Draft, *more: str) -> DataFrame:
+    """The load mart's columns, and ``more``, with local times by the draft's zones."""
+    return with_local_start(attach(curve, draft.read(ZONES), ["site"], "interval_start_utc"), *more)
 
 
 def _update_zones(draft: Draft, new: DataFrame) -> DataFrame:
@@ -219,12 +257,10 @@ def _charging_days(facts: DataFrame) -> DataFrame:
     )
 
 
-def _balance_of(site_days: DataFrame, facts: DataFrame, draft: Draft) -> DataFrame:
+def _balance_of(site_days: DataFrame, facts: DataFrame, load: DataFrame) -> DataFrame:
     """Per site, the energy of ``site_days`` by the sessions and by the curve as it was written."""
-    days = {day for (day,) in site_days.select("day").distinct().collect()}
-    written = draft.read(LOAD.name, days).selectExpr(
-        "site", f"{_LAYOUTS[LOAD].partition} AS day", "energy_kwh AS load_kwh"
-    )
+    day = _LAYOUTS[LOAD].partition
+    written = load.selectExpr("site", f"{day} AS day", "energy_kwh AS load_kwh")
     sums = named(delivered_kwh="sum(delivered_kwh)", load_kwh="sum(load_kwh)")
     both = _charging_days(facts).unionByName(written, allowMissingColumns=True)
     per_day = both.groupBy("site", "day").agg(*sums).join(site_days, ["site", "day"])

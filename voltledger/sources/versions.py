@@ -163,20 +163,23 @@ class Draft(Version):
         key: Sequence[str],
         removed: DataFrame | None = None,
         layout: Layout = Layout(),
+        partitions: Collection[int] | None = None,
     ) -> None:
         """Insert or replace ``rows`` by their never-null ``key``, rewriting their partitions.
 
         The stored rows ``removed`` leave the table; a row that moves to another partition has to be
-        among them. ``layout`` applies if this starts the table.
+        among them. ``layout`` applies if this starts the table. If ``rows`` are stored already,
+        name all ``partitions`` that they and ``removed`` fall into; that spares a copy and a scan.
         """
         if name not in self.tables:
             self.write(name, rows, layout)
             return
-        rows = materialize(rows, "upserted")
+        rows = materialize(rows, "upserted") if partitions is None else rows
         leaving = rows if removed is None else rows.unionByName(removed)
-        touched = self.tables[name].layout.partitions_of(leaving)
-        staying = self.read(name, touched).join(leaving, list(key), "left_anti")
-        self.swap(name, touched, rows.unionByName(staying))
+        if partitions is None:
+            partitions = self.tables[name].layout.partitions_of(leaving)
+        staying = self.read(name, partitions).join(leaving, list(key), "left_anti")
+        self.swap(name, partitions, rows.unionByName(staying))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in small files."""
