@@ -1,19 +1,24 @@
 """How often the jobs read their large tables, and that sharing a scan changes no result."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from tests.support import (
+    AS_AT_SCALE,
     as_record,
     assert_same_rows,
     days_written,
     expected,
     frame,
+    moved_by,
     raw_file,
     recorded_plans,
     rows_of,
     session,
+    spark_settings,
+    utc,
     write_tables,
 )
 from voltledger.errors import JobFailed
@@ -120,3 +125,45 @@ def test_a_new_session_without_load_can_move_its_site_to_another_zone(spark, tmp
     assert rows_of(applied.touched[LOAD], "site", "outcome") == [("harbour", "inserted")] * 8
     version = applied.version
     assert_same_rows(version.read(LOAD.name), Marts.of(version.read("sessions")).stored(LOAD))
+
+
+def test_merging_a_large_batch_reads_the_given_sessions_once(spark, small_tables, as_at_scale):
+    with recorded_plans(spark) as plans:
+        assert queries.merge_new_sessions(spark, small_tables).collect()
+    assert [scans(plans, table) for table in (SESSIONS.name, "lines", "batch")] == [1, 2, 2]
+
+
+def test_neither_a_small_batch_nor_its_outcomes_shuffle_the_history(spark, tmp_path):
+    stored = [session(str(n), utc("2024-02-01") + timedelta(minutes=15 * n)) for n in range(2000)]
+    lines = raw_file(as_record(stored[0]), as_record(session("new")))
+    tables, applied = IncrementalTables(TableSet(spark, tmp_path)), []
+    tables.start(frame(spark, SESSIONS, stored), [])
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        batch = frame(spark, RAW_LINES, lines)
+        _, merging = moved_by(spark, lambda: applied.append(tables.apply(batch)))
+    with spark_settings(spark, AS_AT_SCALE):
+        _, listing = moved_by(spark, lambda: applied[0].session_outcomes().collect())
+    assert merging + listing < len(stored) / 10
+
+
+@pytest.mark.parametrize("settings", [{}, AS_AT_SCALE])
+def test_outcomes_of_repeated_missing_and_redated_ids(spark, tmp_path, settings):
+    # Sessions made up for the test, with repeated and missing ids, and a line that is cut off.
+    stored = [session(one) for one in ("twice", "redated", "quiet", None)]
+    stored += [session("twice", "1969-12-31 08:00"), session("far", "2023-01-05 08:00")]
+    batch = [session("twice"), session("redated", "2024-09-05 08:00"), *[session("new")] * 2]
+    lines = frame(spark, RAW_LINES, raw_file(*map(as_record, batch), '{"sessionID": "quiet"'))
+    tables = IncrementalTables(TableSet(spark, tmp_path))
+    with spark_settings(spark, settings):
+        tables.start(frame(spark, SESSIONS, stored), [])
+        for outcome_of_new in ("inserted", "seen_again"):
+            assert rows_of(tables.apply(lines).session_outcomes(), "session_id", "outcome") == [
+                (None, "untouched"),
+                ("far", "untouched"),
+                ("new", outcome_of_new),
+                ("quiet", "untouched"),
+                ("redated", "seen_again"),
+                *[("twice", "seen_again")] * 4,
+            ]
+        nothing = tables.apply(lines.limit(0))
+        assert rows_of(nothing.session_outcomes(), "outcome") == ["untouched"] * 7

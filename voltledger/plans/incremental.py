@@ -4,7 +4,7 @@ The session table and its marts live in one table set and are committed together
 sessions whose id is not stored yet, so applying it again, also after a stop, changes nothing. Mart
 rows that it touches are recomputed from the sessions around them. All three tables are partitioned
 by day, so a batch reads and rewrites only the days near its own sessions, however far apart these
-lie. Of the other days it scans just the session ids, since a known id may come with any date.
+lie. Of the other days it scans just ids and arrivals, since a known id may come with any date.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ from voltledger.marts.load import (
 from voltledger.marts.sites import site_zones
 from voltledger.operators.intervals import cells_covered, days_covered
 from voltledger.operators.joins import attach
+from voltledger.operators.sizing import fits_broadcast
 from voltledger.plans.ingestion import BY_DAY, QUARANTINE, SESSION_TABLE, loaded_sessions
 from voltledger.settings import Limits, Thresholds
 from voltledger.sources.scratch import materialize
@@ -48,6 +49,7 @@ from voltledger.sources.tables import SESSIONS
 from voltledger.sources.versions import Draft, Layout, TableSet, Version
 
 ZONES = "site_zones"
+# Noted only where there are marts: it bounds how far back a batch looks for overlapping sessions.
 LONGEST_STAY = "longest_stay_seconds"
 
 _LAYOUTS = {
@@ -67,14 +69,25 @@ class AppliedBatch:
     touched: dict[Model, DataFrame]
 
     def session_outcomes(self) -> DataFrame:
-        """The merged session table, each row ``untouched``, ``seen_again`` or ``inserted``."""
-        sessions = loaded_sessions(self.version)
-        marked = sessions.join(self.batch.select("session_id", "is_new"), "session_id", "left")
-        return marked.selectExpr(
-            *SESSIONS.columns,
-            "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'seen_again' "
-            "ELSE 'untouched' END AS outcome",
-        )
+        """The merged session table, each row ``untouched``, ``seen_again`` or ``inserted``.
+
+        Only the days that hold a session seen again are joined to the batch. For all other rows,
+        the folder that they lie in tells the outcome.
+        """
+        known = self.batch.where("NOT is_new")
+        seen = materialize(known.select("session_id", "stored_day"), "seen")
+        seen_days = {day for (day,) in seen.select("stored_day").distinct().collect()}
+        other_days = set(self.version.tables[SESSION_TABLE].folders.values()) - seen_days
+        marked = self.version.read_kept(SESSION_TABLE, seen_days).join(seen, "session_id", "left")
+        parts = [
+            rows.select(*SESSIONS.columns, *named(outcome=outcome))
+            for rows, outcome in (
+                (self.version.read_kept(SESSION_TABLE, other_days), "'untouched'"),
+                (marked, "if(stored_day IS NULL, 'untouched', 'seen_again')"),
+                (self.version.read_added(SESSION_TABLE), "'inserted'"),
+            )
+        ]
+        return functools.reduce(DataFrame.unionByName, parts)
 
 
 @dataclass(frozen=True)
@@ -101,7 +114,9 @@ class IncrementalTables:
         run_together(
             draft.root.spark, *[functools.partial(draft.write, *table) for table in tables]
         )
-        return draft.commit(**{LONGEST_STAY: _longest_stay(stays)})
+        if models:
+            draft.notes[LONGEST_STAY] = _longest_stay(stays)
+        return draft.commit()
 
     def apply(self, lines: DataFrame) -> AppliedBatch:
         """Merge a batch of raw lines. A stored session always keeps its values."""
@@ -110,23 +125,22 @@ class IncrementalTables:
         batch = materialize(_batch_sessions(classified, loaded_sessions(draft)), "batch")
         new = batch.where("is_new").select(*SESSIONS.columns)
 
-        stays, updates = new.agg(*named(longest_stay=_MAX_STAY)), {}
+        updates = {}
         if models := [model for model in _LAYOUTS if model.name in draft.tables]:
             stays = materialize(_stays_per_day(new), "stays")
             nearby = with_facts(_sessions_near(new, stays, draft), self.thresholds)
+            draft.notes[LONGEST_STAY] = max(draft.notes[LONGEST_STAY], _longest_stay(stays))
             updates = {
                 DAILY: lambda: _upsert_daily(draft, nearby),
                 LOAD: lambda: _upsert_load(draft, nearby, stays),
             }
-        _, _, longest, *touched = run_together(
+        _, _, *touched = run_together(
             draft.root.spark,
             lambda: draft.append(SESSION_TABLE, new),
             lambda: _quarantine_once(draft, classified),
-            lambda: max(draft.notes[LONGEST_STAY], _longest_stay(stays)),
             *[updates[model] for model in models],
         )
-        version = draft.commit(**{LONGEST_STAY: longest})
-        return AppliedBatch(version, batch, dict(zip(models, touched)))
+        return AppliedBatch(draft.commit(), batch, dict(zip(models, touched)))
 
     def audit(self) -> None:
         """Hold the whole curve against all sessions. A batch checks only the days it touches."""
@@ -136,15 +150,19 @@ class IncrementalTables:
 
 
 def _batch_sessions(classified: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that the lines load, and whether each ``is_new``.
+    """The sessions that the lines load, whether each ``is_new``, and if not its ``stored_day``.
 
-    Stored ids are first reduced to the batch's, so a small batch never shuffles the history.
+    For a small batch, stored ids are first reduced to its own, so it never shuffles the history.
+    With ids too many to broadcast, that step would only repeat the join that follows it.
     """
-    known = stored.join(classified.select("session_id").distinct(), "session_id", "left_semi")
+    known = stored.select("session_id", *named(stored_day=BY_DAY.partition))
+    ids = classified.select("session_id").distinct()
+    if fits_broadcast(ids):
+        known = known.join(ids, "session_id", "left_semi")
     return (
         kept_sessions(classified)
-        .join(known.selectExpr("session_id", "true AS is_known"), "session_id", "left")
-        .selectExpr(*SESSIONS.columns, "is_known IS NULL AS is_new")
+        .join(known, "session_id", "left")
+        .selectExpr(*SESSIONS.columns, "stored_day IS NULL AS is_new", "stored_day")
     )
 
 

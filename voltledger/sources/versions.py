@@ -118,9 +118,23 @@ class Version:
             self._listed[whole] = self._scan(table, table.folders)
         return self._listed[whole]
 
+    def read_added(self, name: str) -> DataFrame:
+        """The rows of a table that this version wrote itself."""
+        table = self.tables[name]
+        return self._scan(table, [one for one in table.folders if self._wrote(one)])
+
+    def read_kept(self, name: str, partitions: Collection[int]) -> DataFrame:
+        """The rows of some ``partitions`` that this version took over from earlier ones."""
+        table = self.tables[name]
+        folders = [one for one, no in table.folders.items() if no in partitions]
+        return self._scan(table, [one for one in folders if not self._wrote(one)])
+
     def read_text(self, name: str) -> str:
         return self.root.read_text(f"{self.folder}/{name}")
 
+    def _wrote(self, folder: str) -> bool:
+        return folder.startswith(f"{self.folder}/")
+
     def _scan(self, table: _Table, folders: Collection[str]) -> DataFrame:
         spark, schema = self.root.spark, StructType.fromJson(table.schema)
         if not folders:
